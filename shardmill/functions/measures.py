@@ -33,6 +33,15 @@ def orders_and_revenue(revenue_as: str = "revenue") -> tuple[Column, Column]:
     return F.count("*").alias("orders"), F.sum("revenue").alias(revenue_as)
 
 
+def to_cents(amount: Column) -> Column:
+    """Round a positive amount to two decimals.
+
+    A sum that is really a half cent can come out a hair above or below it, depending on the order
+    of summation. A nudge the size of that error makes it go up on every run.
+    """
+    return F.round(amount + F.least(amount * 1e-13, F.lit(1e-5)), 2)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to one decimal; null when ``whole`` is 0.
 
