@@ -1,8 +1,9 @@
 """Split CSV text into fields.
 
 A field that starts with a double quote runs to its closing quote or the end of the text, and a
-doubled quote in it means one quote. Other quotes and backslashes are ordinary characters. The
-delimiter is a column, so files of different dialects can share one scan.
+doubled quote in it means one quote. Text between a closing quote and the next delimiter is
+dropped. Other quotes and backslashes are ordinary characters. The delimiter is a column, so files
+of different dialects can share one scan.
 """
 
 from pyspark.sql import Column
@@ -13,7 +14,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # In these patterns "@" stands for the delimiter. Possessive repeats keep matching linear in the
 # length of the text and off the JVM's stack, however long a field is.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"?)?+[^@]*+'
+_NEXT_FIELD = f'@("{_INSIDE_QUOTES}|[^@]*+)[^@]*+'
 _CLOSED_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^@]*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_CLOSED_FIELD}@)*+"{_INSIDE_QUOTES}\z'
 
@@ -22,16 +23,17 @@ def _pattern(template: str, delimiter: Column) -> Column:
     return F.replace(F.lit(template), F.lit("@"), F.concat(F.lit("\\"), delimiter))
 
 
-def split_fields(text: Column, delimiter: Column) -> Column:
-    """The fields of a record as an array, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(delimiter, text), _pattern(f"@({_FIELD})", delimiter))
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, _pattern("@", delimiter)))
+def _unquote(field: Column) -> Column:
+    """The value of a field, which ``_NEXT_FIELD`` captures with its opening quote but not the closing one."""
+    inside = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def unquote(field: Column) -> Column:
-    """The value that one element of ``split_fields`` stands for."""
-    inside = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(text: Column, delimiter: Column) -> Column:
+    """The values of a record's fields as an array. Most records have no quote and need only a plain split."""
+    fields = F.regexp_extract_all(F.concat(delimiter, text), _pattern(_NEXT_FIELD, delimiter))
+    plain = F.split(text, _pattern("@", delimiter))
+    return F.when(text.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
 def ends_inside_quotes(line: Column, delimiter: Column, *, starts_inside: bool) -> Column:
@@ -44,4 +46,4 @@ def ends_inside_quotes(line: Column, delimiter: Column, *, starts_inside: bool)
 def header_names(header: Column, delimiter: Column) -> Column:
     """The column names in a header line: lower case, without byte order mark or surrounding spaces."""
     fields = split_fields(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", ""), delimiter)
-    return F.transform(fields, lambda field: F.lower(F.trim(unquote(field))))
+    return F.transform(fields, lambda field: F.lower(F.trim(field)))

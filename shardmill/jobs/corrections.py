@@ -1,4 +1,4 @@
-"""Correct a store after the fact: reload resent shards, merge patches and take out recalled shards.
+"""Correct a store after the fact: reload resent shards, merge patches, recall and repair shards.
 
 ``copies`` lists resent copies of shards and ``resent`` holds their raw records; see
 ``operators.resends``.
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.accounting import prepare_load
+from shardmill.operators.dedup import survivor_order
+from shardmill.operators.integrity import audit_reconciliation, is_doubled
 from shardmill.operators.resends import newest_copies, newest_patches
 from shardmill.operators.skew import Lookup
-from shardmill.schemas import FACT_COLUMNS, SHARD
+from shardmill.operators.tables import first_row
+from shardmill.schemas import AUDIT_COUNTS, FACT_COLUMNS, SHARD
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
 
@@ -60,3 +63,24 @@ def recall_shards(store: Store, recalls: DataFrame) -> DataFrame:
     before = store.snapshot().orders.groupBy(SHARD).agg(F.count("*").alias("orders_removed"))
     store.delete(names)
     return names.join(before, SHARD, "left").fillna(0)
+
+
+def repair_doubled_shards(store: Store) -> DataFrame:
+    """Rewrite the shards that were inserted more than once; return each with its ``orders_removed``.
+
+    They keep the most recently loaded row of every order id and their latest audit row. This is
+    for shards whose files are gone, and no other load of them may run meanwhile.
+    """
+    current = store.snapshot()
+    surplus = (F.col("orders") - F.col("distinct_ids")).alias("orders_removed")
+    findings = audit_reconciliation(current.orders, current.audit).where(is_doubled())
+    doubled = Lookup(findings.select(SHARD, surplus), SHARD)
+    if not doubled.is_empty:
+        latest = F.desc("load_ts")
+        orders = first_row(
+            doubled.matching(current.orders), [SHARD, "order_id"], [latest, *survivor_order("loaded_by")]
+        )
+        audit_order = [latest, F.desc("rows_loaded"), *AUDIT_COUNTS, "loaded_by"]
+        audit = first_row(doubled.matching(current.audit), [SHARD], audit_order)
+        store.replace(doubled.table, orders=orders, load_audit=audit)
+    return doubled.table

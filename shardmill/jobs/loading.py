@@ -10,11 +10,10 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,8 @@ from shardmill.operators.manifest import DEFAULT_LOADERS, SHARD_PATTERN, loader_
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import stack
 from shardmill.schemas import AUDIT_COUNTS, PROVENANCE_COLUMNS, SHARD
-from shardmill.sources.filesystem import exists
+from shardmill.session import run_together
+from shardmill.sources.filesystem import existing_paths
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
 from shardmill.sources.text_files import base_name, listing, name_table, read_lines
@@ -55,8 +55,8 @@ def load_scan(store: Store, scan: CsvScan, shards: DataFrame, fresh: bool = Fals
     """Load ``shards`` from the scan of their CSV files and return the outcomes."""
     error = (
         F.when(F.col(SHARD).isin(list(scan.unreadable)), "the file cannot be read to its end")
-        .when(F.col("missing").isNull(), "the file is empty or does not exist")
-        .when(F.col("header").isNull(), "the first line is not a header with the column order_id")
+        .when(F.col("missing").isNull(), "the file is empty, hidden or missing")
+        .when(F.array_contains("missing", "order_id"), "the first line is not a header with the column order_id")
         .when(~is_usable(), F.concat(F.lit("the header lacks "), F.array_join("missing", ", ")))
     )
     attempted = shards.join(scan.layouts, SHARD, "left").select(*PROVENANCE_COLUMNS, error.alias("error"))
@@ -116,7 +116,7 @@ def load_files(
     names = Counter(map(posixpath.basename, paths))
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"Files with the same base name would replace each other: {clashes}")
-    lines = read_lines(store.spark, [path for path in paths if exists(store.spark, path)])
+    lines = read_lines(store.spark, existing_paths(store.spark, paths))
     shards = name_table(store.spark, list(names)).withColumn("loaded_by", F.lit(loader))
     return load_scan(store, _scan_readable(lines, scanner), stamp(shards, load_ts))
 
@@ -134,12 +134,8 @@ def load_concurrently(
     error is raised afterwards.
     """
     shards = materialize(stamp(shard_manifest(files, loaders), load_ts))
-
-    def load(label: str) -> DataFrame:
-        return load_records(store, records, shards.where(F.col("loaded_by") == label))
-
-    with ThreadPoolExecutor(loaders) as pool:
-        loads = [
-            pool.submit(inheritable_thread_target(store.spark)(load), label) for label in loader_labels(loaders)
-        ]
-    return stack(*[running.result() for running in loads])
+    loads = [
+        partial(load_records, store, records, shards.where(F.col("loaded_by") == label))
+        for label in loader_labels(loaders)
+    ]
+    return stack(*run_together(store.spark, *loads))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.cleaning import finish_orders, type_records
 from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import first_and_count
+from shardmill.operators.tables import aggregate_first
 from shardmill.operators.validation import is_valid
 from shardmill.schemas import AUDIT_COLUMNS, AUDIT_COUNTS, FACT_COLUMNS, ORDER_VALUES, SHARD
 from shardmill.sources.scratch import materialize
@@ -67,7 +67,7 @@ def prepare_load(records: DataFrame, shards: Lookup) -> PreparedLoad:
     once for both tables, and repeats of a stand-in id collapse before the shuffle.
     """
     typed = _with_valid_id(shards.matching(records))
-    groups = materialize(first_and_count(typed, [SHARD, "order_id"], ORDER_VALUES, "records"))
+    groups = materialize(aggregate_first(typed, [SHARD, "order_id"], ORDER_VALUES, records=F.count("*")))
     survivors = finish_orders(groups.where(F.col("order_id").isNotNull()))
     return PreparedLoad(add_provenance(survivors, shards), audit_rows(_count_outcomes(groups), shards))
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.functions.csv_syntax import ends_inside_quotes, header_names, split_fields, unquote
+from shardmill.functions.csv_syntax import ends_inside_quotes, header_names, split_fields
 from shardmill.functions.parsing import empty_to_null
 from shardmill.operators.skew import Lookup, OrderedGroups, Running, number_rows
 from shardmill.operators.tables import keep_computed
@@ -63,22 +63,23 @@ def _missing(names: Column) -> Column:
 def describe_headers(headers: DataFrame, delimiters: Iterable[str] = ",") -> DataFrame:
     """Add the layout that each ``header`` declares.
 
-    That is its ``delimiter`` (the first that makes it usable, else a comma), its ``width``, the
+    That is its ``delimiter`` (the first that makes it usable, else the first of all), its ``width``, the
     ``positions`` of the order fields counting from 1, and the fields that are ``missing``.
     """
     header = F.coalesce("header", F.lit(""))
-    fitting = [F.when(F.size(_missing(header_names(header, F.lit(each)))) == 0, each) for each in delimiters]
-    return (
-        headers.withColumn("delimiter", F.coalesce(*fitting, F.lit(",")))
-        .withColumn("names", header_names(header, F.col("delimiter")))
-        .withColumns(
-            {
-                "width": F.size("names"),
-                "positions": F.array(*[F.array_position("names", name).cast("int") for name in ORDER_FIELDS]),
-                "missing": _missing(F.col("names")),
-            }
-        )
-        .drop("names")
+    first, *others = delimiters
+    delimiter = F.lit(first)
+    if others:
+        fitting = F.filter(F.lit([first, *others]), lambda each: F.size(_missing(header_names(header, each))) == 0)
+        delimiter = F.coalesce(F.get(fitting, 0), delimiter)
+    named = headers.select("*", delimiter.alias("delimiter"), header_names(header, delimiter).alias("names"))
+    positions = F.transform(F.lit(list(ORDER_FIELDS)), lambda name: F.array_position("names", name).cast("int"))
+    return named.select(
+        *headers.columns,
+        "delimiter",
+        F.size("names").alias("width"),
+        positions.alias("positions"),
+        _missing(F.col("names")).alias("missing"),
     )
 
 
@@ -91,7 +92,7 @@ def _bind(texts: DataFrame, delimiter: Column, *keep: Column) -> DataFrame:
     """Split record texts that carry their file's layout, skip malformed ones and pick the order fields."""
     split = texts.withColumn("fields", split_fields(F.col("line_text"), delimiter))
     values = [
-        empty_to_null(unquote(F.element_at("fields", F.col("positions")[index]))).alias(name)
+        empty_to_null(F.element_at("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(ORDER_FIELDS)
     ]
     well_formed = is_usable() & (F.size("fields") == F.col("width"))

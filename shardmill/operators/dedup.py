@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardmill.functions.measures import nulls_last_key
 from shardmill.operators.cleaning import DEFAULT_CURRENCY, derive_revenue, finish_orders, type_records
 from shardmill.operators.skew import OrderedGroups, Running, number_rows
-from shardmill.operators.tables import first_and_count, first_row
+from shardmill.operators.tables import aggregate_first, first_row
 from shardmill.operators.validation import validate_rows
 from shardmill.schemas import FACT_COLUMNS, ORDER_VALUES, SHARD
 from shardmill.sources.scratch import materialize
@@ -24,9 +24,9 @@ def survivor_order(*last: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in (*ORDER_VALUES, *last)]
 
 
-def dedup_keep_earliest(valid: DataFrame, scope: Sequence[str] = (SHARD,)) -> DataFrame:
-    """The first record, whole, of every order id within its ``scope``."""
-    return first_row(valid, [*scope, "order_id"], survivor_order())
+def dedup_keep_earliest(valid: DataFrame, scope: Sequence[str] = (SHARD,), ties: Sequence[str] = ()) -> DataFrame:
+    """The first record, whole, of every order id within its ``scope``; ``ties`` part equal records."""
+    return first_row(valid, [*scope, "order_id"], survivor_order(*ties))
 
 
 def transform_orders(records: DataFrame, scope: Sequence[str] = (SHARD,)) -> DataFrame:
@@ -73,5 +73,4 @@ def dropped_duplicates(records: DataFrame) -> DataFrame:
 
 def dedup_across_shards(orders: DataFrame) -> DataFrame:
     """One whole fact row per order id over all shards, with the number of others in ``rows_dropped``."""
-    firsts = first_and_count(orders, ["order_id"], FACT_COLUMNS[1:], "rows")
-    return firsts.select(*FACT_COLUMNS, (F.col("rows") - 1).alias("rows_dropped"))
+    return aggregate_first(orders, ["order_id"], FACT_COLUMNS[1:], rows_dropped=F.count("*") - 1)

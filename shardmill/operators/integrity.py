@@ -48,6 +48,11 @@ def shard_versions(orders: DataFrame, audit: DataFrame, run_time: datetime) -> D
     )
 
 
+def is_doubled() -> Column:
+    """Whether a shard of ``audit_reconciliation`` is in either table more than once."""
+    return (F.col("audit_rows") > 1) | (F.col("orders") > F.col("distinct_ids"))
+
+
 def audit_reconciliation(orders: DataFrame, audit: DataFrame) -> DataFrame:
     """Compare each shard's facts with its latest audit row; ``status`` names the first thing wrong."""
     facts = orders.groupBy(SHARD).agg(
@@ -61,7 +66,7 @@ def audit_reconciliation(orders: DataFrame, audit: DataFrame) -> DataFrame:
     stored, claimed = F.col("orders"), F.col("latest.rows_loaded")
     status = (
         F.when(F.col("audit_rows") == 0, "no_audit")
-        .when((F.col("audit_rows") > 1) | (stored > F.col("distinct_ids")), "doubled")
+        .when(is_doubled(), "doubled")
         .when((stored == 0) & (claimed != 0), "facts_missing")
         .when(stored != claimed, "count_differs")
         .when(F.col("last_fact_ts") > F.col("latest.load_ts"), "audit_stale")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.functions.parsing import DATE_LAYOUTS, parse_date
+from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import first_rows
 from shardmill.operators.validation import is_valid, type_keeping_text, validate_rows
 from shardmill.schemas import ORDER_FIELDS, SHARD
@@ -62,6 +63,25 @@ def date_format_mix(records: DataFrame) -> DataFrame:
     )
 
 
+def day_first_corrections(records: DataFrame) -> DataFrame:
+    """The dates that a load gets wrong or rejects because their shard writes day/month/year.
+
+    A shard counts as such if more of its dates are only readable day first than only month first.
+    ``read_as`` is the date that a load takes, null if none, and ``meant`` the one the exporter wrote.
+    """
+    text = F.col("order_date")
+    readings = records.where(text.contains("/")).select(
+        SHARD,
+        "row_no",
+        text.alias("raw_date"),
+        parse_date(text).alias("read_as"),
+        parse_date(text, ["d/m/y"]).alias("meant"),
+    )
+    lead = readings.groupBy(SHARD).agg((F.count("meant") - F.count("read_as")).alias("lead"))
+    day_first = Lookup(lead.where(F.col("lead") > 0), SHARD)
+    return day_first.matching(readings).where(F.col("meant").isNotNull() & ~F.col("meant").eqNullSafe(F.col("read_as")))
+
+
 def lossy_number_repairs(records: DataFrame) -> DataFrame:
     """Valid records whose quantity or price was probably misread, with a flag per ``LOSSY_REPAIRS`` entry."""
     flagged = records.withColumns(

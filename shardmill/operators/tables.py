@@ -33,13 +33,14 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return first_rows(rows, keys, order, 1).drop("place")
 
 
-def first_and_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str) -> DataFrame:
-    """Per group, the ``order`` columns of its first row (ascending, nulls last) and its size.
+def aggregate_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Per group, the ``order`` columns of its first row (ascending, nulls last) and other ``aggregates``.
 
     Being an aggregate, this is combined before the shuffle and also works on a stream.
     """
-    groups = rows.groupBy(*keys).agg(F.min(nulls_last_key(order)).alias("first"), F.count("*").alias(count_as))
-    return groups.select(*keys, *[F.col("first")[name].alias(name) for name in order], count_as)
+    others = [column.alias(name) for name, column in aggregates.items()]
+    groups = rows.groupBy(*keys).agg(F.min(nulls_last_key(order)).alias("first"), *others)
+    return groups.select(*keys, *[f"first.{name}" for name in order], *aggregates)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -13,17 +13,10 @@ from shardmill.operators.tables import stack
 
 
 def totals_by_month_and_region(orders: DataFrame, *also_by: str) -> DataFrame:
-    """Orders and revenue per month and region. Such totals can be combined with ``add_up_totals``."""
+    """Orders and revenue per month and region. Such totals can be combined with ``reports.add_up``."""
     return orders.groupBy(*also_by, order_month(), "region").agg(*orders_and_revenue())
 
 
-def add_up_totals(totals: DataFrame) -> DataFrame:
-    """Merge partial totals, such as those of single shards, into one row per month and region."""
-    return totals.groupBy("month", "region").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
-    )
-
-
 def restated_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the partial totals side by side per month and region, with zeros for an empty side."""
     renamed = before.withColumnsRenamed({"orders": "orders_before", "revenue": "revenue_before"})

@@ -1,9 +1,8 @@
 """Loads and corrections, each run on a store of its own that starts with the dataset's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from shardmill.operators.integrity import shard_totals, shard_versions
 from shardmill.operators.reports import report_cells
 from shardmill.operators.tables import stack
 from shardmill.schemas import AUDIT_COUNTS, SHARD
+from shardmill.session import run_together
 from shardmill.sources.dataset import Dataset
 from shardmill.sources.filesystem import list_names
 from shardmill.sources.scratch import materialize
@@ -39,23 +39,20 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV folder, then report on the store: one row per cell of the seven reports."""
-    data = Dataset(spark, data_dir)
-    run = run_etl(spark, data.csv_folder(), data.working_store().root, load_ts=RUN_TIME)
-    return report_cells(run.reports)
+    folder, store = Dataset(spark, data_dir).csv_folder_and_store()
+    return report_cells(run_etl(spark, folder, store.root, load_ts=RUN_TIME).reports)
 
 
 def load_all_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after loading the CSV folder."""
-    data = Dataset(spark, data_dir)
-    store = data.working_store()
-    loading.load_folder(store, data.csv_folder(), load_ts=RUN_TIME)
+    folder, store = Dataset(spark, data_dir).csv_folder_and_store()
+    loading.load_folder(store, folder, load_ts=RUN_TIME)
     return store.snapshot().orders
 
 
 def load_isolating_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand every CSV file to the loader ``manual``: each outcome, and the shard's facts afterwards."""
-    data = Dataset(spark, data_dir)
-    store, folder = data.working_store(), data.csv_folder()
+    folder, store = Dataset(spark, data_dir).csv_folder_and_store()
     paths = [f"{folder}/{name}" for name in list_names(spark, folder)]
     outcomes = loading.load_files(store, "manual", paths, RUN_TIME)
     stored = store.snapshot().orders.groupBy(SHARD).count()
@@ -66,9 +63,8 @@ def load_isolating_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discard the store and rebuild it from the CSV folder: what both tables then hold per shard."""
-    data = Dataset(spark, data_dir)
-    store = data.working_store()
-    loading.load_folder(store, data.csv_folder(), fresh=True, load_ts=RUN_TIME)
+    folder, store = Dataset(spark, data_dir).csv_folder_and_store()
+    loading.load_folder(store, folder, fresh=True, load_ts=RUN_TIME)
     return _totals(store.snapshot()).select(SHARD, "loaded_by", *AUDIT_COUNTS, "orders", "revenue")
 
 
@@ -152,16 +148,15 @@ def report_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store, shards = data.working_store(), materialize(landing_shards(data))
-    in_background = inheritable_thread_target(spark)(loading.load_records)
+
+    def report(state: Snapshot) -> DataFrame:
+        return materialize(shard_versions(state.orders, state.audit, RUN_TIME))
+
     reports = []
-    with ThreadPoolExecutor(1) as pool:
-        for loader in manifest.loader_labels(manifest.DEFAULT_LOADERS):
-            state = store.snapshot()
-            load = pool.submit(in_background, store, data.records, shards.where(F.col("loaded_by") == loader))
-            reports.append(materialize(shard_versions(state.orders, state.audit, RUN_TIME)))
-            load.result()
-    state = store.snapshot()
-    reports.append(shard_versions(state.orders, state.audit, RUN_TIME))
+    for loader in manifest.loader_labels(manifest.DEFAULT_LOADERS):
+        load = partial(loading.load_records, store, data.records, shards.where(F.col("loaded_by") == loader))
+        reports.append(run_together(spark, partial(report, store.snapshot()), load)[0])
+    reports.append(report(store.snapshot()))
     return stack(*[rows.select(F.lit(number).alias("report_no"), "*") for number, rows in enumerate(reports, 1)])
 
 
@@ -194,3 +189,28 @@ def delete_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull("orders").alias("orders_left"),
         F.zeroifnull("audit_rows").alias("audit_rows_left"),
     )
+
+
+def repair_doubled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the shards that are stored twice: what was removed and what the store then holds per shard."""
+    store = Dataset(spark, data_dir).working_store()
+    repaired = corrections.repair_doubled_shards(store)
+    return _totals(store.snapshot()).join(repaired, SHARD, "left").select(
+        SHARD,
+        F.col("orders_removed").isNotNull().alias("repaired"),
+        F.zeroifnull("orders_removed").alias("orders_removed"),
+        "orders",
+        "revenue",
+        "audit_rows",
+        "rows_loaded",
+    )
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the resent shards and drop the recalled ones, then compact: what the new store holds per shard."""
+    data = Dataset(spark, data_dir)
+    store = data.working_store()
+    corrections.reload_copies(store, data.table("shard_resends"), data.table("resent_orders"))
+    store.delete(data.table("shard_recalls"))
+    compacted = store.compact_into(data.empty_store().root)
+    return _totals(compacted.snapshot()).select(SHARD, "orders", "revenue", "audit_rows", "rows_loaded")

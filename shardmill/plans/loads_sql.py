@@ -8,6 +8,7 @@ from shardmill.plans.shared_sql import (
     LANDING,
     NEWEST_COPIES,
     NEWEST_RECORDS,
+    VALUES,
     audit_after,
     dealt,
     facts_after,
@@ -135,3 +136,20 @@ SELECT source_shard, requests IS NOT NULL AS recalled,
 FROM {per_shard("stored_orders", "stored_audit")}
 FULL JOIN (SELECT source_shard, count(*) AS requests FROM shard_recalls GROUP BY 1) USING (source_shard)
 """
+
+REPAIR_DOUBLED_SHARDS = f"""
+WITH facts AS (
+    SELECT DISTINCT ON (source_shard, order_id) * FROM stored_orders ORDER BY load_ts DESC, {VALUES}
+), audit AS (
+    SELECT DISTINCT ON (source_shard) * FROM stored_audit ORDER BY load_ts DESC, rows_loaded DESC
+)
+SELECT source_shard, old.orders > new.orders OR old.audit_rows > 1 AS repaired,
+       old.orders - new.orders AS orders_removed, new.orders, new.revenue, new.audit_rows, new.rows_loaded
+FROM {per_shard("stored_orders", "stored_audit")} AS old JOIN {per_shard("facts", "audit")} AS new USING (source_shard)
+"""
+
+COMPACT_STORE = f"""
+SELECT source_shard, orders, revenue, audit_rows, rows_loaded
+FROM {per_shard(facts_after(NEWEST_RECORDS, NEWEST_COPIES), audit_after(NEWEST_RECORDS, NEWEST_COPIES))}
+ANTI JOIN shard_recalls USING (source_shard)
+"""

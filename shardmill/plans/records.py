@@ -42,12 +42,17 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date layouts that each shard uses."""
-    return profiling.date_format_mix(Dataset(spark, data_dir).records)
+    return profiling.date_format_mix(Dataset(spark, data_dir).table("raw_orders"))
+
+
+def day_first_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that a load misreads or rejects because their exporter puts the day first."""
+    return profiling.day_first_corrections(Dataset(spark, data_dir).table("raw_orders"))
 
 
 def lossy_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose quantity or price was probably misread."""
-    return profiling.lossy_number_repairs(Dataset(spark, data_dir).records)
+    return profiling.lossy_number_repairs(Dataset(spark, data_dir).table("raw_orders"))
 
 
 def sample_rows_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +62,14 @@ def sample_rows_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_typo_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region and category, with the label probably meant where it looks misspelt."""
-    return label_typos.label_typo_map(Dataset(spark, data_dir).records)
+    return label_typos.label_typo_map(Dataset(spark, data_dir).table("raw_orders"))
 
 
 def identical_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were delivered more than once under different names."""
-    return shard_overlap.identical_shards(Dataset(spark, data_dir).records)
+    return shard_overlap.identical_shards(Dataset(spark, data_dir).table("raw_orders"))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids and customers that fill half a percent of the raw records or more."""
-    return sketches.frequent_keys(Dataset(spark, data_dir).records)
+    return sketches.frequent_keys(Dataset(spark, data_dir).table("raw_orders"))

@@ -78,6 +78,17 @@ SELECT source_shard, count(iso) AS ymd, count(slashed) AS mdy, count(dashed) AS
 FROM dates GROUP BY source_shard
 """
 
+DAY_FIRST_CORRECTIONS = f"""
+WITH readings AS (
+    SELECT source_shard, row_no, order_date AS raw_date, {MDY} AS read_as, {_DAY_FIRST_SLASH} AS meant
+    FROM raw_orders
+), day_first AS (
+    SELECT source_shard FROM readings GROUP BY source_shard
+    HAVING count(meant) FILTER (read_as IS NULL) > count(read_as) FILTER (meant IS NULL)
+)
+FROM readings SEMI JOIN day_first USING (source_shard) WHERE meant IS NOT NULL AND meant IS DISTINCT FROM read_as
+"""
+
 LOSSY_NUMBER_REPAIRS = rf"""
 SELECT source_shard, row_no, raw.quantity AS raw_quantity, raw.unit_price AS raw_price, quantity, unit_price,
        regexp_matches(raw_quantity, '(?s)\d.*[^\d, ].*\d') AS quantity_joined,

@@ -18,8 +18,8 @@ from shardmill.sources.dataset import Dataset
 from shardmill.sources.text_files import read_lines
 
 
-def _value_map(records: DataFrame, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    texts = records.groupBy(column).agg(F.count("*").alias("records")).withColumn("raw_text", F.col(column))
+def _value_map(data: Dataset, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    texts = data.table("raw_orders").groupBy(column).agg(F.count("*").alias("records")).withColumn("raw_text", F.col(column))
     return step(texts).select("raw_text", F.col(column).alias("value"), "records")
 
 
@@ -37,44 +37,45 @@ def csv_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed order id and customer of every raw record."""
-    trimmed = cleaning.trim_identifiers(Dataset(spark, data_dir).records)
+    trimmed = cleaning.trim_identifiers(Dataset(spark, data_dir).table("raw_orders"))
     return trimmed.select(SHARD, "row_no", "order_id", "customer")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the order dates."""
-    return _value_map(Dataset(spark, data_dir).records, "order_date", cleaning.parse_dates)
+    return _value_map(Dataset(spark, data_dir), "order_date", cleaning.parse_dates)
 
 
 def normalize_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the regions."""
-    return _value_map(Dataset(spark, data_dir).records, "region", cleaning.normalize_region)
+    return _value_map(Dataset(spark, data_dir), "region", cleaning.normalize_region)
 
 
 def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the categories."""
-    return _value_map(Dataset(spark, data_dir).records, "category", cleaning.normalize_category)
+    return _value_map(Dataset(spark, data_dir), "category", cleaning.normalize_category)
 
 
 def clean_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the quantities."""
-    return _value_map(Dataset(spark, data_dir).records, "quantity", cleaning.clean_quantity)
+    return _value_map(Dataset(spark, data_dir), "quantity", cleaning.clean_quantity)
 
 
 def clean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the unit prices."""
-    return _value_map(Dataset(spark, data_dir).records, "unit_price", cleaning.clean_price)
+    return _value_map(Dataset(spark, data_dir), "unit_price", cleaning.clean_price)
 
 
 def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value map of the currencies, before missing ones are filled in."""
-    return _value_map(Dataset(spark, data_dir).records, "currency", cleaning.normalize_currency)
+    return _value_map(Dataset(spark, data_dir), "currency", cleaning.normalize_currency)
 
 
 def default_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency that every raw record would be loaded with, and whether it was ``defaulted``."""
-    typed = _typed(spark, data_dir).withColumn("defaulted", F.col("currency").isNull())
-    return cleaning.default_currency(typed).select(SHARD, "row_no", "currency", "defaulted")
+    typed = cleaning.normalize_currency(Dataset(spark, data_dir).table("raw_orders"))
+    marked = typed.withColumn("defaulted", F.col("currency").isNull())
+    return cleaning.default_currency(marked).select(SHARD, "row_no", "currency", "defaulted")
 
 
 def derive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def rank_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving typed records, each with the ``row_no`` it came from."""
-    return dedup.dedup_keep_earliest(validate_rows(spark, data_dir))
+    return dedup.dedup_keep_earliest(validate_rows(spark, data_dir), ties=["row_no"])
 
 
 def project_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.schemas import DATASET_TABLES
-from shardmill.sources.filesystem import literal_path
+from shardmill.session import run_together
+from shardmill.sources.filesystem import literal_path, size_in_bytes
 from shardmill.sources.line_archive import restore_files
 from shardmill.sources.scratch import scratch_folder
 from shardmill.sources.store import Store
 from shardmill.sources.text_files import watch_lines
 
 REPLAY_BATCHES = 3
+# Parsing this much compressed text takes long enough to be worth a task of its own.
+_BYTES_PER_TASK = 512 << 10
 
 
 class Dataset:
@@ -27,13 +30,19 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One table, with its declared types."""
-        path = literal_path(f"{self.folder}/{name}.parquet")
-        return self.spark.read.schema(DATASET_TABLES[name]).parquet(path)
+        return self.spark.read.schema(DATASET_TABLES[name]).parquet(literal_path(self._path(name)))
 
     @property
     def records(self) -> DataFrame:
-        """The raw records of the landing folder, split into fields and otherwise untouched."""
-        return self.table("raw_orders")
+        """The raw records of the landing folder, split into fields and otherwise untouched, ready to parse.
+
+        Parsing costs far more than reading, so a table of too few splits to keep the cluster busy is
+        spread over it first. A table of a few megabytes per core or more is never shuffled for this.
+        """
+        records = self.table("raw_orders")
+        worthwhile = size_in_bytes(self.spark, self._path("raw_orders")) // _BYTES_PER_TASK
+        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
+        return records.repartition(tasks, "row_no") if tasks > 2 * records.rdd.getNumPartitions() else records
 
     @property
     def listing(self) -> DataFrame:
@@ -64,6 +73,11 @@ class Dataset:
         """A new folder that holds the archived CSV files under their own names."""
         return self._restore_csv_files()[0]
 
+    def csv_folder_and_store(self) -> tuple[str, Store]:
+        """A ``csv_folder`` and a ``working_store`` to load it into."""
+        folder, store = run_together(self.spark, self.csv_folder, self.working_store)
+        return folder, store
+
     def csv_stream(self, pattern: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """The lines of the archived CSV files that match ``pattern``, arriving over several batches."""
         folder, files = self._restore_csv_files()
@@ -78,6 +92,9 @@ class Dataset:
         reader = self.spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _restore_csv_files(self) -> tuple[str, int]:
         folder = scratch_folder(self.spark, "csv")
         return folder, restore_files(self.table("csv_lines"), folder)

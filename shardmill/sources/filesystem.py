@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system the session can reach."""
 
+import posixpath
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,10 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     files, location = _resolve(spark, path)
-    return files.exists(location)
+    return files.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -37,6 +39,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of ``paths`` that exist. A folder stands for its files if all of them are among the paths.
+
+    Spark lists a folder in one request, but starts a task for every single path.
+    """
+    wanted = defaultdict(set)
+    for path in paths:
+        folder, name = posixpath.split(path)
+        wanted[folder or "."].add(name)
+    found = []
+    for folder, names in wanted.items():
+        present = set(list_names(spark, folder))
+        if present and present <= names:
+            found.append(folder)
+        else:
+            found += [posixpath.join(folder, name) for name in sorted(present & names)]
+    return found
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. Fails if the file exists."""
     files, location = _resolve(spark, path)

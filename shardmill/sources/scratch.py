@@ -19,9 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="shardmill-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shardmill-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -2,32 +2,34 @@
 
 The tables are insert-only and partitioned by the load that wrote them::
 
-    orders/load_id=<id>/            fact rows; likewise load_audit and the other tables
-    replaced_shards/load_id=<id>/   the shards whose earlier rows this load supersedes
-    published/<id>                  an empty file, created once all of the above is written
-
-Reading a table is a scan of the published loads, joined with ``replaced_shards`` to leave out
-superseded rows. No load touches another's files, so loaders can run side by side, a load that
-stops halfway changes nothing, and a reader sees every shard wholly old or wholly new. The number
-of files follows the volume of data, not the number of shards.
+    orders/load_id=<id>/        fact rows; likewise load_audit and the other tables
+    load_shards/load_id=<id>/   the load's shards, and the tables in which it replaces their rows
+    published/<id>              an empty file, created once all of the above is written
+
+Reading a table is a scan of the published loads, joined with the shards that were loaded more than
+once to leave out their superseded rows. No load touches another's files, so loaders can run side
+by side, a load that stops halfway changes nothing, and a reader sees every shard wholly old or
+wholly new. The number of files follows the volume of data, not the number of shards.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import stack
 from shardmill.schemas import SHARD, STORE_TABLES
+from shardmill.session import run_together
 from shardmill.sources.filesystem import create_marker, list_names, read_partitions
 
-_REPLACED = "replaced_shards"
-_REPLACED_DDL = "source_shard string, tables array<string>"
+_LOAD_SHARDS = "load_shards"
+_LOAD_SHARDS_DDL = "source_shard string, replaced_in array<string>"
 # Ends the id of a load that stands for the whole store, so that earlier loads need not be read.
 _COMPLETE = "-complete"
 
@@ -38,6 +40,10 @@ def _conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
+def _load_shards(shards: DataFrame, replaced_in: Iterable[str] = ()) -> DataFrame:
+    return shards.select(SHARD, F.lit(list(replaced_in)).cast("array<string>").alias("replaced_in"))
+
+
 class Snapshot:
     """The tables of a store at one moment. Loads published later do not show in it."""
 
@@ -66,15 +72,15 @@ class Snapshot:
 
     @cached_property
     def _last_replaced(self) -> Lookup | None:
-        """Per shard and table, the newest load that replaced it. The first load supersedes nothing."""
+        """For the shards of more than one load, the newest load that replaced them in each table."""
         if len(self.loads) < 2:
             return None
-        newest = [
-            F.max(F.when(F.array_contains("tables", name), F.col("load_id"))).alias(name)
-            for name in STORE_TABLES
-        ]
-        replaced = self._scan(_REPLACED, _REPLACED_DDL, self.loads[1:])
-        return Lookup(replaced.groupBy(SHARD).agg(F.struct(*newest).alias("last_replaced")), SHARD)
+        load = F.col("load_id")
+        newest = [F.max(F.when(F.array_contains("replaced_in", name), load)).alias(name) for name in STORE_TABLES]
+        shards = self._scan(_LOAD_SHARDS, _LOAD_SHARDS_DDL, self.loads).groupBy(SHARD)
+        shards = shards.agg(F.struct(*newest).alias("last_replaced"), F.count("*").alias("loads"))
+        reloaded = Lookup(shards.where(F.col("loads") > 1).drop("loads"), SHARD)
+        return None if reloaded.is_empty else reloaded
 
     def _scan(self, name: str, ddl: str, loads: Sequence[str]) -> DataFrame:
         return read_partitions(self.spark, f"{self.root}/{name}", f"{ddl}, load_id string", "load_id", loads)
@@ -99,23 +105,23 @@ class Store:
 
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows and keep all that are stored, even those of the same shards."""
-        return self._write(self._next_id(), tables)
+        return self._load(self._next_id(), tables)
 
     def replace(self, shards: DataFrame, **tables: DataFrame) -> Snapshot:
-        """In the given tables, swap all rows of ``shards`` for the new ones, even if there are none.
+        """In the given tables, swap all rows of ``shards`` for their new ones, even if there are none.
 
-        Other shards and other tables stay as they are. If two loads of one shard overlap in time,
-        one of them wins as a whole.
+        The new rows have to belong to ``shards``. Other shards and other tables stay as they are.
+        If two loads of one shard overlap in time, one of them wins as a whole.
         """
-        return self._write(self._next_id(), tables, shards.select(SHARD, F.lit(list(tables)).alias("tables")))
+        return self._load(self._next_id(), tables, _load_shards(shards, tables))
 
     def delete(self, shards: DataFrame) -> None:
         """Take ``shards`` out of every table. Unknown and repeated names do no harm."""
-        self._write(self._next_id(), {}, shards.select(SHARD, F.lit(list(STORE_TABLES)).alias("tables")))
+        self._load(self._next_id(), {}, _load_shards(shards, STORE_TABLES))
 
     def reset(self, **tables: DataFrame) -> Snapshot:
         """Discard the contents of every table and start over with the given rows."""
-        return self._write(self._next_id() + _COMPLETE, tables)
+        return self._load(self._next_id() + _COMPLETE, tables)
 
     def compact_into(self, root: str) -> Store:
         """Copy the rows in force to a new store, which then reads without a join.
@@ -138,12 +144,19 @@ class Store:
         newest = max((int(load.partition("-")[0]) for load in self._published()), default=0)
         return f"{newest + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(
-        self, load: str, tables: Mapping[str, DataFrame], replaced: DataFrame | None = None
-    ) -> Snapshot:
-        for name, rows in tables.items():
-            _conform(rows, name).write.parquet(f"{self.root}/{name}/load_id={load}")
-        if replaced is not None:
-            replaced.write.parquet(f"{self.root}/{_REPLACED}/load_id={load}")
+    def _load(self, load: str, tables: Mapping[str, DataFrame], shards: DataFrame | None = None) -> Snapshot:
+        """Write and publish a load. Without a list of its ``shards``, they are read from what it wrote."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.parquet(f"{self.root}/{name}/load_id={load}")
+
+        written = Snapshot(self.spark, self.root, [load])
+        writes = [partial(write, name, _conform(rows, name)) for name, rows in tables.items()]
+        if shards is not None:
+            writes.append(partial(write, _LOAD_SHARDS, shards))
+        run_together(self.spark, *writes)
+        if shards is None and tables:
+            found = stack(*[written.table(name).select(SHARD) for name in tables])
+            write(_LOAD_SHARDS, _load_shards(found.distinct()))
         create_marker(self.spark, f"{self.root}/published/{load}")
-        return Snapshot(self.spark, self.root, [load])
+        return written

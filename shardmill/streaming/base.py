@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardmill.operators.tables import first_row
+from shardmill.session import default_settings
 from shardmill.sources.filesystem import create_marker, list_names, read_partitions
 
 # How often a keyed table writes out all its rows, which bounds the batches that a reader merges.
 CONSOLIDATE_EVERY = 100
 
+# State grows with the number of orders, and Spark's default store would hold all of it in memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class BatchTable:
     """A Parquet table with one folder per batch. A batch shows once it is written in full."""
@@ -104,7 +114,8 @@ class StreamJob(ABC):
         """Run in the background: at intervals such as ``"1 minute"``, or until the present input is done."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that is there now, and return when it is written."""

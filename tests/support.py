@@ -1,17 +1,19 @@
 """Helpers that build small tables and compare results."""
 
-import math
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shardmill.schemas import DATASET_TABLES, FACTS_DDL, ORDER_FIELDS, RAW_RECORDS_DDL
+from shardmill.sources.dataset import Dataset
 
 HEADER = ",".join(ORDER_FIELDS)
 RUN_TIME = datetime(2026, 4, 1)
@@ -59,9 +61,36 @@ def facts(spark, rows) -> DataFrame:
     return table(spark, FACTS_DDL, rows)
 
 
+def sample_table(spark, name: str, scale: str = "sf0.01") -> DataFrame:
+    """One table of a sample dataset."""
+    return Dataset(spark, sample_dataset(scale)).table(name)
+
+
+def stamped(spark, *shards: str, loader: str = "w1", load_ts: datetime = RUN_TIME) -> DataFrame:
+    """A manifest of the named shards."""
+    rows = [(shard, loader, load_ts) for shard in shards]
+    return table(spark, "source_shard string, loaded_by string, load_ts timestamp_ntz", rows)
+
+
+@contextmanager
+def settings(spark, values: dict):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_csv(folder: Path, name: str, *lines: str, header: str = HEADER) -> str:
     """Write a CSV file and return its path."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in (header, *lines)), encoding="utf-8")
     return str(folder / name)
 
@@ -74,30 +103,35 @@ def sql_rows(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [repr(exact), [float(f"{value:.9g}") for value in row if isinstance(value, float)]]
-
-
-def rows_of(result, *columns: str) -> list[tuple]:
-    """The rows of a DataFrame, an Arrow table or a list of tuples, in a fixed order."""
-    if isinstance(result, DataFrame):
-        result = result.select(*(columns or result.columns)).toArrow()
-    if isinstance(result, pa.Table):
-        result = zip(*result.to_pydict().values())
-    return sorted(map(tuple, result), key=_sort_key)
-
-
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """Compare two results in any row order. Floating-point values may differ by ``tolerance``."""
-    if isinstance(actual, DataFrame):
-        actual = actual.toArrow()
-    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
-        types = [[(field.name, field.type) for field in result.schema] for result in (actual, expected)]
-        assert types[0] == types[1], types
-    actual, expected = rows_of(actual), rows_of(expected)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for found, wanted in zip(actual, expected):
-        for a, b in zip(found, wanted, strict=True):
-            both_floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, abs_tol=tolerance) if both_floats else a == b, (found, wanted)
+def _in_fixed_order(rows: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that floating-point noise cannot decide the order."""
+    fields = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
+    return rows.sort_by([(field.name, "ascending") for field in fields])
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result, or of some of its columns, sorted with nulls last."""
+    rows = result.select(*(columns or result.columns)).toArrow()
+    return list(zip(*rows.sort_by([(name, "ascending") for name in rows.column_names]).to_pydict().values()))
+
+
+def assert_same_rows(actual, expected) -> None:
+    """Compare a result with another, an Arrow table or a list of tuples, in any row order.
+
+    Names and types have to match. Floating-point values may differ in their last digits.
+    """
+    if isinstance(expected, list):
+        expected = arrow_table(actual.schema.toDDL().replace(" NOT NULL", ""), expected)
+    actual, expected = (
+        _in_fixed_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+    )
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        elif not found.equals(wanted):
+            index = next(index for index in range(len(found)) if found[index] != wanted[index])
+            assert actual.slice(index, 1).to_pylist() == expected.slice(index, 1).to_pylist()
