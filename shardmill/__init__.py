@@ -1,11 +1,18 @@
 """Load dirty CSV shards of orders into one clean, audited store with PySpark, and report on it."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from shardmill.jobs.etl import report_on, run_etl, run_sql
 from shardmill.jobs.loading import load_files, load_folder, load_records
 from shardmill.operators.dedup import transform_orders
 from shardmill.session import build_session
 from shardmill.sources.store import Snapshot, Store
 
+# Tasks carry the few Python functions that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Snapshot",
     "Store",

@@ -1,38 +1,55 @@
 """Publish plain Parquet tables that any tool can read.
 
-Each job owns one table, in a subfolder of a fixed name under ``folder``. It replaces its earlier
-publication there and returns the table as written.
+A publication is written to a new folder, ``<folder>/<table>/<version>``, and takes the place of the
+one before once it is complete. So a job that fails leaves the last good table in force, and nobody's
+running query loses its files. Each job returns its table as written.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.functions.measures import order_month
 from shardmill.operators.dedup import dedup_across_shards
 from shardmill.operators.resends import order_versions
 from shardmill.sources.filesystem import literal_path
+from shardmill.sources.markers import Markers
 
 
-def _publish(rows: DataFrame, folder: str, table: str, *partition_by: str) -> DataFrame:
-    path = f"{folder}/{table}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def _versions(spark: SparkSession, folder: str, table: str) -> Markers:
+    return Markers(spark, f"{folder}/{table}/_published")
+
+
+def published_path(spark: SparkSession, folder: str, table: str) -> str:
+    """The folder with the publication of ``table`` that is in force."""
+    versions = _versions(spark, folder, table).complete()
+    if not versions:
+        raise FileNotFoundError(f"{table} has not been published in {folder}.")
+    return f"{folder}/{table}/{versions[-1]}"
+
+
+def publish(rows: DataFrame, folder: str, table: str, *partition_by: str) -> DataFrame:
+    """Publish any rows as ``table``, with a subfolder per value of the ``partition_by`` columns."""
+    versions = _versions(rows.sparkSession, folder, table)
+    version = versions.next_id()
+    path = f"{folder}/{table}/{version}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    versions.add(version)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def publish_by_month(orders: DataFrame, folder: str) -> DataFrame:
-    """Write the facts to ``orders_by_month``, with one folder per ``month``.
+    """Publish the facts as ``orders_by_month``, with one folder per ``month``.
 
     Rebalancing gathers a small month into one file and splits a large one over many tasks.
     """
     by_month = orders.select("*", order_month()).hint("rebalance", "month")
-    return _publish(by_month, folder, "orders_by_month", "month")
+    return publish(by_month, folder, "orders_by_month", "month")
 
 
 def publish_unique_orders(orders: DataFrame, folder: str) -> DataFrame:
-    """Write the facts to ``unique_orders`` with each order id once, whichever shards hold it."""
-    return _publish(dedup_across_shards(orders), folder, "unique_orders")
+    """Publish the facts as ``unique_orders``, with each order id once, whichever shards hold it."""
+    return publish(dedup_across_shards(orders), folder, "unique_orders")
 
 
 def publish_order_history(copies: DataFrame, resent: DataFrame, folder: str) -> DataFrame:
-    """Write every version of every resent order to ``order_history``."""
-    return _publish(order_versions(copies, resent), folder, "order_history")
+    """Publish every version of every resent order as ``order_history``."""
+    return publish(order_versions(copies, resent), folder, "order_history")

@@ -9,7 +9,7 @@ from shardmill.operators.cleaning import finish_orders, type_records
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import aggregate_first
 from shardmill.operators.validation import is_valid
-from shardmill.schemas import AUDIT_COLUMNS, AUDIT_COUNTS, FACT_COLUMNS, ORDER_VALUES, SHARD
+from shardmill.schemas import AUDIT_COLUMNS, AUDIT_COUNTS, FACT_COLUMNS, ORDER_VALUES, PROVENANCE_COLUMNS, SHARD
 from shardmill.sources.scratch import materialize
 
 
@@ -66,10 +66,11 @@ def prepare_load(records: DataFrame, shards: Lookup) -> PreparedLoad:
     survivor along with the number of records behind it, so the input is parsed once and shuffled
     once for both tables, and repeats of a stand-in id collapse before the shuffle.
     """
-    typed = _with_valid_id(shards.matching(records))
-    groups = materialize(aggregate_first(typed, [SHARD, "order_id"], ORDER_VALUES, records=F.count("*")))
-    survivors = finish_orders(groups.where(F.col("order_id").isNotNull()))
-    return PreparedLoad(add_provenance(survivors, shards), audit_rows(_count_outcomes(groups), shards))
+    typed = _with_valid_id(shards.attach(records))
+    groups = aggregate_first(typed, ["order_id", *PROVENANCE_COLUMNS], ORDER_VALUES, records=F.count("*"))
+    groups = materialize(groups)
+    survivors = finish_orders(groups.where(F.col("order_id").isNotNull()), PROVENANCE_COLUMNS)
+    return PreparedLoad(survivors.select(*FACT_COLUMNS), audit_rows(_count_outcomes(groups), shards))
 
 
 def loader_totals(outcomes: DataFrame) -> DataFrame:

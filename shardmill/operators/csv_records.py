@@ -11,12 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.functions.csv_syntax import ends_inside_quotes, header_names, split_fields
+from shardmill.functions.csv_syntax import header_names, split_fields
 from shardmill.functions.parsing import empty_to_null
+from shardmill.operators.quoted_lines import attach_in_file_order, join_quoted_lines
 from shardmill.operators.skew import Lookup, OrderedGroups, Running, number_rows
 from shardmill.operators.tables import keep_computed
 from shardmill.schemas import ORDER_FIELDS, SHARD
 from shardmill.sources.scratch import materialize
+from shardmill.sources.text_files import with_position
 
 # The delimiters that are recognized, in the order they are tried.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
@@ -32,28 +34,25 @@ class CsvScan(NamedTuple):
     unreadable: Sequence[str] = ()
 
 
-def _with_position(lines: DataFrame) -> DataFrame:
-    """Add a ``position`` that orders the lines of a block. It is only comparable within one scan."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
 def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, and how many later lines are ``repeats`` of it.
+    """Each file's first line as ``header``, how many later lines are ``repeats`` of it, and its ``last_block``.
 
     Only a line that mentions the id column can be a usable header. All others are counted together
     without their text, so this shuffles a row or two per block, and such a header is null.
     """
     possible_header = F.when(F.lower("line_text").contains(ORDER_FIELDS[0]), F.col("line_text"))
     kinds = (
-        _with_position(lines)
+        with_position(lines)
         .groupBy(SHARD, possible_header.alias("header"))
         .agg(
             F.min(F.when(F.col("block") == 0, F.col("position"))).alias("first_seen"),
             (F.count("*") - 1).alias("repeats"),
+            F.max("block").alias("last_block"),
         )
     )
     first = F.min_by(F.struct("header", "repeats"), "first_seen")
-    return kinds.groupBy(SHARD).agg(first.alias("first")).select(SHARD, "first.*")
+    files = kinds.groupBy(SHARD).agg(first.alias("first"), F.max("last_block").alias("last_block"))
+    return files.select(SHARD, "first.*", "last_block")
 
 
 def _missing(names: Column) -> Column:
@@ -88,15 +87,16 @@ def is_usable() -> Column:
     return F.size("missing") == 0
 
 
-def _bind(texts: DataFrame, delimiter: Column, *keep: Column) -> DataFrame:
+def _bind(texts: DataFrame, delimiter: Column, *keep: Column | str) -> DataFrame:
     """Split record texts that carry their file's layout, skip malformed ones and pick the order fields."""
     split = texts.withColumn("fields", split_fields(F.col("line_text"), delimiter))
+    well_formed = keep_computed(split, is_usable() & (F.size("fields") == F.col("width")))
+    # Spark may run a caller's filter on malformed lines too, so picking a field must never fail.
     values = [
-        empty_to_null(F.element_at("fields", F.col("positions")[index])).alias(name)
+        empty_to_null(F.get("fields", F.col("positions")[index] - 1)).alias(name)
         for index, name in enumerate(ORDER_FIELDS)
     ]
-    well_formed = is_usable() & (F.size("fields") == F.col("width"))
-    return keep_computed(split, well_formed).select(SHARD, *keep, *values)
+    return well_formed.select(SHARD, *keep, *values)
 
 
 def scan_csv(lines: DataFrame, delimiter: str = ",") -> CsvScan:
@@ -109,76 +109,27 @@ def scan_csv(lines: DataFrame, delimiter: str = ",") -> CsvScan:
     return CsvScan(_bind(texts, F.lit(delimiter)), layouts.table)
 
 
-def _mark_records(lines: DataFrame) -> DataFrame:
-    """Give the lines after each header a ``record_no``, and say which start or end inside quotes.
-
-    Whether a line starts inside quotes depends on all lines before it. But a line can only keep
-    that state, flip it, or settle it whatever it was. So the state is that of the last settling
-    line, changed by the flips since, and running aggregates find it without walking the file.
-    """
-    text, delimiter = F.col("line_text"), F.col("delimiter")
-    lines = lines.withColumns(
-        {
-            "from_outside": ends_inside_quotes(text, delimiter, starts_inside=False),
-            "from_inside": ends_inside_quotes(text, delimiter, starts_inside=True),
-        }
-    )
-    flips = F.col("from_outside") & ~F.col("from_inside")
-    files = OrderedGroups.of(lines, [SHARD], _FILE_ORDER).look_back(
-        lines_before=Running.sum(F.lit(1)), flips_before=Running.sum(flips.cast("int"))
-    )
-
-    is_header = F.col("lines_before") == 0
-    flipped = F.col("flips_before") % 2 == 1
-    settles = is_header | (F.col("from_outside") == F.col("from_inside"))
-    # The state that a settling line leaves, with all flips up to it undone. A header leaves none open.
-    unflipped = F.when(is_header, flips).otherwise(F.col("from_outside") != flipped)
-    files = files.look_back(
-        settled=Running.max(F.when(settles, F.struct("lines_before", unflipped.alias("inside"))))
-    )
-
-    starts_inside = F.col("settled.inside") != flipped
-    ends_inside = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-    files = files.look_back(record_no=Running.sum((~ends_inside).cast("int")))
-    return files.rows.where(~is_header).select(
-        SHARD,
-        "record_no",
-        "lines_before",
-        "line_text",
-        starts_inside.alias("starts_inside"),
-        ends_inside.alias("ends_inside"),
-    )
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """The text of every record after the header. One whose quote never closes is left out."""
-    marked = materialize(_mark_records(lines))
-    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
-    closed = Lookup(marked.where(starts_inside & ~ends_inside).select(SHARD, "record_no"), SHARD, "record_no")
-    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "line_text")))["line_text"]
-    spanning = (
-        closed.matching(marked.where(starts_inside | ends_inside))
-        .groupBy(SHARD, "record_no")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-    )
-    single = marked.where(~starts_inside & ~ends_inside)
-    return single.select(SHARD, "line_text").union(spanning.select(SHARD, "line_text"))
-
-
 def scan_any_dialect(lines: DataFrame) -> CsvScan:
     """Read files with any of ``DELIMITERS``, in which a quoted field may run on across lines.
 
-    The records also name their file's ``delimiter``. Unlike ``scan_csv``, this shuffles the lines.
+    The records also name their file's ``delimiter``.
     """
     layouts = Lookup(describe_headers(_find_headers(lines), DELIMITERS.values()), SHARD)
-    usable = layouts.attach(_with_position(lines)).where(is_usable())
-    texts = _join_quoted_lines(usable.select(SHARD, *_FILE_ORDER, "delimiter", "line_text"))
+    texts = join_quoted_lines(attach_in_file_order(layouts, lines).where(is_usable()))
     names = F.map_from_arrays(F.lit(list(DELIMITERS.values())), F.lit(list(DELIMITERS)))
     delimiter = F.col("delimiter")
     return CsvScan(_bind(layouts.attach(texts), delimiter, names[delimiter].alias("delimiter")), layouts.table)
 
 
+def number_records(lines: DataFrame) -> DataFrame:
+    """The records of ``scan_csv``, each with its ``row_no`` from 1 in its file, for checks that point at records."""
+    layouts = Lookup(describe_headers(_find_headers(lines)), SHARD)
+    with_headers = _bind(layouts.attach(with_position(lines)), F.lit(","), *_FILE_ORDER)
+    files = OrderedGroups.of(materialize(with_headers), [SHARD], _FILE_ORDER).look_back(row_no=Running.count())
+    return files.rows.where(F.col("row_no") > 0).select(SHARD, "row_no", *ORDER_FIELDS)
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """The lines as ``file_name``, ``line_no`` from 1 and ``line_text``, the input of ``csv_checks``."""
-    numbered = number_rows(_with_position(lines), [SHARD], _FILE_ORDER, "line_no")
+    numbered = number_rows(with_position(lines), [SHARD], _FILE_ORDER, "line_no")
     return numbered.select(F.col(SHARD).alias("file_name"), "line_no", "line_text")

@@ -38,7 +38,7 @@ def order_sequence(orders: DataFrame) -> DataFrame:
     order = ["order_date", "order_id", SHARD, "revenue"]
     named = orders.where(has_text("customer")).select("customer", *order)
     histories = OrderedGroups.of(named, ["customer"], order).look_back(
-        orders_before=Running.sum(F.lit(1)),
+        orders_before=Running.count(),
         spend_before=Running.sum("revenue"),
         previous_date=Running.max("order_date"),
     )
@@ -58,7 +58,7 @@ def spend_concentration(orders: DataFrame) -> DataFrame:
     """All customers ranked by spend, with the share of revenue that they and those above them bring."""
     totals = materialize(customer_totals(orders.where(has_text("customer"))))
     ranked = OrderedGroups.of(totals, [], _by_spend()).look_back(
-        places_before=Running.sum(F.lit(1)), spend_before=Running.sum("spend")
+        places_before=Running.count(), spend_before=Running.sum("spend")
     )
     all_spend = F.lit(totals.agg(F.sum("spend")).first()[0]).cast("double")
     return ranked.rows.select(

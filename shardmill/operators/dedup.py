@@ -52,7 +52,7 @@ def dropped_duplicates(records: DataFrame) -> DataFrame:
     valid = materialize(derive_revenue(validate_rows(type_records(records))))
     this, kept = nulls_last_key([*ORDER_VALUES, "row_no", "revenue"]), F.col("kept")
     ranked = OrderedGroups.of(valid, [SHARD, "order_id"], survivor_order("row_no")).look_back(
-        records_before=Running.sum(F.lit(1)), kept=Running.min(this)
+        records_before=Running.count(), kept=Running.min(this)
     )
 
     def as_loaded(record: Column) -> Column:

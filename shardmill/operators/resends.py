@@ -40,7 +40,7 @@ def order_versions(copies: DataFrame, resent: DataFrame) -> DataFrame:
     last; ``valid_to`` is null while it is current. An order that drops out and returns starts anew.
     """
     timeline = OrderedGroups.of(copies.drop("received_at"), [SHARD], _newest_first()).look_back(
-        newer_copies=Running.sum(F.lit(1)), next_sent_at=Running.min("sent_at")
+        newer_copies=Running.count(), next_sent_at=Running.min("sent_at")
     )
     survivors = Lookup(timeline.rows, "resend_id").attach(transform_orders(resent, ["resend_id"]))
 

@@ -80,9 +80,14 @@ class Lookup:
         """Whether the table has no rows."""
         return self._bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is within the size limit, so that joining it leaves the rows where they are."""
+        return self._bytes <= _setting(self.table, BROADCAST_BYTES_SETTING)
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to ``rows``. With ``how="left"``, rows without a match stay."""
-        if self._bytes <= _setting(rows, BROADCAST_BYTES_SETTING):
+        if self.is_broadcast:
             return _join(rows, F.broadcast(self.table), self._keys, how)
         crowded = _crowded_buckets(rows, self._keys)
         if not crowded:
@@ -116,6 +121,11 @@ class Running(NamedTuple):
         """The sum so far; 0 at the first row."""
         return cls(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value)
 
+    @classmethod
+    def count(cls) -> Running:
+        """The number of rows so far; 0 at the first row."""
+        return cls.sum(F.lit(1))
+
     @classmethod
     def min(cls, value: Column | str) -> Running:
         """The smallest value so far; null at the first row."""
@@ -200,5 +210,5 @@ class OrderedGroups:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but for groups of any size."""
-    counted = OrderedGroups.of(rows, keys, order).look_back(**{name: Running.sum(F.lit(1))})
+    counted = OrderedGroups.of(rows, keys, order).look_back(**{name: Running.count()})
     return counted.rows.withColumn(name, F.col(name) + 1)

@@ -58,7 +58,7 @@ def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return found
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
+def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. Fails if the file exists."""
     files, location = _resolve(spark, path)
     files.create(location, False).close()

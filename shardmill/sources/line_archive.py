@@ -2,49 +2,44 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.sources.filesystem import qualified_path
+from shardmill.sources.arrow_batches import Batches, consecutive_groups
+from shardmill.sources.filesystem import list_names, qualified_path
+
+
+def _write_files(uri: str, batches: Batches) -> Batches:
+    files, root = FileSystem.from_uri(uri)
+    written = 0
+    for (name,), parts in consecutive_groups(batches, "file_name"):
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"Not the base name of a file: {name!r}")
+        unfinished = f"{root}/.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished) as output:
+            for lines in parts:
+                output.write("\n".join([*lines["line_text"].to_numpy(zero_copy_only=False), ""]).encode())
+        files.move(unfinished, f"{root}/{name}")
+        written += 1
+    yield pa.record_batch({"files": [written]})
 
 
 def restore_files(numbered: DataFrame, folder: str) -> int:
-    """Write every ``file_name`` of ``numbered`` into an existing folder; return the number of files.
+    """Write every ``file_name`` of ``numbered`` into an empty folder; return the number of files.
 
     Spark's own writers choose their file names, and a shard is known by its name. So the tasks
     write the files themselves, a batch of lines at a time. A file gets its name only once it is
     complete, so a retried task does no harm and a watching stream never sees half a file.
     """
-    uri = quote(re.sub("^s3a:", "s3:", qualified_path(numbered.sparkSession, folder)), safe="/:@")
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def runs() -> Iterator[tuple[str, pa.Array]]:
-            for batch in batches:
-                names, start = pc.run_end_encode(batch["file_name"]), 0
-                for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
-                    yield name, batch["line_text"][start:end]
-                    start = end
-
-        files, root = FileSystem.from_uri(uri)
-        written = 0
-        for name, parts in groupby(runs(), itemgetter(0)):
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"Not the base name of a file: {name!r}")
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished) as output:
-                for _, lines in parts:
-                    output.write("\n".join([*lines.to_pylist(), ""]).encode())
-            files.move(unfinished, f"{root}/{name}")
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    in_order = numbered.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    return in_order.mapInArrow(write_files, "files bigint").agg(F.sum("files")).collect()[0][0] or 0
+    spark = numbered.sparkSession
+    if list_names(spark, folder):
+        raise FileExistsError(f"Restored files could replace those in {folder}.")
+    uri = quote(re.sub("^s3a:", "s3:", qualified_path(spark, folder)), safe="/:@")
+    in_order = numbered.repartition("file_name").sortWithinPartitions("file_name", "line_no").drop("line_no")
+    written = in_order.mapInArrow(partial(_write_files, uri), "files bigint")
+    return written.agg(F.sum("files")).first()[0] or 0

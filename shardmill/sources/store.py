@@ -26,7 +26,8 @@ from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import stack
 from shardmill.schemas import SHARD, STORE_TABLES
 from shardmill.session import run_together
-from shardmill.sources.filesystem import create_marker, list_names, read_partitions
+from shardmill.sources.filesystem import list_names, read_partitions
+from shardmill.sources.markers import Markers
 
 _LOAD_SHARDS = "load_shards"
 _LOAD_SHARDS_DDL = "source_shard string, replaced_in array<string>"
@@ -96,16 +97,17 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._published = Markers(spark, f"{root}/published")
 
     def snapshot(self) -> Snapshot:
         """The current state of all tables."""
-        loads = self._published()
+        loads = self._published.complete()
         start = max((index for index, load in enumerate(loads) if load.endswith(_COMPLETE)), default=0)
         return Snapshot(self.spark, self.root, loads[start:])
 
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows and keep all that are stored, even those of the same shards."""
-        return self._load(self._next_id(), tables)
+        return self._load(self._published.next_id(), tables)
 
     def replace(self, shards: DataFrame, **tables: DataFrame) -> Snapshot:
         """In the given tables, swap all rows of ``shards`` for their new ones, even if there are none.
@@ -113,15 +115,15 @@ class Store:
         The new rows have to belong to ``shards``. Other shards and other tables stay as they are.
         If two loads of one shard overlap in time, one of them wins as a whole.
         """
-        return self._load(self._next_id(), tables, _load_shards(shards, tables))
+        return self._load(self._published.next_id(), tables, _load_shards(shards, tables))
 
     def delete(self, shards: DataFrame) -> None:
         """Take ``shards`` out of every table. Unknown and repeated names do no harm."""
-        self._load(self._next_id(), {}, _load_shards(shards, STORE_TABLES))
+        self._load(self._published.next_id(), {}, _load_shards(shards, STORE_TABLES))
 
     def reset(self, **tables: DataFrame) -> Snapshot:
         """Discard the contents of every table and start over with the given rows."""
-        return self._load(self._next_id() + _COMPLETE, tables)
+        return self._load(self._published.next_id() + _COMPLETE, tables)
 
     def compact_into(self, root: str) -> Store:
         """Copy the rows in force to a new store, which then reads without a join.
@@ -129,21 +131,13 @@ class Store:
         Superseded and deleted rows stay behind, and go for good when this store's folder is retired.
         """
         target = Store(self.spark, root)
-        if target._published():
+        if target._published.complete():
             raise ValueError(f"There already is a store at {root}.")
         current = self.snapshot()
         written = set(STORE_TABLES).intersection(list_names(self.spark, self.root))
         target.reset(**{name: current.table(name) for name in sorted(written)})
         return target
 
-    def _published(self) -> list[str]:
-        return list_names(self.spark, f"{self.root}/published")
-
-    def _next_id(self) -> str:
-        """An id that sorts after all published ones, whatever the clocks of the loading machines say."""
-        newest = max((int(load.partition("-")[0]) for load in self._published()), default=0)
-        return f"{newest + 1:010d}-{uuid.uuid4().hex[:12]}"
-
     def _load(self, load: str, tables: Mapping[str, DataFrame], shards: DataFrame | None = None) -> Snapshot:
         """Write and publish a load. Without a list of its ``shards``, they are read from what it wrote."""
 
@@ -158,5 +152,5 @@ class Store:
         if shards is None and tables:
             found = stack(*[written.table(name).select(SHARD) for name in tables])
             write(_LOAD_SHARDS, _load_shards(found.distinct()))
-        create_marker(self.spark, f"{self.root}/published/{load}")
+        self._published.add(load)
         return written

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.schemas import SHARD
@@ -22,15 +22,16 @@ from shardmill.sources.filesystem import literal_path
 _ANY_AGE = "36500d"
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _file_name() -> Column:
     # Spark percent-encodes file names but leaves "+" alone, which url_decode would make a space.
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(SHARD),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(SHARD)
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(_file_name(), block, F.col("value").alias("line_text"))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str | None = None) -> DataFrame:
@@ -48,6 +49,11 @@ def watch_lines(
     return _as_lines(reader.text(literal_path(folder), pathGlobFilter=pattern))
 
 
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that orders the lines of a block, unless they have one. It only holds within one scan."""
+    return lines if "position" in lines.columns else lines.withColumn("position", F.monotonically_increasing_id())
+
+
 def base_name(uri: str) -> str:
     """The literal base name of a file that Spark names by its URI."""
     return unquote(uri.rpartition("/")[2])
@@ -61,3 +67,11 @@ def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 def listing(lines: DataFrame) -> DataFrame:
     """The names of the files behind ``read_lines``, those of zero bytes included."""
     return name_table(lines.sparkSession, [base_name(uri) for uri in lines.inputFiles()])
+
+
+def arrivals(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """When each non-empty file in a folder was last written, in UTC, as ``arrived_at``. No file is opened."""
+    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    written = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    return files.select(_file_name(), written.alias("arrived_at"))

@@ -1,24 +1,14 @@
-"""What the streaming jobs share: a way to start and resume them, and tables written batch by batch.
+"""What the streaming jobs share: a way to start them, and to resume them after a stop.
 
-After a stop, Spark repeats the unfinished batch with the same number and the same rows. Every
-write here is keyed by that number, so repeating it changes nothing. No job sets a watermark:
-no record is ever too late.
+No job sets a watermark, because no record is ever too late.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardmill.operators.tables import first_row
 from shardmill.session import default_settings
-from shardmill.sources.filesystem import create_marker, list_names, read_partitions
-
-# How often a keyed table writes out all its rows, which bounds the batches that a reader merges.
-CONSOLIDATE_EVERY = 100
 
 # State grows with the number of orders, and Spark's default store would hold all of it in memory.
 STATE_SETTINGS = {
@@ -30,68 +20,6 @@ STATE_SETTINGS = {
 }
 
 
-class BatchTable:
-    """A Parquet table with one folder per batch. A batch shows once it is written in full."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch, unless an earlier attempt at it got that far."""
-        if batch_id in self._batches():
-            # Spark only saves a batch's state when its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        create_marker(self.spark, f"{self.path}/_written/{batch_id}")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan(self._batches()).drop("batch_id")
-
-    def last_batch(self, before: float = math.inf) -> DataFrame:
-        """The rows of the newest batch, or of the newest one numbered below ``before``."""
-        return self._scan(self._batches(before)[-1:]).drop("batch_id")
-
-    def _batches(self, before: float = math.inf) -> list[int]:
-        written = map(int, list_names(self.spark, f"{self.path}/_written"))
-        return sorted(batch_id for batch_id in written if batch_id < before)
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        return read_partitions(self.spark, self.path, f"{self.schema}, batch_id bigint", "batch_id", batches)
-
-
-class KeyedTable(BatchTable):
-    """A table with one current row per key. A batch writes only the rows that it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = keys
-        self._consolidated = BatchTable(spark, f"{path}/consolidated", schema)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert rows that have distinct keys."""
-        super().write(rows, batch_id)
-        if (batch_id + 1) % CONSOLIDATE_EVERY == 0:
-            self._consolidated.write(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.newest(self.versions())
-
-    def versions(self, before: float = math.inf) -> DataFrame:
-        """Current and superseded rows from batches numbered below ``before``, to filter ahead of ``newest``."""
-        base = self._consolidated._batches(before)[-1:]
-        since = [batch_id for batch_id in self._batches(before) if not base or batch_id > base[0]]
-        return self._consolidated._scan(base).union(self._scan(since))
-
-    def newest(self, versions: DataFrame) -> DataFrame:
-        """The newest of ``versions`` for each key."""
-        return first_row(versions, self.keys, [F.desc("batch_id")]).drop("batch_id")
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables in ``folder``.
 

@@ -10,8 +10,9 @@ from shardmill.jobs.loading import Scanner, load_scan
 from shardmill.operators.csv_records import scan_csv
 from shardmill.operators.manifest import stamp
 from shardmill.schemas import AUDIT_COUNTS_DDL, SHARD
+from shardmill.sources.batch_tables import BatchTable
 from shardmill.sources.store import Store
-from shardmill.streaming.base import BatchTable, StreamJob
+from shardmill.streaming.base import StreamJob
 
 _OUTCOMES_DDL = f"source_shard string, loaded_by string, status string, {AUDIT_COUNTS_DDL}, error string"
 

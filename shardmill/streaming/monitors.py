@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shardmill.functions.measures import clock_hour
 from shardmill.operators.reports import TOP_CUSTOMERS, customer_totals, highest_spenders
-from shardmill.streaming.base import BatchTable, KeyedTable, StreamJob
+from shardmill.sources.batch_tables import BatchTable, KeyedTable
+from shardmill.streaming.base import StreamJob
 
 
 class HourlyProgress(StreamJob):

@@ -5,7 +5,7 @@ import pytest
 from shardmill import Store, build_session
 from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
 from tests.odd_dataset import odd_tables, write_dataset
-from tests.support import settings
+from tests.support import sample_dataset, settings
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs run sooner without the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -57,3 +56,14 @@ def odd_dataset(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dataset(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def sample():
+    return sample_dataset("sf0.01")
+
+
+@pytest.fixture(params=["odd_dataset", "sample"])
+def any_dataset(request):
+    """Run a test on both the odd dataset and a sample one."""
+    return request.getfixturevalue(request.param)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +67,11 @@ def sample_table(spark, name: str, scale: str = "sf0.01") -> DataFrame:
     return Dataset(spark, sample_dataset(scale)).table(name)
 
 
+def dataset_rows(data_dir: str, name: str) -> list[dict]:
+    """One table of a dataset folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def stamped(spark, *shards: str, loader: str = "w1", load_ts: datetime = RUN_TIME) -> DataFrame:
     """A manifest of the named shards."""
     rows = [(shard, loader, load_ts) for shard in shards]

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from shardmill.operators.csv_checks import header_drift, skipped_lines
-from shardmill.operators.csv_records import DELIMITERS, number_lines, scan_any_dialect, scan_csv
+from shardmill.operators.csv_records import DELIMITERS, number_lines, number_records, scan_any_dialect, scan_csv
 from shardmill.plans.csv_input import csv_scan_any_dialect
 from shardmill.schemas import LINES_DDL, ORDER_FIELDS
 from shardmill.sources.dataset import Dataset
@@ -92,6 +92,35 @@ def test_random_files(spark, tmp_path, scanner):
     assert_same_rows(scanner(read_lines(spark, [str(tmp_path)])).records, expected)
 
 
+@pytest.mark.usefixtures("many_splits", "either_size")
+def test_quoted_fields_that_run_over_many_splits_and_batches(spark, tmp_path):
+    long_note = ['A,2025-01-02,north,toys,"first', *[LINE, "", 'said ""so""'] * 60, 'last",1,10,USD']
+    files = {
+        "closed.csv": [HEADER, *long_note, *long_note, LINE, *long_note],
+        "never_closed.csv": [HEADER, LINE, 'A,"open', *[LINE] * 90],
+        "bare_quotes.csv": [HEADER, *['a,b,c,d,e,f,g,"', '"', '"', '",b,c,d,e,f,g,h', '"'] * 60],
+        "open_header.csv": [HEADER + ',"note', *[LINE + ",x"] * 40],
+    }
+    for name, (header, *lines) in files.items():
+        write_csv(tmp_path, name, *lines, header=header)
+    expected = [row for file in files.items() for row in _plain_scan(*file, any_dialect=True)]
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 300}):
+        assert_same_rows(scan_any_dialect(read_lines(spark, [str(tmp_path)])).records, expected)
+
+
+@pytest.mark.usefixtures("many_splits", "either_size")
+def test_records_are_numbered_in_file_order(spark, tmp_path):
+    files = {**_random_files(seed=5), "repeats.csv": [HEADER, LINE, HEADER, "a,b", *[LINE] * 50]}
+    for name, (header, *lines) in files.items():
+        write_csv(tmp_path, name, *lines, header=header)
+    expected = [
+        (name, number, *values)
+        for file in files.items()
+        for number, (name, *values) in enumerate(_plain_scan(*file, any_dialect=False), 1)
+    ]
+    assert_same_rows(number_records(read_lines(spark, [str(tmp_path)])), expected)
+
+
 def test_any_dialect_on_whole_datasets(spark, odd_dataset):
     for folder in (sample_dataset("sf0.01"), odd_dataset):
         files = {}
@@ -105,6 +134,7 @@ def test_the_same_lines_are_skipped_whichever_columns_are_used(spark, tmp_path):
     path = write_csv(tmp_path, "a.csv", LINE, "a,b,c", LINE + ",extra", "", LINE)
     scanned = scan_csv(read_lines(spark, [path])).records
     assert scanned.count() == len(scanned.collect()) == len(scanned.select("order_id").collect()) == 2
+    assert scanned.where("currency = 'USD'").count() == 2
 
 
 def test_windows_line_ends_compression_and_very_long_fields(spark, tmp_path):
@@ -128,6 +158,12 @@ def test_an_archived_name_cannot_leave_the_folder(spark, tmp_path):
         restore_files(table(spark, LINES_DDL, [("../outside.csv", 1, "x")]), str(tmp_path))
 
 
+def test_restoring_never_replaces_a_file(spark, tmp_path):
+    write_csv(tmp_path, "a.csv", LINE)
+    with pytest.raises(FileExistsError):
+        restore_files(table(spark, LINES_DDL, [("a.csv", 1, "x")]), str(tmp_path))
+
+
 def test_checks_run_on_files_as_well_as_on_an_archive(spark, tmp_path):
     write_csv(tmp_path, "a.csv", LINE, "", "a,b")
     write_csv(tmp_path, "b.csv", "a,b", header="currency,order_id,note")

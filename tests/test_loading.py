@@ -2,8 +2,10 @@
 
 import gzip
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardmill import Store, load_files, load_folder, load_records, report_on, run_etl
 from shardmill.jobs import corrections, publishing, selective, side_tables
@@ -183,7 +185,18 @@ def test_publishing_replaces_the_earlier_months_and_files_follow_size(spark, tmp
     publishing.publish_by_month(facts(spark, [fact(order_date=date(2024, 5, 5))]), str(tmp_path))
     many_shards = facts(spark, [fact(source_shard=str(number)) for number in range(50)]).repartition(4)
     assert publishing.publish_by_month(many_shards, str(tmp_path)).count() == 50
-    assert [path.parent.name for path in tmp_path.rglob("*.parquet")] == ["month=2025-01-01"]
+    in_force = Path(publishing.published_path(spark, str(tmp_path), "orders_by_month"))
+    assert [path.parent.name for path in in_force.rglob("*.parquet")] == ["month=2025-01-01"]
+
+
+def test_a_publication_that_fails_leaves_the_last_one_in_force(spark, tmp_path):
+    orders = facts(spark, [fact()])
+    with pytest.raises(FileNotFoundError):
+        publishing.published_path(spark, str(tmp_path), "orders")
+    publishing.publish(orders, str(tmp_path), "orders")
+    with pytest.raises(Exception, match="disk full"):
+        publishing.publish(orders.withColumn("region", F.raise_error("disk full").cast("string")), str(tmp_path), "orders")
+    assert rows_of(spark.read.parquet(publishing.published_path(spark, str(tmp_path), "orders"))) == rows_of(orders)
 
 
 def test_a_store_emptied_of_all_shards_still_reports(spark, loaded):

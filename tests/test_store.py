@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shardmill import load_records, run_sql
 from shardmill.schemas import STORE_TABLES
 from shardmill.session import run_together
-from shardmill.sources import store as store_module
+from shardmill.sources.markers import Markers
 from tests.support import assert_same_rows, fact, facts, record, records, rows_of, stamped, table
 
 
@@ -71,13 +71,13 @@ def test_overlapping_loads_all_land_and_one_wins_a_shared_shard(spark, store, mo
     _put(store, a="0", shared="0")
     seen_meanwhile = []
     all_written = threading.Barrier(3, action=lambda: seen_meanwhile.extend(_held(store.snapshot())), timeout=120)
-    publish = store_module.create_marker
+    publish = Markers.add
 
     def publish_last(*arguments):
         all_written.wait()
         publish(*arguments)
 
-    monkeypatch.setattr(store_module, "create_marker", publish_last)
+    monkeypatch.setattr(Markers, "add", publish_last)
     loads = [partial(_put, store, **{shard: "1"}, shared=shard * 2) for shard in "abc"]
     run_together(spark, *loads)
     assert seen_meanwhile == ["a0", "shared0"]
