@@ -1,21 +1,27 @@
-"""The command line: ``python -m shardmill COMMAND STORE ...``, also under spark-submit."""
+"""The command line: ``python -m shardmill COMMAND ...``, also under spark-submit."""
 
-import argparse
-from collections.abc import Mapping, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardmill.jobs.catalog import ANALYSES, INSPECTIONS, inspect_folder
 from shardmill.jobs.corrections import recall_shards, repair_doubled_shards
 from shardmill.jobs.etl import report_on, run_etl, run_sql
-from shardmill.jobs.loading import load_files
+from shardmill.jobs.loading import load_files, load_folder, scan_folder
+from shardmill.jobs.publishing import publish, publish_by_month, published_path
+from shardmill.jobs.selective import MIN_KEPT_PERCENT, gated_load, unfinished_shards, unknown_shards
 from shardmill.operators.accounting import loader_totals
-from shardmill.operators.csv_records import scan_any_dialect, scan_csv
+from shardmill.operators.csv_records import is_usable, scan_any_dialect, scan_csv
 from shardmill.operators.integrity import audit_reconciliation
 from shardmill.operators.manifest import DEFAULT_LOADERS, SHARD_PATTERN
 from shardmill.operators.reports import load_progress
+from shardmill.operators.resends import change_set
 from shardmill.schemas import SHARD
 from shardmill.session import build_session
+from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
 from shardmill.sources.text_files import name_table, watch_lines
 from shardmill.streaming.loads import FolderLoader
@@ -23,127 +29,207 @@ from shardmill.streaming.loads import FolderLoader
 # The exit status when a shard failed or a check found something. The command itself still ran to its end.
 NEEDS_ATTENTION = 1
 
+_PLACES = {
+    "store": "the store's folder; the first load creates it",
+    "folder": f"the folder with the {SHARD_PATTERN} files",
+}
 
-def _show(tables: Mapping[str, DataFrame], options: argparse.Namespace) -> None:
+
+def _show(tables: Mapping[str, DataFrame], options: Namespace) -> int:
     for title, rows in tables.items():
         print(title.replace("_", " ").capitalize())
         rows.show(options.rows, truncate=80)
+    return 0
+
+
+def _deliver(tables: Mapping[str, DataFrame], options: Namespace) -> int:
+    """Print the first rows of each table, or with ``--output`` publish all of them."""
+    if not options.output:
+        return _show(tables, options)
+    for name, rows in tables.items():
+        publish(rows, options.output, name)
+        print(published_path(rows.sparkSession, options.output, name))
+    return 0
+
 
+def _attention_if_any(rows: DataFrame) -> int:
+    return 0 if rows.isEmpty() else NEEDS_ATTENTION
 
-def _show_outcomes(outcomes: DataFrame, options: argparse.Namespace) -> int:
+
+def _show_outcomes(outcomes: DataFrame, options: Namespace) -> int:
     failures_first = outcomes.orderBy("status", SHARD)
     _show({"shards": failures_first, "loaders": loader_totals(outcomes).orderBy("loaded_by")}, options)
-    return 0 if outcomes.where(F.col("status") == "failed").isEmpty() else NEEDS_ATTENTION
+    return _attention_if_any(outcomes.where(F.col("status") == "failed"))
 
 
-def _run(store: Store, options: argparse.Namespace) -> int:
+def _run(spark: SparkSession, options: Namespace) -> int:
     """Load the shards in a folder, then print the reports."""
-    run = run_etl(store.spark, options.folder, store.root, options.loaders, options.fresh, scanner=options.scanner)
+    run = run_etl(spark, options.folder, options.store, options.loaders, options.fresh, scanner=options.scanner)
     status = _show_outcomes(run.outcomes, options)
     _show(run.reports, options)
     return status
 
 
-def _load(store: Store, options: argparse.Namespace) -> int:
+def _load(spark: SparkSession, options: Namespace) -> int:
     """Load the given files under one loader label. Several such loads may run at once."""
-    return _show_outcomes(load_files(store, options.loader, options.files, scanner=options.scanner), options)
+    outcomes = load_files(Store(spark, options.store), options.loader, options.files, scanner=options.scanner)
+    return _show_outcomes(outcomes, options)
+
 
+def _resume(spark: SparkSession, options: Namespace) -> int:
+    """Load only the shards that are new, changed or half written. The other files are not opened."""
+    store = Store(spark, options.store)
+    only = partial(unknown_shards if options.new_only else unfinished_shards, store.snapshot())
+    outcomes = load_folder(store, options.folder, options.loaders, scanner=options.scanner, only=only)
+    return _show_outcomes(outcomes, options)
 
-def _watch(store: Store, options: argparse.Namespace) -> int:
+
+def _gate(spark: SparkSession, options: Namespace) -> int:
+    """Load the shards that keep enough of their records, and hold back the others."""
+    scan, shards = scan_folder(spark, options.folder, options.loaders, scanner=options.scanner)
+    verdicts = gated_load(Store(spark, options.store), scan.records, shards, options.min_kept)
+    _show({"shards": verdicts.orderBy("status", SHARD)}, options)
+    return _attention_if_any(verdicts.where(F.col("status") == "held"))
+
+
+def _watch(spark: SparkSession, options: Namespace) -> int:
     """Load the shards that arrive in a folder, each once, continuing where the last watch stopped."""
-    loader = FolderLoader(store, options.progress, scanner=options.scanner)
-    loader.start(watch_lines(store.spark, options.folder, SHARD_PATTERN), options.every).awaitTermination()
+    loader = FolderLoader(Store(spark, options.store), options.progress, scanner=options.scanner)
+    loader.start(watch_lines(spark, options.folder, SHARD_PATTERN), options.every).awaitTermination()
     return _show_outcomes(loader.outcomes.read(), options)
 
 
-def _report(store: Store, options: argparse.Namespace) -> int:
-    """Print the seven reports."""
-    _show(report_on(store.snapshot()), options)
-    return 0
+def _preview(spark: SparkSession, options: Namespace) -> int:
+    """List the orders that loading a folder would insert, update and delete."""
+    scan, _ = scan_folder(spark, options.folder, scanner=options.scanner)
+    stored = Store(spark, options.store).snapshot().orders
+    return _deliver({"changes": change_set(stored, scan.records, scan.layouts.where(is_usable()))}, options)
 
 
-def _progress(store: Store, options: argparse.Namespace) -> int:
-    """Print how many orders and shards are loaded so far."""
-    current = store.snapshot()
-    _show({"progress": load_progress(current.orders, current.audit)}, options)
-    return 0
+def _inspect(spark: SparkSession, options: Namespace) -> int:
+    """Examine the shards in a folder without loading them."""
+    return _deliver({options.name: inspect_folder(spark, options.folder, options.name)}, options)
+
 
+def _report(spark: SparkSession, options: Namespace) -> int:
+    """Produce the seven reports."""
+    return _deliver(report_on(Store(spark, options.store).snapshot()), options)
 
-def _sql(store: Store, options: argparse.Namespace) -> int:
+
+def _analyze(spark: SparkSession, options: Namespace) -> int:
+    """Run one analysis of the stored orders."""
+    return _deliver({options.name: ANALYSES[options.name](Store(spark, options.store).snapshot().orders)}, options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> int:
     """Answer a Spark SQL query over the tables orders and load_audit."""
-    _show({"result": run_sql(store.snapshot(), options.statement, options.values)}, options)
-    return 0
+    current = Store(spark, options.store).snapshot()
+    return _deliver({"result": run_sql(current, options.statement, options.values)}, options)
 
 
-def _check(store: Store, options: argparse.Namespace) -> int:
+def _progress(spark: SparkSession, options: Namespace) -> int:
+    """Print how many orders and shards are loaded so far."""
+    current = Store(spark, options.store).snapshot()
+    return _show({"progress": load_progress(current.orders, current.audit)}, options)
+
+
+def _check(spark: SparkSession, options: Namespace) -> int:
     """List the shards whose facts and audit disagree."""
+    store = Store(spark, options.store)
     if options.repair:
         _show({"repaired": repair_doubled_shards(store).orderBy(SHARD)}, options)
     current = store.snapshot()
-    findings = audit_reconciliation(current.orders, current.audit).where(F.col("status") != "ok")
+    findings = materialize(audit_reconciliation(current.orders, current.audit).where(F.col("status") != "ok"))
     _show({"findings": findings.orderBy(SHARD)}, options)
-    return 0 if findings.isEmpty() else NEEDS_ATTENTION
+    return _attention_if_any(findings)
 
 
-def _recall(store: Store, options: argparse.Namespace) -> int:
+def _recall(spark: SparkSession, options: Namespace) -> int:
     """Take shards out of the store."""
-    _show({"recalled": recall_shards(store, name_table(store.spark, options.shards)).orderBy(SHARD)}, options)
+    recalled = recall_shards(Store(spark, options.store), name_table(spark, options.shards))
+    return _show({"recalled": recalled.orderBy(SHARD)}, options)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    """Publish the stored orders as plain Parquet with one folder per month, and print where."""
+    publish_by_month(Store(spark, options.store).snapshot().orders, options.target)
+    print(published_path(spark, options.target, "orders_by_month"))
     return 0
 
 
-def _compact(store: Store, options: argparse.Namespace) -> int:
+def _compact(spark: SparkSession, options: Namespace) -> int:
     """Copy the rows in force to a new store, leaving superseded and recalled ones behind."""
-    return _progress(store.compact_into(options.target), options)
+    copied = Store(spark, options.store).compact_into(options.target).snapshot()
+    return _show({"copied": load_progress(copied.orders, copied.audit)}, options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shardmill", description="Load CSV shards of orders and report on them.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("shardmill", description="Load CSV shards of orders and report on them.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(handler, reads_csv: bool = False) -> argparse.ArgumentParser:
+    def add(handler: Callable[[SparkSession, Namespace], int], *places: str) -> ArgumentParser:
         command = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        command.add_argument("store", help="the store's folder; the first load creates it")
+        for place in places:
+            command.add_argument(place, help=_PLACES[place])
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--rows", type=int, default=50, help="rows to print per table (%(default)s)")
-        if reads_csv:
-            command.add_argument(
-                "--any-dialect",
-                dest="scanner",
-                action="store_const",
-                const=scan_any_dialect,
-                default=scan_csv,
-                help="detect each file's delimiter and accept line breaks inside quotes",
-            )
         return command
 
-    run = add(_run, reads_csv=True)
-    run.add_argument("folder", help=f"the folder with the {SHARD_PATTERN} files")
-    run.add_argument("--loaders", type=int, default=DEFAULT_LOADERS, help="loader labels to use (%(default)s)")
+    run = add(_run, "store", "folder")
     run.add_argument("--fresh", action="store_true", help="discard everything that the store holds")
 
-    load = add(_load, reads_csv=True)
+    load = add(_load, "store")
     load.add_argument("files", nargs="+")
     load.add_argument("--loader", required=True, help="the label to record in loaded_by")
 
-    watch = add(_watch, reads_csv=True)
-    watch.add_argument("folder", help=f"the folder where the {SHARD_PATTERN} files arrive")
+    resume = add(_resume, "store", "folder")
+    resume.add_argument("--new-only", action="store_true", help="leave every shard that the store knows alone")
+
+    gate = add(_gate, "store", "folder")
+    gate.add_argument("--min-kept", type=float, default=MIN_KEPT_PERCENT, help="in percent (%(default)s)")
+
+    watch = add(_watch, "store", "folder")
     watch.add_argument("progress", help="a folder for remembering which files are done")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    sql = add(_sql)
+    preview = add(_preview, "store", "folder")
+
+    inspect = add(_inspect, "folder")
+    inspect.add_argument("name", choices=INSPECTIONS, metavar="name", help="one of %(choices)s")
+
+    report = add(_report, "store")
+
+    analyze = add(_analyze, "store")
+    analyze.add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
+
+    sql = add(_sql, "store")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", help="text values for the statement's ? markers")
 
-    add(_report)
-    add(_progress)
-    add(_check).add_argument("--repair", action="store_true", help="first rewrite shards that are stored twice")
-    add(_recall).add_argument("shards", nargs="+", help="file names, without a folder")
-    add(_compact).add_argument("target", help="the folder of the new store")
+    add(_progress, "store")
+    add(_check, "store").add_argument("--repair", action="store_true", help="first rewrite shards stored twice")
+    add(_recall, "store").add_argument("shards", nargs="+", help="file names, without a folder")
+    add(_publish, "store").add_argument("target", help="the folder of the published tables")
+    add(_compact, "store").add_argument("target", help="the folder of the new store")
+
+    for command in (run, resume, gate):
+        command.add_argument("--loaders", type=int, default=DEFAULT_LOADERS, help="loader labels (%(default)s)")
+    for command in (run, load, resume, gate, watch, preview):
+        command.add_argument(
+            "--any-dialect",
+            dest="scanner",
+            action="store_const",
+            const=scan_any_dialect,
+            default=scan_csv,
+            help="detect each file's delimiter and accept line breaks inside quotes",
+        )
+    for command in (preview, inspect, report, analyze, sql):
+        command.add_argument("--output", help="publish the whole result as Parquet in this folder")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.handler(Store(spark or build_session(options.master), options.store), options)
+    return options.handler(spark or build_session(options.master), options)

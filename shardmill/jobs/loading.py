@@ -15,7 +15,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators.accounting import prepare_load
@@ -28,9 +28,10 @@ from shardmill.session import run_together
 from shardmill.sources.filesystem import existing_paths
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
-from shardmill.sources.text_files import base_name, listing, name_table, read_lines
+from shardmill.sources.text_files import arrivals, base_name, listing, name_table, read_lines
 
 Scanner = Callable[[DataFrame], CsvScan]
+Selector = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 _UNREADABLE_FILE = re.compile(r"\[(FAILED_READ_FILE[\w.]*)\] Encountered error while reading file (\S+)\.\s")
@@ -86,6 +87,28 @@ def _scan_readable(lines: DataFrame, scanner: Scanner) -> CsvScan:
             lines = lines.where(F.col(SHARD) != name)
 
 
+def scan_folder(
+    spark: SparkSession,
+    folder: str,
+    loaders: int = DEFAULT_LOADERS,
+    load_ts: datetime | None = None,
+    scanner: Scanner = scan_csv,
+    only: Selector | None = None,
+) -> tuple[CsvScan, DataFrame]:
+    """The scan of every ``orders_shard_*.csv`` in a folder, and the stamped manifest of those shards.
+
+    ``only`` narrows the manifest, which it gets with ``arrived_at``, before any file is opened.
+    """
+    lines = read_lines(spark, [folder], SHARD_PATTERN)
+    shards = stamp(shard_manifest(listing(lines), loaders), load_ts)
+    if only:
+        shards = materialize(only(shards.join(arrivals(spark, folder, SHARD_PATTERN), SHARD, "left")))
+        # These names are a part of the listing that Spark already holds in order to plan the scan.
+        paths = [f"{folder}/{row[SHARD]}" for row in shards.select(SHARD).collect()]
+        lines = read_lines(spark, existing_paths(spark, paths))
+    return _scan_readable(lines, scanner), shards
+
+
 def load_folder(
     store: Store,
     folder: str,
@@ -93,15 +116,16 @@ def load_folder(
     fresh: bool = False,
     load_ts: datetime | None = None,
     scanner: Scanner = scan_csv,
+    only: Selector | None = None,
 ) -> DataFrame:
     """Load every ``orders_shard_*.csv`` in a folder and return the outcomes.
 
     With ``fresh``, the store afterwards holds these shards and nothing else. Pass
-    ``scanner=scan_any_dialect`` for files with other delimiters or line breaks inside fields.
+    ``scanner=scan_any_dialect`` for files with other delimiters or line breaks inside fields, and
+    ``only`` to load some of the shards, such as ``selective.unfinished_shards``.
     """
-    lines = read_lines(store.spark, [folder], SHARD_PATTERN)
-    shards = shard_manifest(listing(lines), loaders)
-    return load_scan(store, _scan_readable(lines, scanner), stamp(shards, load_ts), fresh)
+    scan, shards = scan_folder(store.spark, folder, loaders, load_ts, scanner, only)
+    return load_scan(store, scan, shards, fresh)
 
 
 def load_files(

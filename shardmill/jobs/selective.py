@@ -14,39 +14,46 @@ from shardmill.operators.integrity import shard_totals
 from shardmill.operators.skew import Lookup
 from shardmill.schemas import PROVENANCE_COLUMNS, SHARD
 from shardmill.sources.scratch import materialize
-from shardmill.sources.store import Store
+from shardmill.sources.store import Snapshot, Store
 
 MIN_KEPT_PERCENT = 60
 
 
-def append_new_shards(store: Store, records: DataFrame, shards: DataFrame) -> DataFrame:
-    """Load only the shards that neither table knows, and return their audit rows.
-
-    A known shard keeps its rows even if its file has changed, and no stored row is rewritten.
-    """
-    current = store.snapshot()
+def unknown_shards(current: Snapshot, shards: DataFrame) -> DataFrame:
+    """Those of ``shards`` that are in neither the fact nor the audit table."""
     known = current.orders.select(SHARD).union(current.audit.select(SHARD)).distinct()
-    return load_records(store, records, shards.join(known, SHARD, "left_anti"))
+    return shards.join(known, SHARD, "left_anti")
 
 
-def resume_load(store: Store, records: DataFrame, shards: DataFrame) -> DataFrame:
-    """Load the shards that are new, changed or half written; return each shard's ``action``.
+def unfinished_shards(current: Snapshot, shards: DataFrame) -> DataFrame:
+    """Those of ``shards`` that are new, changed or half written.
 
-    ``shards`` also needs ``arrived_at``, the time its file was last written. A shard is finished,
-    and ``skipped``, if it has exactly one audit row, which matches its number of facts and is no
-    older than those facts or the file.
+    ``shards`` also needs ``arrived_at``, the time its file was last written. A shard is finished if
+    it has exactly one audit row, which matches its number of facts and is no older than those facts
+    or the file.
     """
-    current = store.snapshot()
     finished = (
         (F.col("audit_rows") == 1)
         & (F.col("rows_loaded") == F.col("orders"))
         & (F.col("last_audit_ts") >= F.greatest("arrived_at", "last_fact_ts"))
     )
-    action = F.when(finished, "skipped").otherwise("loaded").alias("action")
-    stored = shard_totals(current.orders, current.audit)
-    decided = materialize(shards.join(stored, SHARD, "left").select(*PROVENANCE_COLUMNS, action))
-    load_records(store, records, decided.where(F.col("action") == "loaded"))
-    return decided.select(SHARD, "action")
+    stored = shards.join(shard_totals(current.orders, current.audit), SHARD, "left")
+    return stored.where(~finished.eqNullSafe(True)).select(*shards.columns)
+
+
+def append_new_shards(store: Store, records: DataFrame, shards: DataFrame) -> DataFrame:
+    """Load only the ``unknown_shards``, and return their audit rows.
+
+    A known shard keeps its rows even if its file has changed, and no stored row is rewritten.
+    """
+    return load_records(store, records, unknown_shards(store.snapshot(), shards))
+
+
+def resume_load(store: Store, records: DataFrame, shards: DataFrame) -> DataFrame:
+    """Load only the ``unfinished_shards``; return each shard's ``action``, ``loaded`` or ``skipped``."""
+    audit = load_records(store, records, unfinished_shards(store.snapshot(), shards))
+    action = F.when(F.col("rows_in").isNull(), "skipped").otherwise("loaded").alias("action")
+    return shards.select(SHARD).join(audit, SHARD, "left").select(SHARD, action)
 
 
 def gated_load(
