@@ -19,8 +19,9 @@ from shardmill.sources.text_files import read_lines
 
 
 def _value_map(data: Dataset, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    texts = data.table("raw_orders").groupBy(column).agg(F.count("*").alias("records")).withColumn("raw_text", F.col(column))
-    return step(texts).select("raw_text", F.col(column).alias("value"), "records")
+    texts = data.table("raw_orders").groupBy(column).agg(F.count("*").alias("records"))
+    cleaned = step(texts.withColumn("raw_text", F.col(column)))
+    return cleaned.select("raw_text", F.col(column).alias("value"), "records")
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ def test_typed_values(spark, column):
 
 
 def _plain_date(text):
-    for pattern in ("(?P<y>....)-(?P<m>..?)-(?P<d>..?)", "(?P<m>..?)/(?P<d>..?)/(?P<y>....)", "(?P<d>..?)-(?P<m>..?)-(?P<y>....)"):
-        if parts := re.fullmatch(pattern.replace(".", "[0-9]"), text.strip(" ")):
+    year, month, day = "(?P<y>[0-9]{4})", "(?P<m>[0-9]{1,2})", "(?P<d>[0-9]{1,2})"
+    for pattern in (f"{year}-{month}-{day}", f"{month}/{day}/{year}", f"{day}-{month}-{year}"):
+        if parts := re.fullmatch(pattern, text.strip(" ")):
             return _or_none(lambda: date(*[int(parts[part]) for part in "ymd"]))
     return None
 
@@ -76,8 +77,10 @@ def test_random_text_is_read_as_in_plain_python(spark):
         return "".join(draw.choices("0123456789999..,,-+ e$\t٣", k=draw.randrange(13)))
 
     def day() -> str:
-        parts = [draw.choice(["2024", "2025", "25", "0001"]), *draw.choices(["0", "2", "02", "12", "13", "29", "31"], k=2)]
-        return draw.choice(["", " "]) + draw.choice("--//.").join(draw.sample(parts, 3)) + draw.choice(["", "", " ", "x"])
+        year = draw.choice(["2024", "2025", "25", "0001"])
+        parts = [year, *draw.choices(["0", "2", "02", "12", "13", "29", "31"], k=2)]
+        text = draw.choice(["", " "]) + draw.choice("--//.").join(draw.sample(parts, 3))
+        return text + draw.choice(["", "", " ", "x"])
 
     rows = [record(order_date=day(), quantity=number(), unit_price=number()) for _ in range(3000)]
     expected = [

@@ -132,7 +132,8 @@ def test_files_of_one_name_are_refused(store):
 
 
 def test_other_dialects_load_on_request(store, tmp_path):
-    write_csv(tmp_path / "in", "orders_shard_1.csv", 'A;2026-01-02;n;t;"C\n1";2;1,50;USD', header=HEADER.replace(",", ";"))
+    line = 'A;2026-01-02;n;t;"C\n1";2;1,50;USD'
+    write_csv(tmp_path / "in", "orders_shard_1.csv", line, header=HEADER.replace(",", ";"))
     load_folder(store, str(tmp_path / "in"), scanner=scan_any_dialect)
     assert rows_of(store.snapshot().orders, "customer", "revenue") == [("C\n1", 3.0)]
 
@@ -194,8 +195,9 @@ def test_a_publication_that_fails_leaves_the_last_one_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         publishing.published_path(spark, str(tmp_path), "orders")
     publishing.publish(orders, str(tmp_path), "orders")
+    failing = orders.withColumn("region", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        publishing.publish(orders.withColumn("region", F.raise_error("disk full").cast("string")), str(tmp_path), "orders")
+        publishing.publish(failing, str(tmp_path), "orders")
     assert rows_of(spark.read.parquet(publishing.published_path(spark, str(tmp_path), "orders"))) == rows_of(orders)
 
 
