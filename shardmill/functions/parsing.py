@@ -5,6 +5,7 @@ input far too many values would fail.
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,8 +38,9 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Read a 32-bit integer from the digits and minus signs: ``3 pcs`` is 3, but ``2.5`` is 25."""
-    kept = F.regexp_replace(text, "[^0-9-]", "")
-    return F.regexp_substr(kept, F.lit(r"^-?\d++$")).try_cast("int")
+    only_digits = F.btrim(text, F.lit(string.digits)) == ""
+    number = F.regexp_extract(F.regexp_replace(text, "[^0-9-]", ""), r"^-?\d++$", 0)
+    return empty_to_null(F.when(only_digits, text).otherwise(number)).try_cast("int")
 
 
 def parse_price(text: Column) -> Column:

@@ -46,7 +46,7 @@ def load_records(store: Store, records: DataFrame, shards: DataFrame, fresh: boo
     chosen = Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD)
     load = prepare_load(records, chosen)
     if fresh:
-        return store.reset(orders=load.orders, load_audit=load.audit).audit
+        return store.reset(chosen.table, orders=load.orders, load_audit=load.audit).audit
     if chosen.is_empty:
         return load.audit
     return store.replace(chosen.table, orders=load.orders, load_audit=load.audit).audit

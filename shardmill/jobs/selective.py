@@ -12,6 +12,7 @@ from shardmill.jobs.loading import load_records
 from shardmill.operators.accounting import audit_counts, audit_rows, prepare_load
 from shardmill.operators.integrity import shard_totals
 from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import shards_in
 from shardmill.schemas import PROVENANCE_COLUMNS, SHARD
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Snapshot, Store
@@ -21,8 +22,7 @@ MIN_KEPT_PERCENT = 60
 
 def unknown_shards(current: Snapshot, shards: DataFrame) -> DataFrame:
     """Those of ``shards`` that are in neither the fact nor the audit table."""
-    known = current.orders.select(SHARD).union(current.audit.select(SHARD)).distinct()
-    return shards.join(known, SHARD, "left_anti")
+    return shards.join(shards_in(current.orders, current.audit), SHARD, "left_anti")
 
 
 def unfinished_shards(current: Snapshot, shards: DataFrame) -> DataFrame:

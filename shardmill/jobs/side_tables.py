@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shardmill.operators.csv_checks import skipped_lines
 from shardmill.operators.sketches import distinct_sketches
 from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import shards_in
 from shardmill.operators.trends import totals_by_month_and_region
 from shardmill.operators.validation import rejected_records
 from shardmill.schemas import SHARD
@@ -16,25 +17,21 @@ from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
 
 
-def _shards_of(rows: DataFrame) -> DataFrame:
-    return rows.select(SHARD).distinct()
-
-
 def quarantine_rejects(store: Store, records: DataFrame) -> None:
     """Keep the invalid ones of ``records`` in ``rejected_records``. A shard that is now clean is cleared."""
-    store.replace(_shards_of(records), rejected_records=rejected_records(records))
+    store.replace(shards_in(records), rejected_records=rejected_records(records))
 
 
 def quarantine_skipped_lines(store: Store, numbered: DataFrame) -> None:
     """Keep the malformed ones of the ``numbered`` lines in ``skipped_lines``."""
-    files = _shards_of(numbered.select(F.col("file_name").alias(SHARD)))
+    files = shards_in(numbered.select(F.col("file_name").alias(SHARD)))
     store.replace(files, skipped_lines=skipped_lines(numbered).withColumnRenamed("file_name", SHARD))
 
 
 def _update_summary(store: Store, table: str, summary: DataFrame, shards: DataFrame | None) -> None:
     if shards is None:
         summary = materialize(summary)
-        store.replace(_shards_of(summary), **{table: summary})
+        store.replace(shards_in(summary), **{table: summary})
     else:
         chosen = Lookup(shards.select(SHARD), SHARD)
         store.replace(chosen.table, **{table: chosen.matching(summary)})

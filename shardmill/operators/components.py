@@ -2,52 +2,61 @@
 
 Passing labels along links takes one Spark pass per hop, which is hopeless for long chains. Here
 the memberships are cut into blocks of bounded size, and a task follows all chains inside its block
-at once. Between passes the blocks are formed anew from what is known to belong together, so few
-passes are needed however long the chains are, and a group may span any number of blocks.
+at once. Between passes the blocks are formed anew from what is known to belong together, so a
+better label crosses a whole known cluster per pass, and a group may span any number of blocks.
+
+A *label* is a ``root`` and the ``hops`` from it. The smaller of two labels is the better one.
 """
 
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.skew import Lookup
+from shardmill.sources.arrow_batches import Batches
 from shardmill.sources.scratch import materialize
 
 BLOCK_ROWS = 200_000
 
 
+def _label(root: Column, hops: Column) -> Column:
+    return F.struct(root.alias("root"), hops.alias("hops"))
+
+
+def _settle(batches: Batches) -> Batches:
+    """The best label that each node of one block can reach through the block's links."""
+    links_of, nodes_of, queue = defaultdict(list), defaultdict(list), []
+    for batch in batches:
+        for root, hops, node, link in zip(*batch.to_pydict().values()):
+            links_of[node].append(link)
+            nodes_of[link].append(node)
+            queue.append((root, hops, node))
+    heapq.heapify(queue)
+    settled = []
+    while queue:
+        root, hops, node = heapq.heappop(queue)
+        if node not in links_of:
+            continue
+        settled.append({"root": root, "hops": hops, "node": node})
+        for link in links_of.pop(node):
+            for neighbour in nodes_of.pop(link, ()):
+                heapq.heappush(queue, (root, hops + 1, neighbour))
+    if settled:
+        yield pa.RecordBatch.from_pylist(settled)
+
+
 def _settle_blocks(labelled: DataFrame, blocks: int) -> DataFrame:
-    """The best ``(root, hops)`` that each node can reach through the links inside its blocks."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links_of, nodes_of, queue = defaultdict(list), defaultdict(list), []
-        for batch in batches:
-            for root, hops, node, link in zip(*batch.to_pydict().values()):
-                links_of[node].append(link)
-                nodes_of[link].append(node)
-                queue.append((root, hops, node))
-        heapq.heapify(queue)
-        settled = []
-        while queue:
-            root, hops, node = heapq.heappop(queue)
-            if node not in links_of:
-                continue
-            settled.append({"root": root, "hops": hops, "node": node})
-            for link in links_of.pop(node):
-                for neighbour in nodes_of.pop(link, ()):
-                    heapq.heappush(queue, (root, hops + 1, neighbour))
-        if settled:
-            yield pa.RecordBatch.from_pylist(settled)
-
-    rows = labelled.select("best.root", "best.hops", "node", "link")
-    settled = rows.repartitionByRange(blocks, *rows.columns).mapInArrow(
-        settle, "root string, hops bigint, node string"
-    )
+    """Each node's ``best`` label after one pass.
+
+    A node goes to the block of the label that it had, so that it takes its ``offer`` to all of its cluster.
+    """
+    in_blocks = labelled.repartitionByRange(blocks, "best", "node", "link")
+    rows = in_blocks.withColumn("best", F.least("best", "offer")).select("best.*", "node", "link")
+    settled = rows.mapInArrow(_settle, "root string, hops bigint, node string")
     return settled.groupBy("node").agg(F.min(F.struct("root", "hops")).alias("best"))
 
 
@@ -59,9 +68,9 @@ def nearest_roots(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
     """
     memberships = materialize(memberships)
     blocks = max(1, math.ceil(memberships.count() / block_rows))
-    labelled = memberships.withColumn("best", F.struct(F.col("node").alias("root"), F.lit(0).alias("hops")))
-    lowest = F.min("best")
-    offer = F.struct(lowest["root"].alias("root"), (lowest["hops"] + 1).alias("hops"))
+    own = _label(F.col("node"), F.lit(0))
+    labelled = memberships.withColumns({"best": own, "offer": own})
+    offer = _label(F.min("best")["root"], F.min("best")["hops"] + 1)
     while True:
         nodes = Lookup(_settle_blocks(labelled, blocks), "node")
         labelled = nodes.attach(memberships)
@@ -69,4 +78,4 @@ def nearest_roots(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
         unsettled = Lookup(links.where(F.col("offer") < F.col("worst")).drop("worst"), "link")
         if unsettled.is_empty:
             return nodes.table.select("node", "best.*")
-        labelled = unsettled.attach(labelled, "left").withColumn("best", F.least("best", "offer"))
+        labelled = unsettled.attach(labelled, "left")

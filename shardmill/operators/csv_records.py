@@ -18,7 +18,7 @@ from shardmill.operators.skew import Lookup, OrderedGroups, Running, number_rows
 from shardmill.operators.tables import keep_computed
 from shardmill.schemas import ORDER_FIELDS, SHARD
 from shardmill.sources.scratch import materialize
-from shardmill.sources.text_files import with_position
+from shardmill.sources.text_files import pin_blocks, with_position
 
 # The delimiters that are recognized, in the order they are tried.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
@@ -114,6 +114,7 @@ def scan_any_dialect(lines: DataFrame) -> CsvScan:
 
     The records also name their file's ``delimiter``.
     """
+    pin_blocks(lines.sparkSession)
     layouts = Lookup(describe_headers(_find_headers(lines), DELIMITERS.values()), SHARD)
     texts = join_quoted_lines(attach_in_file_order(layouts, lines).where(is_usable()))
     names = F.map_from_arrays(F.lit(list(DELIMITERS.values())), F.lit(list(DELIMITERS)))

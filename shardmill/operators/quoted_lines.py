@@ -115,7 +115,8 @@ def _assemble(batches: Batches) -> Batches:
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """The ``line_text`` of every record after a header. One whose quote never closes is left out.
 
-    The lines have to be in file order, and to carry their file's ``delimiter`` and ``last_block``.
+    The lines have to be in file order, in the same blocks on every scan, and to carry their file's
+    ``delimiter`` and ``last_block``.
     """
     text, delimiter = F.col("line_text"), F.col("delimiter")
     lines = lines.withColumns(

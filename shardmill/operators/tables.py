@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.functions.measures import nulls_last_key
+from shardmill.schemas import SHARD
 
 
 def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -46,3 +47,8 @@ def aggregate_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def shards_in(*tables: DataFrame) -> DataFrame:
+    """The distinct shard names in any of the tables."""
+    return stack(*[rows.select(SHARD) for rows in tables]).distinct()

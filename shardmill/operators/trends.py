@@ -4,11 +4,14 @@ All amounts are unrounded and added across currencies. Windows run over aggregat
 is bounded by the calendar and not by the number of orders.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.functions.measures import month_number, order_month, orders_and_revenue
 from shardmill.functions.parsing import empty_to_null, has_text
+from shardmill.operators.reports import add_up
 from shardmill.operators.tables import stack
 
 
@@ -27,16 +30,24 @@ def restated_totals(before: DataFrame, after: DataFrame) -> DataFrame:
 def revenue_cube(orders: DataFrame) -> DataFrame:
     """Orders, revenue and exact distinct customers for every subset of region, category and month.
 
-    The ``all_*`` flags tell a subtotal from a group whose stored value is null.
+    The ``all_*`` flags tell a subtotal from a group whose stored value is null. ``cube`` with a
+    distinct count would shuffle every row once per subset. Here each customer's totals, at most one
+    per group, are brought together first, so the copies for the subsets never leave their task.
     """
-    customer = empty_to_null(F.col("customer")).alias("customer")
-    finest = orders.groupBy("region", "category", order_month(), customer).agg(*orders_and_revenue())
     flags = {"region": "all_regions", "category": "all_categories", "month": "all_months"}
-    return finest.cube(*flags).agg(
-        *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()],
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.count_distinct("customer").alias("customers"),
+    subsets = [F.struct(*map(F.lit, choice)) for choice in product([False, True], repeat=len(flags))]
+    customer = empty_to_null(F.col("customer")).alias("customer")
+    copies = (
+        orders.groupBy("region", "category", order_month(), customer)
+        .agg(*orders_and_revenue())
+        .repartition("customer")
+        .select("*", F.inline(F.array(*subsets)).alias(*flags.values()))
+        .withColumns({dimension: F.when(~F.col(flag), F.col(dimension)) for dimension, flag in flags.items()})
+    )
+    group = [*flags, *flags.values()]
+    per_customer = add_up(copies, "customer", *group)
+    return per_customer.groupBy(*group).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.count("customer").alias("customers")
     )
 
 

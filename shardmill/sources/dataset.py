@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardmill.operators.tables import shards_in
 from shardmill.schemas import DATASET_TABLES
 from shardmill.session import run_together
 from shardmill.sources.filesystem import literal_path, size_in_bytes
@@ -66,7 +67,8 @@ class Dataset:
     def working_store(self) -> Store:
         """A new store in the scratch folder that starts with the dataset's facts and audit rows."""
         store = self.empty_store()
-        store.reset(orders=self.orders, load_audit=self.audit)
+        orders, audit = self.orders, self.audit
+        store.reset(shards_in(orders, audit), orders=orders, load_audit=audit)
         return store
 
     def csv_folder(self) -> str:

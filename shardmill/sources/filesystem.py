@@ -19,6 +19,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark looks up many paths with a task per core, not a task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     files, location = _resolve(spark, path)
@@ -42,7 +47,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of ``paths`` that exist. A folder stands for its files if all of them are among the paths.
 
-    Spark lists a folder in one request, but starts a task for every single path.
+    Spark lists a folder in one request, but needs one for every single path.
     """
     wanted = defaultdict(set)
     for path in paths:

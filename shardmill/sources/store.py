@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import stack
+from shardmill.operators.tables import shards_in
 from shardmill.schemas import SHARD, STORE_TABLES
 from shardmill.session import run_together
 from shardmill.sources.filesystem import list_names, read_partitions
@@ -41,10 +41,6 @@ def _conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def _load_shards(shards: DataFrame, replaced_in: Iterable[str] = ()) -> DataFrame:
-    return shards.select(SHARD, F.lit(list(replaced_in)).cast("array<string>").alias("replaced_in"))
-
-
 class Snapshot:
     """The tables of a store at one moment. Loads published later do not show in it."""
 
@@ -99,6 +95,14 @@ class Store:
         self.root = root
         self._published = Markers(spark, f"{root}/published")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Store:
+        """A store that has been written before, so that a mistyped location is not taken for an empty store."""
+        store = cls(spark, root)
+        if not store._published.complete():
+            raise FileNotFoundError(f"There is no store at {root}.")
+        return store
+
     def snapshot(self) -> Snapshot:
         """The current state of all tables."""
         loads = self._published.complete()
@@ -107,7 +111,7 @@ class Store:
 
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows and keep all that are stored, even those of the same shards."""
-        return self._load(self._published.next_id(), tables)
+        return self._load(self._published.next_id(), tables, shards=None)
 
     def replace(self, shards: DataFrame, **tables: DataFrame) -> Snapshot:
         """In the given tables, swap all rows of ``shards`` for their new ones, even if there are none.
@@ -115,15 +119,18 @@ class Store:
         The new rows have to belong to ``shards``. Other shards and other tables stay as they are.
         If two loads of one shard overlap in time, one of them wins as a whole.
         """
-        return self._load(self._published.next_id(), tables, _load_shards(shards, tables))
+        return self._load(self._published.next_id(), tables, shards, replaced_in=tables)
 
     def delete(self, shards: DataFrame) -> None:
         """Take ``shards`` out of every table. Unknown and repeated names do no harm."""
-        self._load(self._published.next_id(), {}, _load_shards(shards, STORE_TABLES))
+        self._load(self._published.next_id(), {}, shards, replaced_in=STORE_TABLES)
 
-    def reset(self, **tables: DataFrame) -> Snapshot:
-        """Discard the contents of every table and start over with the given rows."""
-        return self._load(self._published.next_id() + _COMPLETE, tables)
+    def reset(self, shards: DataFrame | None = None, **tables: DataFrame) -> Snapshot:
+        """Discard the contents of every table and start over with the given rows.
+
+        Naming all their ``shards`` saves reading those back from what was written.
+        """
+        return self._load(self._published.next_id() + _COMPLETE, tables, shards)
 
     def compact_into(self, root: str) -> Store:
         """Copy the rows in force to a new store, which then reads without a join.
@@ -138,19 +145,23 @@ class Store:
         target.reset(**{name: current.table(name) for name in sorted(written)})
         return target
 
-    def _load(self, load: str, tables: Mapping[str, DataFrame], shards: DataFrame | None = None) -> Snapshot:
+    def _load(
+        self, load: str, tables: Mapping[str, DataFrame], shards: DataFrame | None, replaced_in: Iterable[str] = ()
+    ) -> Snapshot:
         """Write and publish a load. Without a list of its ``shards``, they are read from what it wrote."""
 
         def write(name: str, rows: DataFrame) -> None:
             rows.write.parquet(f"{self.root}/{name}/load_id={load}")
 
+        def list_shards(names: DataFrame) -> None:
+            write(_LOAD_SHARDS, names.select(SHARD, F.lit([*replaced_in]).cast("array<string>").alias("replaced_in")))
+
         written = Snapshot(self.spark, self.root, [load])
         writes = [partial(write, name, _conform(rows, name)) for name, rows in tables.items()]
         if shards is not None:
-            writes.append(partial(write, _LOAD_SHARDS, shards))
+            writes.append(partial(list_shards, shards))
         run_together(self.spark, *writes)
         if shards is None and tables:
-            found = stack(*[written.table(name).select(SHARD) for name in tables])
-            write(_LOAD_SHARDS, _load_shards(found.distinct()))
+            list_shards(shards_in(*map(written.table, tables)))
         self._published.add(load)
         return written

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.schemas import SHARD
-from shardmill.sources.filesystem import literal_path
+from shardmill.session import default_settings
+from shardmill.sources.filesystem import listing_settings, literal_path
 
 # By default a stream passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def _file_name() -> Column:
@@ -36,7 +38,8 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str | None = None) -> DataFrame:
     """The lines of the given files and folders, or only of the files whose name matches ``pattern``."""
-    return _as_lines(spark.read.text([literal_path(path) for path in paths], pathGlobFilter=pattern))
+    with default_settings(spark, listing_settings(spark)):
+        return _as_lines(spark.read.text([literal_path(path) for path in paths], pathGlobFilter=pattern))
 
 
 def watch_lines(
@@ -49,6 +52,16 @@ def watch_lines(
     return _as_lines(reader.text(literal_path(folder), pathGlobFilter=pattern))
 
 
+def pin_blocks(spark: SparkSession) -> None:
+    """Make all scans of the same files cut them into the same blocks, as long as no setting changes.
+
+    Spark sizes splits by the cores that it has at the moment, and executors come and go. So this
+    fixes that number for the session, unless it is set already.
+    """
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def with_position(lines: DataFrame) -> DataFrame:
     """Add a ``position`` that orders the lines of a block, unless they have one. It only holds within one scan."""
     return lines if "position" in lines.columns else lines.withColumn("position", F.monotonically_increasing_id())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shardmill.session import default_settings
+from shardmill.sources.filesystem import listing_settings
 
 # State grows with the number of orders, and Spark's default store would hold all of it in memory.
 STATE_SETTINGS = {
@@ -42,7 +43,7 @@ class StreamJob(ABC):
         """Run in the background: at intervals such as ``"1 minute"``, or until the present input is done."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(stream.sparkSession, STATE_SETTINGS):
+        with default_settings(stream.sparkSession, STATE_SETTINGS | listing_settings(self.spark)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:

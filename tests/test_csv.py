@@ -108,6 +108,17 @@ def test_quoted_fields_that_run_over_many_splits_and_batches(spark, tmp_path):
         assert_same_rows(scan_any_dialect(read_lines(spark, [str(tmp_path)])).records, expected)
 
 
+def test_records_stay_whole_when_the_cluster_shrinks_between_passes(spark, tmp_path):
+    path = write_csv(tmp_path, "a.csv", *['A,2025-01-02,north,toys,"first', *[LINE] * 9, 'last",1,10,USD'] * 20)
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 100)
+    session.conf.set(cores, 7)
+    scan = scan_any_dialect(read_lines(session, [path]))
+    session.conf.set(cores, 3)
+    assert rows_of(scan.records, "customer") == [("\n".join(["first", *[LINE] * 9, "last"]),)] * 20
+
+
 @pytest.mark.usefixtures("many_splits", "either_size")
 def test_records_are_numbered_in_file_order(spark, tmp_path):
     files = {**_random_files(seed=5), "repeats.csv": [HEADER, LINE, HEADER, "a,b", *[LINE] * 50]}

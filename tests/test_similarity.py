@@ -6,9 +6,11 @@ The misspelt labels are made up for the tests.
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
+from shardmill.operators import components
 from shardmill.operators.label_typos import label_typo_map
 from shardmill.operators.shard_overlap import near_duplicate_shards, overlapping_shard_groups
 from shardmill.plans import records as record_plans
@@ -125,6 +127,14 @@ def test_chains_rings_and_hubs_of_overlapping_shards(spark, block_rows):
     assert_same_rows(overlapping_shard_groups(facts(spark, orders), block_rows), list(_plain_groups(orders)))
 
 
+def test_a_long_chain_over_several_blocks_takes_far_fewer_passes_than_hops(spark):
+    names = random.Random(0).sample([f"{number}.csv" for number in range(600)], 600)
+    orders = _holding({name: [number, number + 1] for number, name in enumerate(names)})
+    with patch.object(components, "_settle_blocks", wraps=components._settle_blocks) as passes:
+        assert_same_rows(overlapping_shard_groups(facts(spark, orders), block_rows=400), list(_plain_groups(orders)))
+    assert passes.call_count <= 30
+
+
 def test_overlapping_shards_on_whole_datasets(spark, any_dataset):
     expected = list(_plain_groups(dataset_rows(any_dataset, "stored_orders")))
     assert_same_rows(upkeep.overlapping_shard_groups(spark, any_dataset), expected)
