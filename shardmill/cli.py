@@ -1,9 +1,11 @@
 """The command line: ``python -m shardmill COMMAND ...``, also under spark-submit."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,10 @@ from shardmill.sources.store import Store
 from shardmill.sources.text_files import name_table, watch_lines
 from shardmill.streaming.loads import FolderLoader
 
+# The exit status for a wrong argument, location or query, as in argparse. Any other error gives Python's 1.
+WRONG_USAGE = 2
 # The exit status when a shard failed or a check found something. The command itself still ran to its end.
-NEEDS_ATTENTION = 1
+NEEDS_ATTENTION = 3
 
 _PLACES = {
     "store": "the store's folder; the first load creates it",
@@ -102,7 +106,7 @@ def _watch(spark: SparkSession, options: Namespace) -> int:
 def _preview(spark: SparkSession, options: Namespace) -> int:
     """List the orders that loading a folder would insert, update and delete."""
     scan, _ = scan_folder(spark, options.folder, scanner=options.scanner)
-    stored = Store(spark, options.store).snapshot().orders
+    stored = Store.existing(spark, options.store).snapshot().orders
     return _deliver({"changes": change_set(stored, scan.records, scan.layouts.where(is_usable()))}, options)
 
 
@@ -113,29 +117,30 @@ def _inspect(spark: SparkSession, options: Namespace) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> int:
     """Produce the seven reports."""
-    return _deliver(report_on(Store(spark, options.store).snapshot()), options)
+    return _deliver(report_on(Store.existing(spark, options.store).snapshot()), options)
 
 
 def _analyze(spark: SparkSession, options: Namespace) -> int:
     """Run one analysis of the stored orders."""
-    return _deliver({options.name: ANALYSES[options.name](Store(spark, options.store).snapshot().orders)}, options)
+    orders = Store.existing(spark, options.store).snapshot().orders
+    return _deliver({options.name: ANALYSES[options.name](orders)}, options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
     """Answer a Spark SQL query over the tables orders and load_audit."""
-    current = Store(spark, options.store).snapshot()
+    current = Store.existing(spark, options.store).snapshot()
     return _deliver({"result": run_sql(current, options.statement, options.values)}, options)
 
 
 def _progress(spark: SparkSession, options: Namespace) -> int:
     """Print how many orders and shards are loaded so far."""
-    current = Store(spark, options.store).snapshot()
+    current = Store.existing(spark, options.store).snapshot()
     return _show({"progress": load_progress(current.orders, current.audit)}, options)
 
 
 def _check(spark: SparkSession, options: Namespace) -> int:
     """List the shards whose facts and audit disagree."""
-    store = Store(spark, options.store)
+    store = Store.existing(spark, options.store)
     if options.repair:
         _show({"repaired": repair_doubled_shards(store).orderBy(SHARD)}, options)
     current = store.snapshot()
@@ -146,20 +151,20 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 
 def _recall(spark: SparkSession, options: Namespace) -> int:
     """Take shards out of the store."""
-    recalled = recall_shards(Store(spark, options.store), name_table(spark, options.shards))
+    recalled = recall_shards(Store.existing(spark, options.store), name_table(spark, options.shards))
     return _show({"recalled": recalled.orderBy(SHARD)}, options)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> int:
     """Publish the stored orders as plain Parquet with one folder per month, and print where."""
-    publish_by_month(Store(spark, options.store).snapshot().orders, options.target)
+    publish_by_month(Store.existing(spark, options.store).snapshot().orders, options.target)
     print(published_path(spark, options.target, "orders_by_month"))
     return 0
 
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
     """Copy the rows in force to a new store, leaving superseded and recalled ones behind."""
-    copied = Store(spark, options.store).compact_into(options.target).snapshot()
+    copied = Store.existing(spark, options.store).compact_into(options.target).snapshot()
     return _show({"copied": load_progress(copied.orders, copied.audit)}, options)
 
 
@@ -232,4 +237,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.handler(spark or build_session(options.master), options)
+    try:
+        return options.handler(spark or build_session(options.master), options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print("shardmill: error:", str(error).strip().partition("\n")[0], file=sys.stderr)
+        return WRONG_USAGE

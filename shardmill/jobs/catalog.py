@@ -13,6 +13,7 @@ from shardmill.operators import (
     label_typos,
     profiling,
     quantiles,
+    recovery,
     shard_overlap,
     sketches,
     trends,
@@ -57,6 +58,7 @@ INSPECTIONS: dict[str, tuple[Step, Step]] = {
     "header_drift": (number_lines, csv_checks.header_drift),
     "skipped_lines": (number_lines, csv_checks.skipped_lines),
     "rejected_records": (number_records, validation.rejected_records),
+    "recovered_orders": (number_records, recovery.recovered_orders),
     "dropped_duplicates": (number_records, dedup.dropped_duplicates),
     "lossy_number_repairs": (number_records, profiling.lossy_number_repairs),
     "day_first_corrections": (number_records, profiling.day_first_corrections),

@@ -79,7 +79,7 @@ WITH finished AS (
       AND a.load_ts >= arrived_at
 ), shards AS (FROM {LANDING} ANTI JOIN finished USING (source_shard))
 SELECT source_shard, if(source_shard IN (FROM finished), 'skipped', 'loaded') AS action,
-       loaded_by, rows_loaded, orders, revenue
+       audit_loader AS loaded_by, rows_loaded, orders, revenue
 FROM {_store_after("shards")} SEMI JOIN {LANDING} USING (source_shard)
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.jobs.side_tables import quarantine_rejects
-from shardmill.operators import cleaning, dedup, label_typos, profiling, shard_overlap, sketches, validation
+from shardmill.operators import cleaning, dedup, label_typos, profiling, recovery, shard_overlap, sketches, validation
 from shardmill.sources.dataset import Dataset
 
 
@@ -25,6 +25,11 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.snapshot().table("rejected_records")
 
 
+def recover_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records that become valid orders when unusual but unambiguous dates and prices are read."""
+    return recovery.recovered_orders(Dataset(spark, data_dir).records)
+
+
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, how many records break each validation rule."""
     return validation.reject_reason_counts(Dataset(spark, data_dir).records)

@@ -1,6 +1,18 @@
 """The results of ``plans.records`` stated in SQL."""
 
-from shardmill.plans.shared_sql import DMY, FIELDS, IS_VALID, MDY, VALUES, YMD, date_in, survivors, typed, valid
+from shardmill.plans.shared_sql import (
+    DMY,
+    FIELDS,
+    FINISHED,
+    IS_VALID,
+    MDY,
+    VALUES,
+    YMD,
+    date_in,
+    survivors,
+    typed,
+    valid,
+)
 
 _WITH_TEXT = f"(SELECT *, struct_pack({FIELDS}) AS raw FROM raw_orders)"
 _BROKEN = {
@@ -22,6 +34,27 @@ SELECT source_shard, row_no, raw.*,
 FROM {typed(_WITH_TEXT)} WHERE NOT {IS_VALID}
 """
 
+_SECOND_DATE_READINGS = (
+    date_in(r"(\d{4})/(\d\d?)/(\d\d?)", 1, 2, 3),
+    date_in(r"(\d{4})(\d\d)(\d\d)", 1, 2, 3),
+    date_in(r"(\d\d?)\.(\d\d?)\.(\d{4})", 3, 2, 1),
+    date_in(r"(\d{4})-(\d\d)-(\d\d)[ T]\d\d(:\d\d){1,2}", 1, 2, 3),
+)
+_SECOND_PRICE_READING = r"""CASE
+    WHEN regexp_full_match(unit_price, '\D*\d{1,3}(,\d{3})+\.\d+\D*') THEN replace(unit_price, ',', '')
+    WHEN regexp_full_match(unit_price, '\D*\d{1,3}(\.\d{3})+,\d+\D*') THEN replace(unit_price, '.', '')
+    ELSE unit_price END"""
+
+RECOVER_REJECTED_ORDERS = f"""
+WITH reread AS (
+    SELECT * REPLACE (
+        coalesce(coalesce({", ".join(_SECOND_DATE_READINGS)})::TEXT, order_date) AS order_date,
+        {_SECOND_PRICE_READING} AS unit_price
+    ) FROM ({QUARANTINE_REJECTED_ROWS})
+)
+SELECT {FINISHED} FROM (SELECT source_shard, row_no, failed_rules, {FIELDS} FROM {valid("reread")})
+"""
+
 REJECT_REASON_COUNTS = f"""
 SELECT source_shard, count(*) AS rows_in,
        count(*) FILTER ({IS_VALID}) AS rows_valid,

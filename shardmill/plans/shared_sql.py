@@ -110,8 +110,8 @@ def per_shard(facts: str, audit: str) -> str:
     """What a fact and an audit table hold for each shard in either."""
     sums = ", ".join(f"coalesce(sum({name}), 0)::BIGINT AS {name}" for name in COUNTS.split(", "))
     return f"""(
-    SELECT source_shard, min(loaded_by) AS loaded_by, count(order_id) AS orders,
-           coalesce(sum(revenue), 0) AS revenue, count(rows_in) AS audit_rows, {sums}
+    SELECT source_shard, min(loaded_by) AS loaded_by, min(loaded_by) FILTER (rows_in IS NOT NULL) AS audit_loader,
+           count(order_id) AS orders, coalesce(sum(revenue), 0) AS revenue, count(rows_in) AS audit_rows, {sums}
     FROM (FROM {facts} UNION ALL BY NAME FROM {audit}) GROUP BY source_shard)"""
 
 

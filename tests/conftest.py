@@ -3,9 +3,8 @@
 import pytest
 
 from shardmill import Store, build_session
-from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
 from tests.odd_dataset import odd_tables, write_dataset
-from tests.support import sample_dataset, settings
+from tests.support import AS_IF_LARGE, sample_dataset, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for large ones: no broadcasts, and hot keys split."""
-    values = {BROADCAST_BYTES_SETTING: 0, PIECE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from shardmill.schemas import DATASET_TABLES, ORDER_FIELDS
-from tests.support import HEADER, arrow_table, fact
+from tests.support import HEADER, arrow_table, fact, record
 
 HOT_SHARD = "orders_shard_hot.csv"
 SHARDS = [
@@ -58,6 +58,11 @@ def _raw_orders(draw: random.Random) -> list[dict]:
     files["orders_shard_day_first.csv"] = [
         {**_record(draw), "order_date": f"{day}/03/2025"} for day in (3, 4, 13, 25, 32)
     ]
+    files["orders_shard_unusual.csv"] = [
+        record(source_shard="orders_shard_unusual.csv", order_date=day, unit_price=price)
+        for day in ("2025-01-02", " 2.1.2025", "20250230", "2025/1/2", "2025-01-02T10:30")
+        for price in ("$1,250.00", "1.250,5", "12,50.00")
+    ]
     return [row for name, rows in files.items() for row in _numbered("source_shard", name, rows)]
 
 

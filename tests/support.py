@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
 from shardmill.schemas import DATASET_TABLES, FACTS_DDL, ORDER_FIELDS, RAW_RECORDS_DDL
 from shardmill.sources.dataset import Dataset
 
 HEADER = ",".join(ORDER_FIELDS)
 RUN_TIME = datetime(2026, 4, 1)
+# Settings that make small tables take the paths meant for large ones: no broadcasts, and hot keys split.
+AS_IF_LARGE = {BROADCAST_BYTES_SETTING: 0, PIECE_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def sample_dataset(scale: str) -> str:

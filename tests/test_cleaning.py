@@ -10,6 +10,7 @@ from shardmill import transform_orders
 from shardmill.operators import cleaning, validation
 from shardmill.operators.accounting import audit_counts
 from shardmill.operators.profiling import sample_records
+from shardmill.operators.recovery import recovered_orders
 from shardmill.schemas import AUDIT_COUNTS, ORDER_FIELDS
 from tests.support import assert_same_rows, record, records, rows_of, sample_table
 
@@ -117,6 +118,18 @@ def test_a_record_that_breaks_several_rules_is_rejected_once(spark):
     assert rows_of(audit_counts(raw), *AUDIT_COUNTS) == [(3, 1, 1, 1)]
 
 
+def test_only_unambiguous_rejects_are_recovered(spark):
+    days = ["2025/3/4", "20250304", " 04.03.2025 ", "2025-03-04 10:30:00", "3/4/25", "2025-03", "31.02.2025", None]
+    prices = ["$1,250.00", "1.250.000,5 €", "1,250", "12,50.00", "ca. 9.99", "1" + ",000" * 5000 + ".0"]
+    rows = [record(order_date=day) for day in days] + [record(unit_price=price) for price in prices]
+    recovered = recovered_orders(records(spark, [*rows, record(" ", order_date=days[0])]))
+    assert rows_of(recovered, "row_no", "failed_rules", "order_date", "unit_price") == [
+        *[(number, "order_date", date(2025, 3, 4), 10.0) for number in (1, 2, 3, 4)],
+        (9, "unit_price", date(2025, 1, 2), 1250.0),
+        (10, "unit_price", date(2025, 1, 2), 1250000.5),
+    ]
+
+
 def test_a_sample_is_complete_untouched_even_and_repeatable(spark):
     raw = sample_table(spark, "raw_orders")
     rejected = set(rows_of(validation.rejected_records(raw), "source_shard", "row_no"))

@@ -6,7 +6,7 @@ import time
 import pytest
 
 from shardmill import Store
-from shardmill.cli import NEEDS_ATTENTION, main
+from shardmill.cli import NEEDS_ATTENTION, WRONG_USAGE, main
 from shardmill.jobs.catalog import ANALYSES, INSPECTIONS, inspect_folder
 from shardmill.sources.dataset import Dataset
 from tests.support import HEADER, fact, facts, rows_of, write_csv
@@ -86,6 +86,13 @@ def test_upkeep_of_a_store(spark, command, store, inbox, tmp_path):
     assert _stored(Store(spark, str(tmp_path / "compacted"))) == ["A", "B"]
 
 
+def test_a_mistyped_location_is_an_error_and_writes_nothing(command, tmp_path):
+    command("publish", tmp_path / "no store", tmp_path / "output", status=WRONG_USAGE)
+    command("recall", tmp_path / "no store", "orders_shard_1.csv", status=WRONG_USAGE)
+    command("run", tmp_path / "store", tmp_path / "no inbox", status=WRONG_USAGE)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_results_are_published_whole(spark, command, store, inbox, tmp_path):
     store.append(orders=facts(spark, [fact("SO-1"), fact("SO-5")]))
     output = tmp_path / "output"
@@ -105,7 +112,8 @@ def test_results_are_published_whole(spark, command, store, inbox, tmp_path):
 @pytest.fixture(scope="module")
 def dirty_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("dirty")
-    lines = [*[_line("A")] * 20, _line("B", "2.5"), "C,25/01/2025,nortth,toys,C1,1,10,USD", "cut,short"]
+    misdated = [f"C,{day},nortth,toys,C1,1,10,USD" for day in ("25/01/2025", "25.01.2025")]
+    lines = [*[_line("A")] * 20, _line("B", "2.5"), *misdated, "cut,short"]
     for name in ("orders_shard_1.csv", "orders_shard_1 copy.csv"):
         write_csv(folder, name, *lines)
     return str(folder)
