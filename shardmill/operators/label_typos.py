@@ -1,7 +1,10 @@
 """Find misspelt regions and categories that survive normalization and split the reports.
 
-Labels are never compared all against all. They meet on blocking keys that two labels within
-``MAX_EDITS`` edits are certain to share, and only those pairs are measured.
+Labels are never compared all against all. They meet in *blocks*, one of which two labels within
+``MAX_EDITS`` edits are certain to share. Where a block has many common labels, as with numbered
+codes, no pairs are formed: its labels are turned into *patterns* with gaps, and each pattern offers
+only its commonest label. Either way the result is exact, and the work per label does not grow with
+the number of labels.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,24 +12,25 @@ from pyspark.sql import functions as F
 
 from shardmill.functions.parsing import has_text
 from shardmill.operators.cleaning import normalize_category, normalize_region
-from shardmill.operators.tables import stack
+from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import keep_computed, spread, stack
 from shardmill.sources.scratch import materialize
 
 MAX_EDITS = 2
 # A label is only suggested for one that it outnumbers by this factor.
 MIN_RATIO = 10
+# A block with more common labels than this is searched by patterns.
+CROWDED_BLOCK = 100
 
 _NORMALIZERS = {"region": normalize_region, "category": normalize_category}
-# Deletion keys grow with the square of the length, so longer labels are matched on segments.
-_SHORT_LABEL = 24
 _SEGMENTS = MAX_EDITS + 1
+_USUAL_CORE = 8
+_LABEL = ("column_name", "label", "records")
 
 
 def _label_counts(records: DataFrame) -> DataFrame:
     spellings = [
-        normalize(records.groupBy(F.col(name).alias("label")).count(), "label").withColumn(
-            "column_name", F.lit(name)
-        )
+        normalize(records.groupBy(F.lit(name).alias("column_name"), F.col(name).alias("label")).count(), "label")
         for name, normalize in _NORMALIZERS.items()
     ]
     return (
@@ -37,69 +41,104 @@ def _label_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_keys(label: Column) -> Column:
-    """All that is left of a label after up to ``MAX_EDITS`` deletions. Near labels share a remainder."""
-
-    def with_one_deletion(text: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, F.lit(1)))
+def _each(first: Column | int, last: Column | int) -> Column:
+    """One row for every number from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
-    remainders = F.array(label)
-    for _ in range(MAX_EDITS):
-        remainders = F.array_distinct(F.flatten(F.transform(remainders, with_one_deletion)))
-    return F.transform(remainders, lambda remainder: F.xxhash64(remainder))
 
-
-def _segment_keys(label: Column, slack: int) -> Column:
-    """The segments of a label, for every length and shift within ``slack`` of its own.
+def _in_blocks(labels: DataFrame, slack: int) -> DataFrame:
+    """One row per ``block`` of a label: its segments, for every length and shift within ``slack`` of its own.
 
     There is one segment more than there are edits, so one of them reappears intact in a near label.
     """
 
     def segments(length: Column, shift: Column) -> Column:
         width = F.floor(length / _SEGMENTS).cast("int")
-        return F.array(
-            *[
-                F.xxhash64(length, F.lit(index), F.substr(label, width * index + shift + 1, width))
-                for index in range(_SEGMENTS)
-            ]
-        )
+        texts = [F.substr("label", width * index + shift + 1, width) for index in range(_SEGMENTS)]
+        return F.array(*[F.xxhash64("column_name", length, F.lit(index), text) for index, text in enumerate(texts)])
 
     offsets = F.sequence(F.lit(-slack), F.lit(slack))
     nested = F.transform(
-        offsets, lambda longer: F.transform(offsets, lambda shift: segments(F.length(label) + longer, shift))
+        offsets, lambda longer: F.transform(offsets, lambda shift: segments(F.length("label") + longer, shift))
     )
-    return F.array_distinct(F.flatten(F.flatten(nested)))
+    return labels.select(*_LABEL, F.explode(F.array_distinct(F.flatten(F.flatten(nested)))).alias("block"))
 
 
-def _blocking_key(slack: int) -> Column:
-    """One row per key under which a label can meet a suggestion within ``slack`` of its length."""
-    label, none = F.col("label"), F.array().cast("array<bigint>")
-    short = F.when(F.length(label) - slack <= _SHORT_LABEL, _deletion_keys(label)).otherwise(none)
-    long = F.when(F.length(label) + slack > _SHORT_LABEL, _segment_keys(label, slack)).otherwise(none)
-    return F.explode(F.concat(short, long)).alias("key")
+def _shared_length(text: Column) -> Column:
+    """How many first characters all of a group's equally long texts share: those of its extremes."""
+    same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda low, high: low == high)
+    return F.greatest(F.array_position(same, False) - 1, F.lit(0)).cast("int")
 
 
-def label_typo_map(records: DataFrame) -> DataFrame:
+def _crowded_blocks(common: DataFrame, limit: int) -> DataFrame:
+    """The blocks with more than ``limit`` common labels, and the ``head`` and ``tail`` that those share.
+
+    The number of patterns grows with the square of the *core* between the two, and so does the limit.
+    """
+    blocks = common.groupBy("block").agg(
+        F.count("*").alias("labels"),
+        F.max(F.length("label")).alias("length"),
+        F.left(F.min("label"), _shared_length(F.col("label"))).alias("head"),
+        F.right(F.min("label"), _shared_length(F.reverse("label"))).alias("tail"),
+    )
+    core = F.col("length") - F.length("head") - F.length("tail")
+    allowance = F.greatest(core / _USUAL_CORE, F.lit(1)) ** 2
+    return blocks.where(F.col("labels") > limit * allowance).select("block", "head", "tail")
+
+
+def _cores(members: DataFrame, slack: int) -> DataFrame:
+    """Every way to cut a block's head and tail off a label: the ``rest``, and the ``edits`` that it takes."""
+    cores = members.withColumns({"rest": F.col("label"), "edits": F.lit(0)})
+    for part, cut, keep in [("head", F.left, F.right), ("tail", F.right, F.left)]:
+        cores = cores.withColumn("size", _each(F.length(part) - slack, F.length(part) + slack))
+        cores = cores.where(F.col("size").between(0, F.length("rest")))
+        cores = cores.withColumn("cost", F.levenshtein(cut("rest", "size"), part, MAX_EDITS))
+        cores = keep_computed(cores, F.col("cost").between(0, MAX_EDITS - F.col("edits"))).withColumns(
+            {"rest": keep("rest", F.length("rest") - F.col("size")), "edits": F.col("edits") + F.col("cost")}
+        )
+    return cores
+
+
+def _patterns(cores: DataFrame) -> DataFrame:
+    """One row per ``pattern`` of a core: its text with a gap for each of up to ``MAX_EDITS`` edits.
+
+    A gap stands for one character or none, so labels with the same pattern are that few edits apart.
+    """
+    levels = [cores.withColumn("before", F.col("block"))]
+    for _ in range(MAX_EDITS):
+        # An even gap lies between two characters, and an odd one takes the place of a character.
+        gaps = levels[-1].where(F.col("edits") < MAX_EDITS).withColumn("gap", _each(0, 2 * F.length("rest")))
+        before = F.xxhash64("before", F.left("rest", F.shiftright("gap", 1)))
+        rest = F.substr("rest", F.shiftright(F.col("gap") + 1, 1) + 1)
+        levels.append(gaps.withColumns({"before": before, "rest": rest, "edits": F.col("edits") + 1}))
+    return stack(*levels).select(*_LABEL, "edits", F.xxhash64("before", "rest").alias("pattern"))
+
+
+def _offers(labels: DataFrame, crowded_block: int) -> DataFrame:
+    """Labels beside an ``offer`` of a common label at most ``edits`` away. Each one's best is among them."""
+    offer = F.struct((-F.col("records")).alias("rarity"), F.col("label").alias("suggestion"))
+    seeking = _in_blocks(spread(labels, "label"), MAX_EDITS)
+    common = _in_blocks(labels.where(F.col("records") >= MIN_RATIO), 0)
+    crowded = Lookup(_crowded_blocks(common, crowded_block), "block")
+    by_block = Lookup(crowded.not_matching(common).select("block", offer.alias("offer")), "block")
+    compared = by_block.attach(seeking).withColumn("edits", F.levenshtein("label", "offer.suggestion", MAX_EDITS))
+    if crowded.is_empty:
+        return compared
+    offered = _patterns(_cores(crowded.attach(common), 0))
+    by_pattern = Lookup(offered.groupBy("pattern").agg(F.min(offer).alias("offer")), "pattern")
+    return stack(compared, by_pattern.attach(_patterns(_cores(crowded.attach(seeking), MAX_EDITS))))
+
+
+def label_typo_map(records: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Every normalized region and category of the raw records, with the label that was probably meant.
 
     The ``suggestion`` is the much more common label with the fewest ``edits``, then the most
     records, then the smallest text. Suggestions are not chained.
     """
     labels = materialize(_label_counts(records))
-    rare = labels.select("column_name", "label", "records", _blocking_key(MAX_EDITS))
-    common = labels.where(F.col("records") >= MIN_RATIO).select(
-        "column_name", F.col("label").alias("suggestion"), F.col("records").alias("support"), _blocking_key(0)
-    )
-    candidates = (
-        rare.join(common, ["column_name", "key"])
-        .where(F.col("support") >= MIN_RATIO * F.col("records"))
-        .withColumn("edits", F.levenshtein("label", "suggestion", MAX_EDITS))
-        .where(F.col("edits") >= 0)
-    )
-    best = candidates.groupBy("column_name", "label").agg(
-        F.min(F.struct("edits", -F.col("support"), "suggestion")).alias("best")
-    )
+    is_commoner = -F.col("offer.rarity") >= MIN_RATIO * F.col("records")
+    candidates = _offers(labels, crowded_block).where(is_commoner & (F.col("edits") >= 0))
+    best = candidates.groupBy("column_name", "label").agg(F.min(F.struct("edits", "offer")).alias("best"))
     return labels.join(best, ["column_name", "label"], "left").select(
-        *labels.columns, "best.suggestion", "best.edits"
+        *labels.columns, "best.offer.suggestion", "best.edits"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.components import BLOCK_ROWS, nearest_roots
 from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import first_rows, keep_computed
+from shardmill.operators.tables import first_rows, keep_computed, spread
 from shardmill.schemas import ORDER_FIELDS, SHARD
 from shardmill.sources.scratch import materialize
 
@@ -70,8 +70,10 @@ def _similar_heads(heads: DataFrame) -> DataFrame:
 
 def _similarity(a: Column, b: Column) -> Column:
     """Shared hashes over all hashes, in the range that both sketches cover. Exact for small shards."""
-    limit = F.least(F.get(a, _SKETCH_SIZE - 1), F.get(b, _SKETCH_SIZE - 1), F.lit(2**63 - 1))
-    return F.size(F.array_intersect(a, b)) / F.size(F.filter(F.array_union(a, b), lambda each: each <= limit))
+    limit, both = F.least(F.get(a, _SKETCH_SIZE - 1), F.get(b, _SKETCH_SIZE - 1)), F.concat(a, b)
+    covered = F.when(limit.isNull(), both).otherwise(F.filter(both, lambda each: each <= limit))
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(covered) - shared)
 
 
 def near_duplicate_shards(orders: DataFrame, min_similarity: float = 0.7) -> DataFrame:
@@ -91,7 +93,7 @@ def near_duplicate_shards(orders: DataFrame, min_similarity: float = 0.7) -> Dat
         F.pmod(F.xxhash64(SHARD), "tiles").alias("tile"),
     )
     pairs = (
-        left.join(_similar_heads(heads.table), "head")
+        spread(left.join(_similar_heads(heads.table), "head"), "other_head", "tile")
         .join(right, ["other_head", "tile"])
         .where(F.col("shard_a") < F.col("shard_b"))
         .select("shard_a", "shard_b", _similarity(F.col("sketch"), F.col("other_sketch")).alias("similarity"))

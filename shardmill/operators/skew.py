@@ -64,7 +64,7 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
 
 
 class Lookup:
-    """A table with one row per key, ready to be joined to many rows however their keys are skewed.
+    """A table with one row or a few per key, ready to be joined to many rows however their keys are skewed.
 
     The table is computed and measured once. Within the size limit it is broadcast. Beyond it the
     join shuffles, and crowded keys are salted over several tasks. A null key matches a null key.

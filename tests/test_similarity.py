@@ -40,7 +40,8 @@ def _plain_typo_map(raw: list[dict]):
             yield name, label, len(spellings), len(set(spellings)), suggestion, edits
 
 
-def test_typos_are_found_in_labels_of_any_length(spark):
+@pytest.mark.parametrize("crowded_block", [0, 2, 100])
+def test_typos_are_found_in_labels_of_any_length(spark, crowded_block):
     draw, symbols = random.Random(0), "abcé\N{GRINNING FACE}"
 
     def misspell(label: str) -> str:
@@ -50,12 +51,13 @@ def test_typos_are_found_in_labels_of_any_length(spark):
         return label
 
     meant = ["".join(draw.choices(symbols, k=length)) for length in [1, 2, 3, 3, 4, 5, *range(22, 29), 60]]
+    meant += [f"aisle {number} west" for number in draw.sample(range(1, 1200), 12)]
     labels = [label for label in meant for _ in range(draw.choice([10, 10, 30]))]
     labels += [misspell(label) for label in meant for _ in range(25)]
     raw = [record(region=label, category=label and f" {label}") for label in [*labels, None, " "]]
     expected = list(_plain_typo_map(raw))
     assert {row[-1] for row in expected} == {None, 1, 2}
-    assert_same_rows(label_typo_map(records(spark, raw)), expected)
+    assert_same_rows(label_typo_map(records(spark, raw), crowded_block), expected)
 
 
 def test_typos_on_whole_datasets(spark, any_dataset):
