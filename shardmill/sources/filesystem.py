@@ -9,8 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,7 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _resolve(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    # As one string, the names take one call into the JVM and not several each.
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
@@ -78,6 +85,14 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     return path
 
 
+def create_temporary_checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` into a new folder that lasts until the application ends. Spark would leave it behind."""
+    kept = rows.checkpoint()
+    files, location = _resolve(rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    files.deleteOnExit(location)
+    return kept
+
+
 def read_partitions(spark: SparkSession, folder: str, schema: str, column: str, values: Iterable) -> DataFrame:
     """Read those partitions ``column=value`` of a Parquet table that exist, without listing any other.
 

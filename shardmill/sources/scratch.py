@@ -1,13 +1,14 @@
 """Intermediate data, kept in the shared folder named by ``spark.checkpoint.dir``.
 
-Nothing here lives on one machine's disk, so it outlasts the loss of any executor.
+Nothing here lives on one machine's disk, so it outlasts the loss of any executor. What an
+application put there is removed when it ends.
 """
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardmill.sources.filesystem import create_temporary_folder
+from shardmill.sources.filesystem import create_temporary_checkpoint, create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,4 +34,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    return create_temporary_checkpoint(rows)
