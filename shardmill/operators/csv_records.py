@@ -24,6 +24,7 @@ from shardmill.sources.text_files import pin_blocks, with_position
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
 
 _FILE_ORDER = ("block", "position")
+_RUN = 50_000
 
 
 class CsvScan(NamedTuple):
@@ -99,13 +100,19 @@ def _bind(texts: DataFrame, delimiter: Column, *keep: Column | str) -> DataFrame
     return well_formed.select(SHARD, *keep, *values)
 
 
+def _repeated_headers(layouts: DataFrame) -> DataFrame:
+    """One line for every later copy of a file's header, made in runs so that no array grows with a file."""
+    runs = layouts.where("repeats > 0").withColumn("_first", F.explode(F.sequence(F.lit(1), "repeats", F.lit(_RUN))))
+    copies = runs.withColumn("_copy", F.explode(F.sequence("_first", F.least(F.col("_first") + _RUN - 1, "repeats"))))
+    return copies.select(*layouts.columns, F.col("header").alias("line_text"))
+
+
 def scan_csv(lines: DataFrame, delimiter: str = ",") -> CsvScan:
     """Read files in which a record never spans lines, so one stray quote costs at most one record."""
     layouts = Lookup(describe_headers(_find_headers(lines), delimiter), SHARD)
     # A scan cannot tell a header from a later copy of it, so all go and the copies are put back.
     body = layouts.attach(lines.drop("block")).where(F.col("line_text") != F.col("header"))
-    repeated = layouts.table.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int"))))
-    texts = body.unionByName(repeated.drop("_copy").withColumn("line_text", F.col("header")))
+    texts = body.unionByName(_repeated_headers(layouts.table))
     return CsvScan(_bind(texts, F.lit(delimiter)), layouts.table)
 
 

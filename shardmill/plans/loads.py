@@ -164,7 +164,7 @@ def reload_corrected_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after replacing every resent shard with its newest copy."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    corrections.reload_copies(store, data.table("shard_resends"), data.table("resent_orders"))
+    corrections.reload_copies(store, data.copies, data.resent)
     return store.snapshot().orders
 
 
@@ -173,7 +173,7 @@ def merge_orders_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.empty_store()
     store.reset(orders=data.orders)
-    corrections.merge_patches(store, data.table("shard_resends"), data.table("resent_orders"))
+    corrections.merge_patches(store, data.copies, data.resent)
     return store.snapshot().orders
 
 
@@ -210,7 +210,7 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the resent shards and drop the recalled ones, then compact: what the new store holds per shard."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
-    corrections.reload_copies(store, data.table("shard_resends"), data.table("resent_orders"))
+    corrections.reload_copies(store, data.copies, data.resent)
     store.delete(data.table("shard_recalls"))
     compacted = store.compact_into(data.empty_store().root)
     return _totals(compacted.snapshot()).select(SHARD, "orders", "revenue", "audit_rows", "rows_loaded")

@@ -69,8 +69,7 @@ def dedup_across_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every resent order, and return that table."""
     data = Dataset(spark, data_dir)
-    copies, resent = data.table("shard_resends"), data.table("resent_orders")
-    return publishing.publish_order_history(copies, resent, scratch_folder(spark, "published"))
+    return publishing.publish_order_history(data.copies, data.resent, scratch_folder(spark, "published"))
 
 
 def publish_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

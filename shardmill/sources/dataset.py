@@ -35,15 +35,18 @@ class Dataset:
 
     @property
     def records(self) -> DataFrame:
-        """The raw records of the landing folder, split into fields and otherwise untouched, ready to parse.
+        """The raw records of the landing folder, split into fields and otherwise untouched."""
+        return self._ready_to_parse("raw_orders")
 
-        Parsing costs far more than reading, so a table of too few splits to keep the cluster busy is
-        spread over it first. A table of a few megabytes per core or more is never shuffled for this.
-        """
-        records = self.table("raw_orders")
-        worthwhile = size_in_bytes(self.spark, self._path("raw_orders")) // _BYTES_PER_TASK
-        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
-        return records.repartition(tasks, "row_no") if tasks > 2 * records.rdd.getNumPartitions() else records
+    @property
+    def copies(self) -> DataFrame:
+        """The corrected copies of shards that were sent again."""
+        return self.table("shard_resends")
+
+    @property
+    def resent(self) -> DataFrame:
+        """The raw records of those copies."""
+        return self._ready_to_parse("resent_orders")
 
     @property
     def listing(self) -> DataFrame:
@@ -97,6 +100,16 @@ class Dataset:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _ready_to_parse(self, name: str) -> DataFrame:
+        """Parsing costs far more than reading, so spread a table of too few splits to keep the cluster busy.
+
+        A table of a few megabytes per core or more is never shuffled for this.
+        """
+        records = self.table(name)
+        worthwhile = size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK
+        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
+        return records.repartition(tasks, "row_no") if tasks > 2 * records.rdd.getNumPartitions() else records
+
     def _restore_csv_files(self) -> tuple[str, int]:
         folder = scratch_folder(self.spark, "csv")
         return folder, restore_files(self.table("csv_lines"), folder)

@@ -14,7 +14,6 @@ wholly new. The number of files follows the volume of data, not the number of sh
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
 

@@ -148,6 +148,12 @@ def test_the_same_lines_are_skipped_whichever_columns_are_used(spark, tmp_path):
     assert scanned.where("currency = 'USD'").count() == 2
 
 
+def test_every_repeat_of_a_header_is_a_record(spark, tmp_path):
+    path = write_csv(tmp_path, "concatenated.csv", *[HEADER] * 50_001, LINE)
+    counts = scan_csv(read_lines(spark, [path])).records.groupBy("order_id").count()
+    assert rows_of(counts) == [("A", 1), ("order_id", 50_001)]
+
+
 def test_windows_line_ends_compression_and_very_long_fields(spark, tmp_path):
     note = 'a ""b"", ' * 50_000
     text = f'{HEADER}\r\nA,2025-01-02,north,toys,"{note}",1,10,USD\r\n'
