@@ -8,10 +8,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardmill.sources.filesystem import create_temporary_checkpoint, create_temporary_folder
+from shardmill.session import default_settings
+from shardmill.sources.filesystem import create_temporary_checkpoint, create_temporary_folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's scratch folder. Only a local session that names none gets a temporary one."""
@@ -35,3 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return create_temporary_checkpoint(rows)
+
+
+def write_scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder, and read them back.
+
+    This suits large results better than ``materialize``: the copy is compressed, readers take only the
+    columns they need, and the shuffle files that led to it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/table"
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
