@@ -5,9 +5,14 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -34,6 +39,22 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def open_folder(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path, and the path within it. This works in tasks, which have no session."""
+    scheme, colon, rest = path.partition(":/")
+    is_qualified = colon and "/" not in scheme
+    if not is_qualified:
+        return FileSystem.from_uri(posixpath.abspath(path))
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(rest, safe='/:@')}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     files, location = _resolve(spark, path)
