@@ -20,6 +20,12 @@ def random_key(identifier: Column, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), identifier.cast("string"))
 
 
+def sum_within_ranges(rows: DataFrame, ties: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``offset``, the ``size`` of the earlier rows in the same range. ``ties`` orders rows of equal ``key``."""
+    within = _sum_before("size", [*groups, "_range"], ["key", *ties])
+    return _with_range(rows).withColumn("offset", within)
+
+
 class PrefixSums:
     """The totals of ``size`` per range of ``key``, within each group, from one pass over ``sizes``.
 
@@ -27,10 +33,8 @@ class PrefixSums:
     """
 
     def __init__(self, sizes: DataFrame, groups: Sequence[str] = ()):
-        partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._range = F.shiftright("key", 64 - (_RANGES_PER_PARTITION * partitions).bit_length())
         self._groups = tuple(groups)
-        ranges = sizes.groupBy(*groups, self._range.alias("_range")).agg(F.sum("size").alias("_range_size"))
+        ranges = _with_range(sizes).groupBy(*groups, "_range").agg(F.sum("size").alias("_range_size"))
         before = _sum_before("_range_size", groups, ["_range"])
         self._ranges = Lookup(ranges.withColumn("_range_offset", before), *groups, "_range")
 
@@ -44,13 +48,18 @@ class PrefixSums:
         return self._ranges.table.agg(F.sum("_range_size")).first()[0] or 0
 
     def with_offsets(self, rows: DataFrame, ties: Sequence[Column | str]) -> DataFrame:
-        """Add ``offset``, the size of all earlier rows of the group. ``ties`` orders rows of equal key.
+        """Add ``offset``, the size of all earlier rows of the group, to the rows that were counted."""
+        return self.add_earlier_ranges(sum_within_ranges(rows, ties, self._groups))
+
+    def add_earlier_ranges(self, rows: DataFrame) -> DataFrame:
+        """Make the offsets of ``sum_within_ranges`` count from the start of the group."""
+        placed = self._ranges.attach(rows).withColumn("offset", F.col("offset") + F.col("_range_offset"))
+        return placed.drop("_range", "_range_size", "_range_offset")
+
 
-        ``rows`` must have the groups, keys and sizes that were counted, and may have any other columns.
-        """
-        within = _sum_before("size", [*self._groups, "_range"], ["key", *ties])
-        placed = self._ranges.attach(rows.withColumn("_range", self._range).withColumn("offset", within))
-        return placed.withColumn("offset", F.col("offset") + F.col("_range_offset")).select(*rows.columns, "offset")
+def _with_range(rows: DataFrame) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_range", F.shiftright("key", 64 - (_RANGES_PER_PARTITION * partitions).bit_length()))
 
 
 def _sum_before(value: str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:

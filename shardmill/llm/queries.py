@@ -3,19 +3,32 @@
 A corpus folder holds the Parquet tables ``documents``, ``pages`` and ``benchmark``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.llm.decontamination import flag_contamination
+from shardmill.llm.html_extraction import extract_main_text, fit_extractor
+from shardmill.llm.language_id import LanguageModel, identify_languages
+from shardmill.llm.licence_templates import FAMILY_NAMES, TEMPLATES
+from shardmill.llm.licences import LicenceIndex, scan_licences
 from shardmill.llm.mixing import Recipe, plan_mix
 from shardmill.llm.near_duplicates import group_near_duplicates
+from shardmill.llm.pii import PiiModel, find_pii
+from shardmill.llm.pii_kinds import DEFINED_KINDS
 from shardmill.llm.quality import BASE_RULES, judge_quality
 from shardmill.llm.sharding import assign_shards
+from shardmill.llm.token_shards import write_token_shards
+from shardmill.llm.tokenizing import Tokenizer
 from shardmill.sources.filesystem import literal_path
+from shardmill.sources.scratch import scratch_folder
 
 RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,12 +36,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, with the best score.
+
+    The base columns cover the names of the four common families only: how often they stand, the first and
+    last word at which one starts, and their labels.
+    """
+    docs = read_table(spark, folder, "documents")
+    family_names = [TEMPLATES.index(template) for template in FAMILY_NAMES]
+    found = F.col("licences")
+    base = F.filter(found, lambda match: match["template"].isin(family_names))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scan_licences(docs, LicenceIndex.fit(docs, TEMPLATES)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start_word"]).alias("first_word"),
+        F.array_max(base["start_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
     plan = plan_mix(read_table(spark, folder, "documents"), RECIPE)
     return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def token_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write the documents as binary token shards to the scratch folder, and return the index of their sequences.
+
+    ``vocabulary`` is a rank file; by default the multilingual one in the local folder ``TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{VOCABULARY}"
+    docs = read_table(spark, folder, "documents")
+    return write_token_shards(docs, scratch_folder(spark, "token-shards"), Tokenizer.load(spark, vocabulary))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, with the size and checksum of its record.
 
@@ -53,12 +102,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "similarity")
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a model trained on those that mark their own article."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and the group of near duplicates that it belongs to."""
     groups = group_near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language. A quarter of them are ``held_out`` of training, to measure accuracy on."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's main counts, whether it breaks a rule on length or repetition, and whether it is kept."""
     judged = judge_quality(read_table(spark, folder, "documents"))
@@ -70,3 +134,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, as ``kind:start:end``.
+
+    The counts and ``base_sha256`` cover the kinds with an exact definition, and ``spans`` the learned ones too.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii", lambda span: span["kind"] == kind)).cast("long")
+
+    return find_pii(docs, PiiModel.fit(docs)).select(
+        "doc_id",
+        *[count(kind.name).alias(f"n_{kind.name}") for kind in DEFINED_KINDS],
+        F.sha2(listed(F.filter("pii", lambda span: span["by_definition"])), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
