@@ -1,75 +1,68 @@
 """Connected groups of nodes, and each node's distance from the smallest node of its group.
 
-Passing labels along links takes one Spark pass per hop, which is hopeless for long chains. Here
-the memberships are cut into blocks of bounded size, and a task follows all chains inside its block
-at once. Between passes the blocks are formed anew from what is known to belong together, so a
-better label crosses a whole known cluster per pass, and a group may span any number of blocks.
+Groups are found by star joins. Distances would take one Spark pass per hop, which is hopeless for long
+chains, so tasks search whole groups side by side, breadth first and on arrays. A group too large for a task
+is cut into blocks. Between passes those are formed anew from what is known to belong together, so a
+better label crosses a whole known cluster per pass.
 
 A *label* is a ``root`` and the ``hops`` from it. The smaller of two labels is the better one.
 """
 
-import heapq
 import math
-from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardmill.operators.connectivity import connected_components, unite
 from shardmill.operators.skew import Lookup
-from shardmill.sources.arrow_batches import Batches
+from shardmill.operators.tables import spread
 from shardmill.sources.scratch import materialize
 
 BLOCK_ROWS = 200_000
 
+_LABELS_DDL = "node string, root string, hops bigint"
+_UNREACHED = np.iinfo(np.int64).max
 
-def _label(root: Column, hops: Column) -> Column:
-    return F.struct(root.alias("root"), hops.alias("hops"))
 
+def nearest_roots(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For every ``node`` that shares a link, the smallest node it reaches as ``root``, and the fewest ``hops`` to it.
 
-def _settle(batches: Batches) -> Batches:
-    """The best label that each node of one block can reach through the block's links."""
-    links_of, nodes_of, queue = defaultdict(list), defaultdict(list), []
-    for batch in batches:
-        for root, hops, node, link in zip(*batch.to_pydict().values()):
-            links_of[node].append(link)
-            nodes_of[link].append(node)
-            queue.append((root, hops, node))
-    heapq.heapify(queue)
-    settled = []
-    while queue:
-        root, hops, node = heapq.heappop(queue)
-        if node not in links_of:
-            continue
-        settled.append({"root": root, "hops": hops, "node": node})
-        for link in links_of.pop(node):
-            for neighbour in nodes_of.pop(link, ()):
-                heapq.heappush(queue, (root, hops + 1, neighbour))
-    if settled:
-        yield pa.RecordBatch.from_pylist(settled)
+    ``memberships`` has the text columns ``node`` and ``link``. All nodes of one link are one hop
+    apart; they are never expanded into pairs.
+    """
+    memberships = materialize(memberships)
+    hubs = Lookup(memberships.groupBy("link").agg(F.min("node").alias("hub")), "link")
+    groups = Lookup(connected_components(hubs.attach(memberships).select("node", "hub")), "node")
+    grouped = materialize(groups.attach(memberships))
+    oversized = Lookup(grouped.groupBy("component").count().where(F.col("count") > block_rows), "component")
 
+    blocks = max(memberships.sparkSession.sparkContext.defaultParallelism, math.ceil(grouped.count() / block_rows))
+    whole = oversized.not_matching(grouped).withColumn("block", F.pmod(F.xxhash64("component"), F.lit(blocks)))
+    roots = _search(whole.withColumn("best", _own_label()))
+    if oversized.is_empty:
+        return roots
+    return roots.unionByName(_search_in_passes(materialize(oversized.matching(grouped)), block_rows))
 
-def _settle_blocks(labelled: DataFrame, blocks: int) -> DataFrame:
-    """Each node's ``best`` label after one pass.
 
-    A node goes to the block of the label that it had, so that it takes its ``offer`` to all of its cluster.
-    """
-    in_blocks = labelled.repartitionByRange(blocks, "best", "node", "link")
-    rows = in_blocks.withColumn("best", F.least("best", "offer")).select("best.*", "node", "link")
-    settled = rows.mapInArrow(_settle, "root string, hops bigint, node string")
-    return settled.groupBy("node").agg(F.min(F.struct("root", "hops")).alias("best"))
+def _label(root: Column, hops: Column) -> Column:
+    return F.struct(root.alias("root"), hops.cast("long").alias("hops"))
 
 
-def nearest_roots(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For every ``node``, the smallest node it is connected to as ``root``, and the fewest ``hops`` from it.
+def _own_label() -> Column:
+    return _label(F.col("node"), F.lit(0))
 
-    ``memberships`` has the text columns ``node`` and ``link``. All nodes of one link are one hop
-    apart; they are never expanded into pairs.
-    """
-    memberships = materialize(memberships)
-    blocks = max(1, math.ceil(memberships.count() / block_rows))
-    own = _label(F.col("node"), F.lit(0))
-    labelled = memberships.withColumns({"best": own, "offer": own})
+
+def _search(labelled: DataFrame) -> DataFrame:
+    rows = spread(labelled.select("block", "best.*", "node", "link"), "block")
+    return rows.groupBy("block").applyInArrow(_settle, _LABELS_DDL)
+
+
+def _search_in_passes(memberships: DataFrame, block_rows: int) -> DataFrame:
+    blocks = math.ceil(memberships.count() / block_rows)
+    labelled = memberships.withColumns({"best": _own_label(), "offer": _own_label()})
     offer = _label(F.min("best")["root"], F.min("best")["hops"] + 1)
     while True:
         nodes = Lookup(_settle_blocks(labelled, blocks), "node")
@@ -79,3 +72,50 @@ def nearest_roots(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
         if unsettled.is_empty:
             return nodes.table.select("node", "best.*")
         labelled = unsettled.attach(labelled, "left")
+
+
+def _settle_blocks(labelled: DataFrame, blocks: int) -> DataFrame:
+    """Each node's ``best`` label after one pass.
+
+    A node goes to the block of the label that it had, so that it takes its ``offer`` to all of its cluster.
+    """
+    in_blocks = labelled.repartitionByRange(blocks, "best", "node", "link").withColumn("block", F.spark_partition_id())
+    settled = _search(in_blocks.withColumn("best", F.least("best", "offer")))
+    return settled.groupBy("node").agg(F.min(F.struct("root", "hops")).alias("best"))
+
+
+def _settle(block: pa.Table) -> pa.Table:
+    """The best label that each node of one block can reach through the block's links."""
+    names = pc.unique(pa.chunked_array([*block["node"].chunks, *block["root"].chunks])).sort()
+    root = pc.index_in(block["root"], names).to_numpy()
+    present, node = np.unique(pc.index_in(block["node"], names).to_numpy(), return_inverse=True)
+    link = len(present) + pc.index_in(block["link"], pc.unique(block["link"])).to_numpy()
+
+    vertices = link.max() + 1
+    cluster = unite(np.arange(vertices), node, link)
+    best_root = np.full(vertices, len(names))
+    np.minimum.at(best_root, cluster[node], root)
+    # Nodes and links alternate on a path, so a hop is two steps.
+    steps, is_source = np.full(vertices, _UNREACHED), root == best_root[cluster[node]]
+    np.minimum.at(steps, node[is_source], 2 * block["hops"].to_numpy()[is_source])
+    hops = _fewest_steps(steps, np.r_[node, link], np.r_[link, node])[: len(present)] // 2
+    return pa.table({"node": names.take(present), "root": names.take(best_root[cluster[: len(present)]]), "hops": hops})
+
+
+def _fewest_steps(steps: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Lower each vertex's ``steps`` along the edges from ``tails`` to ``heads``, a whole frontier at a time."""
+    heads, degrees = heads[np.argsort(tails)], np.bincount(tails, minlength=len(steps))
+    ends = np.cumsum(degrees)
+    sources = np.argsort(steps)[: (steps < _UNREACHED).sum()]
+    due, frontier, level, released = steps[sources], sources[:0], 0, 0
+    while len(frontier) or released < len(sources):
+        level = level if len(frontier) else due[released]
+        joining = sources[released : np.searchsorted(due, level, "right")]
+        released += len(joining)
+        frontier = np.r_[frontier, joining[steps[joining] == level]]
+        counts = degrees[frontier]
+        neighbours = heads[np.repeat(ends[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        level += 1
+        frontier = np.unique(neighbours[steps[neighbours] > level])
+        steps[frontier] = level
+    return steps

@@ -5,6 +5,7 @@ steps rewire links towards smaller nodes and never add to their number. A chain
 constant factor in every pass, and no component is ever gathered in one task.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.unionByName(centres).toDF("node", "component")
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: merge the trees of paired nodes, and point every node straight at its smallest ``root``."""
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
 def _smallest_neighbours(edges: DataFrame, key: str) -> Lookup:
     return Lookup(edges.groupBy("high").agg(F.min("low")).toDF(key, "smallest"), key)
 

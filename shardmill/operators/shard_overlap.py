@@ -1,8 +1,6 @@
 """Find shards that hold the same orders, which replacement by file name would count twice."""
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.operators.components import BLOCK_ROWS, nearest_roots
@@ -16,11 +14,12 @@ STAND_IN_ID = r"(?iU)^\s*+pending\s*+\z"
 
 # A shard's sketch is its smallest id hashes. This many give a similarity a standard error under 0.016.
 _SKETCH_SIZE = 1000
-# The head is the start of the sketch, and shards are compared if their heads share three hashes.
-# That misses one pair in 10,000 at a similarity of 0.8, and a stand-in id alone pairs nothing.
-_HEAD_SIZE = 10
-_SHARED_HASHES = 3
-# Shards with the same head are compared in tiles of about this many, each a join key of its own.
+# The head is the start of the sketch, and candidates are found among heads.
+_HEAD_SIZE = 64
+# The similarity from which pairs have to be found, and the share of two full heads that such a pair has in
+# common in all but two cases of a thousand.
+_SOUGHT, _SHARED_OF_FULL_HEADS = 0.8, 0.65
+# Crowded join keys are cut into tiles of about this many rows.
 _TILE_SHARDS = 64
 
 
@@ -45,27 +44,54 @@ def _sketches(orders: DataFrame) -> DataFrame:
     hashes = orders.select(SHARD, F.xxhash64("order_id").alias("hash")).distinct()
     smallest = first_rows(hashes, [SHARD], ["hash"], _SKETCH_SIZE)
     sketches = smallest.groupBy(SHARD).agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
-    return sketches.withColumn("head", F.slice("sketch", 1, _HEAD_SIZE))
+    return sketches.withColumn("head", F.slice("sketch", 1, _HEAD_SIZE)).withColumn("head_id", F.xxhash64("head"))
 
 
-def _similar_heads(heads: DataFrame) -> DataFrame:
-    """For each ``head``, every ``other_head`` and ``tile`` of shards that it has to be compared with."""
-    choices = F.lit([list(choice) for choice in combinations(range(_HEAD_SIZE), _SHARED_HASHES)])
-    chosen = [F.get("head", F.col("choice")[index]) for index in range(_SHARED_HASHES)]
-    keyed = (
-        heads.withColumn("choice", F.explode(choices))
-        .where(F.array_max("choice") < F.greatest(F.size("head"), F.lit(_SHARED_HASHES)))
-        .withColumn("key", F.xxhash64(*chosen))
-    )
-    others = keyed.select("key", F.col("head").alias("other_head"), "shards", "tiles")
-    pairs = (
-        keyed.select("key", "head")
-        .join(others.hint("merge"), "key")
-        .where((F.col("head") != F.col("other_head")) | (F.col("shards") > 1))
-        .select("head", "other_head", "tiles")
-        .distinct()
+def _prefixes(heads: DataFrame) -> DataFrame:
+    """The rarest hashes of every head, as far as other heads have them too.
+
+    With hashes in one global order, two sets that have enough in common share one of their first few
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). For the smaller set of a
+    pair, the even shorter prefix ``if_smaller`` is enough. A stand-in id comes last and so pairs nothing.
+    """
+    hashes = heads.select("head_id", F.size("head").alias("size"), F.explode("head").alias("hash"))
+    shared = Lookup(hashes.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1"), "hash")
+    from_end = F.row_number().over(Window.partitionBy("head_id").orderBy(F.desc("holders"), "hash"))
+
+    def is_in_prefix(share_if_complete: float) -> Column:
+        """Up to this size, a head and those of all its partners hold every id of their shards."""
+        share = F.when(F.col("size") < _SOUGHT * _HEAD_SIZE, share_if_complete).otherwise(_SHARED_OF_FULL_HEADS)
+        return F.col("from_end") >= F.ceil(share * F.col("size") - 1e-9)
+
+    prefixes = shared.attach(hashes).withColumn("from_end", from_end).where(is_in_prefix(_SOUGHT))
+    return prefixes.select("hash", "head_id", "size", is_in_prefix(2 * _SOUGHT / (1 + _SOUGHT)).alias("if_smaller"))
+
+
+def _candidate_heads(heads: DataFrame) -> DataFrame:
+    """The pairs of ``head_id`` and ``other_id`` whose prefixes meet."""
+    prefixes = materialize(_prefixes(heads))
+    # Hashes that the same heads hold would give the same pairs, so one stands for all of them.
+    holders = F.bit_xor(F.xxhash64("head_id", "if_smaller")).alias("holders")
+    keys = prefixes.groupBy("hash").agg(holders, F.ceil(F.count_if("if_smaller") / _TILE_SHARDS).alias("tiles"))
+    keys = keys.where("tiles > 0").groupBy("holders", "tiles").agg(F.min("hash").alias("hash")).drop("holders")
+    keyed = Lookup(keys, "hash").attach(prefixes)
+
+    smaller = keyed.where("if_smaller").select(
+        "hash", F.pmod("head_id", "tiles").alias("tile"), F.col("head_id").alias("other_id"), F.col("size").alias("least")
     )
-    return pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
+    larger = keyed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pairs = spread(larger, "hash", "tile").join(smaller.hint("merge"), ["hash", "tile"])
+    is_larger = (F.col("size") > F.col("least")) | (F.col("size") == F.col("least")) & (F.col("head_id") > F.col("other_id"))
+    return pairs.where(is_larger).select("head_id", "other_id").distinct()
+
+
+def _comparisons(heads: DataFrame) -> DataFrame:
+    """For each ``head_id``, every ``other_id`` and ``tile`` of shards that it has to be compared with."""
+    both_ways = F.expr("stack(2, head_id, other_id, other_id, head_id) AS (head_id, other_id)")
+    with_itself = heads.where("shards > 1").select("head_id", F.col("head_id").alias("other_id"))
+    pairs = materialize(_candidate_heads(heads).select(both_ways).union(with_itself))
+    tiled = Lookup(heads.select(F.col("head_id").alias("other_id"), "tiles"), "other_id").attach(pairs)
+    return tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -83,18 +109,18 @@ def near_duplicate_shards(orders: DataFrame, min_similarity: float = 0.7) -> Dat
     error. Copies mostly share a head, so even a large family of them is searched as a few entries.
     """
     sketches = materialize(_sketches(orders))
-    heads = sketches.groupBy("head").agg(F.count("*").alias("shards"))
-    heads = Lookup(heads.withColumn("tiles", F.ceil(F.col("shards") / _TILE_SHARDS)), "head")
-    left = sketches.select(F.col(SHARD).alias("shard_a"), "sketch", "head")
-    right = heads.attach(sketches).select(
+    heads = sketches.groupBy("head_id", "head").agg(F.count("*").alias("shards"))
+    heads = materialize(heads.withColumn("tiles", F.ceil(F.col("shards") / _TILE_SHARDS)))
+    left = sketches.select(F.col(SHARD).alias("shard_a"), "sketch", "head_id")
+    right = Lookup(heads.select("head_id", "tiles"), "head_id").attach(sketches).select(
         F.col(SHARD).alias("shard_b"),
         F.col("sketch").alias("other_sketch"),
-        F.col("head").alias("other_head"),
+        F.col("head_id").alias("other_id"),
         F.pmod(F.xxhash64(SHARD), "tiles").alias("tile"),
     )
     pairs = (
-        spread(left.join(_similar_heads(heads.table), "head"), "other_head", "tile")
-        .join(right, ["other_head", "tile"])
+        spread(left.join(_comparisons(heads), "head_id"), "other_id", "tile")
+        .join(right, ["other_id", "tile"])
         .where(F.col("shard_a") < F.col("shard_b"))
         .select("shard_a", "shard_b", _similarity(F.col("sketch"), F.col("other_sketch")).alias("similarity"))
     )

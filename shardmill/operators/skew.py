@@ -182,7 +182,7 @@ class OrderedGroups:
 
         piece = (*self.keys, "_piece")
         local = self._within(self.pieces, piece, measures)
-        pieces = _join(local, F.broadcast(self._carried(measures)), piece, "left").withColumns(
+        pieces = Lookup(self._carried(measures), *piece).attach(local, "left").withColumns(
             {name: measure.merge(F.col("_carried")[name], F.col(name)) for name, measure in measures.items()}
         )
         return replace(self, whole=whole, pieces=pieces.drop("_carried"))

@@ -9,13 +9,15 @@ from itertools import combinations
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from shardmill.operators import components
+from shardmill.operators import components, shard_overlap
+from shardmill.operators.connectivity import connected_components
 from shardmill.operators.label_typos import label_typo_map
 from shardmill.operators.shard_overlap import near_duplicate_shards, overlapping_shard_groups
 from shardmill.plans import records as record_plans
 from shardmill.plans import upkeep
-from tests.support import assert_same_rows, dataset_rows, fact, facts, record, records, rows_of
+from tests.support import assert_same_rows, dataset_rows, fact, facts, record, records, rows_of, table
 
 
 def _edits(a: str, b: str) -> int:
@@ -99,11 +101,28 @@ def test_near_copies_of_any_size_are_found(spark):
     _assert_finds_near_copies(near_duplicate_shards(facts(spark, orders)), orders)
 
 
+def test_shards_that_share_only_stand_ins_are_never_paired(spark):
+    stand_in = F.get(F.lit(["PENDING", "pending", "PENDING\t"]), (F.col("id") % 10).cast("int"))
+    shard = F.expr("id div 10").cast("string").alias("source_shard")
+    orders = spark.range(50_000).select(shard, F.coalesce(stand_in, F.hex("id")).alias("order_id"))
+    near_copy = orders.where("source_shard = '0' AND order_id != '9'").withColumn("source_shard", F.lit("copy"))
+    with patch.object(shard_overlap, "_candidate_heads", wraps=shard_overlap._candidate_heads) as search:
+        assert rows_of(near_duplicate_shards(orders.union(near_copy))) == [("0", "copy", 0.9)]
+    assert shard_overlap._candidate_heads(*search.call_args.args).count() == 1
+
+
 def test_near_copies_on_whole_datasets(spark, any_dataset):
     orders = dataset_rows(any_dataset, "stored_orders")
     _assert_finds_near_copies(upkeep.near_duplicate_shards(spark, any_dataset), orders)
 
 
+def test_components_of_a_chain_a_clique_and_odd_links(spark):
+    chain = random.Random(0).sample(range(10, 110), 100)
+    links = [*zip(chain, chain[1:]), *combinations(range(200, 210), 2), (2, 1), (1, 2), (5, 5), (6, None)]
+    expected = [(1, 1), (2, 1), *[(node, 10) for node in range(10, 110)], *[(node, 200) for node in range(200, 210)]]
+    assert rows_of(connected_components(table(spark, "a bigint, b bigint", links))) == expected
+
+
 def _plain_groups(orders: list[dict]):
     unplaced = {
         shard: {order_id for order_id in ids if order_id.strip().upper() != "PENDING"}
