@@ -11,7 +11,6 @@ from shardmill.sources.scratch import materialize
 _FEATURES = ("orders", "avg_quantity", "avg_price")
 # The fit ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
-_MAX_ITERATIONS = 100
 
 
 def _spread(feature: str) -> Column:
@@ -25,10 +24,11 @@ def _standardized(feature: str, spread: Row) -> Column:
     return (F.ln(feature) - spread.mean) / spread.deviation if spread.deviation else F.lit(0.0)
 
 
-def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0, max_iterations: int = 1000) -> DataFrame:
     """One row per named customer with their habits and their ``segment``, numbered from 0.
 
-    The segments are k-means clusters of the standardized logarithms of the three habits.
+    The segments are k-means clusters of the standardized logarithms of the three habits. If the
+    centres have not settled in fewer than ``max_iterations``, a RuntimeError is raised.
     """
     customers = materialize(
         orders.where(has_text("customer"))
@@ -45,5 +45,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     point = array_to_vector(F.array(*[_standardized(feature, spreads[feature]) for feature in _FEATURES]))
     points = customers.withColumn("features", point)
-    k_means = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=max_iterations, predictionCol="segment")
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"The segments have not settled after {max_iterations} iterations.")
+    return model.transform(points).drop("features")

@@ -13,7 +13,7 @@ from shardmill.models.price_bands import clipped_price_bands
 from shardmill.models.revenue_forecast import forecast_daily_revenue
 from shardmill.models.segments import customer_segments
 from shardmill.plans import analytics
-from tests.support import assert_same_rows, dataset_rows, fact, facts, rows_of
+from tests.support import assert_same_rows, dataset_rows, fact, facts, rows_of, sample_table
 
 HELD_OUT_FROM = date(2025, 10, 1)
 
@@ -152,3 +152,8 @@ def test_every_order_gets_a_finite_score_and_few_are_anomalies(spark, any_datase
     scores = np.array(rows_of(analytics.order_anomaly_scores(spark, any_dataset), "score", "is_anomaly"), float)
     assert len(scores) == len(dataset_rows(any_dataset, "stored_orders"))
     assert np.isfinite(scores).all() and scores[:, 1].mean() < 0.05
+
+
+def test_segments_that_have_not_settled_are_refused(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        customer_segments(sample_table(spark, "stored_orders"), max_iterations=1)
