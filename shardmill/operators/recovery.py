@@ -6,9 +6,12 @@ Text that leaves room for doubt, such as a two-digit year or a month without a d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.operators.cleaning import finish_orders, type_records
+from shardmill.operators.cleaning import finish_orders, trim_identifiers, type_records
+from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import aggregate_first, stack
 from shardmill.operators.validation import rejected_records, validate_rows
-from shardmill.schemas import SHARD
+from shardmill.schemas import ORDER_VALUES, SHARD
+from shardmill.sources.scratch import materialize
 
 # Dates like 2025/03/04, 20250304, 04.03.2025 and 2025-03-04 10:30, and how each becomes year-month-day.
 _DATE_REWRITES = {
@@ -33,6 +36,16 @@ def rewrite_unusual_values(records: DataFrame) -> DataFrame:
 
 
 def recovered_orders(records: DataFrame) -> DataFrame:
-    """The rejected raw records that are valid once rewritten, as clean orders with the rules they had failed."""
-    second_reading = type_records(rewrite_unusual_values(rejected_records(records)))
-    return finish_orders(validate_rows(second_reading), [SHARD, "row_no", "failed_rules"])
+    """The rejected raw records that are valid once rewritten, as clean orders with the rules they had failed.
+
+    ``effect`` says what loading each would do, by the survivor rule: it is a ``new`` order, it is ``displacing``
+    the loaded order of its id, or it is a ``duplicate`` that loses to a loaded or another recovered record.
+    """
+    key = (SHARD, "order_id")
+    recovered = materialize(validate_rows(type_records(rewrite_unusual_values(rejected_records(records)))))
+    rivals = Lookup(recovered.select(*key).distinct(), *key).matching(trim_identifiers(records))
+    contest = stack(validate_rows(type_records(rivals)), recovered).withColumn("recovered", F.isnotnull("failed_rules"))
+    firsts = aggregate_first(contest, key, [*ORDER_VALUES, "recovered", "row_no"], is_new=F.bool_and("recovered"))
+    judged = Lookup(firsts.select(*key, F.col("row_no").alias("winner"), "is_new"), *key).attach(recovered)
+    effect = F.when(F.col("row_no") != F.col("winner"), "duplicate").when(F.col("is_new"), "new").otherwise("displacing")
+    return finish_orders(judged.withColumn("effect", effect), [SHARD, "row_no", "failed_rules", "effect"])

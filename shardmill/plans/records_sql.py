@@ -51,8 +51,17 @@ WITH reread AS (
         coalesce(coalesce({", ".join(_SECOND_DATE_READINGS)})::TEXT, order_date) AS order_date,
         {_SECOND_PRICE_READING} AS unit_price
     ) FROM ({QUARANTINE_REJECTED_ROWS})
+), judged AS (
+    SELECT source_shard, row_no, failed_rules,
+           CASE WHEN row_number() OVER (same_id ORDER BY {VALUES}, failed_rules IS NOT NULL, row_no) > 1
+                     THEN 'duplicate'
+                WHEN count(*) OVER same_id = count(failed_rules) OVER same_id THEN 'new'
+                ELSE 'displacing' END AS effect,
+           {FIELDS}
+    FROM (FROM {valid("reread")} UNION ALL BY NAME FROM {valid("raw_orders")})
+    WINDOW same_id AS (PARTITION BY source_shard, order_id)
 )
-SELECT {FINISHED} FROM (SELECT source_shard, row_no, failed_rules, {FIELDS} FROM {valid("reread")})
+SELECT {FINISHED} FROM judged WHERE failed_rules IS NOT NULL
 """
 
 REJECT_REASON_COUNTS = f"""
