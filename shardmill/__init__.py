@@ -5,15 +5,16 @@ import sys
 from pyspark import cloudpickle
 
 from shardmill.jobs.etl import report_on, run_etl, run_sql
-from shardmill.jobs.loading import load_files, load_folder, load_records
+from shardmill.jobs.loading import load_files, load_folder, load_records, retry_failed
 from shardmill.operators.dedup import transform_orders
 from shardmill.session import build_session
-from shardmill.sources.store import Snapshot, Store
+from shardmill.sources.store import ConcurrentLoadError, Snapshot, Store
 
 # Tasks carry the few Python functions that they run, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "ConcurrentLoadError",
     "Snapshot",
     "Store",
     "build_session",
@@ -21,6 +22,7 @@ __all__ = [
     "load_folder",
     "load_records",
     "report_on",
+    "retry_failed",
     "run_etl",
     "run_sql",
     "transform_orders",

@@ -10,22 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.jobs.catalog import ANALYSES, INSPECTIONS, inspect_folder
-from shardmill.jobs.corrections import recall_shards, repair_doubled_shards
+from shardmill.jobs.corrections import correct_labels, recall_shards, repair_doubled_shards
 from shardmill.jobs.etl import report_on, run_etl, run_sql
-from shardmill.jobs.loading import load_files, load_folder, scan_folder
+from shardmill.jobs.export import export_shards
+from shardmill.jobs.loading import folder_manifest, load_files, load_folder, retry_failed
 from shardmill.jobs.publishing import publish, publish_by_month, published_path
 from shardmill.jobs.selective import MIN_KEPT_PERCENT, gated_load, unfinished_shards, unknown_shards
+from shardmill.jobs.star_schema import StarSchema
 from shardmill.operators.accounting import loader_totals
-from shardmill.operators.csv_records import is_usable, scan_any_dialect, scan_csv
+from shardmill.operators.csv_records import scan_any_dialect, scan_csv
 from shardmill.operators.integrity import audit_reconciliation
 from shardmill.operators.manifest import DEFAULT_LOADERS, SHARD_PATTERN
 from shardmill.operators.reports import load_progress
 from shardmill.operators.resends import change_set
 from shardmill.schemas import SHARD
 from shardmill.session import build_session
+from shardmill.sources.filesystem import literal_path
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
-from shardmill.sources.text_files import name_table, watch_lines
+from shardmill.sources.text_files import name_table
 from shardmill.streaming.loads import FolderLoader
 
 # The exit status for a wrong argument, location or query, as in argparse. Any other error gives Python's 1.
@@ -62,7 +65,7 @@ def _attention_if_any(rows: DataFrame) -> int:
 
 def _show_outcomes(outcomes: DataFrame, options: Namespace) -> int:
     failures_first = outcomes.orderBy("status", SHARD)
-    _show({"shards": failures_first, "loaders": loader_totals(outcomes).orderBy("loaded_by")}, options)
+    _deliver({"shards": failures_first, "loaders": loader_totals(outcomes).orderBy("loaded_by")}, options)
     return _attention_if_any(outcomes.where(F.col("status") == "failed"))
 
 
@@ -70,7 +73,7 @@ def _run(spark: SparkSession, options: Namespace) -> int:
     """Load the shards in a folder, then print the reports."""
     run = run_etl(spark, options.folder, options.store, options.loaders, options.fresh, scanner=options.scanner)
     status = _show_outcomes(run.outcomes, options)
-    _show(run.reports, options)
+    _deliver(run.reports, options)
     return status
 
 
@@ -88,26 +91,36 @@ def _resume(spark: SparkSession, options: Namespace) -> int:
     return _show_outcomes(outcomes, options)
 
 
+def _retry(spark: SparkSession, options: Namespace) -> int:
+    """Load again the shards whose latest attempt failed."""
+    return _show_outcomes(retry_failed(Store.existing(spark, options.store), scanner=options.scanner), options)
+
+
+def _outcomes(spark: SparkSession, options: Namespace) -> int:
+    """List the latest outcome of every shard, failures first."""
+    return _show_outcomes(Store.existing(spark, options.store).snapshot().table("load_outcomes"), options)
+
+
 def _gate(spark: SparkSession, options: Namespace) -> int:
     """Load the shards that keep enough of their records, and hold back the others."""
-    scan, shards = scan_folder(spark, options.folder, options.loaders, scanner=options.scanner)
-    verdicts = gated_load(Store(spark, options.store), scan.records, shards, options.min_kept)
-    _show({"shards": verdicts.orderBy("status", SHARD)}, options)
+    scan = options.scanner(folder_manifest(spark, options.folder, options.loaders))
+    verdicts = gated_load(Store(spark, options.store), scan.rows, scan.files, options.min_kept)
+    _deliver({"shards": verdicts.orderBy("status", SHARD)}, options)
     return _attention_if_any(verdicts.where(F.col("status") == "held"))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> int:
     """Load the shards that arrive in a folder, each once, continuing where the last watch stopped."""
-    loader = FolderLoader(Store(spark, options.store), options.progress, scanner=options.scanner)
-    loader.start(watch_lines(spark, options.folder, SHARD_PATTERN), options.every).awaitTermination()
+    loader = FolderLoader(Store(spark, options.store), options.progress, options.folder, scanner=options.scanner)
+    loader.start(loader.arrivals(), options.every).awaitTermination()
     return _show_outcomes(loader.outcomes.read(), options)
 
 
 def _preview(spark: SparkSession, options: Namespace) -> int:
     """List the orders that loading a folder would insert, update and delete."""
-    scan, _ = scan_folder(spark, options.folder, scanner=options.scanner)
+    scan = options.scanner(folder_manifest(spark, options.folder))
     stored = Store.existing(spark, options.store).snapshot().orders
-    return _deliver({"changes": change_set(stored, scan.records, scan.layouts.where(is_usable()))}, options)
+    return _deliver({"changes": change_set(stored, scan.records, scan.usable_files)}, options)
 
 
 def _inspect(spark: SparkSession, options: Namespace) -> int:
@@ -127,7 +140,7 @@ def _analyze(spark: SparkSession, options: Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
-    """Answer a Spark SQL query over the tables orders and load_audit."""
+    """Answer a Spark SQL statement over the tables orders and load_audit."""
     current = Store.existing(spark, options.store).snapshot()
     return _deliver({"result": run_sql(current, options.statement, options.values)}, options)
 
@@ -142,17 +155,37 @@ def _check(spark: SparkSession, options: Namespace) -> int:
     """List the shards whose facts and audit disagree."""
     store = Store.existing(spark, options.store)
     if options.repair:
-        _show({"repaired": repair_doubled_shards(store).orderBy(SHARD)}, options)
+        _deliver({"repaired": repair_doubled_shards(store).orderBy(SHARD)}, options)
     current = store.snapshot()
     findings = materialize(audit_reconciliation(current.orders, current.audit).where(F.col("status") != "ok"))
-    _show({"findings": findings.orderBy(SHARD)}, options)
+    _deliver({"findings": findings.orderBy(SHARD)}, options)
     return _attention_if_any(findings)
 
 
 def _recall(spark: SparkSession, options: Namespace) -> int:
     """Take shards out of the store."""
     recalled = recall_shards(Store.existing(spark, options.store), name_table(spark, options.shards))
-    return _show({"recalled": recalled.orderBy(SHARD)}, options)
+    return _deliver({"recalled": recalled.orderBy(SHARD)}, options)
+
+
+def _relabel(spark: SparkSession, options: Namespace) -> int:
+    """Correct regions and categories in the stored orders, by a table such as that of inspect label_typo_map."""
+    corrections = spark.read.parquet(literal_path(options.corrections))
+    corrected = correct_labels(Store.existing(spark, options.store), corrections)
+    return _deliver({"corrected": corrected.orderBy(SHARD)}, options)
+
+
+def _export(spark: SparkSession, options: Namespace) -> int:
+    """Write the stored orders as one CSV file per shard."""
+    print(export_shards(Store.existing(spark, options.store).snapshot().orders, options.target), "files written")
+    return 0
+
+
+def _star(spark: SparkSession, options: Namespace) -> int:
+    """Publish the stored orders as facts and dimensions, keeping the keys of earlier publications."""
+    StarSchema(spark, options.target).publish(Store.existing(spark, options.store).snapshot().orders)
+    print(published_path(spark, options.target, "fact_orders"))
+    return 0
 
 
 def _publish(spark: SparkSession, options: Namespace) -> int:
@@ -163,9 +196,13 @@ def _publish(spark: SparkSession, options: Namespace) -> int:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
-    """Copy the rows in force to a new store, leaving superseded and recalled ones behind."""
-    copied = Store.existing(spark, options.store).compact_into(options.target).snapshot()
-    return _show({"copied": load_progress(copied.orders, copied.audit)}, options)
+    """Rewrite the loads that hold superseded rows, and print the folders that can then be removed."""
+    store = Store.existing(spark, options.store)
+    if options.into:
+        copied = store.compact_into(options.into).snapshot()
+        return _show({"copied": load_progress(copied.orders, copied.audit)}, options)
+    print(*store.compact(), sep="\n")
+    return 0
 
 
 def _parser() -> ArgumentParser:
@@ -213,14 +250,19 @@ def _parser() -> ArgumentParser:
     sql.add_argument("values", nargs="*", help="text values for the statement's ? markers")
 
     add(_progress, "store")
-    add(_check, "store").add_argument("--repair", action="store_true", help="first rewrite shards stored twice")
-    add(_recall, "store").add_argument("shards", nargs="+", help="file names, without a folder")
-    add(_publish, "store").add_argument("target", help="the folder of the published tables")
-    add(_compact, "store").add_argument("target", help="the folder of the new store")
+    retry, outcomes = add(_retry, "store"), add(_outcomes, "store")
+    check, recall, relabel = add(_check, "store"), add(_recall, "store"), add(_relabel, "store")
+    check.add_argument("--repair", action="store_true", help="first rewrite shards stored twice")
+    recall.add_argument("shards", nargs="+", help="file names, without a folder")
+    relabel.add_argument("corrections", help="a Parquet table with column_name, label and suggestion")
+    add(_export, "store").add_argument("target", help="a new or empty folder")
+    for handler in (_publish, _star):
+        add(handler, "store").add_argument("target", help="the folder of the published tables")
+    add(_compact, "store").add_argument("--into", help="instead copy the rows in force to a new store here")
 
     for command in (run, resume, gate):
         command.add_argument("--loaders", type=int, default=DEFAULT_LOADERS, help="loader labels (%(default)s)")
-    for command in (run, load, resume, gate, watch, preview):
+    for command in (run, load, resume, retry, gate, watch, preview):
         command.add_argument(
             "--any-dialect",
             dest="scanner",
@@ -229,7 +271,8 @@ def _parser() -> ArgumentParser:
             default=scan_csv,
             help="detect each file's delimiter and accept line breaks inside quotes",
         )
-    for command in (preview, inspect, report, analyze, sql):
+    changing = (run, load, resume, retry, gate, watch, check, recall, relabel)
+    for command in (*changing, outcomes, preview, inspect, report, analyze, sql):
         command.add_argument("--output", help="publish the whole result as Parquet in this folder")
     return parser
 
@@ -239,6 +282,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     try:
         return options.handler(spark or build_session(options.master), options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print("shardmill: error:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return WRONG_USAGE

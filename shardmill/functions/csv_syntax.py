@@ -1,4 +1,4 @@
-"""Split CSV text into fields.
+"""Split CSV text into fields, and spell values as fields.
 
 A field that starts with a double quote runs to its closing quote or the end of the text, and a
 doubled quote in it means one quote. Text between a closing quote and the next delimiter is
@@ -47,3 +47,19 @@ def header_names(header: Column, delimiter: Column) -> Column:
     """The column names in a header line: lower case, without byte order mark or surrounding spaces."""
     fields = split_fields(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", ""), delimiter)
     return F.transform(fields, lambda field: F.lower(F.trim(field)))
+
+
+def as_field(text: Column) -> Column:
+    """A value as a field of a comma-separated record, in quotes if it needs them. Null becomes an empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted), text, F.lit(""))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A positive double in digits that read back as exactly that number, never with an exponent."""
+    text = number.cast("string")
+    digits = F.replace(F.substring_index(text, "E", 1), F.lit("."))
+    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
+    large = F.concat(F.rpad(digits, whole_digits, F.lit("0")), F.lit("."), F.substr(digits, whole_digits + 1), F.lit("0"))
+    return F.when(~text.contains("E"), text).when(whole_digits <= 0, small).otherwise(large)

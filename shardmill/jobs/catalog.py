@@ -20,8 +20,8 @@ from shardmill.operators import (
     validation,
 )
 from shardmill.operators.csv_records import number_lines, number_records, scan_csv
-from shardmill.operators.manifest import SHARD_PATTERN
-from shardmill.sources.text_files import read_lines
+from shardmill.operators.manifest import select_shards
+from shardmill.sources.text_files import list_folder
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -49,11 +49,11 @@ ANALYSES: dict[str, Step] = {
 }
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return scan_csv(lines).records
+def _records(files: DataFrame) -> DataFrame:
+    return scan_csv(files).records
 
 
-# How each inspection needs the lines of the files, and the inspection itself. Numbering costs a shuffle.
+# How each inspection needs the files read, and the inspection itself. Numbering costs a shuffle.
 INSPECTIONS: dict[str, tuple[Step, Step]] = {
     "header_drift": (number_lines, csv_checks.header_drift),
     "skipped_lines": (number_lines, csv_checks.skipped_lines),
@@ -75,4 +75,4 @@ INSPECTIONS: dict[str, tuple[Step, Step]] = {
 def inspect_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Run one of ``INSPECTIONS`` on the CSV shards in a folder, without loading them."""
     prepare, inspect = INSPECTIONS[name]
-    return inspect(prepare(read_lines(spark, [folder], SHARD_PATTERN)))
+    return inspect(prepare(select_shards(list_folder(spark, folder))))

@@ -1,12 +1,18 @@
 """Correct a store after the fact: reload resent shards, merge patches, recall and repair shards.
 
 ``copies`` lists resent copies of shards and ``resent`` holds their raw records; see
-``operators.resends``.
+``operators.resends``. Merging, correcting labels and repairing read the rows that they replace. If
+another job loads the same shards meanwhile, its rows stay or ``ConcurrentLoadError`` is raised.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardmill.functions.parsing import has_text
+from shardmill.jobs.loading import write_load
+from shardmill.jobs.side_tables import summaries_of
 from shardmill.operators.accounting import prepare_load
 from shardmill.operators.dedup import survivor_order
 from shardmill.operators.integrity import audit_reconciliation, is_doubled
@@ -14,8 +20,10 @@ from shardmill.operators.resends import newest_copies, newest_patches
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import first_row
 from shardmill.schemas import AUDIT_COUNTS, FACT_COLUMNS, SHARD
-from shardmill.sources.scratch import materialize
-from shardmill.sources.store import Store
+from shardmill.sources.scratch import materialize, scratch_table
+from shardmill.sources.store import Snapshot, Store
+
+LABEL_COLUMNS = ("region", "category")
 
 
 def _loaded_as(rows: DataFrame, loader: str) -> DataFrame:
@@ -38,49 +46,99 @@ def reload_copies(store: Store, copies: DataFrame, resent: DataFrame, loader: st
     # Unlike the join, this range reaches the scan, so a few new copies do not read all old ones.
     lowest, highest = due.table.agg(F.min("resend_id"), F.max("resend_id")).first()
     records = due.attach(resent.where(F.col("resend_id").between(lowest, highest)))
-    load = prepare_load(records, Lookup(_loaded_as(due.table.select(SHARD, "received_at"), loader), SHARD))
-    store.replace(due.table, orders=load.orders, load_audit=load.audit, copies_in_force=due.table)
+    with prepare_load(records, _loaded_as(due.table.select(SHARD, "received_at"), loader)) as load:
+        write_load(store, load, due.table, copies_in_force=due.table)
+
+
+def _rewrite(store: Store, current: Snapshot, shards: Lookup, orders: DataFrame, **others: DataFrame) -> None:
+    store.replace(shards.table, derived_from=current, orders=orders, **summaries_of(store, orders), **others)
 
 
 def merge_patches(store: Store, copies: DataFrame, resent: DataFrame, loader: str = "merge") -> None:
     """Upsert the orders of resent copies by shard and order id, keeping the orders they omit.
 
-    Only shards with a surviving patch row are written, and the audit is left alone. This reads
-    what it then replaces, so no other load of the same shards may run meanwhile.
+    Only shards with a surviving patch row are read and written, and the audit is left alone.
     """
     patches = materialize(_loaded_as(newest_patches(copies, resent), loader).select(*FACT_COLUMNS))
     patched_shards = Lookup(patches.select(SHARD).distinct(), SHARD)
     if patched_shards.is_empty:
         return
-    patched_orders = Lookup(patches.select(SHARD, "order_id"), SHARD, "order_id")
-    kept = patched_orders.not_matching(patched_shards.matching(store.snapshot().orders))
-    store.replace(patched_shards.table, orders=kept.unionByName(patches))
+    current, patched_orders = store.snapshot(), Lookup(patches.select(SHARD, "order_id"), SHARD, "order_id")
+    kept = patched_orders.not_matching(current.of_shards("orders", patched_shards))
+    _rewrite(store, current, patched_shards, kept.unionByName(patches))
+
+
+def correct_labels(store: Store, corrections: DataFrame) -> DataFrame:
+    """Replace misspelt regions and categories in the stored facts; return each shard's ``orders_corrected``.
+
+    ``corrections`` has a ``column_name``, a ``label`` exactly as stored and its ``suggestion``, like
+    ``label_typo_map``. Rows without a suggestion or with an empty label are ignored, and corrections are
+    not chained. Only the shards that hold such a label are written.
+    """
+    usable = corrections.where(has_text("label") & (F.col("label") != F.col("suggestion")))
+    usable = materialize(usable.select("column_name", "label", "suggestion").distinct())
+    if clash := usable.groupBy("column_name", "label").count().where("count > 1").first():
+        raise ValueError(f"The {clash.column_name} {clash.label!r} has more than one suggestion.")
+    suggestions = [
+        Lookup(usable.where(F.col("column_name") == name).drop("column_name").toDF(name, f"new_{name}"), name)
+        for name in LABEL_COLUMNS
+    ]
+
+    def with_suggestions(orders: DataFrame) -> DataFrame:
+        return reduce(lambda rows, lookup: lookup.attach(rows, "left"), suggestions, orders)
+
+    current = store.snapshot()
+    labelled = with_suggestions(materialize(current.orders.groupBy(SHARD, *LABEL_COLUMNS).count()))
+    misspelt = labelled.dropna("all", subset=[f"new_{name}" for name in LABEL_COLUMNS])
+    affected = Lookup(misspelt.groupBy(SHARD).agg(F.sum("count").alias("orders_corrected")), SHARD)
+    if not affected.is_empty:
+        corrected = {name: F.coalesce(f"new_{name}", name) for name in LABEL_COLUMNS}
+        _rewrite(store, current, affected, with_suggestions(current.of_shards("orders", affected)).withColumns(corrected))
+    return affected.table
 
 
 def recall_shards(store: Store, recalls: DataFrame) -> DataFrame:
     """Take the shards named in ``recalls`` out of the store; return each name with its ``orders_removed``."""
-    names = recalls.select(SHARD).distinct()
-    before = store.snapshot().orders.groupBy(SHARD).agg(F.count("*").alias("orders_removed"))
-    store.delete(names)
-    return names.join(before, SHARD, "left").fillna(0)
+    names = Lookup(recalls.select(SHARD).distinct(), SHARD)
+    before = store.snapshot().of_shards("orders", names).groupBy(SHARD).agg(F.count("*").alias("orders_removed"))
+    removed = materialize(names.table.join(before, SHARD, "left").fillna(0))
+    store.delete(names.table)
+    return removed
 
 
 def repair_doubled_shards(store: Store) -> DataFrame:
-    """Rewrite the shards that were inserted more than once; return each with its ``orders_removed``.
+    """Rewrite the shards that were inserted more than once, for when their files are gone.
 
-    They keep the most recently loaded row of every order id and their latest audit row. This is
-    for shards whose files are gone, and no other load of them may run meanwhile.
+    They keep the most recently loaded row of every order id, and get one audit row that agrees with those.
+    Returns each with its ``orders_removed`` and its ``status`` afterwards, which is ``ok`` unless the audit
+    shows that orders are lost: only loading the shard again can mend that.
     """
     current = store.snapshot()
     surplus = (F.col("orders") - F.col("distinct_ids")).alias("orders_removed")
     findings = audit_reconciliation(current.orders, current.audit).where(is_doubled())
     doubled = Lookup(findings.select(SHARD, surplus), SHARD)
-    if not doubled.is_empty:
-        latest = F.desc("load_ts")
-        orders = first_row(
-            doubled.matching(current.orders), [SHARD, "order_id"], [latest, *survivor_order("loaded_by")]
-        )
-        audit_order = [latest, F.desc("rows_loaded"), *AUDIT_COUNTS, "loaded_by"]
-        audit = first_row(doubled.matching(current.audit), [SHARD], audit_order)
-        store.replace(doubled.table, orders=orders, load_audit=audit)
-    return doubled.table
+    stored = current.of_shards("orders", doubled)
+    with scratch_table(first_row(stored, [SHARD, "order_id"], _latest_first(*survivor_order("loaded_by"))), "repair") as orders:
+        audit = materialize(_reconciled_audit(orders, current.of_shards("load_audit", doubled)))
+        if not doubled.is_empty:
+            _rewrite(store, current, doubled, orders, load_audit=audit)
+        return materialize(doubled.table.join(audit_reconciliation(orders, audit).select(SHARD, "status"), SHARD))
+
+
+def _latest_first(*ties: Column | str) -> list[Column | str]:
+    return [F.desc("load_ts"), *ties]
+
+
+def _reconciled_audit(orders: DataFrame, audit: DataFrame) -> DataFrame:
+    """Each shard's latest audit row, or a new one, extended to cover the orders that other loads brought."""
+    latest = first_row(audit, [SHARD], _latest_first(F.desc("rows_loaded"), *AUDIT_COUNTS, "loaded_by"))
+    facts = orders.groupBy(SHARD).agg(F.count("*").alias("orders"), F.max(F.struct("load_ts", "loaded_by")).alias("last"))
+    unaudited = F.greatest(F.col("orders") - F.col("rows_loaded"), F.lit(0))
+    return latest.join(facts, SHARD, "full").fillna(0).withColumns(
+        {
+            "loaded_by": F.coalesce("loaded_by", "last.loaded_by"),
+            "rows_in": F.col("rows_in") + unaudited,
+            "rows_loaded": F.col("rows_loaded") + unaudited,
+            "load_ts": F.greatest("load_ts", "last.load_ts"),
+        }
+    )

@@ -1,6 +1,8 @@
 """The whole run from one call, and ways to ask a store questions."""
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any, NamedTuple, Protocol
 
@@ -12,6 +14,8 @@ from shardmill.operators.manifest import DEFAULT_LOADERS
 from shardmill.operators.reports import standard_reports
 from shardmill.sources.store import Store
 
+_VIEWS_IN_USE = threading.Lock()
+
 
 class StoreTables(Protocol):
     """Anything that offers a fact and an audit table, such as a store's snapshot or a dataset."""
@@ -50,12 +54,25 @@ def report_on(tables: StoreTables) -> dict[str, DataFrame]:
 def run_sql(
     tables: StoreTables, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
 ) -> DataFrame:
-    """Answer a Spark SQL query over ``orders`` and ``load_audit``, binding ``:name`` or ``?`` markers.
+    """Answer any Spark SQL statement over ``orders`` and ``load_audit``, binding ``:name`` or ``?`` markers.
 
-    The two names exist only inside the query, so the session's own views are neither used for
-    them nor replaced.
+    The two tables are temporary views while the statement is analysed. Views of the session that have
+    their names are set aside for that moment and then put back.
     """
-    query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-    scope = "WITH orders AS (SELECT * FROM {orders}), load_audit AS (SELECT * FROM {audit})"
     orders = tables.orders
-    return orders.sparkSession.sql(f"{scope} (\n{query}\n)", parameters, orders=orders, audit=tables.audit)
+    with _VIEWS_IN_USE, _offered(orders, "orders"), _offered(tables.audit, "load_audit"):
+        return orders.sparkSession.sql(statement, parameters)
+
+
+@contextmanager
+def _offered(rows: DataFrame, name: str) -> Iterator[None]:
+    catalog = rows.sparkSession.catalog
+    is_taken = catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    set_aside = rows.sparkSession.table(name) if is_taken else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        catalog.dropTempView(name)
+        if is_taken:
+            set_aside.createTempView(name)

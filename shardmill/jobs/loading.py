@@ -2,39 +2,53 @@
 
 A load is one dataflow over all its shards: the number of Spark jobs does not grow with theirs.
 Loads from files return one *outcome* row per file: ``status`` is ``loaded`` with the four audit
-counts, or ``failed`` with an ``error``. A failed shard keeps whatever the store holds for it.
+counts, or ``failed`` with an ``error``. A failed shard keeps whatever the store holds for it. Every
+shard's latest outcome is also in the store's table ``load_outcomes``.
 """
 
-import logging
 import posixpath
-import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardmill.operators.accounting import prepare_load
-from shardmill.operators.csv_records import CsvScan, is_usable, scan_csv
-from shardmill.operators.manifest import DEFAULT_LOADERS, SHARD_PATTERN, loader_labels, shard_manifest, stamp
+from shardmill.jobs.side_tables import summaries_of
+from shardmill.operators.accounting import PreparedLoad, prepare_load
+from shardmill.operators.csv_records import CsvScan, scan_csv
+from shardmill.operators.manifest import DEFAULT_LOADERS, loader_labels, shard_manifest, stamp
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import stack
-from shardmill.schemas import AUDIT_COUNTS, PROVENANCE_COLUMNS, SHARD
+from shardmill.schemas import AUDIT_COUNTS, OUTCOME_COLUMNS, PROVENANCE_COLUMNS, SHARD
 from shardmill.session import run_together
-from shardmill.sources.filesystem import existing_paths
 from shardmill.sources.scratch import materialize
-from shardmill.sources.store import Store
-from shardmill.sources.text_files import arrivals, base_name, listing, name_table, read_lines
+from shardmill.sources.store import Snapshot, Store
+from shardmill.sources.text_files import CUT_SHORT, list_folder, name_files
 
 Scanner = Callable[[DataFrame], CsvScan]
 Selector = Callable[[DataFrame], DataFrame]
 
-_log = logging.getLogger(__name__)
-_UNREADABLE_FILE = re.compile(r"\[(FAILED_READ_FILE[\w.]*)\] Encountered error while reading file (\S+)\.\s")
+
+def write_load(store: Store, load: PreparedLoad, shards: DataFrame, fresh: bool = False, **others: DataFrame) -> Snapshot:
+    """Put a prepared load in the place of ``shards``, or with ``fresh`` of everything, along with ``others`` tables.
+
+    At the same moment, the summaries that the store keeps are brought up to date, and the shards lose
+    the record of any resent copy that was in force.
+    """
+    tables = {"orders": load.orders, "load_audit": load.audit, **summaries_of(store, load.orders), **others}
+    return store.reset(shards, **tables) if fresh else store.replace(shards, **{"copies_in_force": None, **tables})
+
+
+def prepare_records(records: DataFrame, shards: DataFrame) -> AbstractContextManager[PreparedLoad]:
+    """``prepare_load`` for records that may be of other shards too, which are left out before they are parsed.
+
+    A manifest too large to broadcast is only joined after de-duplication, which spares a shuffle of raw text.
+    """
+    chosen = Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD)
+    return prepare_load(chosen.matching(records) if chosen.is_broadcast else records, chosen.table)
 
 
 def load_records(store: Store, records: DataFrame, shards: DataFrame, fresh: bool = False) -> DataFrame:
@@ -43,70 +57,32 @@ def load_records(store: Store, records: DataFrame, shards: DataFrame, fresh: boo
     ``shards`` has one row per shard with its ``loaded_by`` and ``load_ts``. Each loses all its
     stored rows, even if it has no records now. With ``fresh``, so does every other shard.
     """
-    chosen = Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD)
-    load = prepare_load(records, chosen)
-    if fresh:
-        return store.reset(chosen.table, orders=load.orders, load_audit=load.audit).audit
-    if chosen.is_empty:
-        return load.audit
-    return store.replace(chosen.table, orders=load.orders, load_audit=load.audit).audit
-
-
-def load_scan(store: Store, scan: CsvScan, shards: DataFrame, fresh: bool = False) -> DataFrame:
-    """Load ``shards`` from the scan of their CSV files and return the outcomes."""
-    error = (
-        F.when(F.col(SHARD).isin(list(scan.unreadable)), "the file cannot be read to its end")
-        .when(F.col("missing").isNull(), "the file is empty, hidden or missing")
-        .when(F.array_contains("missing", "order_id"), "the first line is not a header with the column order_id")
-        .when(~is_usable(), F.concat(F.lit("the header lacks "), F.array_join("missing", ", ")))
-    )
-    attempted = shards.join(scan.layouts, SHARD, "left").select(*PROVENANCE_COLUMNS, error.alias("error"))
-    loadable = F.col("error").isNull()
-    audit = load_records(store, scan.records, attempted.where(loadable), fresh)
-    status = F.when(loadable, "loaded").otherwise("failed").alias("status")
-    counted = attempted.join(audit.select(SHARD, *AUDIT_COUNTS), SHARD, "left")
-    return counted.select(SHARD, "loaded_by", status, *AUDIT_COUNTS, "error")
-
-
-def _scan_readable(lines: DataFrame, scanner: Scanner) -> CsvScan:
-    """Scan the files that can be read to their end, and name the others.
-
-    A scanner reads all files once to find their headers. If that fails on a file, it is tried
-    again without it. ``ignoreCorruptFiles`` would instead let half a file replace a good shard.
-    """
-    unreadable: list[str] = []
-    while True:
-        try:
-            return scanner(lines)._replace(unreadable=unreadable)
-        except (Py4JJavaError, PySparkException) as error:
-            found = _UNREADABLE_FILE.search(str(error))
-            if not found or (name := base_name(found[2])) in unreadable:
-                raise
-            _log.warning("Leaving out %s, which cannot be read (%s)", name, found[1])
-            unreadable.append(name)
-            lines = lines.where(F.col(SHARD) != name)
-
-
-def scan_folder(
-    spark: SparkSession,
-    folder: str,
-    loaders: int = DEFAULT_LOADERS,
-    load_ts: datetime | None = None,
-    scanner: Scanner = scan_csv,
-    only: Selector | None = None,
-) -> tuple[CsvScan, DataFrame]:
-    """The scan of every ``orders_shard_*.csv`` in a folder, and the stamped manifest of those shards.
-
-    ``only`` narrows the manifest, which it gets with ``arrived_at``, before any file is opened.
-    """
-    lines = read_lines(spark, [folder], SHARD_PATTERN)
-    shards = stamp(shard_manifest(listing(lines), loaders), load_ts)
-    if only:
-        shards = materialize(only(shards.join(arrivals(spark, folder, SHARD_PATTERN), SHARD, "left")))
-        # These names are a part of the listing that Spark already holds in order to plan the scan.
-        paths = [f"{folder}/{row[SHARD]}" for row in shards.select(SHARD).collect()]
-        lines = read_lines(spark, existing_paths(spark, paths))
-    return _scan_readable(lines, scanner), shards
+    with prepare_records(records, shards) as load:
+        if fresh or not load.is_empty:
+            write_load(store, load, load.audit, fresh)
+    return load.audit
+
+
+def load_scan(store: Store, scan: CsvScan, fresh: bool = False) -> DataFrame:
+    """Load the scan of a stamped manifest of files, and return the outcomes."""
+    failed = F.isnull("rows_in")
+    verdict = {
+        "status": F.when(failed, "failed").otherwise("loaded"),
+        "error": F.when(failed, F.coalesce("error", F.lit(CUT_SHORT))),
+        "only_in": F.when(failed, F.lit(["load_outcomes"])),
+    }
+    with prepare_load(scan.rows, scan.usable_files) as load:
+        outcomes = scan.files.join(load.audit.select(SHARD, *AUDIT_COUNTS), SHARD, "left").withColumns(verdict)
+        if fresh or not load.is_empty or not scan.files.isEmpty():
+            write_load(store, load, outcomes, fresh, load_outcomes=outcomes)
+    return outcomes.select(*OUTCOME_COLUMNS)
+
+
+def folder_manifest(
+    spark: SparkSession, folder: str, loaders: int = DEFAULT_LOADERS, load_ts: datetime | None = None
+) -> DataFrame:
+    """Every ``orders_shard_*.csv`` in a folder, dealt to loaders and stamped. No file is opened."""
+    return stamp(shard_manifest(list_folder(spark, folder), loaders), load_ts)
 
 
 def load_folder(
@@ -121,11 +97,11 @@ def load_folder(
     """Load every ``orders_shard_*.csv`` in a folder and return the outcomes.
 
     With ``fresh``, the store afterwards holds these shards and nothing else. Pass
-    ``scanner=scan_any_dialect`` for files with other delimiters or line breaks inside fields, and
-    ``only`` to load some of the shards, such as ``selective.unfinished_shards``.
+    ``scanner=scan_any_dialect`` for files with other delimiters or line breaks inside fields.
+    ``only`` narrows the manifest before any file is opened, as ``selective.unfinished_shards`` does.
     """
-    scan, shards = scan_folder(store.spark, folder, loaders, load_ts, scanner, only)
-    return load_scan(store, scan, shards, fresh)
+    shards = folder_manifest(store.spark, folder, loaders, load_ts)
+    return load_scan(store, scanner(only(shards) if only else shards), fresh)
 
 
 def load_files(
@@ -140,9 +116,20 @@ def load_files(
     names = Counter(map(posixpath.basename, paths))
     if clashes := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"Files with the same base name would replace each other: {clashes}")
-    lines = read_lines(store.spark, existing_paths(store.spark, paths))
-    shards = name_table(store.spark, list(names)).withColumn("loaded_by", F.lit(loader))
-    return load_scan(store, _scan_readable(lines, scanner), stamp(shards, load_ts))
+    return load_listed(store, loader, name_files(store.spark, paths), load_ts, scanner)
+
+
+def load_listed(
+    store: Store, loader: str, files: DataFrame, load_ts: datetime | None = None, scanner: Scanner = scan_csv
+) -> DataFrame:
+    """Like ``load_files``, for a files table of ``sources.text_files`` with distinct names."""
+    return load_scan(store, scanner(stamp(files.withColumn("loaded_by", F.lit(loader)), load_ts)))
+
+
+def retry_failed(store: Store, load_ts: datetime | None = None, scanner: Scanner = scan_csv) -> DataFrame:
+    """Load again the shards whose latest outcome is a failure, from the same paths and by the same loaders."""
+    failed = store.snapshot().table("load_outcomes").where(F.col("status") == "failed")
+    return load_scan(store, scanner(stamp(failed.select(SHARD, "path", "loaded_by"), load_ts)))
 
 
 def load_concurrently(

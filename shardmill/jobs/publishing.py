@@ -26,6 +26,13 @@ def published_path(spark: SparkSession, folder: str, table: str) -> str:
     return f"{folder}/{table}/{versions[-1]}"
 
 
+def read_published(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
+    """The publication of ``table`` that is in force, or no rows if there is none yet."""
+    if not _versions(spark, folder, table).complete():
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(literal_path(published_path(spark, folder, table)))
+
+
 def publish(rows: DataFrame, folder: str, table: str, *partition_by: str) -> DataFrame:
     """Publish any rows as ``table``, with a subfolder per value of the ``partition_by`` columns."""
     versions = _versions(rows.sparkSession, folder, table)

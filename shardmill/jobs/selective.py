@@ -8,8 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.jobs.loading import load_records
-from shardmill.operators.accounting import audit_counts, audit_rows, prepare_load
+from shardmill.jobs.loading import load_records, prepare_records, write_load
+from shardmill.operators.accounting import audit_counts, audit_rows
 from shardmill.operators.integrity import shard_totals
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import shards_in
@@ -61,21 +61,22 @@ def gated_load(
 ) -> DataFrame:
     """Publish only the shards that keep enough of their records; return each shard's ``status``.
 
-    An empty or mostly broken export is ``held``, so it cannot wipe out good stored rows.
+    An empty, unreadable or mostly broken export is ``held``, so it cannot wipe out good stored rows.
     """
-    load = prepare_load(records, Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD))
-    audit = materialize(load.audit)
     least = F.col("rows_in") * F.lit(Decimal(str(min_kept_percent)))
     passed = (F.col("rows_in") > 0) & (F.col("rows_loaded") * 100 >= least)
-    published = Lookup(audit.where(passed).select(SHARD), SHARD)
-    if not published.is_empty:
-        store.replace(published.table, orders=published.matching(load.orders), load_audit=audit.where(passed))
+    with prepare_records(records, shards) as load:
+        published = Lookup(load.audit.where(passed), SHARD)
+        if not published.is_empty:
+            good = load._replace(orders=published.matching(load.orders), audit=published.table)
+            write_load(store, good, published.table)
+    audit = shards.select(SHARD).join(load.audit, SHARD, "left").fillna(0)
     status = F.when(passed, "published").otherwise("held")
     return audit.select(SHARD, status.alias("status"), "rows_in", F.col("rows_loaded").alias("survivors"))
 
 
 def upsert_audit(store: Store, records: DataFrame, shards: DataFrame) -> DataFrame:
     """Count the records of ``shards`` anew and replace only their audit rows, which are returned."""
-    chosen = Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD)
-    audit = audit_rows(audit_counts(chosen.matching(records)), chosen)
-    return store.replace(chosen.table, load_audit=audit).audit
+    chosen = materialize(shards.select(*PROVENANCE_COLUMNS))
+    audit = audit_rows(audit_counts(records), chosen)
+    return store.replace(chosen, load_audit=audit).audit

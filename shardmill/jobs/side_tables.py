@@ -16,6 +16,17 @@ from shardmill.schemas import SHARD
 from shardmill.sources.scratch import materialize
 from shardmill.sources.store import Store
 
+# The tables that are derived from the facts. Once a store has one, every job that changes facts keeps it current.
+SUMMARIES = {
+    "monthly_summary": lambda orders: totals_by_month_and_region(orders, SHARD),
+    "distinct_sketches": distinct_sketches,
+}
+
+
+def summaries_of(store: Store, orders: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the facts of whole shards give in each summary that the store has."""
+    return {name: SUMMARIES[name](orders) for name in store.written_tables() if name in SUMMARIES}
+
 
 def quarantine_rejects(store: Store, records: DataFrame) -> None:
     """Keep the invalid ones of ``records`` in ``rejected_records``. A shard that is now clean is cleared."""
@@ -28,7 +39,8 @@ def quarantine_skipped_lines(store: Store, numbered: DataFrame) -> None:
     store.replace(files, skipped_lines=skipped_lines(numbered).withColumnRenamed("file_name", SHARD))
 
 
-def _update_summary(store: Store, table: str, summary: DataFrame, shards: DataFrame | None) -> None:
+def _update_summary(store: Store, table: str, orders: DataFrame, shards: DataFrame | None) -> None:
+    summary = SUMMARIES[table](orders)
     if shards is None:
         summary = materialize(summary)
         store.replace(shards_in(summary), **{table: summary})
@@ -43,9 +55,9 @@ def update_monthly_summary(store: Store, orders: DataFrame, shards: DataFrame |
     By default the shards that occur in ``orders`` are updated. After a load, pass its ``shards``
     instead: exactly those are updated, and one that is left without orders is cleared.
     """
-    _update_summary(store, "monthly_summary", totals_by_month_and_region(orders, SHARD), shards)
+    _update_summary(store, "monthly_summary", orders, shards)
 
 
 def update_distinct_sketches(store: Store, orders: DataFrame, shards: DataFrame | None = None) -> None:
     """Sketch the customers and ids of ``orders`` in ``distinct_sketches``; ``shards`` as for the summary."""
-    _update_summary(store, "distinct_sketches", distinct_sketches(orders), shards)
+    _update_summary(store, "distinct_sketches", orders, shards)

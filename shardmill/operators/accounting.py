@@ -1,8 +1,10 @@
 """Work out what a load writes: the fact rows, and audit rows that account for every record."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.cleaning import finish_orders, type_records
@@ -10,7 +12,7 @@ from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import aggregate_first
 from shardmill.operators.validation import is_valid
 from shardmill.schemas import AUDIT_COLUMNS, AUDIT_COUNTS, FACT_COLUMNS, ORDER_VALUES, PROVENANCE_COLUMNS, SHARD
-from shardmill.sources.scratch import materialize
+from shardmill.sources.scratch import scratch_table
 
 
 class PreparedLoad(NamedTuple):
@@ -18,6 +20,7 @@ class PreparedLoad(NamedTuple):
 
     orders: DataFrame
     audit: DataFrame
+    is_empty: bool
 
 
 def _with_valid_id(records: DataFrame) -> DataFrame:
@@ -25,12 +28,13 @@ def _with_valid_id(records: DataFrame) -> DataFrame:
     return type_records(records).withColumn("order_id", F.when(is_valid(), F.col("order_id")))
 
 
-def _count_outcomes(groups: DataFrame) -> DataFrame:
+def _count_outcomes(groups: DataFrame, *others: Column) -> DataFrame:
     """Per-shard counts from the number of ``records`` per shard and valid id."""
     counts = groups.groupBy(SHARD).agg(
         F.sum("records").alias("rows_in"),
         F.sum(F.when(F.col("order_id").isNotNull(), F.col("records")).otherwise(0)).alias("rows_valid"),
         F.count("order_id").alias("rows_loaded"),
+        *others,
     )
     return counts.withColumns(
         {
@@ -49,9 +53,13 @@ def audit_counts(records: DataFrame) -> DataFrame:
     return _count_outcomes(groups)
 
 
-def audit_rows(counts: DataFrame, shards: Lookup) -> DataFrame:
+def _with_counts(shards: DataFrame, counts: DataFrame) -> DataFrame:
+    return shards.join(counts, SHARD, "left").fillna(0, AUDIT_COUNTS)
+
+
+def audit_rows(counts: DataFrame, shards: DataFrame) -> DataFrame:
     """One audit row per shard of a load. A shard without records gets four zeros."""
-    return shards.table.join(counts, SHARD, "left").fillna(0, AUDIT_COUNTS).select(*AUDIT_COLUMNS)
+    return _with_counts(shards, counts).select(*AUDIT_COLUMNS)
 
 
 def add_provenance(clean: DataFrame, shards: Lookup) -> DataFrame:
@@ -59,18 +67,27 @@ def add_provenance(clean: DataFrame, shards: Lookup) -> DataFrame:
     return shards.attach(clean).select(*FACT_COLUMNS)
 
 
-def prepare_load(records: DataFrame, shards: Lookup) -> PreparedLoad:
+@contextmanager
+def prepare_load(records: DataFrame, shards: DataFrame) -> Iterator[PreparedLoad]:
     """Clean, validate, de-duplicate and count the raw records of ``shards``; others are ignored.
 
-    ``shards`` gives each shard its ``loaded_by`` and ``load_ts``. One aggregate finds every
-    survivor along with the number of records behind it, so the input is parsed once and shuffled
-    once for both tables, and repeats of a stand-in id collapse before the shuffle.
+    ``shards`` gives each shard its ``loaded_by`` and ``load_ts``. A shard is left out if one of its
+    rows has the optional column ``cut_short`` set. The orders can be read until the block ends.
+
+    One aggregate finds every survivor along with the number of records behind it, so the input is
+    parsed once and shuffled once for both tables, and repeats of a stand-in id collapse before the
+    shuffle. Its result is staged, because a file is only known to be whole once all of it is read.
     """
-    typed = _with_valid_id(shards.attach(records))
-    groups = aggregate_first(typed, ["order_id", *PROVENANCE_COLUMNS], ORDER_VALUES, records=F.count("*"))
-    groups = materialize(groups)
-    survivors = finish_orders(groups.where(F.col("order_id").isNotNull()), PROVENANCE_COLUMNS)
-    return PreparedLoad(survivors.select(*FACT_COLUMNS), audit_rows(_count_outcomes(groups), shards))
+    cut_short = F.col("cut_short") if "cut_short" in records.columns else F.lit(False)
+    groups = aggregate_first(
+        _with_valid_id(records), [SHARD, "order_id"], ORDER_VALUES, records=F.count("*"), cut_short=F.bool_or(cut_short)
+    )
+    with scratch_table(groups, "load") as staged:
+        counts = _count_outcomes(staged, F.bool_or("cut_short").alias("cut_short"))
+        counted = _with_counts(shards.select(*PROVENANCE_COLUMNS), counts)
+        audit = Lookup(counted.where("cut_short IS NOT TRUE").select(*AUDIT_COLUMNS), SHARD)
+        orders = add_provenance(finish_orders(staged.dropna(subset="order_id")), audit)
+        yield PreparedLoad(orders, audit.table, audit.is_empty)
 
 
 def loader_totals(outcomes: DataFrame) -> DataFrame:

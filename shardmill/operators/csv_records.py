@@ -1,11 +1,12 @@
-"""Turn the lines of many CSV files into order records, binding columns by each file's own header.
+"""Turn many CSV files into order records, binding columns by each file's own header.
 
 A header is usable if it names all eight order fields, in any order, case or padding; of equal
 names the first counts. A line is a record if it has exactly as many fields as its header. Fields
-are kept verbatim, and empty ones are null. Lines come from ``sources.text_files``.
+are kept verbatim, and empty ones are null. Files come from ``sources.text_files``. Only their first
+lines are read ahead, so the records take one pass over the text.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,47 +14,39 @@ from pyspark.sql import functions as F
 
 from shardmill.functions.csv_syntax import header_names, split_fields
 from shardmill.functions.parsing import empty_to_null
-from shardmill.operators.quoted_lines import attach_in_file_order, join_quoted_lines
-from shardmill.operators.skew import Lookup, OrderedGroups, Running, number_rows
+from shardmill.operators.quoted_lines import read_quoted_records
+from shardmill.operators.skew import number_rows
 from shardmill.operators.tables import keep_computed
 from shardmill.schemas import ORDER_FIELDS, SHARD
 from shardmill.sources.scratch import materialize
-from shardmill.sources.text_files import pin_blocks, with_position
+from shardmill.sources.text_files import blocks_of, fail_on_cut_file, is_first_line, peek, read_blocks, whole_lines
 
 # The delimiters that are recognized, in the order they are tried.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
 
 _FILE_ORDER = ("block", "position")
-_RUN = 50_000
+_LAYOUT = ("width", "positions")
 
 
 class CsvScan(NamedTuple):
-    """The records of some files, the layout of each file that has a line, and the files left unread."""
+    """The ``rows`` read from some files, and those ``files`` with their layouts.
 
-    records: DataFrame
-    layouts: DataFrame
-    unreadable: Sequence[str] = ()
+    A file has an ``error`` if its first line shows that it cannot be loaded. If it fails later, one of
+    its rows has ``cut_short`` set and no fields.
+    """
 
+    rows: DataFrame
+    files: DataFrame
 
-def _find_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, how many later lines are ``repeats`` of it, and its ``last_block``.
+    @property
+    def usable_files(self) -> DataFrame:
+        """The files without an ``error``."""
+        return self.files.where(F.isnull("error"))
 
-    Only a line that mentions the id column can be a usable header. All others are counted together
-    without their text, so this shuffles a row or two per block, and such a header is null.
-    """
-    possible_header = F.when(F.lower("line_text").contains(ORDER_FIELDS[0]), F.col("line_text"))
-    kinds = (
-        with_position(lines)
-        .groupBy(SHARD, possible_header.alias("header"))
-        .agg(
-            F.min(F.when(F.col("block") == 0, F.col("position"))).alias("first_seen"),
-            (F.count("*") - 1).alias("repeats"),
-            F.max("block").alias("last_block"),
-        )
-    )
-    first = F.min_by(F.struct("header", "repeats"), "first_seen")
-    files = kinds.groupBy(SHARD).agg(first.alias("first"), F.max("last_block").alias("last_block"))
-    return files.select(SHARD, "first.*", "last_block")
+    @property
+    def records(self) -> DataFrame:
+        """The records. Reading them raises an error if a file is missing or cannot be read to its end."""
+        return self.rows.where(F.when(F.col("cut_short"), fail_on_cut_file()).otherwise(True)).drop("cut_short")
 
 
 def _missing(names: Column) -> Column:
@@ -88,56 +81,62 @@ def is_usable() -> Column:
     return F.size("missing") == 0
 
 
+def _layouts(files: DataFrame, delimiters: Iterable[str]) -> DataFrame:
+    error = F.coalesce(
+        "error",
+        F.when(F.array_contains("missing", "order_id"), "the first line is not a header with the column order_id"),
+        F.when(~is_usable(), F.concat(F.lit("the header lacks "), F.array_join("missing", ", "))),
+    )
+    return materialize(describe_headers(peek(files), delimiters).withColumn("error", error).drop("header"))
+
+
+def _blocks_to_read(layouts: DataFrame) -> DataFrame:
+    """Those of the usable files. A file that could not be opened gets one too, so that its rows tell of it."""
+    return blocks_of(layouts.where(is_usable() | F.isnull("size")))
+
+
 def _bind(texts: DataFrame, delimiter: Column, *keep: Column | str) -> DataFrame:
     """Split record texts that carry their file's layout, skip malformed ones and pick the order fields."""
     split = texts.withColumn("fields", split_fields(F.col("line_text"), delimiter))
-    well_formed = keep_computed(split, is_usable() & (F.size("fields") == F.col("width")))
+    cut_short = F.isnull("line_text")
+    well_formed = keep_computed(split, cut_short | (F.size("fields") == F.col("width")))
     # Spark may run a caller's filter on malformed lines too, so picking a field must never fail.
     values = [
         empty_to_null(F.get("fields", F.col("positions")[index] - 1)).alias(name)
         for index, name in enumerate(ORDER_FIELDS)
     ]
-    return well_formed.select(SHARD, *keep, *values)
+    return well_formed.select(SHARD, *keep, *values, cut_short.alias("cut_short"))
 
 
-def _repeated_headers(layouts: DataFrame) -> DataFrame:
-    """One line for every later copy of a file's header, made in runs so that no array grows with a file."""
-    runs = layouts.where("repeats > 0").withColumn("_first", F.explode(F.sequence(F.lit(1), "repeats", F.lit(_RUN))))
-    copies = runs.withColumn("_copy", F.explode(F.sequence("_first", F.least(F.col("_first") + _RUN - 1, "repeats"))))
-    return copies.select(*layouts.columns, F.col("header").alias("line_text"))
+def scan_csv(files: DataFrame, delimiter: str = ",", keep: Iterable[str] = ()) -> CsvScan:
+    """Read files in which a record never spans lines, so one stray quote costs at most one record.
 
-
-def scan_csv(lines: DataFrame, delimiter: str = ",") -> CsvScan:
-    """Read files in which a record never spans lines, so one stray quote costs at most one record."""
-    layouts = Lookup(describe_headers(_find_headers(lines), delimiter), SHARD)
-    # A scan cannot tell a header from a later copy of it, so all go and the copies are put back.
-    body = layouts.attach(lines.drop("block")).where(F.col("line_text") != F.col("header"))
-    texts = body.unionByName(_repeated_headers(layouts.table))
-    return CsvScan(_bind(texts, F.lit(delimiter)), layouts.table)
+    ``keep`` may name the ``block`` and ``position`` of each record's line.
+    """
+    layouts = _layouts(files, delimiter)
+    body = read_blocks(_blocks_to_read(layouts), *_LAYOUT).where(~is_first_line())
+    return CsvScan(_bind(body, F.lit(delimiter), *keep), layouts)
 
 
-def scan_any_dialect(lines: DataFrame) -> CsvScan:
+def scan_any_dialect(files: DataFrame) -> CsvScan:
     """Read files with any of ``DELIMITERS``, in which a quoted field may run on across lines.
 
     The records also name their file's ``delimiter``.
     """
-    pin_blocks(lines.sparkSession)
-    layouts = Lookup(describe_headers(_find_headers(lines), DELIMITERS.values()), SHARD)
-    texts = join_quoted_lines(attach_in_file_order(layouts, lines).where(is_usable()))
+    layouts = _layouts(files, DELIMITERS.values())
+    texts = read_quoted_records(_blocks_to_read(layouts))
     names = F.map_from_arrays(F.lit(list(DELIMITERS.values())), F.lit(list(DELIMITERS)))
     delimiter = F.col("delimiter")
-    return CsvScan(_bind(layouts.attach(texts), delimiter, names[delimiter].alias("delimiter")), layouts.table)
+    return CsvScan(_bind(texts, delimiter, names[delimiter].alias("delimiter")), layouts)
 
 
-def number_records(lines: DataFrame) -> DataFrame:
+def number_records(files: DataFrame) -> DataFrame:
     """The records of ``scan_csv``, each with its ``row_no`` from 1 in its file, for checks that point at records."""
-    layouts = Lookup(describe_headers(_find_headers(lines)), SHARD)
-    with_headers = _bind(layouts.attach(with_position(lines)), F.lit(","), *_FILE_ORDER)
-    files = OrderedGroups.of(materialize(with_headers), [SHARD], _FILE_ORDER).look_back(row_no=Running.count())
-    return files.rows.where(F.col("row_no") > 0).select(SHARD, "row_no", *ORDER_FIELDS)
+    records = materialize(scan_csv(files, keep=_FILE_ORDER).records)
+    return number_rows(records, [SHARD], _FILE_ORDER, "row_no").select(SHARD, "row_no", *ORDER_FIELDS)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(files: DataFrame) -> DataFrame:
     """The lines as ``file_name``, ``line_no`` from 1 and ``line_text``, the input of ``csv_checks``."""
-    numbered = number_rows(with_position(lines), [SHARD], _FILE_ORDER, "line_no")
+    numbered = number_rows(materialize(whole_lines(files)), [SHARD], _FILE_ORDER, "line_no")
     return numbered.select(F.col(SHARD).alias("file_name"), "line_no", "line_text")

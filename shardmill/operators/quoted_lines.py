@@ -3,15 +3,15 @@
 Whether a line starts inside quotes depends on all lines before it, which is why Spark's own
 ``multiLine`` option gives a whole file to one task. But a line can only keep that state, flip it,
 or settle it whatever it was, and the same holds for a block of lines. So a first pass sums up each
-block, a window over those summaries tells every block how it starts, and a second pass joins lines
-where they are read. Only the records that cross from one block into the next are shuffled.
+block of the files that have several, a window over those summaries tells every block how it starts, and
+a second pass joins lines where they are read. Only the records that cross from one block into the next
+are shuffled, and only after their parts are known to add up to the right number of fields.
 
 ``from_outside`` and ``from_inside`` say whether a line or block ends inside quotes, for both ways
 that it can start.
 """
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +19,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardmill.functions.csv_syntax import ends_inside_quotes
+from shardmill.functions.csv_syntax import ends_inside_quotes, split_fields
 from shardmill.operators.skew import Lookup
+from shardmill.operators.tables import stack
 from shardmill.schemas import SHARD
 from shardmill.sources.arrow_batches import Batches, consecutive_groups
-from shardmill.sources.text_files import with_position
+from shardmill.sources.scratch import materialize, write_scratch_table
+from shardmill.sources.text_files import is_first_line, read_blocks
 
 _BLOCK = (SHARD, "block")
+_LAYOUT = ("delimiter", "width", "positions")
 _EFFECTS = ("from_outside", "from_inside")
-_SUMMARY_DDL = "source_shard string, block bigint, from_outside boolean, from_inside boolean, closes boolean"
-_TEXTS_DDL = "source_shard string, block bigint, ends_in bigint, line_text string"
+_BLOCK_DDL = "source_shard string, block bigint"
+_SUMMARY_DDL = f"{_BLOCK_DDL}, from_outside boolean, from_inside boolean, closes boolean, cut_short boolean"
+_TEXTS_DDL = f"{_BLOCK_DDL}, delimiter string, width int, positions array<int>, ends_in bigint, line_text string"
 
 
-def attach_in_file_order(lookup: Lookup, lines: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a lookup to lines, and keep each block's lines together and in order even if that shuffles."""
-    if lookup.is_broadcast:
-        return lookup.attach(lines, how)
-    joined = lookup.attach(with_position(lines), how)
-    return joined.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "position")
+def read_quoted_records(blocks: DataFrame) -> DataFrame:
+    """The ``line_text`` of every record after a header. One whose quote never closes is left out.
+
+    ``blocks`` carry their file's ``delimiter``, ``width`` and ``positions``, and so do the records. A file
+    that fails in any pass gets a null ``line_text``.
+    """
+    of_split_files = _lines(blocks.where("block > 0 OR block_end < size"), "delimiter")
+    summaries = materialize(of_split_files.select(*_BLOCK, *_EFFECTS, "cut_short").mapInArrow(_summarize, _SUMMARY_DDL))
+    if summaries.isEmpty():
+        return _assembled(blocks.withColumns({"starts_inside": F.lit(False), "next_close": F.lit(0)}))
+
+    placed = materialize(blocks.join(_crossed_blocks(summaries), list(_BLOCK), "left"))
+    whole = _assembled(placed).where(F.isnull("ends_in"))
+    at_edges = _assembled(placed.dropna(subset="starts_inside")).where("ends_in IS NOT NULL OR line_text IS NULL")
+    parts = write_scratch_table(at_edges, "record-parts")
+    failures = stack(summaries.where("cut_short").select(SHARD), parts.where(F.isnull("line_text")).select(SHARD))
+    return stack(whole, _gathered(parts.dropna(subset="line_text")), failures)
+
+
+def _lines(blocks: DataFrame, *keep: str) -> DataFrame:
+    text, delimiter = F.col("line_text"), F.col("delimiter")
+    effects = {name: ends_inside_quotes(text, delimiter, starts_inside=name == "from_inside") for name in _EFFECTS}
+    return read_blocks(blocks, *keep).where(~is_first_line()).withColumns({**effects, "cut_short": F.isnull(text)})
+
+
+def _assembled(placed: DataFrame) -> DataFrame:
+    blocks = placed.fillna({"starts_inside": False, "next_close": 0})
+    return _lines(blocks, *_LAYOUT, "starts_inside", "next_close").drop("position").mapInArrow(_assemble, _TEXTS_DDL)
 
 
-def _blocks(batches: Batches, *about: str) -> Iterator[tuple[tuple, Batches]]:
-    """Each block of a task, with the columns that are ``about`` it, and its lines after any header."""
-    for (shard, block, *others), parts in consecutive_groups(batches, *_BLOCK, *about):
-        yield (shard, block, *others), chain([next(parts)[1:]], parts) if block == 0 else parts
+def _gathered(parts: DataFrame) -> DataFrame:
+    """The crossing records that are well formed. What lies between two stray quotes is only counted."""
+    continues = F.col("block") > F.col("first_block")
+    record = (SHARD, "ends_in")
+    firsts = Lookup(parts.groupBy(*record).agg(F.min("block").alias("first_block")), *record)
+    text = F.concat(F.when(continues, '"').otherwise(""), "line_text")
+    fields = F.size(split_fields(text, F.col("delimiter"))) - continues.cast("int")
+    counted = firsts.attach(parts).groupBy(*record, "width").agg(F.sum(fields).alias("fields"))
+    well_formed = Lookup(counted.where("fields = width").select(*record), *record)
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_text")))["line_text"]
+    return well_formed.matching(parts).groupBy(*record, *_LAYOUT).agg(F.array_join(in_order, "\n").alias("line_text"))
 
 
 def _quote_states(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
@@ -55,14 +89,15 @@ def _quote_states(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
 
 def _summarize(batches: Batches) -> Batches:
     """The effect of each block, and whether it ``closes`` a record that is open at its start."""
-    for (shard, block), parts in _blocks(batches):
-        from_outside, from_inside, closes = False, True, False
+    for (shard, block), parts in consecutive_groups(batches, *_BLOCK):
+        from_outside, from_inside, closes, cut_short = False, True, False, False
         for lines in parts:
             from_outside = bool(_quote_states(lines, from_outside)[-1])
             from_inside = bool(_quote_states(lines, from_inside)[-1])
             closes = closes or lines["from_inside"].false_count > 0
-        summary = [[shard], [block], [from_outside], [from_inside], [closes]]
-        yield pa.record_batch(summary, names=[*_BLOCK, *_EFFECTS, "closes"])
+            cut_short = lines["cut_short"].true_count > 0
+        summary = [[shard], [block], [from_outside], [from_inside], [closes], [cut_short]]
+        yield pa.record_batch(summary, names=[*_BLOCK, *_EFFECTS, "closes", "cut_short"])
 
 
 def _crossed_blocks(summaries: DataFrame) -> DataFrame:
@@ -82,10 +117,11 @@ def _crossed_blocks(summaries: DataFrame) -> DataFrame:
     return blocks.where(F.col("starts_inside") | runs_on).select(*_BLOCK, "starts_inside", "next_close")
 
 
-def _texts(shard: str, block: int, ends_in: int | None, texts: pa.Array) -> pa.RecordBatch:
-    about = [pa.scalar(shard, texts.type), pa.scalar(block), pa.scalar(ends_in, pa.int64())]
-    columns = [*[pa.repeat(value, len(texts)) for value in about], texts]
-    return pa.record_batch(columns, names=[*_BLOCK, "ends_in", "line_text"])
+def _texts(lines: pa.RecordBatch, ends_in: int | None, texts: pa.Array) -> pa.RecordBatch:
+    """Texts with the block and layout of the ``lines`` that they come from."""
+    about = lines.select([*_BLOCK, *_LAYOUT]).take(np.zeros(len(texts), np.int32))
+    ends = pa.repeat(pa.scalar(ends_in, pa.int64()), len(texts))
+    return about.append_column("ends_in", ends).append_column("line_text", texts)
 
 
 def _join(lines: list[pa.Array], ends: np.ndarray | list[int]) -> pa.Array:
@@ -95,46 +131,25 @@ def _join(lines: list[pa.Array], ends: np.ndarray | list[int]) -> pa.Array:
 
 
 def _assemble(batches: Batches) -> Batches:
-    """The records of each block. A part of one that crosses blocks names the block it ``ends_in``."""
-    for (shard, block, continued, next_close), parts in _blocks(batches, "starts_inside", "next_close"):
-        inside, unfinished = continued, []
-        for lines in parts:
-            states = _quote_states(lines, inside)
-            inside, ends = states[-1], np.flatnonzero(~states[1:]) + 1
-            unfinished.append(lines["line_text"])
-            if len(ends):
-                records, unfinished = _join(unfinished, ends), [lines["line_text"][ends[-1] :]]
-                if continued:
-                    yield _texts(shard, block, block, records[:1])
-                    records, continued = records[1:], False
-                yield _texts(shard, block, None, records)
-        if inside and next_close:
-            yield _texts(shard, block, next_close, _join(unfinished, [len(unfinished[-1])]))
-
-
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """The ``line_text`` of every record after a header. One whose quote never closes is left out.
-
-    The lines have to be in file order, in the same blocks on every scan, and to carry their file's
-    ``delimiter`` and ``last_block``.
-    """
-    text, delimiter = F.col("line_text"), F.col("delimiter")
-    lines = lines.withColumns(
-        {
-            "from_outside": ends_inside_quotes(text, delimiter, starts_inside=False),
-            "from_inside": ends_inside_quotes(text, delimiter, starts_inside=True),
-        }
-    )
-    of_split_files = lines.where(F.col("last_block") > 0).select(*_BLOCK, *_EFFECTS)
-    crossed = Lookup(_crossed_blocks(of_split_files.mapInArrow(_summarize, _SUMMARY_DDL)), *_BLOCK)
-
-    def assembled(how: str) -> DataFrame:
-        placed = attach_in_file_order(crossed, lines, how).fillna({"starts_inside": False, "next_close": 0})
-        return placed.select(*_BLOCK, *_EFFECTS, "starts_inside", "next_close", text).mapInArrow(_assemble, _TEXTS_DDL)
-
-    whole = assembled("left").where(F.col("ends_in").isNull()).select(SHARD, text)
-    if crossed.is_empty:
-        return whole
-    in_order = F.sort_array(F.collect_list(F.struct("block", text)))["line_text"]
-    crossing = assembled("inner").dropna(subset="ends_in").groupBy(SHARD, "ends_in")
-    return whole.unionByName(crossing.agg(F.array_join(in_order, "\n").alias("line_text")).drop("ends_in"))
+    for (_, block, continued, next_close), parts in consecutive_groups(batches, *_BLOCK, "starts_inside", "next_close"):
+        yield from _assemble_block(parts, block, continued, next_close)
+
+
+def _assemble_block(parts: Batches, block: int, continued: bool, next_close: int) -> Iterator[pa.RecordBatch]:
+    """The records of a block. A part of one that crosses blocks names the block it ``ends_in``."""
+    inside, unfinished = continued, []
+    for lines in parts:
+        if lines["cut_short"].true_count:
+            yield _texts(lines, None, lines["line_text"][-1:])
+            return
+        states = _quote_states(lines, inside)
+        inside, ends = states[-1], np.flatnonzero(~states[1:]) + 1
+        unfinished.append(lines["line_text"])
+        if len(ends):
+            records, unfinished = _join(unfinished, ends), [lines["line_text"][ends[-1] :]]
+            if continued:
+                yield _texts(lines, block, records[:1])
+                records, continued = records[1:], False
+            yield _texts(lines, None, records)
+    if inside and next_close:
+        yield _texts(lines, next_close, _join(unfinished, [len(unfinished[-1])]))

@@ -1,23 +1,26 @@
-"""Read and check the dataset's CSV files."""
+"""Read and check the dataset's CSV files, and write its orders as such files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardmill.jobs.export import export_shards
 from shardmill.jobs.side_tables import quarantine_skipped_lines
 from shardmill.operators.csv_checks import header_drift
 from shardmill.operators.csv_records import scan_any_dialect, scan_csv
+from shardmill.operators.dedup import transform_orders
 from shardmill.schemas import SHARD
 from shardmill.sources.dataset import Dataset
-from shardmill.sources.text_files import read_lines
+from shardmill.sources.scratch import scratch_folder
+from shardmill.sources.text_files import list_folder
 
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all comma-separated files as text, with malformed lines skipped."""
-    return scan_csv(read_lines(spark, [Dataset(spark, data_dir).csv_folder()])).records
+    return scan_csv(Dataset(spark, data_dir).csv_files()).records
 
 
 def csv_scan_any_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all files as text, whatever their delimiter and with line breaks inside quotes."""
-    return scan_any_dialect(read_lines(spark, [Dataset(spark, data_dir).csv_folder()])).records
+    return scan_any_dialect(Dataset(spark, data_dir).csv_files()).records
 
 
 def csv_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +34,10 @@ def csv_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's header differs from the expected one."""
     return header_drift(Dataset(spark, data_dir).table("csv_lines"))
+
+
+def export_store_as_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored orders as a CSV file per shard: the clean orders that those files read back as."""
+    folder = scratch_folder(spark, "export")
+    export_shards(Dataset(spark, data_dir).orders, folder)
+    return transform_orders(scan_any_dialect(list_folder(spark, folder)).records)

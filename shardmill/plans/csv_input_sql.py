@@ -1,6 +1,6 @@
 """The results of ``plans.csv_input`` stated in SQL."""
 
-from shardmill.plans.shared_sql import FIELDS
+from shardmill.plans.shared_sql import CLEAN, FIELDS, VALUES
 
 _NAMES = FIELDS.split(", ")
 
@@ -46,3 +46,11 @@ SELECT file_name, usable,
        data_lines
 FROM {CSV_FILES}
 """
+
+EXPORT_STORE_AS_SHARDS = f"""
+SELECT DISTINCT ON (source_shard, order_id) source_shard, {CLEAN}
+FROM (
+    SELECT * REPLACE (nullif(region, '') AS region, nullif(category, '') AS category, nullif(customer, '') AS customer)
+    FROM stored_orders
+) ORDER BY {VALUES}
+"""

@@ -1,23 +1,25 @@
 """Loads and corrections, each run on a store of its own that starts with the dataset's rows."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardmill.functions.measures import orders_and_revenue
 from shardmill.jobs import corrections, loading, selective
 from shardmill.jobs.etl import run_etl
+from shardmill.jobs.star_schema import DIMENSIONS, StarSchema
 from shardmill.operators import accounting, manifest
 from shardmill.operators.integrity import shard_totals, shard_versions
+from shardmill.operators.label_typos import label_typo_map
 from shardmill.operators.reports import report_cells
 from shardmill.operators.tables import stack
-from shardmill.schemas import AUDIT_COUNTS, SHARD
-from shardmill.session import run_together
+from shardmill.schemas import AUDIT_COUNTS, SHARD, STORE_TABLES
 from shardmill.sources.dataset import Dataset
-from shardmill.sources.filesystem import list_names
-from shardmill.sources.scratch import materialize
-from shardmill.sources.store import Snapshot
+from shardmill.sources.filesystem import literal_path
+from shardmill.sources.scratch import materialize, scratch_folder
+from shardmill.sources.store import Snapshot, Store
+from shardmill.sources.text_files import list_folder
 
 # Runs over a dataset all carry this time, so that their results can be repeated and compared.
 RUN_TIME = datetime(2026, 4, 1)
@@ -53,8 +55,7 @@ def load_all_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_isolating_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand every CSV file to the loader ``manual``: each outcome, and the shard's facts afterwards."""
     folder, store = Dataset(spark, data_dir).csv_folder_and_store()
-    paths = [f"{folder}/{name}" for name in list_names(spark, folder)]
-    outcomes = loading.load_files(store, "manual", paths, RUN_TIME)
+    outcomes = loading.load_listed(store, "manual", list_folder(spark, folder), RUN_TIME)
     stored = store.snapshot().orders.groupBy(SHARD).count()
     return outcomes.join(stored, SHARD, "left").select(
         SHARD, "loaded_by", "status", *AUDIT_COUNTS, F.zeroifnull("count").alias("stored_rows"), "error"
@@ -142,21 +143,22 @@ def concurrent_shard_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on the store while each of three loaders in turn replaces its shards, and once after.
 
-    There is one row per report and shard. A report reads the snapshot taken as its loader starts,
-    so it sees the shards of earlier loaders wholly ``new`` and all others wholly ``old``, in both
-    tables alike. A shard with rows of both kinds would show as ``mixed``.
+    There is one row per report and shard. A report starts when its loader's facts are in the store's
+    folder but the load is not finished. It sees the shards of earlier loaders wholly ``new`` and all others
+    wholly ``old``, in both tables alike. A shard with rows of both kinds would show as ``mixed``.
     """
     data = Dataset(spark, data_dir)
-    store, shards = data.working_store(), materialize(landing_shards(data))
+    store, shards, reports = data.working_store(), materialize(landing_shards(data)), []
 
-    def report(state: Snapshot) -> DataFrame:
-        return materialize(shard_versions(state.orders, state.audit, RUN_TIME))
+    def report(table: str = "orders") -> None:
+        if table == "orders":
+            state = store.snapshot()
+            reports.append(materialize(shard_versions(state.orders, state.audit, RUN_TIME)))
 
-    reports = []
+    watched = Store(spark, store.root, on_written=report)
     for loader in manifest.loader_labels(manifest.DEFAULT_LOADERS):
-        load = partial(loading.load_records, store, data.records, shards.where(F.col("loaded_by") == loader))
-        reports.append(run_together(spark, partial(report, store.snapshot()), load)[0])
-    reports.append(report(store.snapshot()))
+        loading.load_records(watched, data.records, shards.where(F.col("loaded_by") == loader))
+    report()
     return stack(*[rows.select(F.lit(number).alias("report_no"), "*") for number, rows in enumerate(reports, 1)])
 
 
@@ -192,7 +194,7 @@ def delete_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_doubled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the shards that are stored twice: what was removed and what the store then holds per shard."""
+    """Rewrite the shards that are stored twice: what was removed, what is left and each repair's ``status``."""
     store = Dataset(spark, data_dir).working_store()
     repaired = corrections.repair_doubled_shards(store)
     return _totals(store.snapshot()).join(repaired, SHARD, "left").select(
@@ -203,14 +205,70 @@ def repair_doubled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue",
         "audit_rows",
         "rows_loaded",
+        "status",
     )
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the resent shards and drop the recalled ones, then compact: what the new store holds per shard."""
+    """Reload the resent shards and drop the recalled ones, then compact in place: what the store holds per shard."""
     data = Dataset(spark, data_dir)
     store = data.working_store()
     corrections.reload_copies(store, data.copies, data.resent)
     store.delete(data.table("shard_recalls"))
-    compacted = store.compact_into(data.empty_store().root)
-    return _totals(compacted.snapshot()).select(SHARD, "orders", "revenue", "audit_rows", "rows_loaded")
+    store.compact()
+    return _totals(store.snapshot()).select(SHARD, "orders", "revenue", "audit_rows", "rows_loaded")
+
+
+def purge_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, reload, recall and start afresh, purging after each stage: what the tables' files then hold per shard.
+
+    The files are read as plain Parquet, the way a tool would that knows nothing of the store.
+    """
+    data = Dataset(spark, data_dir)
+    store, shards = data.working_store(), materialize(landing_shards(data))
+    stages = {
+        "load": lambda: loading.load_records(store, data.records, shards),
+        "reload": lambda: corrections.reload_copies(store, data.copies, data.resent),
+        "recall": lambda: store.delete(data.table("shard_recalls")),
+        "fresh": lambda: loading.load_records(store, data.records, shards, fresh=True),
+    }
+
+    def all_files(table: str) -> DataFrame:
+        reader = spark.read.schema(STORE_TABLES[table])
+        return reader.parquet(literal_path(f"{store.root}/{table}"), recursiveFileLookup=True)
+
+    found = []
+    for stage, apply in stages.items():
+        apply()
+        store.purge()
+        totals = shard_totals(all_files("orders"), all_files("load_audit")).withColumn("stage", F.lit(stage))
+        found.append(materialize(totals.withColumnRenamed("last_fact_ts", "last_load_ts")))
+    return stack(*found).select("stage", SHARD, "orders", "revenue", "audit_rows", "rows_loaded", "last_load_ts")
+
+
+def backfill_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after correcting the regions and categories that the raw records show to be misspelt."""
+    data = Dataset(spark, data_dir)
+    store = data.empty_store()
+    store.reset(orders=data.orders)
+    corrections.correct_labels(store, label_typo_map(data.records))
+    return store.snapshot().orders
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish facts and dimensions, load the landing folder and publish again: every member's keys and totals."""
+    data = Dataset(spark, data_dir)
+    store, star = data.working_store(), StarSchema(spark, scratch_folder(spark, "star"))
+    star.publish(store.snapshot().orders)
+    first = {name: star.dimension(name).toDF("first_member", "first_key") for name in DIMENSIONS}
+    loaded = loading.load_records(store, data.records, landing_shards(data))
+    star.publish(store.snapshot().orders, loaded)
+
+    def members(name: str) -> DataFrame:
+        totals = star.facts().groupBy(F.col(f"{name}_key").alias("member_key")).agg(*orders_and_revenue())
+        keys = star.dimension(name).join(first[name], F.col("member").eqNullSafe(F.col("first_member")), "left")
+        described = keys.withColumns({"dimension": F.lit(name), "added": F.isnull("first_key")})
+        return described.join(totals, "member_key", "left").fillna(0, ["orders", "revenue"])
+
+    columns = ("dimension", "member", "member_key", "first_key", "added", "orders", "revenue")
+    return stack(*map(members, DIMENSIONS)).select(*columns)

@@ -15,10 +15,11 @@ from shardmill.plans.shared_sql import (
     new_audit,
     new_facts,
     per_shard,
+    replaced,
     survivors,
 )
 
-_CSV_LOAD = f"""
+CSV_LOAD = f"""
 WITH records AS ({CSV_TEXT_SCAN}),
      attempted AS {dealt(CSV_FILES)},
      shards AS (FROM attempted SEMI JOIN (FROM {CSV_FILES} WHERE usable) USING (source_shard))"""
@@ -30,20 +31,20 @@ def _store_after(shards: str) -> str:
 
 SHARD_MANIFEST = f"SELECT source_shard, shard_no, loaded_by FROM {LANDING}"
 
-LOAD_ALL_SHARDS = f"{_CSV_LOAD} SELECT * FROM {facts_after('records', 'shards')}"
+LOAD_ALL_SHARDS = f"{CSV_LOAD} SELECT * FROM {facts_after('records', 'shards')}"
 
-ETL_AND_REPORT = f"""{_CSV_LOAD},
+ETL_AND_REPORT = f"""{CSV_LOAD},
      facts AS {facts_after("records", "shards")},
      audit AS {audit_after("records", "shards")}
 {STORE_REPORT.replace("stored_orders", "facts").replace("stored_audit", "audit")}
 """
 
-FULL_REFRESH = f"""{_CSV_LOAD}
+FULL_REFRESH = f"""{CSV_LOAD}
 SELECT source_shard, loaded_by, {COUNTS}, orders, revenue
 FROM {per_shard(new_facts("records", "shards"), new_audit("records", "shards"))}
 """
 
-LOADER_TOTALS = f"""{_CSV_LOAD}
+LOADER_TOTALS = f"""{CSV_LOAD}
 SELECT loaded_by, count(order_id) AS rows_loaded, count(DISTINCT source_shard) AS shards
 FROM attempted LEFT JOIN {survivors("records")} USING (source_shard) GROUP BY loaded_by
 """
@@ -144,7 +145,11 @@ WITH facts AS (
     SELECT DISTINCT ON (source_shard) * FROM stored_audit ORDER BY load_ts DESC, rows_loaded DESC
 )
 SELECT source_shard, old.orders > new.orders OR old.audit_rows > 1 AS repaired,
-       old.orders - new.orders AS orders_removed, new.orders, new.revenue, new.audit_rows, new.rows_loaded
+       old.orders - new.orders AS orders_removed, new.orders, new.revenue,
+       if(repaired, 1, new.audit_rows) AS audit_rows,
+       if(repaired, greatest(new.rows_loaded, new.orders), new.rows_loaded) AS rows_loaded,
+       CASE WHEN NOT repaired THEN NULL WHEN new.rows_loaded <= new.orders THEN 'ok'
+            WHEN new.orders = 0 THEN 'facts_missing' ELSE 'count_differs' END AS status
 FROM {per_shard("stored_orders", "stored_audit")} AS old JOIN {per_shard("facts", "audit")} AS new USING (source_shard)
 """
 
@@ -153,3 +158,23 @@ SELECT source_shard, orders, revenue, audit_rows, rows_loaded
 FROM {per_shard(facts_after(NEWEST_RECORDS, NEWEST_COPIES), audit_after(NEWEST_RECORDS, NEWEST_COPIES))}
 ANTI JOIN shard_recalls USING (source_shard)
 """
+
+_STAGE_TOTALS = " UNION ALL ".join(
+    f"""
+SELECT '{stage}' AS stage, source_shard, orders, revenue, audit_rows, rows_loaded,
+       (SELECT max(load_ts) FROM {stage}_facts WHERE source_shard = totals.source_shard) AS last_load_ts
+FROM {per_shard(f"{stage}_facts", f"{stage}_audit")} AS totals"""
+    for stage in ("load", "reload", "recall", "fresh")
+)
+
+PURGE_SUPERSEDED_ROWS = f"""
+WITH fresh_facts AS {new_facts("raw_orders", LANDING)},
+     fresh_audit AS {new_audit("raw_orders", LANDING)},
+     load_facts AS {replaced("stored_orders", LANDING, "fresh_facts")},
+     load_audit AS {replaced("stored_audit", LANDING, "fresh_audit")},
+     reload_facts AS {replaced("load_facts", NEWEST_COPIES, new_facts(NEWEST_RECORDS, NEWEST_COPIES))},
+     reload_audit AS {replaced("load_audit", NEWEST_COPIES, new_audit(NEWEST_RECORDS, NEWEST_COPIES))},
+     recall_facts AS (FROM reload_facts ANTI JOIN shard_recalls USING (source_shard)),
+     recall_audit AS (FROM reload_audit ANTI JOIN shard_recalls USING (source_shard))
+{_STAGE_TOTALS}
+"""

@@ -20,6 +20,7 @@ PROVENANCE_COLUMNS = (SHARD, "loaded_by", "load_ts")
 FACT_COLUMNS = (*CLEAN_COLUMNS, *PROVENANCE_COLUMNS)
 AUDIT_COUNTS = ("rows_in", "rows_loaded", "rows_rejected", "rows_dupe")
 AUDIT_COLUMNS = ("loaded_by", SHARD, *AUDIT_COUNTS, "load_ts")
+OUTCOME_COLUMNS = (SHARD, "loaded_by", "status", *AUDIT_COUNTS, "error")
 
 RAW_FIELDS_DDL = ", ".join(f"{name} string" for name in ORDER_FIELDS)
 RAW_RECORDS_DDL = f"source_shard string, row_no bigint, {RAW_FIELDS_DDL}"
@@ -31,11 +32,13 @@ CLEAN_DDL = (
 FACTS_DDL = f"{CLEAN_DDL}, source_shard string, loaded_by string, load_ts timestamp_ntz"
 AUDIT_COUNTS_DDL = ", ".join(f"{name} bigint" for name in AUDIT_COUNTS)
 AUDIT_DDL = f"loaded_by string, source_shard string, {AUDIT_COUNTS_DDL}, load_ts timestamp_ntz"
+OUTCOMES_DDL = f"source_shard string, loaded_by string, status string, {AUDIT_COUNTS_DDL}, error string"
 
 # The tables of a store. Each row belongs to a shard and is replaced or deleted with it.
 STORE_TABLES = {
     "orders": FACTS_DDL,
     "load_audit": AUDIT_DDL,
+    "load_outcomes": f"{OUTCOMES_DDL}, path string, load_ts timestamp_ntz",
     "copies_in_force": "source_shard string, resend_id bigint, sent_at timestamp_ntz",
     "rejected_records": f"{RAW_RECORDS_DDL}, failed_rules string",
     "skipped_lines": (

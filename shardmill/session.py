@@ -39,11 +39,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent steps to Spark at the same time, and return their results in order.
 
-    If one fails, the others still finish before its error is raised.
+    ``at_once`` limits how many run. If one fails, the others still finish before its error is raised.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

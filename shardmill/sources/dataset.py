@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shardmill.operators.tables import shards_in
 from shardmill.schemas import DATASET_TABLES
 from shardmill.session import run_together
-from shardmill.sources.filesystem import literal_path, size_in_bytes
+from shardmill.sources.filesystem import literal_path
 from shardmill.sources.line_archive import restore_files
 from shardmill.sources.scratch import scratch_folder
 from shardmill.sources.store import Store
-from shardmill.sources.text_files import watch_lines
+from shardmill.sources.text_files import list_folder
 
 REPLAY_BATCHES = 3
-# Parsing this much compressed text takes long enough to be worth a task of its own.
-_BYTES_PER_TASK = 512 << 10
 
 
 class Dataset:
@@ -36,7 +34,7 @@ class Dataset:
     @property
     def records(self) -> DataFrame:
         """The raw records of the landing folder, split into fields and otherwise untouched."""
-        return self._ready_to_parse("raw_orders")
+        return self.table("raw_orders")
 
     @property
     def copies(self) -> DataFrame:
@@ -46,7 +44,7 @@ class Dataset:
     @property
     def resent(self) -> DataFrame:
         """The raw records of those copies."""
-        return self._ready_to_parse("resent_orders")
+        return self.table("resent_orders")
 
     @property
     def listing(self) -> DataFrame:
@@ -76,40 +74,27 @@ class Dataset:
 
     def csv_folder(self) -> str:
         """A new folder that holds the archived CSV files under their own names."""
-        return self._restore_csv_files()[0]
+        folder = scratch_folder(self.spark, "csv")
+        restore_files(self.table("csv_lines"), folder)
+        return folder
+
+    def csv_files(self) -> DataFrame:
+        """The listing of a ``csv_folder``."""
+        return list_folder(self.spark, self.csv_folder())
 
     def csv_folder_and_store(self) -> tuple[str, Store]:
         """A ``csv_folder`` and a ``working_store`` to load it into."""
         folder, store = run_together(self.spark, self.csv_folder, self.working_store)
         return folder, store
 
-    def csv_stream(self, pattern: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The lines of the archived CSV files that match ``pattern``, arriving over several batches."""
-        folder, files = self._restore_csv_files()
-        return watch_lines(self.spark, folder, pattern, math.ceil(files / batches))
-
     def stream(self, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """All rows of a table as a stream of files, arriving over several batches."""
         table, folder = self.table(name), f"{scratch_folder(self.spark, 'replay')}/{name}"
         file_rows = math.ceil(table.count() / batches / self.spark.sparkContext.defaultParallelism)
         table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
-        files = len(self.spark.read.schema(table.schema).parquet(folder).inputFiles())
+        files = self.spark.read.schema(table.schema).parquet(folder).select("_metadata.file_name").distinct().count()
         reader = self.spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _ready_to_parse(self, name: str) -> DataFrame:
-        """Parsing costs far more than reading, so spread a table of too few splits to keep the cluster busy.
-
-        A table of a few megabytes per core or more is never shuffled for this.
-        """
-        records = self.table(name)
-        worthwhile = size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK
-        tasks = min(worthwhile, self.spark.sparkContext.defaultParallelism)
-        return records.repartition(tasks, "row_no") if tasks > 2 * records.rdd.getNumPartitions() else records
-
-    def _restore_csv_files(self) -> tuple[str, int]:
-        folder = scratch_folder(self.spark, "csv")
-        return folder, restore_files(self.table("csv_lines"), folder)

@@ -3,15 +3,16 @@
 import posixpath
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3"}
+# The folders that this run has created. No other is ever removed.
+_own_folders: set[str] = set()
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -55,14 +56,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
     files, location = _resolve(spark, path)
-    return files.getContentSummary(location).getLength()
+    return files.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+    """The sorted names in a folder of few entries; none if the folder does not exist."""
     files, location = _resolve(spark, folder)
     if not files.exists(location):
         return []
@@ -72,25 +73,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
-def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
-    """Those of ``paths`` that exist. A folder stands for its files if all of them are among the paths.
-
-    Spark lists a folder in one request, but needs one for every single path.
-    """
-    wanted = defaultdict(set)
-    for path in paths:
-        folder, name = posixpath.split(path)
-        wanted[folder or "."].add(name)
-    found = []
-    for folder, names in wanted.items():
-        present = set(list_names(spark, folder))
-        if present and present <= names:
-            found.append(folder)
-        else:
-            found += [posixpath.join(folder, name) for name in sorted(present & names)]
-    return found
-
-
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. Fails if the file exists."""
     files, location = _resolve(spark, path)
@@ -103,9 +85,41 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     files, location = _resolve(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    _own_folders.add(qualified_path(spark, path))
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A uniquely named folder under ``parent`` that lasts for a block."""
+    path = create_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        remove_own_folder(spark, path)
+
+
+def write_own_folder(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet to a folder that must not exist yet, and that this run may later remove."""
+    files, location = _resolve(rows.sparkSession, path)
+    if files.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    _own_folders.add(qualified_path(rows.sparkSession, path))
+    rows.write.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run created it, and say whether it did."""
+    path = qualified_path(spark, path)
+    if path not in _own_folders:
+        return False
+    files, location = _resolve(spark, path)
+    files.delete(location, True)
+    files.cancelDeleteOnExit(location)
+    _own_folders.discard(path)
+    return True
+
+
 def create_temporary_checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` into a new folder that lasts until the application ends. Spark would leave it behind."""
     kept = rows.checkpoint()

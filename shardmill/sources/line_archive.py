@@ -1,45 +1,74 @@
-"""Restore text files from a table of their lines, so that archived input can be loaded again."""
+"""Write text files under given names from a table of their lines.
 
-import re
+Spark's own writers choose their file names, and a shard is known by its name. So tasks write the parts
+of the files, a large file in many tasks at once, and then each file's parts are appended byte by byte.
+A file gets its name only once it is complete, so a retried task does no harm and a watching stream never
+sees half a file.
+"""
+
+import shutil
 import uuid
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardmill.operators.tables import spread
 from shardmill.sources.arrow_batches import Batches, consecutive_groups
-from shardmill.sources.filesystem import list_names, qualified_path
+from shardmill.sources.filesystem import list_names, open_folder, qualified_path, working_folder
 
 
-def _write_files(uri: str, batches: Batches) -> Batches:
-    files, root = FileSystem.from_uri(uri)
-    written = 0
-    for (name,), parts in consecutive_groups(batches, "file_name"):
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"Not the base name of a file: {name!r}")
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(unfinished) as output:
-            for lines in parts:
-                output.write("\n".join([*lines["line_text"].to_numpy(zero_copy_only=False), ""]).encode())
-        files.move(unfinished, f"{root}/{name}")
-        written += 1
-    yield pa.record_batch({"files": [written]})
+def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -> int:
+    """Write a file per ``file_name`` into an empty folder, after the ``header`` if any; return their number.
+
+    A file holds its ``line_text`` in the order of the partitions of ``lines`` and of the rows within them.
+    """
+    spark = lines.sparkSession
+    if list_names(spark, folder):
+        raise FileExistsError(f"The files could replace those in {folder}.")
+    folder = qualified_path(spark, folder)
+    ended = lines.select("file_name", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+    with working_folder(spark, folder, "_parts") as workplace:
+        parts = ended.mapInArrow(partial(_write_parts, workplace), "file_name string, part string")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "part")))["part"].alias("parts")
+        files = spread(parts.withColumn("rank", F.monotonically_increasing_id()), "file_name").groupBy("file_name")
+        start = b"" if header is None else f"{header}\n".encode()
+        written = files.agg(in_order).mapInArrow(partial(_append_parts, workplace, start), "files bigint")
+        return written.agg(F.sum("files")).first()[0] or 0
 
 
 def restore_files(numbered: DataFrame, folder: str) -> int:
-    """Write every ``file_name`` of ``numbered`` into an empty folder; return the number of files.
+    """Write archived lines (``file_name``, ``line_no``, ``line_text``) back to files; return their number."""
+    order = ("file_name", "line_no")
+    return write_text_files(numbered.repartitionByRange(*order).sortWithinPartitions(*order), folder)
 
-    Spark's own writers choose their file names, and a shard is known by its name. So the tasks
-    write the files themselves, a batch of lines at a time. A file gets its name only once it is
-    complete, so a retried task does no harm and a watching stream never sees half a file.
-    """
-    spark = numbered.sparkSession
-    if list_names(spark, folder):
-        raise FileExistsError(f"Restored files could replace those in {folder}.")
-    uri = quote(re.sub("^s3a:", "s3:", qualified_path(spark, folder)), safe="/:@")
-    in_order = numbered.repartition("file_name").sortWithinPartitions("file_name", "line_no").drop("line_no")
-    written = in_order.mapInArrow(partial(_write_files, uri), "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+
+def _write_parts(workplace: str, batches: Batches) -> Batches:
+    files, root = open_folder(workplace)
+    written = []
+    for (name,), slices in consecutive_groups(batches, "file_name"):
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"Not the base name of a file: {name!r}")
+        written.append({"file_name": name, "part": uuid.uuid4().hex})
+        with files.open_output_stream(f"{root}/{written[-1]['part']}") as output:
+            for lines in slices:
+                all_lines = pa.ListArray.from_arrays([0, len(lines)], lines["line"])
+                output.write(pc.binary_join(all_lines, pa.scalar(b"", lines["line"].type))[0].as_buffer())
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
+
+
+def _append_parts(workplace: str, start: bytes, batches: Batches) -> Batches:
+    files, root = open_folder(workplace)
+    for batch in batches:
+        for name, parts in zip(*batch.to_pydict().values()):
+            unfinished = f"{root}/{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as output:
+                output.write(start)
+                for part in parts:
+                    with files.open_input_stream(f"{root}/{part}") as source:
+                        shutil.copyfileobj(source, output)
+            files.move(unfinished, f"{root.rpartition('/')[0]}/{name}")
+        yield pa.record_batch({"files": [len(batch)]})

@@ -5,11 +5,18 @@ application put there is removed when it ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.session import default_settings
-from shardmill.sources.filesystem import create_temporary_checkpoint, create_temporary_folder, literal_path
+from shardmill.sources.filesystem import (
+    create_temporary_checkpoint,
+    create_temporary_folder,
+    literal_path,
+    working_folder,
+)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,8 +53,18 @@ def write_scratch_table(rows: DataFrame, label: str) -> DataFrame:
     This suits large results better than ``materialize``: the copy is compressed, readers take only the
     columns they need, and the shuffle files that led to it are released as soon as it is written.
     """
+    return _write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``write_scratch_table``, but the table lasts for a block and not as long as the application."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/table"
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    with working_folder(spark, shared_folder(spark), f"shardmill-{label}") as folder:
+        yield _write_table(rows, folder)
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(f"{folder}/table", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(f"{folder}/table"))

@@ -1,43 +1,61 @@
 """The store: Parquet tables in which a shard's rows are replaced as a whole.
 
-The tables are insert-only and partitioned by the load that wrote them::
+The tables are partitioned by the load that wrote them::
 
-    orders/load_id=<id>/        fact rows; likewise load_audit and the other tables
-    load_shards/load_id=<id>/   the load's shards, and the tables in which it replaces their rows
+    orders/load_id=<id>/        fact rows, clustered by shard; likewise load_audit and the other tables
+    load_shards/load_id=<id>/   the load's shards, and the tables in which it replaces and holds their rows
     published/<id>              an empty file, created once all of the above is written
 
-Reading a table is a scan of the published loads, joined with the shards that were loaded more than
-once to leave out their superseded rows. No load touches another's files, so loaders can run side
-by side, a load that stops halfway changes nothing, and a reader sees every shard wholly old or
-wholly new. The number of files follows the volume of data, not the number of shards.
+No load touches another's files, so loaders can run side by side, a load that stops halfway changes
+nothing, and a reader sees every shard wholly old or wholly new. The number of files follows the volume of
+data, not the number of shards. A read skips the loads that are wholly superseded, and filters only those
+that are partly so. Compaction writes the latter anew, as revisions that keep their place among the loads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import shards_in
+from shardmill.operators.tables import shards_in, stack
 from shardmill.schemas import SHARD, STORE_TABLES
 from shardmill.session import run_together
-from shardmill.sources.filesystem import list_names, read_partitions
-from shardmill.sources.markers import Markers
+from shardmill.sources.filesystem import list_names, read_partitions, remove_own_folder, write_own_folder
+from shardmill.sources.markers import Markers, write_id, write_number
+from shardmill.sources.scratch import materialize
 
 _LOAD_SHARDS = "load_shards"
-_LOAD_SHARDS_DDL = "source_shard string, replaced_in array<string>"
-# Ends the id of a load that stands for the whole store, so that earlier loads need not be read.
+_SCHEMAS = {**STORE_TABLES, _LOAD_SHARDS: "source_shard string, replaced_in array<string>, held_in array<string>"}
+# In the id of a load that stands for the whole store, so that earlier loads need not be read.
 _COMPLETE = "-complete"
+# In the id of a load whose rows were derived from stored ones.
+_DERIVED = "--derived-"
+# Between the id of a load and that of its revision.
+_REVISED = "."
+_NAMES_IN_FILTER = 1000
+_LOADS_AT_ONCE = 8
+
+
+class ConcurrentLoadError(RuntimeError):
+    """A job rewrote shards from their stored rows while another job loaded them. Running it again is safe."""
 
 
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """Select a table's columns by name and give them their declared types."""
-    schema = StructType.fromDDL(STORE_TABLES[table])
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_SCHEMAS[table])])
+
+
+def _original(load: str) -> str:
+    return load.partition(_REVISED)[0]
+
+
+def _names(tables: Collection[str]) -> Column:
+    return F.lit(list(tables)).cast("array<string>")
 
 
 class Snapshot:
@@ -60,26 +78,54 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """Any table of ``schemas.STORE_TABLES``. One that was never written is empty but typed."""
-        rows = self._scan(name, STORE_TABLES[name], self.loads)
-        if self._last_replaced is not None:
-            in_force = F.col("load_id") >= F.coalesce(F.col("last_replaced")[name], F.lit(""))
-            rows = self._last_replaced.attach(rows, "left").where(in_force)
-        return rows.drop("load_id", "last_replaced")
+        return self.rows_in_force(name, self.loads)
+
+    def of_shards(self, name: str, shards: Lookup) -> DataFrame:
+        """A table's rows of some shards. Up to 1,000 names reach the scan, which then skips the other files."""
+        names = [row[SHARD] for row in shards.table.select(SHARD).take(_NAMES_IN_FILTER + 1)]
+        rows = self.table(name)
+        return rows.where(F.col(SHARD).isin(names)) if len(names) <= _NAMES_IN_FILTER else shards.matching(rows)
+
+    def rows_in_force(self, name: str, loads: Sequence[str]) -> DataFrame:
+        """The rows of a table that some of the snapshot's loads wrote and no later one replaced."""
+        has_survivors = self.superseded_loads.get(name, {})
+        rows = self.scan(name, [load for load in loads if load not in has_survivors])
+        if partly := [load for load in loads if has_survivors.get(load)]:
+            marked = self.superseded_shards.attach(self.scan(name, partly), "left")
+            is_superseded = F.array_contains("superseded_in", name).eqNullSafe(True)
+            rows = rows.unionByName(marked.where(~is_superseded).drop("superseded_in"))
+        return rows.drop("load_id")
+
+    def scan(self, name: str, loads: Sequence[str]) -> DataFrame:
+        """All that some loads wrote to a table, with their ``load_id``."""
+        return read_partitions(self.spark, f"{self.root}/{name}", f"{_SCHEMAS[name]}, load_id string", "load_id", loads)
 
     @cached_property
-    def _last_replaced(self) -> Lookup | None:
-        """For the shards of more than one load, the newest load that replaced them in each table."""
+    def superseded_loads(self) -> dict[str, dict[str, bool]]:
+        """For each table, the loads that have lost shards to later ones, and whether they have any left."""
         if len(self.loads) < 2:
-            return None
-        load = F.col("load_id")
-        newest = [F.max(F.when(F.array_contains("replaced_in", name), load)).alias(name) for name in STORE_TABLES]
-        shards = self._scan(_LOAD_SHARDS, _LOAD_SHARDS_DDL, self.loads).groupBy(SHARD)
-        shards = shards.agg(F.struct(*newest).alias("last_replaced"), F.count("*").alias("loads"))
-        reloaded = Lookup(shards.where(F.col("loads") > 1).drop("loads"), SHARD)
-        return None if reloaded.is_empty else reloaded
+            return {}
+        held = self._fates.select("load_id", "superseded_in", F.explode("held_in").alias("name"))
+        is_lost = F.array_contains("superseded_in", F.col("name"))
+        states = held.groupBy("name", "load_id").agg(F.bool_or(is_lost).alias("lost"), F.bool_or(~is_lost).alias("left"))
+        loads = {}
+        for state in states.where("lost").collect():
+            loads.setdefault(state.name, {})[state.load_id] = state.left
+        return loads
 
-    def _scan(self, name: str, ddl: str, loads: Sequence[str]) -> DataFrame:
-        return read_partitions(self.spark, f"{self.root}/{name}", f"{ddl}, load_id string", "load_id", loads)
+    @cached_property
+    def superseded_shards(self) -> Lookup:
+        """By load and shard, the tables in which a later load replaced it, as ``superseded_in``."""
+        return Lookup(self._fates.where(F.size("superseded_in") > 0).drop("held_in"), "load_id", SHARD)
+
+    @cached_property
+    def _fates(self) -> DataFrame:
+        listed = self.scan(_LOAD_SHARDS, self.loads).withColumn("held_in", F.coalesce("held_in", _names(STORE_TABLES)))
+        later = "PARTITION BY source_shard ORDER BY load_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        replaced_later = F.flatten(F.expr(f"collect_set(replaced_in) OVER ({later})"))
+        superseded_in = F.array_intersect("held_in", replaced_later).alias("superseded_in")
+        once = listed.repartition(SHARD).distinct()
+        return materialize(once.select("load_id", SHARD, "held_in", superseded_in))
 
 
 class Store:
@@ -87,11 +133,13 @@ class Store:
 
     Tables are passed by name, as in ``store.replace(shards, orders=facts, load_audit=audit)``.
     All tables of one call change at the same moment, and the call returns the rows it wrote.
+    ``on_written`` is called with the name of each table that a load has written but not yet published.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, on_written: Callable[[str], None] | None = None):
         self.spark = spark
         self.root = root
+        self._on_written = on_written
         self._published = Markers(spark, f"{root}/published")
 
     @classmethod
@@ -104,63 +152,152 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The current state of all tables."""
-        loads = self._published.complete()
-        start = max((index for index, load in enumerate(loads) if load.endswith(_COMPLETE)), default=0)
+        loads = list({_original(load): load for load in self._published.complete()}.values())
+        start = max((index for index, load in enumerate(loads) if _COMPLETE in load), default=0)
         return Snapshot(self.spark, self.root, loads[start:])
 
+    def written_tables(self) -> list[str]:
+        """The names of the tables that any load has written to."""
+        return [name for name in list_names(self.spark, self.root) if name in STORE_TABLES]
+
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows and keep all that are stored, even those of the same shards."""
-        return self._load(self._published.next_id(), tables, shards=None)
+        return self._load(tables, shards=None)
 
-    def replace(self, shards: DataFrame, **tables: DataFrame) -> Snapshot:
-        """In the given tables, swap all rows of ``shards`` for their new ones, even if there are none.
+    def replace(self, shards: DataFrame, derived_from: Snapshot | None = None, **tables: DataFrame | None) -> Snapshot:
+        """In the given tables, swap all rows of ``shards`` for their new ones. None stands for no rows.
 
-        The new rows have to belong to ``shards``. Other shards and other tables stay as they are.
-        If two loads of one shard overlap in time, one of them wins as a whole.
+        The new rows have to belong to ``shards``. Other shards and other tables stay as they are. A shard
+        with a non-null ``only_in``, an optional array of table names, is replaced in those tables alone.
+
+        If two loads of one shard overlap in time, one of them wins as a whole. But rows that are
+        ``derived_from`` a snapshot never silently undo a load that it lacks: see ``ConcurrentLoadError``.
         """
-        return self._load(self._published.next_id(), tables, shards, replaced_in=tables)
+        written = {name: rows for name, rows in tables.items() if rows is not None}
+        return self._load(written, shards, replaced_in=tables, derived_from=derived_from)
 
     def delete(self, shards: DataFrame) -> None:
         """Take ``shards`` out of every table. Unknown and repeated names do no harm."""
-        self._load(self._published.next_id(), {}, shards, replaced_in=STORE_TABLES)
+        self._load({}, shards, replaced_in=STORE_TABLES)
 
     def reset(self, shards: DataFrame | None = None, **tables: DataFrame) -> Snapshot:
         """Discard the contents of every table and start over with the given rows.
 
         Naming all their ``shards`` saves reading those back from what was written.
         """
-        return self._load(self._published.next_id() + _COMPLETE, tables, shards)
+        return self._load(tables, shards, suffix=_COMPLETE)
 
-    def compact_into(self, root: str) -> Store:
-        """Copy the rows in force to a new store, which then reads without a join.
+    def compact(self) -> list[str]:
+        """Write the partly superseded loads anew with their rows in force; return the ``obsolete_folders``.
 
-        Superseded and deleted rows stay behind, and go for good when this store's folder is retired.
+        Reads then need no join. Other loads are not touched, and loaders and readers may run meanwhile.
         """
+        current = self.snapshot()
+        states = current.superseded_loads
+        partly = sorted({load for of_table in states.values() for load, left in of_table.items() if left})
+        run_together(self.spark, *[partial(self._revise, current, load) for load in partly], at_once=_LOADS_AT_ONCE)
+        return self.obsolete_folders()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of published loads that no new snapshot reads. They can go once older readers are done."""
+        published = set(self._published.complete())
+        current, folders = self.snapshot(), []
+        for name in (*self.written_tables(), _LOAD_SHARDS):
+            has_survivors = current.superseded_loads.get(name, {})
+            unused = published - {load for load in current.loads if has_survivors.get(load, True)}
+            parts = list_names(self.spark, f"{self.root}/{name}")
+            folders += [f"{self.root}/{name}/{part}" for part in parts if part.removeprefix("load_id=") in unused]
+        return folders
+
+    def purge(self) -> list[str]:
+        """Compact, and remove the obsolete folders that this run wrote; return those that earlier runs wrote.
+
+        Once none is left, the files under each table's folder hold exactly its rows in force, and any Parquet
+        reader can use them. Snapshots taken before a purge cannot be read after it.
+        """
+        return [folder for folder in self.compact() if not remove_own_folder(self.spark, folder)]
+
+    def compact_into(self, root: str) -> Store:
+        """Copy the rows in force to a new store, as one load. This also merges the small files of many loads."""
         target = Store(self.spark, root)
         if target._published.complete():
             raise ValueError(f"There already is a store at {root}.")
         current = self.snapshot()
-        written = set(STORE_TABLES).intersection(list_names(self.spark, self.root))
-        target.reset(**{name: current.table(name) for name in sorted(written)})
+        target.reset(**{name: current.table(name) for name in self.written_tables()})
         return target
 
     def _load(
-        self, load: str, tables: Mapping[str, DataFrame], shards: DataFrame | None, replaced_in: Iterable[str] = ()
+        self,
+        tables: Mapping[str, DataFrame],
+        shards: DataFrame | None,
+        replaced_in: Collection[str] = (),
+        derived_from: Snapshot | None = None,
+        suffix: str = "",
     ) -> Snapshot:
         """Write and publish a load. Without a list of its ``shards``, they are read from what it wrote."""
-
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{self.root}/{name}/load_id={load}")
-
-        def list_shards(names: DataFrame) -> None:
-            write(_LOAD_SHARDS, names.select(SHARD, F.lit([*replaced_in]).cast("array<string>").alias("replaced_in")))
+        seen = set(map(_original, (derived_from or self.snapshot()).loads))
+        load = write_id(max(map(write_number, seen), default=0) + 1) + suffix
+        if derived_from:
+            # Sorts before every load that starts after the snapshot, so those win whenever they finish.
+            load = load.replace("-", _DERIVED)
+
+        def listed(names: DataFrame) -> DataFrame:
+            scope = _names(STORE_TABLES)
+            if "only_in" in names.columns:
+                scope = F.coalesce("only_in", scope)
+            lists = {"replaced_in": replaced_in, "held_in": tables}
+            return names.withColumns({name: F.array_intersect(_names(each), scope) for name, each in lists.items()})
+
+        def unseen() -> list[str]:
+            return [other for other in self.snapshot().loads if _original(other) not in {*seen, load}]
 
         written = Snapshot(self.spark, self.root, [load])
-        writes = [partial(write, name, _conform(rows, name)) for name, rows in tables.items()]
-        if shards is not None:
-            writes.append(partial(list_shards, shards))
-        run_together(self.spark, *writes)
-        if shards is None and tables:
-            list_shards(shards_in(*map(written.table, tables)))
+        try:
+            self._write(load, {**tables} if shards is None else {**tables, _LOAD_SHARDS: listed(shards)})
+            if shards is None and tables:
+                self._write(load, {_LOAD_SHARDS: listed(shards_in(*map(written.table, tables)))})
+            if derived_from:
+                _refuse_shared_shards(written, unseen())
+        except Exception:
+            for name in (*tables, _LOAD_SHARDS):
+                remove_own_folder(self.spark, self._folder(name, load))
+            raise
         self._published.add(load)
+        # Of two loads that missed each other so far, at least one sees the other now.
+        _refuse_shared_shards(written, [other for other in unseen() if _DERIVED in max(load, other)])
         return written
+
+    def _revise(self, current: Snapshot, load: str) -> None:
+        original, _, revision = load.partition(_REVISED)
+        revised = f"{original}{_REVISED}{write_id(write_number(revision or '0') + 1)}"
+        has_survivors = {name: loads.get(load, True) for name, loads in current.superseded_loads.items()}
+        tables = {
+            name: current.rows_in_force(name, [load])
+            for name in self.written_tables()
+            if has_survivors.get(name, True) and list_names(self.spark, self._folder(name, load))
+        }
+        listed = current.superseded_shards.attach(current.scan(_LOAD_SHARDS, [load]), "left")
+        held_in = F.array_except(F.coalesce("held_in", _names(STORE_TABLES)), F.coalesce("superseded_in", _names([])))
+        self._write(revised, {**tables, _LOAD_SHARDS: listed.withColumn("held_in", held_in)})
+        self._published.add(revised)
+
+    def _write(self, load: str, tables: Mapping[str, DataFrame]) -> None:
+        def write(name: str, rows: DataFrame) -> None:
+            if name == "orders":
+                rows = rows.hint("rebalance", SHARD).sortWithinPartitions(SHARD)
+            write_own_folder(rows, self._folder(name, load))
+            if self._on_written and name in STORE_TABLES:
+                self._on_written(name)
+
+        run_together(self.spark, *[partial(write, name, _conform(rows, name)) for name, rows in tables.items()])
+
+    def _folder(self, name: str, load: str) -> str:
+        return f"{self.root}/{name}/load_id={load}"
+
+
+def _refuse_shared_shards(written: Snapshot, others: Sequence[str]) -> None:
+    if not others:
+        return
+    shared = written.scan(_LOAD_SHARDS, written.loads).join(written.scan(_LOAD_SHARDS, others), SHARD, "left_semi")
+    if any(_COMPLETE in other for other in others) or not shared.isEmpty():
+        raise ConcurrentLoadError(f"Another job changed the same shards of {written.root} at the same time.")

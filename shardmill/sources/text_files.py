@@ -1,90 +1,223 @@
-"""Read input files as lines of text, in one scan however many files there are.
+"""List input files and read them as lines of text, in tasks and whatever their names.
 
-Spark's CSV reader binds columns by position and assumes one header for all files, and which
-lines it counts as malformed depends on the columns a query selects. So shards are read as text
-here and split by ``operators.csv_records``. Large files are still read by many tasks.
+Spark's file readers do not suit shards. They pass over names that start with ``_`` or ``.``, fail on
+a colon, choose the compression by the suffix, and answer one bad file either by failing the job or by
+silently keeping half of it. So here the listing is a DataFrame, and tasks read the files that it names.
 
-A *lines* table has the columns ``source_shard`` (the file's literal base name), ``block`` (the
-offset of the file split that holds the line) and ``line_text``, in the order they were read.
+A *files* table has ``source_shard`` (the literal base name) and ``path``. A *blocks* table has a row
+for every byte range of a file, starting at the offset ``block``. Whatever is known about a file or block
+is copied onto its lines as they are read, so lines never have to be joined or shuffled to meet it.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import io
+import math
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.schemas import SHARD
-from shardmill.session import default_settings
-from shardmill.sources.filesystem import listing_settings, literal_path
+from shardmill.sources.arrow_batches import Batches
+from shardmill.sources.filesystem import is_folder, literal_path, open_folder, qualified_path
+from shardmill.sources.scratch import materialize
 
+BLOCK_BYTES_SETTING = "spark.shardmill.blockBytes"
+MISSING, EMPTY, CUT_SHORT = "the file is missing", "the file is empty", "the file cannot be read to its end"
+
+_DEFAULT_BLOCK_BYTES = 64 << 20
+_CHUNK_BYTES = 1 << 20
+# How compressed files begin.
+_CODECS = {"gzip": rb"\x1f\x8b", "bz2": rb"BZh[1-9]1AY&SY", "zstd": rb"\x28\xb5\x2f\xfd"}
 # By default a stream passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def _file_name() -> Column:
-    # Spark percent-encodes file names but leaves "+" alone, which url_decode would make a space.
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(SHARD)
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files in a folder, with their ``size`` and, as ``arrived_at``, when they were last written in UTC."""
+    if not is_folder(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    folder = qualified_path(spark, folder)
+    listed = spark.range(1, numPartitions=1).mapInArrow(
+        partial(_list, folder), "source_shard string, size bigint, arrived_at timestamp_ntz"
+    )
+    return materialize(listed.withColumn("path", F.concat(F.lit(f"{folder}/"), SHARD)))
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    block = F.col("_metadata.file_block_start").alias("block")
-    return text.select(_file_name(), block, F.col("value").alias("line_text"))
+def name_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The given paths as a files table, whether or not they exist."""
+    split = [posixpath.split(path) for path in paths]
+    folders = {folder: qualified_path(spark, folder or ".") for folder in {folder for folder, _ in split}}
+    columns = {SHARD: [name for _, name in split], "path": [f"{folders[folder]}/{name}" for folder, name in split]}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str | None = None) -> DataFrame:
-    """The lines of the given files and folders, or only of the files whose name matches ``pattern``."""
-    with default_settings(spark, listing_settings(spark)):
-        return _as_lines(spark.read.text([literal_path(path) for path in paths], pathGlobFilter=pattern))
+def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """File names as a table with the one column ``source_shard``."""
+    return spark.createDataFrame(pa.table({SHARD: pa.array(names, pa.string())}))
 
 
-def watch_lines(
+def watch_files(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that arrive in a folder, as a stream. A file comes whole, in one batch."""
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    """The files that arrive in a folder, as a stream. None is opened, and one of zero bytes only starts a batch."""
+    reader = spark.readStream.schema("length bigint").options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(literal_path(folder), pathGlobFilter=pattern))
+    arrivals = reader.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern or "*")
+    # Spark percent-encodes file names but leaves "+" alone, which url_decode would make a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return arrivals.select(name.alias(SHARD), F.concat(F.lit(f"{qualified_path(spark, folder)}/"), name).alias("path"))
 
 
-def pin_blocks(spark: SparkSession) -> None:
-    """Make all scans of the same files cut them into the same blocks, as long as no setting changes.
+def peek(files: DataFrame) -> DataFrame:
+    """Open every file for its first line only.
 
-    Spark sizes splits by the cores that it has at the moment, and executors come and go. So this
-    fixes that number for the session, unless it is set already.
+    Adds that line as ``header``, the file's present ``size``, its ``codec`` if it is compressed, and an
+    ``error`` if there is no first line to be had.
     """
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    known = files.drop("size", "error")
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    schema = f"{known.schema.toDDL()}, header binary, size bigint, codec string, error string"
+    peeked = known.repartition(tasks, SHARD).mapInArrow(_peek, schema)
+    return peeked.withColumn("header", F.col("header").cast("string"))
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Add a ``position`` that orders the lines of a block, unless they have one. It only holds within one scan."""
-    return lines if "position" in lines.columns else lines.withColumn("position", F.monotonically_increasing_id())
+def blocks_of(peeked: DataFrame) -> DataFrame:
+    """Cut files into blocks of ``spark.shardmill.blockBytes``. A compressed file is one block."""
+    length = F.when(F.isnull("codec"), _block_bytes(peeked.sparkSession)).otherwise(F.col("size"))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), length)
+    blocks = peeked.withColumn("block", F.explode(starts))
+    return blocks.withColumn("block_end", F.least(F.col("block") + length, F.zeroifnull("size")))
 
 
-def base_name(uri: str) -> str:
-    """The literal base name of a file that Spark names by its URI."""
-    return unquote(uri.rpartition("/")[2])
+def read_blocks(blocks: DataFrame, *keep: str) -> DataFrame:
+    """The lines that start in each block, together and in order, with the block's columns ``keep``.
 
-
-def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """File names as a table with the one column ``source_shard``."""
-    return spark.createDataFrame(pa.table({SHARD: pa.array(names, pa.string())}))
-
-
-def listing(lines: DataFrame) -> DataFrame:
-    """The names of the files behind ``read_lines``, those of zero bytes included."""
-    return name_table(lines.sparkSession, [base_name(uri) for uri in lines.inputFiles()])
-
-
-def arrivals(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """When each non-empty file in a folder was last written, in UTC, as ``arrived_at``. No file is opened."""
-    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    written = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    return files.select(_file_name(), written.alias("arrived_at"))
+    ``position`` orders the lines of a block. Where reading fails, or the file has changed since ``peek``,
+    the block ends with a null ``line_text``: see ``whole_lines``.
+    """
+    spark = blocks.sparkSession
+    total = blocks.agg(F.sum(F.col("block_end") - F.col("block"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / _block_bytes(spark)))
+    about = blocks.select(SHARD, "block", *keep)
+    dealt = blocks.select(*about.columns, F.struct("path", "size", "codec", "block", "block_end").alias("range"))
+    chunks = dealt.repartition(tasks).mapInArrow(_read, f"{about.schema.toDDL()}, first bigint, lines array<binary>")
+    lines = chunks.select("*", F.posexplode("lines").alias("within", "line"))
+    position, text = F.col("first") + F.col("within"), F.col("line").cast("string")
+    return lines.select(*about.columns, position.alias("position"), text.alias("line_text"))
+
+
+def is_first_line() -> Column:
+    """Whether a line of ``read_blocks`` is the first of its file."""
+    return (F.col("block") == 0) & (F.col("position") == 0) & F.isnotnull("line_text")
+
+
+def fail_on_cut_file() -> Column:
+    """An expression that fails the query, naming the shard that cannot be read."""
+    return F.raise_error(F.concat(F.col(SHARD), F.lit(f": {CUT_SHORT}")))
+
+
+def whole_lines(files: DataFrame) -> DataFrame:
+    """The lines of all ``files``. Reading them raises an error if any cannot be read to its end."""
+    lines = read_blocks(blocks_of(materialize(peek(files))))
+    return lines.withColumn("line_text", F.coalesce("line_text", fail_on_cut_file()))
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(_DEFAULT_BLOCK_BYTES)))
+
+
+class _Opener(dict):
+    """Opens files, connecting to each folder's file system once."""
+
+    def __missing__(self, folder: str) -> tuple[FileSystem, str]:
+        return self.setdefault(folder, open_folder(folder))
+
+    def open(self, path: str) -> pa.NativeFile:
+        folder, name = posixpath.split(path)
+        files, root = self[folder]
+        return files.open_input_file(f"{root}/{name}")
+
+
+def _text_stream(file: pa.NativeFile, codec: str | None) -> io.BufferedReader:
+    return io.BufferedReader(pa.CompressedInputStream(file, codec) if codec else file)
+
+
+def _list(folder: str, batches: Batches) -> Batches:
+    files, root = open_folder(folder)
+    for _ in batches:
+        found = [info for info in files.get_file_info(FileSelector(root)) if info.is_file]
+        yield pa.record_batch(
+            {
+                SHARD: pa.array([info.base_name for info in found], pa.string()),
+                "size": pa.array([info.size for info in found], pa.int64()),
+                "arrived_at": pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us")),
+            }
+        )
+
+
+def _peek(batches: Batches) -> Batches:
+    opener = _Opener()
+    added = pa.schema({"header": pa.binary(), "size": pa.int64(), "codec": pa.string(), "error": pa.string()})
+    for files in batches:
+        found = pa.RecordBatch.from_pylist([_first_line(opener, path) for path in files["path"].to_pylist()], added)
+        yield pa.record_batch([*files.columns, *found.columns], names=[*files.column_names, *added.names])
+
+
+def _first_line(opener: _Opener, path: str) -> dict:
+    try:
+        with opener.open(path) as file:
+            size, start = file.size(), file.read(10)
+            if not size:
+                return {"size": 0, "error": EMPTY}
+            codec = next((name for name, magic in _CODECS.items() if re.match(magic, start)), None)
+            file.seek(0)
+            return {"header": _text_stream(file, codec).readline().splitlines()[0], "size": size, "codec": codec}
+    except FileNotFoundError:
+        return {"error": MISSING}
+    except OSError:
+        return {"error": CUT_SHORT}
+
+
+def _read(batches: Batches) -> Batches:
+    opener = _Opener()
+    for blocks in batches:
+        about = blocks.drop_columns("range")
+        for row, byte_range in enumerate(blocks["range"].to_pylist()):
+            first = 0
+            for lines in _line_lists(opener, byte_range):
+                yield about[row : row + 1].append_column("first", pa.array([first])).append_column("lines", lines)
+                first += len(lines.values)
+
+
+def _line_lists(opener: _Opener, byte_range: dict) -> Iterator[pa.ListArray]:
+    try:
+        for chunk in _chunks(opener, **byte_range):
+            if b"\r" in chunk:
+                chunk = chunk.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+            yield pc.split_pattern(pa.array([chunk.removesuffix(b"\n")], pa.binary()), b"\n")
+    except OSError:
+        yield pa.array([[None]], pa.list_(pa.binary()))
+
+
+def _chunks(opener: _Opener, path: str, size: int, codec: str | None, block: int, block_end: int) -> Iterator[bytes]:
+    """The lines that start within a byte range, about a megabyte of whole lines at a time."""
+    with opener.open(path) as file:
+        if file.size() != size:
+            raise OSError(f"{path} has changed.")
+        file.seek(max(block - 1, 0))
+        text = _text_stream(file, codec)
+        at = block - 1 + len(text.readline()) if block else 0
+        end = math.inf if codec else block_end
+        while at < end and (chunk := text.read(min(_CHUNK_BYTES, end - at))):
+            chunk += b"" if chunk.endswith(b"\n") else text.readline()
+            at += len(chunk)
+            yield chunk
+        if at < block_end and not codec:
+            raise OSError(f"{path} ends early.")

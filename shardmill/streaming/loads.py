@@ -3,38 +3,42 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shardmill.jobs.corrections import reload_copies
-from shardmill.jobs.loading import Scanner, load_scan
+from shardmill.jobs.loading import Scanner, load_listed
 from shardmill.operators.csv_records import scan_csv
-from shardmill.operators.manifest import stamp
-from shardmill.schemas import AUDIT_COUNTS_DDL, SHARD
+from shardmill.operators.manifest import SHARD_PATTERN, select_shards
+from shardmill.schemas import OUTCOMES_DDL, SHARD
 from shardmill.sources.batch_tables import BatchTable
 from shardmill.sources.store import Store
+from shardmill.sources.text_files import list_folder, watch_files
 from shardmill.streaming.base import StreamJob
 
-_OUTCOMES_DDL = f"source_shard string, loaded_by string, status string, {AUDIT_COUNTS_DDL}, error string"
-
 
 class FolderLoader(StreamJob):
-    """Loads the CSV shards of ``text_files.watch_lines`` into a store as they arrive.
+    """Loads the CSV shards that arrive in the folder ``inbox`` into a store, each once.
 
-    A file with an unusable header does not stop the stream: it is listed as failed in ``outcomes``.
-    A file of zero bytes brings no line to the stream, so it has no outcome.
+    No file stops the stream. One that is empty, has an unusable header, or vanishes or breaks off while
+    it is loaded, is listed as failed in ``outcomes`` and can be loaded later by ``loading.retry_failed``.
     """
 
-    def __init__(self, store: Store, folder: str, loader: str = "stream", scanner: Scanner = scan_csv):
+    def __init__(self, store: Store, folder: str, inbox: str, loader: str = "stream", scanner: Scanner = scan_csv):
         super().__init__(store.spark, folder)
         self.store = store
+        self.inbox = inbox
         self.loader = loader
         self.scanner = scanner
-        self.outcomes = BatchTable(store.spark, f"{folder}/outcomes", _OUTCOMES_DDL)
+        self.outcomes = BatchTable(store.spark, f"{folder}/outcomes", OUTCOMES_DDL)
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream to start this job on."""
+        return watch_files(self.spark, self.inbox, SHARD_PATTERN, files_per_batch)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        scan = self.scanner(rows)
-        shards = stamp(scan.layouts.select(SHARD, F.lit(self.loader).alias("loaded_by")))
-        self.outcomes.write(load_scan(self.store, scan, shards), batch_id)
+        # Spark starts a batch for a file of zero bytes, but gives it no row.
+        empty = select_shards(list_folder(self.spark, self.inbox)).where("size = 0").select(*rows.columns)
+        files = empty.join(self.outcomes.read(), SHARD, "left_anti").unionByName(rows).distinct()
+        self.outcomes.write(load_listed(self.store, self.loader, files, scanner=self.scanner), batch_id)
 
 
 class ResendLoader(StreamJob):

@@ -23,6 +23,8 @@ SHARDS = [
     "orders_shard_[é]{*}.csv",
 ]
 STRAYS = ["Orders_Shard_1.CSV", "orders_shard_2.csv.tmp"]
+# Names that Spark's own file readers would pass over, fail on or take for compressed.
+AWKWARD_NAMES = ["_a.csv", ".b.csv", "c.csv._COPYING_", "d.csv.gz", "orders_shard_2025-03-04T10:30.csv"]
 
 _TEXTS = {
     "order_id": [None, "", "  ", " so-1", "SO-1\t", "SO-007", "9" * 19, *[f"SO-{n}" for n in range(1, 60, 3)]],
@@ -91,6 +93,7 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         "orders_shard_headless.csv": [*body(count=3), HEADER, *body(count=3)],
         "orders_shard_semicolons.csv": [HEADER.replace(",", ";"), "SO-1;2025-01-02;n;t;C1;1;2;USD"],
         **{name: [HEADER, *body(count=3)] for name in STRAYS},
+        **dict.fromkeys(AWKWARD_NAMES, [HEADER, "SO-1,2025-01-02,n,t,C1,1,2,USD", "cut,short"]),
     }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 

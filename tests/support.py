@@ -1,5 +1,6 @@
 """Helpers that build small tables and compare results."""
 
+import gzip
 import os
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -104,6 +105,29 @@ def write_csv(folder: Path, name: str, *lines: str, header: str = HEADER) -> str
     return str(folder / name)
 
 
+def write_cut_off(folder: Path, name: str, line: str, lines: int = 100_000) -> str:
+    """Write a compressed CSV file that is corrupted on purpose: it breaks off after half of its lines."""
+    whole = gzip.compress("\n".join([HEADER, *[f"{number}{line}" for number in range(lines)]]).encode(), 1)
+    (folder / name).write_bytes(whole[: len(whole) // 2])
+    return str(folder / name)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that the plan's file scans deliver."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
     """Run SQL over the tables of a dataset folder, outside Spark."""
     with duckdb.connect() as connection:

@@ -82,10 +82,34 @@ def test_upkeep_of_a_store(spark, command, store, inbox, tmp_path):
     assert "doubled" in command("check", store.root, status=NEEDS_ATTENTION)
     command("check", store.root, "--repair")
     command("recall", store.root, "orders_shard_2 +%.csv")
-    command("compact", store.root, tmp_path / "compacted")
+    assert "/orders/load_id=" in command("compact", store.root)
+    command("compact", store.root, "--into", tmp_path / "compacted")
     assert _stored(Store(spark, str(tmp_path / "compacted"))) == ["A", "B"]
 
 
+def test_outcomes_beyond_the_printed_rows_are_kept_and_retried(spark, command, store, inbox, tmp_path):
+    names = [f"orders_shard_bad{number}.csv" for number in range(60)]
+    for name in names:
+        write_csv(inbox, name, header="not a header")
+    command("resume", store.root, inbox, status=NEEDS_ATTENTION)
+    shards, _ = command("outcomes", store.root, "--output", tmp_path / "output", status=NEEDS_ATTENTION).splitlines()
+    assert spark.read.parquet(shards).where("status = 'failed'").count() == 60
+    for name in names:
+        write_csv(inbox, name, _line("late"))
+    command("retry", store.root)
+    assert _stored(store).count("late") == 60
+
+
+def test_a_store_is_relabelled_exported_and_published_as_a_star(spark, command, store, tmp_path):
+    store.append(orders=facts(spark, [fact(region="NROTH")]))
+    typos = spark.sql("SELECT 'region' AS column_name, 'NROTH' AS label, 'NORTH' AS suggestion")
+    typos.write.parquet(str(tmp_path / "typos"))
+    assert "|orders_shard_1.csv|1|" in command("relabel", store.root, tmp_path / "typos")
+    command("export", store.root, tmp_path / "files")
+    assert (tmp_path / "files/orders_shard_1.csv").read_text() == f"{HEADER}\nA,2025-01-02,NORTH,toys,C1,1,10.0,USD\n"
+    assert rows_of(spark.read.parquet(command("star", store.root, tmp_path / "star").strip()), "region_key") == [(1,)]
+
+
 def test_a_mistyped_location_is_an_error_and_writes_nothing(command, tmp_path):
     command("publish", tmp_path / "no store", tmp_path / "output", status=WRONG_USAGE)
     command("recall", tmp_path / "no store", "orders_shard_1.csv", status=WRONG_USAGE)

@@ -5,17 +5,21 @@ The broken lines are made up for the tests.
 
 import gzip
 import random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from shardmill.operators import quoted_lines
 from shardmill.operators.csv_checks import header_drift, skipped_lines
 from shardmill.operators.csv_records import DELIMITERS, number_lines, number_records, scan_any_dialect, scan_csv
 from shardmill.plans.csv_input import csv_scan_any_dialect
 from shardmill.schemas import LINES_DDL, ORDER_FIELDS
+from shardmill.sources import line_archive
 from shardmill.sources.dataset import Dataset
 from shardmill.sources.line_archive import restore_files
-from shardmill.sources.text_files import read_lines
-from tests.support import HEADER, assert_same_rows, rows_of, sample_dataset, settings, table, write_csv
+from shardmill.sources.text_files import BLOCK_BYTES_SETTING, list_folder, name_files
+from tests.support import HEADER, assert_same_rows, rows_of, sample_dataset, settings, table, write_csv, write_cut_off
 
 LINE = "A,2025-01-02,north,toys,C1,1,10,USD"
 
@@ -77,7 +81,7 @@ def _random_files(seed: int) -> dict[str, list[str]]:
 @pytest.fixture
 def many_splits(spark):
     """Cut even small files into many splits, as large ones are."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 100}):
+    with settings(spark, {BLOCK_BYTES_SETTING: 700}):
         yield
 
 
@@ -89,7 +93,7 @@ def test_random_files(spark, tmp_path, scanner):
         write_csv(tmp_path, name, *lines, header=header)
     expected = [row for file in files.items() for row in _plain_scan(*file, scanner is scan_any_dialect)]
     assert len(expected) > 20
-    assert_same_rows(scanner(read_lines(spark, [str(tmp_path)])).records, expected)
+    assert_same_rows(scanner(list_folder(spark, str(tmp_path))).records, expected)
 
 
 @pytest.mark.usefixtures("many_splits", "either_size")
@@ -105,16 +109,16 @@ def test_quoted_fields_that_run_over_many_splits_and_batches(spark, tmp_path):
         write_csv(tmp_path, name, *lines, header=header)
     expected = [row for file in files.items() for row in _plain_scan(*file, any_dialect=True)]
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 300}):
-        assert_same_rows(scan_any_dialect(read_lines(spark, [str(tmp_path)])).records, expected)
+        assert_same_rows(scan_any_dialect(list_folder(spark, str(tmp_path))).records, expected)
 
 
 def test_records_stay_whole_when_the_cluster_shrinks_between_passes(spark, tmp_path):
     path = write_csv(tmp_path, "a.csv", *['A,2025-01-02,north,toys,"first', *[LINE] * 9, 'last",1,10,USD'] * 20)
     cores = "spark.sql.leafNodeDefaultParallelism"
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", 100)
+    session.conf.set(BLOCK_BYTES_SETTING, 1000)
     session.conf.set(cores, 7)
-    scan = scan_any_dialect(read_lines(session, [path]))
+    scan = scan_any_dialect(name_files(session, [path]))
     session.conf.set(cores, 3)
     assert rows_of(scan.records, "customer") == [("\n".join(["first", *[LINE] * 9, "last"]),)] * 20
 
@@ -129,7 +133,7 @@ def test_records_are_numbered_in_file_order(spark, tmp_path):
         for file in files.items()
         for number, (name, *values) in enumerate(_plain_scan(*file, any_dialect=False), 1)
     ]
-    assert_same_rows(number_records(read_lines(spark, [str(tmp_path)])), expected)
+    assert_same_rows(number_records(list_folder(spark, str(tmp_path))), expected)
 
 
 def test_any_dialect_on_whole_datasets(spark, odd_dataset):
@@ -143,14 +147,14 @@ def test_any_dialect_on_whole_datasets(spark, odd_dataset):
 
 def test_the_same_lines_are_skipped_whichever_columns_are_used(spark, tmp_path):
     path = write_csv(tmp_path, "a.csv", LINE, "a,b,c", LINE + ",extra", "", LINE)
-    scanned = scan_csv(read_lines(spark, [path])).records
+    scanned = scan_csv(name_files(spark, [path])).records
     assert scanned.count() == len(scanned.collect()) == len(scanned.select("order_id").collect()) == 2
     assert scanned.where("currency = 'USD'").count() == 2
 
 
 def test_every_repeat_of_a_header_is_a_record(spark, tmp_path):
     path = write_csv(tmp_path, "concatenated.csv", *[HEADER] * 50_001, LINE)
-    counts = scan_csv(read_lines(spark, [path])).records.groupBy("order_id").count()
+    counts = scan_csv(name_files(spark, [path])).records.groupBy("order_id").count()
     assert rows_of(counts) == [("A", 1), ("order_id", 50_001)]
 
 
@@ -158,7 +162,7 @@ def test_windows_line_ends_compression_and_very_long_fields(spark, tmp_path):
     note = 'a ""b"", ' * 50_000
     text = f'{HEADER}\r\nA,2025-01-02,north,toys,"{note}",1,10,USD\r\n'
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
-    scanned = scan_csv(read_lines(spark, [str(tmp_path)])).records
+    scanned = scan_csv(list_folder(spark, str(tmp_path))).records
     assert rows_of(scanned, "customer", "currency") == [(note.replace('""', '"'), "USD")]
 
 
@@ -167,7 +171,41 @@ def test_files_survive_a_round_trip_through_the_archive(spark, tmp_path):
     files = {**_random_files(seed=4), "a b+c%20'=[é].csv": ["x", "", "y"]}
     rows = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
     assert restore_files(table(spark, LINES_DDL, rows[::-1]), str(tmp_path)) == len(files)
-    assert_same_rows(number_lines(read_lines(spark, [str(tmp_path)])), rows)
+    assert_same_rows(number_lines(list_folder(spark, str(tmp_path))), rows)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3, 4])
+def test_every_line_belongs_to_one_block_wherever_blocks_end(spark, tmp_path, block_bytes):
+    (tmp_path / "a.txt").write_bytes("ab\r\n\nééé\n\n\r\nlast".encode())
+    with settings(spark, {BLOCK_BYTES_SETTING: block_bytes}):
+        numbered = number_lines(list_folder(spark, str(tmp_path)))
+    assert [text for _, _, text in rows_of(numbered)] == ["ab", "", "ééé", "", "", "last"]
+
+
+@pytest.mark.parametrize("scanner", [scan_csv, scan_any_dialect])
+def test_a_scan_never_passes_off_half_a_file_as_whole(spark, tmp_path, scanner):
+    for path in (write_cut_off(tmp_path, "half.csv", LINE), str(tmp_path / "absent.csv")):
+        with pytest.raises(Exception, match="csv: the file cannot be read to its end"):
+            scanner(name_files(spark, [path])).records.count()
+
+
+@pytest.mark.usefixtures("many_splits")
+def test_the_text_between_two_stray_quotes_is_dropped_before_it_is_gathered(spark, tmp_path):
+    path = write_csv(tmp_path, "a.csv", LINE, 'A,"stray', *[LINE] * 200, 'stray",B', LINE)
+    with patch.object(quoted_lines, "_gathered", wraps=quoted_lines._gathered) as gather:
+        assert scan_any_dialect(name_files(spark, [path])).records.count() == 2
+    (parts,) = gather.call_args.args
+    assert parts.count() > 10 and quoted_lines._gathered(parts).isEmpty()
+
+
+def test_a_large_file_is_restored_by_several_tasks(spark, tmp_path):
+    lines = spark.range(5000).select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), F.hex("id").alias("line_text"))
+    many_tasks = {"spark.sql.shuffle.partitions": 4, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, many_tasks), patch.object(line_archive, "write_text_files", wraps=line_archive.write_text_files) as write:
+        restore_files(lines, str(tmp_path))
+        assert write.call_args.args[0].select(F.spark_partition_id()).distinct().count() == 4
+    assert [path.name for path in tmp_path.iterdir()] == ["a"]
+    assert (tmp_path / "a").read_text() == "".join(f"{number:X}\n" for number in range(5000))
 
 
 def test_an_archived_name_cannot_leave_the_folder(spark, tmp_path):
@@ -184,7 +222,7 @@ def test_restoring_never_replaces_a_file(spark, tmp_path):
 def test_checks_run_on_files_as_well_as_on_an_archive(spark, tmp_path):
     write_csv(tmp_path, "a.csv", LINE, "", "a,b")
     write_csv(tmp_path, "b.csv", "a,b", header="currency,order_id,note")
-    numbered = number_lines(read_lines(spark, [str(tmp_path)]))
+    numbered = number_lines(list_folder(spark, str(tmp_path)))
     assert rows_of(skipped_lines(numbered), "file_name", "line_no", "reason") == [
         ("a.csv", 3, "empty"),
         ("a.csv", 4, "too_few"),

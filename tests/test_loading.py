@@ -1,18 +1,30 @@
 """Loading CSV files into a store, again and again. The files are made up for the tests."""
 
-import gzip
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shardmill import Store, load_files, load_folder, load_records, report_on, run_etl
+from shardmill import Store, load_files, load_folder, load_records, report_on, retry_failed, run_etl
 from shardmill.jobs import corrections, publishing, selective, side_tables
-from shardmill.operators.csv_records import scan_any_dialect
+from shardmill.operators.csv_records import scan_any_dialect, scan_csv
 from shardmill.schemas import AUDIT_COUNTS, DATASET_TABLES
-from tests.support import HEADER, RUN_TIME, fact, facts, record, records, rows_of, stamped, table, write_csv
-
+from tests.support import (
+    HEADER,
+    RUN_TIME,
+    fact,
+    facts,
+    record,
+    records,
+    rows_of,
+    stamped,
+    table,
+    write_csv,
+    write_cut_off,
+)
+
+LINE = "Z,2026-01-02,us-east,toys,C1,1,40.00,USD"
 FILES = {
     "orders_shard_00.csv": [
         "A,2026-02-01,us-east,toys,C1,9,1.00,USD",
@@ -100,7 +112,7 @@ def test_a_vanished_shard_stays_until_a_full_refresh(loaded, tmp_path):
 
 
 def test_a_full_refresh_from_a_missing_folder_discards_nothing(loaded, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         load_folder(loaded, str(tmp_path / "mistyped"), fresh=True)
     assert _revenue(loaded) == REVENUE
 
@@ -113,19 +125,42 @@ def test_bad_files_fail_alone_and_keep_their_stored_rows(loaded, tmp_path):
         *[str(folder / name) for name in ("orders_shard_01.csv", "cut off.csv.gz", "absent.csv")],
     ]
     (folder / "orders_shard_01.csv").touch()
-    whole = gzip.compress("\n".join([HEADER, *map(str, range(50_000))]).encode())
-    (folder / "cut off.csv.gz").write_bytes(whole[: len(whole) // 2])
+    write_cut_off(folder, "cut off.csv.gz", LINE)
 
     assert rows_of(load_files(loaded, "manual", paths), "source_shard", "status", "error") == [
-        ("absent.csv", "failed", "the file is empty, hidden or missing"),
+        ("absent.csv", "failed", "the file is missing"),
         ("cut off.csv.gz", "failed", "the file cannot be read to its end"),
         ("orders_shard_00.csv", "failed", "the header lacks quantity"),
-        ("orders_shard_01.csv", "failed", "the file is empty, hidden or missing"),
+        ("orders_shard_01.csv", "failed", "the file is empty"),
         ("orders_shard_04.csv", "loaded", None),
     ]
     assert (_revenue(loaded), _audit(loaded)["0"]) == ([*REVENUE, ("4", 1.0)], (9, 4, 3, 2))
 
 
+@pytest.mark.parametrize("scanner", [scan_csv, scan_any_dialect])
+def test_files_that_fail_after_their_header_was_read_are_retried_alone(loaded, tmp_path, scanner):
+    folder = tmp_path / "later"
+    paths = [Path(write_csv(folder, f"orders_shard_0{number}.csv", LINE)) for number in range(4)]
+    write_cut_off(folder, paths[2].name, LINE)
+
+    def scan_then_disturb(files):
+        scan = scanner(files)
+        paths[0].rename(tmp_path / "elsewhere.csv")
+        paths[1].write_text(HEADER)
+        return scan
+
+    outcomes = load_folder(loaded, str(folder), scanner=scan_then_disturb)
+    assert [status for _, status in rows_of(outcomes, "source_shard", "status")] == [*["failed"] * 3, "loaded"]
+    assert (_revenue(loaded), _audit(loaded)["2"]) == ([*REVENUE, ("3", 40.0)], (1, 0, 1, 0))
+
+    for path in paths:
+        write_csv(folder, path.name, LINE.replace("40", "50"))
+    retried = rows_of(retry_failed(loaded), "source_shard", "loaded_by", "status")
+    assert retried == [(path.name, f"w{number}", "loaded") for number, path in enumerate(paths[:3], 1)]
+    assert _revenue(loaded) == [("0", 50.0), ("1", 50.0), ("2", 50.0), ("3", 40.0)]
+    assert rows_of(loaded.snapshot().table("load_outcomes"), "status") == [("loaded",)] * 4
+
+
 def test_files_of_one_name_are_refused(store):
     with pytest.raises(ValueError, match="same base name"):
         load_files(store, "manual", ["monday/a.csv", "tuesday/a.csv"])

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shardmill import load_records, run_sql
+from shardmill import ConcurrentLoadError, Store, load_records, run_sql
+from shardmill.operators.skew import Lookup
 from shardmill.schemas import STORE_TABLES
 from shardmill.session import run_together
+from shardmill.sources import filesystem
 from shardmill.sources.markers import Markers
-from tests.support import assert_same_rows, fact, facts, record, records, rows_of, stamped, table
+from tests.support import assert_same_rows, fact, facts, record, records, rows_of, rows_scanned, settings, stamped, table
 
 
 def _put(store, **orders_by_shard: str) -> None:
@@ -84,7 +86,69 @@ def test_overlapping_loads_all_land_and_one_wins_a_shared_shard(spark, store, mo
     assert _held(store.snapshot()) in [["a1", "b1", "c1", f"shared{shard}", f"shared{shard}"] for shard in "abc"]
 
 
-def test_compaction_keeps_only_the_rows_in_force(spark, store, tmp_path):
+def _in_files(store) -> list[str]:
+    """What a reader finds that knows nothing of loads."""
+    rows = store.spark.read.parquet(f"{store.root}/orders", recursiveFileLookup=True)
+    return [shard + order for shard, order in rows_of(rows, "source_shard", "order_id")]
+
+
+def test_repeated_loads_cost_a_reader_no_more_than_one(store):
+    for _ in range(4):
+        _put(store, a="123", b="45")
+    assert rows_scanned(store.snapshot().orders) == 5
+
+
+def test_reading_one_shard_skips_the_files_of_others(spark, store):
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        _put(store, **{f"shard{number}": "0123456789" for number in range(32)})
+    one = store.snapshot().of_shards("orders", Lookup(stamped(spark, "shard7"), "source_shard"))
+    assert one.count() == 10 and rows_scanned(one) <= 60
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_purge_leaves_exactly_the_rows_in_force_and_spares_whole_loads(spark, store):
+    _put(store, a="1", b="2", c="3")
+    _put(store, a="4")
+    _put(store, a="5", d="6")
+    untouched = set(Path(store.root).glob(f"orders/*{store.snapshot().loads[-1]}/*"))
+    store.delete(stamped(spark, "b"))
+    assert store.purge() == []
+    assert _in_files(store) == _held(store.snapshot()) == ["a5", "c3", "d6"]
+    assert untouched and all(path.exists() for path in untouched) and rows_scanned(store.snapshot().orders) == 3
+
+    _put(store, c="7", d="")
+    store.purge()
+    assert _in_files(store) == _held(store.snapshot()) == ["a5", "c7"]
+
+
+def test_a_purge_only_names_the_obsolete_folders_of_earlier_runs(store, monkeypatch):
+    _put(store, a="1", b="2")
+    (first,) = store.snapshot().loads
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    _put(store, a="3")
+    assert store.purge() == [f"{store.root}/{name}/load_id={first}" for name in ("orders", "load_shards")]
+    assert "a1" in _in_files(store) and _held(store.snapshot()) == ["a3", "b2"]
+
+
+def test_a_load_during_compaction_is_kept(spark, store):
+    _put(store, a="1", b="2", c="3")
+    _put(store, a="4")
+    Store(spark, store.root, on_written=lambda table: _put(store, b="5")).compact()
+    assert _held(store.snapshot()) == ["a4", "b5", "c3"]
+
+
+def test_a_slow_load_that_a_rewrite_has_overtaken_raises(spark, store):
+    def overtake(table):
+        _put(store, b="2")
+        current = store.snapshot()
+        store.replace(stamped(spark, "a"), derived_from=current, orders=current.orders.where("source_shard = 'a'"))
+
+    _put(store, a="1")
+    with pytest.raises(ConcurrentLoadError):
+        _put(Store(spark, store.root, on_written=overtake), a="3")
+
+
+def test_a_copy_keeps_only_the_rows_in_force(spark, store, tmp_path):
     _put(store, a="1", b="2", c="3")
     _put(store, a="4")
     store.delete(stamped(spark, "b"))
@@ -104,3 +168,14 @@ def test_sql_sees_the_current_tables_and_binds_values(spark, store):
     assert run_sql(store.snapshot(), statement, {"shard": "a' OR 'b' = 'b"}).first()[1] == 0
     assert run_sql(store.snapshot(), "SELECT count(*) + ? FROM load_audit -- none yet", [7]).first()[0] == 7
     assert spark.catalog.listTables() == []
+
+
+def test_sql_takes_any_statement_and_puts_the_sessions_own_view_back(spark, store):
+    _put(store, a="12")
+    session = spark.newSession()
+    session.range(7).createTempView("orders")
+    current = Store(session, store.root).snapshot()
+    assert run_sql(current, "SELECT count(*) FROM orders; -- total").first()[0] == 2
+    assert run_sql(current, "DESCRIBE orders").first().col_name == "order_id"
+    assert "Physical Plan" in run_sql(current, "EXPLAIN SELECT 1 FROM orders").first()[0]
+    assert session.table("orders").count() == 7

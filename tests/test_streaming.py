@@ -8,17 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shardmill.operators.cleaning import project_clean
-from shardmill.operators.manifest import SHARD_PATTERN
+from shardmill.operators.csv_records import scan_csv
 from shardmill.plans import records_sql, streams_sql
 from shardmill.schemas import DATASET_TABLES, RAW_RECORDS_DDL
 from shardmill.sources import batch_tables
 from shardmill.sources.batch_tables import KeyedTable
 from shardmill.sources.markers import Markers
-from shardmill.sources.text_files import watch_lines
 from shardmill.streaming.loads import FolderLoader, ResendLoader
 from shardmill.streaming.monitors import CustomerLeaderboard, HourlyProgress
 from shardmill.streaming.records import EarliestOrders, LiveAudit, MonthlyRevenue, RecordValidator
-from tests.support import RUN_TIME, arrow_table, assert_same_rows, record, rows_of, sql_rows, table, write_csv
+from tests.support import (
+    RUN_TIME,
+    arrow_table,
+    assert_same_rows,
+    record,
+    rows_of,
+    rows_scanned,
+    sql_rows,
+    table,
+    write_csv,
+    write_cut_off,
+)
 
 
 class Feed:
@@ -107,7 +117,8 @@ def test_a_displaced_order_is_taken_out_of_its_month(spark, tmp_path):
 def test_a_watched_folder_is_loaded_once_despite_bad_files_and_stops(spark, store, tmp_path):
     inbox, line = tmp_path / "inbox", "A,2025-01-02,north,toys,C1,1,10,USD"
     write_csv(inbox, "orders_shard_1.csv", line)
-    stream, job = watch_lines(spark, str(inbox), SHARD_PATTERN), FolderLoader(store, str(tmp_path / "job"))
+    job = FolderLoader(store, str(tmp_path / "job"), str(inbox))
+    stream = job.arrivals()
     job.catch_up(stream)
 
     write_csv(inbox, "orders_shard_2.csv", line, line)
@@ -123,6 +134,38 @@ def test_a_watched_folder_is_loaded_once_despite_bad_files_and_stops(spark, stor
     assert statuses == ["loaded", "loaded", "failed", "loaded"]
 
 
+def test_no_bad_file_stops_a_watched_folder(spark, store, tmp_path):
+    inbox, line = tmp_path / "inbox", "A,2025-01-02,north,toys,C1,1,10,USD"
+    for name in ("orders_shard_10:30.csv", "orders_shard_vanishing.csv"):
+        write_csv(inbox, name, line)
+    write_cut_off(inbox, "orders_shard_cut.csv", line)
+
+    def scan_then_disturb(files):
+        scan = scan_csv(files)
+        (inbox / "orders_shard_vanishing.csv").rename(tmp_path / "elsewhere.csv")
+        return scan
+
+    job = FolderLoader(store, str(tmp_path / "job"), str(inbox), scanner=scan_then_disturb)
+    job.catch_up(job.arrivals())
+    (inbox / "orders_shard_empty.csv").touch()
+    job = FolderLoader(store, str(tmp_path / "job"), str(inbox))
+    job.catch_up(job.arrivals())
+
+    assert rows_of(job.outcomes.read(), "source_shard", "status") == [
+        ("orders_shard_10:30.csv", "loaded"),
+        *[(f"orders_shard_{name}.csv", "failed") for name in ("cut", "empty", "vanishing")],
+    ]
+    assert rows_of(store.snapshot().orders, "source_shard") == [("orders_shard_10:30.csv",)]
+
+
+def test_one_late_record_does_not_read_the_batches_in_between(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed", RAW_RECORDS_DDL), MonthlyRevenue(spark, str(tmp_path / "job"))
+    for rows in ([record("old")], [record(str(number)) for number in range(500)], [record("old", order_date="2024-01-01")]):
+        feed.add(arrow_table(RAW_RECORDS_DDL, rows))
+        job.catch_up(feed.stream)
+    assert rows_scanned(job._displaced_by(job.survivors.last_batch(), batch_id=2)) == 1
+
+
 def test_a_late_older_copy_never_wins_even_after_a_restart(spark, store, tmp_path):
     copies = DATASET_TABLES["shard_resends"]
     rows = [{"resend_id": number, "row_no": 1, **record(f"copy {number}")} for number in (1, 2)]
