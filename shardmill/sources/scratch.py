@@ -6,7 +6,7 @@ application put there is removed when it ends.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +20,6 @@ from shardmill.sources.filesystem import (
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's scratch folder. Only a local session that names none gets a temporary one."""
@@ -47,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return create_temporary_checkpoint(rows)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees a write's shuffle files as soon as it is done, and not at some later time."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def write_scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder, and read them back.
 
@@ -65,6 +68,6 @@ def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _write_table(rows: DataFrame, folder: str) -> DataFrame:
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(f"{folder}/table", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(f"{folder}/table"))
