@@ -21,12 +21,13 @@ FEATURES = {
     "in_list": -0.3,
     "in_table": 0.0,
     "in_quotation": 0.5,
-    "in_link_group": -3.0,
+    "in_link_list": -12.0,
     "paragraph": 0.5,
     "headline": 1.5,
     "subheading": 0.3,
-    "before_headline": -2.0,
-    "repeats_title": 2.0,
+    "repeats_title": 3.0,
+    "before_headline": -4.0,
+    "after_closing_heading": -16.0,
     "no_links": 0.0,
     "some_links": 0.0,
     "mostly_links": -2.0,
@@ -35,7 +36,8 @@ FEATURES = {
     "under_30_words": 0.0,
     "long": 0.5,
     "ends_sentence": 0.3,
-    "legal_wording": -2.0,
+    "notice_wording": -2.0,
+    "boxed_notice": -12.0,
 }
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 
@@ -43,14 +45,14 @@ BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar skip
-    header masthead banner footer contentinfo copyright legal sidebar aside complementary widget widgets
-    related recommended trending share sharing social tags
+    header masthead banner footer foot contentinfo copyright legal
+    sidebar side aside complementary widget widgets related recommended trending share sharing social tags
     notice notification alert cookie cookies consent gdpr modal popup overlay dialog
     ad ads advert adverts advertisement advertising adsense sponsor sponsored promo
     form search login signup subscribe newsletter
     comment comments commentlist reply replies respond discussion disqus""".split()
 )
-CONTENT_NAMES = frozenset("article content entry main post story prose".split())
+CONTENT_NAMES = frozenset("article content entry post story prose".split())
 TAG_FEATURES = {
     "article": "in_article",
     "main": "in_main",
@@ -63,11 +65,22 @@ TAG_FEATURES = {
 }
 # Elements that structure running text, as opposed to the regions of a page.
 PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
+# The wording of notices, and of the headings that follow an article, in lower case.
+NOTICE_WORDING = re.compile(
+    "©|all rights reserved|cookies|privacy policy|terms of|subscribe|newsletter|sign in|advertisement|sponsored"
+)
+CLOSING_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|responses?|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+)
 
+_LANDMARKS = BIT["in_article"] | BIT["in_main"]
+_FROM_MARKUP = _LANDMARKS | BIT["in_furniture"] | BIT["in_named_content"]
+_NEVER_MAIN = BIT["in_furniture"] | BIT["outside_landmark"] | BIT["in_link_list"] | BIT["after_closing_heading"]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
-_LEGAL_WORDING = re.compile("©|all rights reserved|cookies|privacy policy|terms of|subscribe|sign in|advertisement")
+_STATE_NAME = re.compile(r"(?:has|with|without|no|is|tag|category)[-_].*|.*[-_](?:open|closed|enabled|free)")
 _WORD_BOUNDS, _WORD_FEATURES = (4, 10, 30), ("under_4_words", "under_10_words", "under_30_words", "long")
+_LINK_BOUNDS, _LINK_FEATURES = (1e-9, 0.6), ("no_links", "some_links", "mostly_links")
 
 
 def describe(page: Page, use_markup: bool = True) -> tuple[list[int], list[bool]]:
@@ -76,30 +89,20 @@ def describe(page: Page, use_markup: bool = True) -> tuple[list[int], list[bool]
     Without ``use_markup``, the page is described as if it had neither landmark tags nor telling names.
     """
     outline = _Outline(page)
-    inherited = outline.ancestor_features(use_markup)
-    of_blocks = [inherited[block.element] for block in page.blocks]
-    landmark = _landmark(of_blocks)
-    prose = [block for block, bits in zip(page.blocks, of_blocks) if not bits & BIT["in_furniture"]]
+    inherited, visible = outline.ancestor_features(), -1 if use_markup else ~_FROM_MARKUP
+    features = [inherited[block.element] & visible | outline.text_features(block) for block in page.blocks]
+    features = _with_position(page.blocks, features)
+
+    prose = [block for block, bits in zip(page.blocks, features) if not bits & _NEVER_MAIN]
     densest = outline.descendants(outline.densest_region(prose))
-    headline = next((block for block in prose if block.element.tag == "h1"), None)
-
-    features, is_early = [], headline is not None
-    for block, bits in zip(page.blocks, of_blocks):
-        is_early = is_early and block is not headline
-        bits |= BIT["outside_landmark"] * bool(landmark and not bits & landmark)
-        bits |= BIT["in_densest"] * (block.element in densest) | BIT["before_headline"] * is_early
-        bits |= BIT["in_link_group"] * outline.is_mostly_links(block.element.parent or block.element)
-        features.append(bits | _text_features(block, page.title))
+    features = [bits | BIT["in_densest"] * (block.element in densest) for block, bits in zip(page.blocks, features)]
     regions = [outline.region[block.element] for block in page.blocks]
     return features, [own is previous for own, previous in zip(regions, [None, *regions])]
 
 
 def labels_from_markup(features: list[int]) -> list[bool] | None:
     """Which blocks a page itself marks as main text, or None if it has no ``article`` or ``main`` landmark."""
-    if not _landmark(features):
-        return None
-    link_list = BIT["mostly_links"] | BIT["in_link_group"]
-    return [not bits & (BIT["in_furniture"] | BIT["outside_landmark"]) and bits & link_list != link_list for bits in features]
+    return [not bits & (_NEVER_MAIN | BIT["boxed_notice"]) for bits in features] if _landmark(features) else None
 
 
 def _landmark(features: list[int]) -> int:
@@ -110,84 +113,126 @@ def _landmark(features: list[int]) -> int:
     return 0
 
 
-def _text_features(block: Block, title: str) -> int:
-    text, tag = block.text, block.element.tag
-    words = text.count(" ") + 1
-    links = "no_links" if not block.link_chars else "mostly_links" if block.link_chars > 0.6 * len(text) else "some_links"
-    return (
-        BIT["bias"]
-        | BIT[links]
-        | BIT[_WORD_FEATURES[bisect(_WORD_BOUNDS, words)]]
-        | BIT["paragraph"] * (tag == "p")
-        | BIT["headline" if tag == "h1" else "subheading"] * (tag in HEADINGS)
-        | BIT["repeats_title"] * (tag in HEADINGS and 2 * len(text) >= len(title) and text in title)
-        | BIT["ends_sentence"] * (text[-1] in ".!?。…\"”")
-        | BIT["legal_wording"] * (words < 50 and _LEGAL_WORDING.search(text.lower()) is not None)
-    )
+def _with_position(blocks: list[Block], features: list[int]) -> list[int]:
+    """Add where each block stands relative to the page's landmark, its headline and a heading that ends the article."""
+    free = [at for at, bits in enumerate(features) if not bits & (BIT["in_furniture"] | BIT["mostly_links"])]
+    headlines = [at for at in free if features[at] & (BIT["headline"] | BIT["repeats_title"])]
+    start = next((at for at in headlines if features[at] & BIT["repeats_title"]), headlines[0] if headlines else 0)
+    opening = next((at for at in free if at >= start and features[at] & (BIT["long"] | BIT["under_30_words"])), start)
+    closings = (at for at in free if at > opening and CLOSING_HEADING.fullmatch(blocks[at].text[:40].lower()))
+    end, landmark = next(closings, len(blocks)), _landmark(features)
+    return [
+        bits
+        | BIT["outside_landmark"] * bool(landmark and not bits & landmark)
+        | BIT["before_headline"] * (at < start)
+        | BIT["after_closing_heading"] * (at >= end)
+        for at, bits in enumerate(features)
+    ]
+
+
+def _name_words(element: Element) -> set[str]:
+    """The words of an element's names, except of those that tell a state, such as ``has-sidebar``."""
+    names = [name for name in element.names.split() if not _STATE_NAME.fullmatch(name)]
+    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
 
 
 class _Outline:
-    """How much text each element of a page holds, and which region it belongs to."""
+    """How much each element of a page holds, and which region it belongs to."""
 
     def __init__(self, page: Page):
-        self._elements = page.elements
+        self._page = page
         self._chars, self._link_chars, self._headlines = Counter(), Counter(), Counter()
         for block in page.blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
+            self._headlines[block.element] += self._is_headline(block)
         for element in reversed(page.elements):
-            self._headlines[element] += element.tag in ("h1", "main")
+            self._headlines[element] += element.tag == "main"
             for totals in (self._chars, self._link_chars, self._headlines):
                 totals[element.parent] += totals[element]
         self.region: dict[Element, Element] = {}
         for element in page.elements:
             self.region[element] = self.region[element.parent] if element.tag in PROSE_TAGS else element
 
-    def is_mostly_links(self, element: Element) -> bool:
-        return 2 * self._link_chars[element] > self._chars[element]
-
-    def ancestor_features(self, use_markup: bool) -> dict[Element | None, int]:
-        inherited, in_article_header = {None: 0}, {None: False}
-        landmarks = BIT["in_article"] | BIT["in_main"]
-        for element in self._elements:
-            above = inherited[element.parent]
+    def ancestor_features(self) -> dict[Element | None, int]:
+        inherited, in_own_header = {None: 0}, {None: False}
+        for element in self._page.elements:
+            above, names = inherited[element.parent], _name_words(element)
             bits = above | BIT.get(TAG_FEATURES.get(element.tag), 0)
-            names = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", element.names))}
+            bits |= BIT["in_named_content"] * bool(names & CONTENT_NAMES)
+            in_own_header[element] = in_own_header[element.parent]
             marks = names & FURNITURE_NAMES | {element.tag} & FURNITURE_TAGS
-            # A form or a layout class may wrap the whole page, and an article's own header holds its headline.
-            is_wrapper = self._headlines[element] and 2 * self._chars[element] > self._chars[None]
-            is_inside = (above & landmarks or names & CONTENT_NAMES - {"main"}) and not above & BIT["in_furniture"]
-            in_article_header[element] = bool(marks == {"header"} and is_inside) if marks else in_article_header[element.parent]
-            if marks and not is_wrapper and element.tag not in ("html", "body", "main"):
+            if marks and not self._wraps_page(element):
+                is_in_content = bits & _FROM_MARKUP and not above & BIT["in_furniture"]
+                in_own_header[element] = marks == {"header"} and bool(is_in_content)
                 bits |= BIT["in_furniture"]
-            if element.tag in HEADINGS and in_article_header[element]:
+            # An article's own header holds its headline beside bylines and dates.
+            if element.tag in HEADINGS and in_own_header[element]:
                 bits &= ~BIT["in_furniture"]
-            bits |= BIT["in_named_content"] * bool(names & CONTENT_NAMES)
-            inherited[element] = bits if use_markup else bits & ~(landmarks | BIT["in_furniture"] | BIT["in_named_content"])
+            inherited[element] = bits
         return inherited
 
+    def text_features(self, block: Block) -> int:
+        text, element = block.text, block.element
+        words, links = text.count(" ") + 1, _LINK_FEATURES[bisect(_LINK_BOUNDS, block.link_chars / len(text))]
+        group = element.parent if element.tag in PROSE_TAGS else element
+        is_notice = words < 50 and NOTICE_WORDING.search(text.lower()) is not None
+        return (
+            BIT["bias"]
+            | BIT[links]
+            | BIT[_WORD_FEATURES[bisect(_WORD_BOUNDS, words)]]
+            | BIT["in_link_list"] * (links == "mostly_links" and 2 * self._link_chars[group] > self._chars[group])
+            | BIT["paragraph"] * (element.tag == "p")
+            | BIT["headline" if element.tag == "h1" else "subheading"] * (element.tag in HEADINGS)
+            | BIT["repeats_title"] * self._repeats_title(block)
+            | BIT["ends_sentence"] * (text[-1] in '.!?。…"”')
+            | BIT["notice_wording"] * is_notice
+            | BIT["boxed_notice"] * (is_notice and self._is_boxed(block))
+        )
+
     def densest_region(self, blocks: list[Block]) -> Element | None:
-        """The region with the most text outside links, in itself and at half weight in the regions just below.
+        """The region with the most text outside links, in itself and at lower weight in the regions just below.
 
-        A region counts double if it has the headline, and then takes in those just below at full weight.
+        The region of the headline is favoured.
         """
         scores = Counter()
-        titled = {self._titled_region(block.element) for block in blocks if block.element.tag == "h1"}
+        titled = {self._around(block.element) for block in blocks if self._is_headline(block)}
         for block in blocks:
             region, chars = self.region[block.element], len(block.text) - block.link_chars
-            scores[region] += chars * (2 if region in titled else 1)
+            # A division that is all one run of text stands for a paragraph of its parent.
+            if region.tag == "div" and region is block.element and self._chars[region] == len(block.text):
+                scores[region] += chars * 1.2
+                region = region.parent
+            scores[region] += chars * (3 if region in titled else 1)
             if region.parent:
-                scores[region.parent] += chars * (0.9 if region.parent in titled else 0.5)
+                scores[region.parent] += chars * (1.1 if region.parent in titled else 0.55)
         return max(scores, key=scores.get, default=None)
 
-    def _titled_region(self, headline: Element) -> Element:
-        """The nearest element around a headline that holds substantially more text than it."""
-        region = self.region[headline]
-        if region.parent and self._chars[region] < 3 * self._chars[headline]:
-            return region.parent
-        return region
-
     def descendants(self, ancestor: Element | None) -> set[Element]:
-        found = {ancestor} if ancestor else set()
-        found.update(element for element in self._elements if element.parent in found)
+        found = set()
+        for element in self._page.elements:
+            if element is ancestor or element.parent in found:
+                found.add(element)
         return found
+
+    def _repeats_title(self, block: Block) -> bool:
+        title = self._page.title
+        return block.element.tag in HEADINGS and 2 * len(block.text) >= len(title) and block.text in title
+
+    def _is_headline(self, block: Block) -> bool:
+        return block.element.tag == "h1" or self._repeats_title(block)
+
+    def _wraps_page(self, element: Element) -> bool:
+        """A form or an element with a layout class may hold the whole page, headline and all."""
+        holds_most = self._headlines[element] > 0 and 2 * self._chars[element] > self._chars[None]
+        return holds_most or element.tag in ("html", "body", "main")
+
+    def _is_boxed(self, block: Block) -> bool:
+        """Whether a block fills most of a region that is a small part of the page."""
+        chars = self._chars[self.region[block.element]]
+        return chars < 2 * len(block.text) and 2 * chars < self._chars[None] and block.element.tag not in HEADINGS
+
+    def _around(self, headline: Element) -> Element:
+        """The region of a headline, or the one above if it holds little else."""
+        region = self.region[headline]
+        return region.parent if region.parent and self._chars[region] < 3 * self._chars[headline] else region

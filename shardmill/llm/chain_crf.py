@@ -81,7 +81,7 @@ class ChainCrf:
         return np.concatenate([np.bincount(pattern.ravel(), surplus.ravel()) @ bits, *by_tie])
 
     def _marginals(self, gains: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of each label and each pair of neighbouring labels, by scaled forward and backward passes."""
+        """The probabilities of each label and each pair of neighbouring labels, by the forward-backward algorithm."""
         emissions = np.exp(gains[..., None] * [0, 1])
         factors = np.exp(self.transitions[chains.ties] * chains.is_real[..., None, None]) * emissions[:, :, None, :]
         forward, backward = emissions.copy(), np.ones_like(emissions)

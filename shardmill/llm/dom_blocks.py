@@ -136,7 +136,9 @@ class _BlockParser(HTMLParser):
         element, depth = top.element, top.element_depth
         if is_block and not top.is_silent:
             self._end_block()
-            names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
+            # The id of a heading is made from its wording, and says nothing about its role.
+            naming = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
+            names = " ".join(attributes[name] for name in naming if name in attributes)
             element, depth = Element(tag, names, top.element), len(self._stack)
             self._page.elements.append(element)
         self._stack.append(_Open(tag, element, depth, top.is_link or (tag == "a" and "href" in attributes), is_silent))

@@ -24,25 +24,33 @@ LANDMARK = r"(?i)<(?:article|main)[\s>]"
 
 _CHAIN_BLOCKS = 32
 _CHAINS_PER_PAGE = 3
-_PENALTY_PER_CHAIN = 0.05
 
 
-def fit_extractor(pages: DataFrame, *, main_text_column: str | None = None, max_pages: int = 500) -> ChainCrf:
+def fit_extractor(
+    pages: DataFrame,
+    *,
+    main_text_column: str | None = None,
+    max_pages: int = 500,
+    prior: ChainCrf = UNTRAINED,
+    prior_weight: float = 0.05,
+) -> ChainCrf:
     """Train on at most ``max_pages`` distinct labelled pages, chosen by the hash of their ``html``.
 
     With a ``main_text_column``, the pages where it is not null are labelled by it, and otherwise those with a
     landmark by their markup. Pages are cut into chains of 32 blocks, of which at most ``3 * max_pages`` are
-    used. Without any labelled page the result is ``UNTRAINED``.
+    used. The weights of the ``prior`` stand as far as the pages do not contradict them, so one site's pages do
+    not make the model forget markup that they lack. ``prior_weight`` is the penalty, per chain, on leaving
+    them. Without any labelled page, the prior is the result.
     """
     if main_text_column:
         labelled = pages.select("html", F.col(main_text_column).alias("main_text")).dropna()
     else:
-        labelled = pages.where(F.col("html").rlike(LANDMARK)).select("html", F.lit(None).cast("string").alias("main_text"))
+        labelled = pages.where(F.col("html").rlike(LANDMARK)).selectExpr("html", "string(NULL) AS main_text")
     chains = bounded_sample(labelled, max_pages).mapInArrow(
         _labelled_chains, "features array<long>, ties array<boolean>, labels array<boolean>"
     )
     sample = chains.orderBy(F.xxhash64(*chains.columns)).take(_CHAINS_PER_PAGE * max_pages)
-    return UNTRAINED.trained(Chains.of(sample), _PENALTY_PER_CHAIN * len(sample)) if sample else UNTRAINED
+    return prior.trained(Chains.of(sample), prior_weight * len(sample)) if sample else prior
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf, separator: str = " ") -> DataFrame:
