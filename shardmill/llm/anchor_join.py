@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.llm.columns import constant
+from shardmill.operators.connectivity import unite
 from shardmill.operators.skew import Lookup
 
 MAX_DISTANCE = 7
@@ -61,8 +62,8 @@ def _homes(fingerprints: DataFrame) -> DataFrame:
     segments = [F.shiftright("fingerprint", 32 * number).bitwiseAND(mask) + (number << 32) for number in (0, 1)]
     split = fingerprints.select("fingerprint", F.posexplode(F.array(*segments)).alias("segment", "bits"))
     # A syndrome other than 0 is the position, from 1, of the one bit in which the nearest code word differs.
-    correction = F.expr("shiftright(shiftleft(1L, syndrome), 1)")
-    return split.withColumn("syndrome", _syndrome(F.col("bits"))).withColumn("home", F.col("bits").bitwiseXOR(correction))
+    home = F.expr("bits ^ shiftright(shiftleft(1L, syndrome), 1)")
+    return split.withColumn("syndrome", _syndrome(F.col("bits"))).withColumn("home", home)
 
 
 def _syndrome(bits: Column) -> Column:
@@ -139,16 +140,7 @@ def _spanning_forest(tiles: pa.RecordBatch, starts: np.ndarray, max_distance: in
     while (pending := at_home[resident]).any():
         visitor, resident = visitor[pending], resident[pending]
         near = np.bitwise_count(bits[visitor] ^ bits[resident]) <= max_distance
-        root = _unite(root, node[visitor[near]], node[resident[near]])
+        root = unite(root, node[visitor[near]], node[resident[near]])
         resident += 1
     linked = root != np.arange(len(values))
     return pa.record_batch({"one": values[linked], "other": values[root[linked]]})
-
-
-def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the trees of paired nodes, and point every node straight at its root again."""
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while ((above := root[root]) != root).any():
-            root = above
-    return root

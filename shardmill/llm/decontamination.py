@@ -148,7 +148,8 @@ def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:
     """Each item's distinct shingles, in ``classes`` of equal inverse document frequency among the items."""
-    own = items.select("item", F.explode(F.array_distinct(shingles(F.col("words"), search.shingle_words))).alias("shingle"))
+    distinct = F.array_distinct(shingles(F.col("words"), search.shingle_words))
+    own = items.select("item", F.explode(distinct).alias("shingle"))
     weights = own.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     classes = Lookup(weights, "shingle").attach(own).groupBy("item", "weight")
     listed = classes.agg(F.collect_list("shingle").alias("shingles"))

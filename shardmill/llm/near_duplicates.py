@@ -62,8 +62,8 @@ def drop_near_duplicates(
     rows = carried.rows.withColumns({"doc_id": carried["doc_id"], "text_hash": F.xxhash64(carried["text"])})
     prints = materialize(rows.select(*identity, simhash(carried["text"], shingle_words).alias("fingerprint")))
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), *identity)
-    members = _groups(prints, rank, max_distance).attach(prints).groupBy(*identity, (rank == F.col("leader")).alias("leads"))
-    surplus = Lookup(members.count().where("NOT leads OR count > 1"), *identity)
+    members = _groups(prints, rank, max_distance).attach(prints).withColumn("leads", rank == F.col("leader"))
+    surplus = Lookup(members.groupBy(*identity, "leads").count().where("NOT leads OR count > 1"), *identity)
 
     kept = surplus.not_matching(rows)
     repeated_leaders = Lookup(surplus.table.where("leads"), *identity)
@@ -81,9 +81,8 @@ def _groups(prints: DataFrame, rank: Column, max_distance: int) -> Lookup:
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
     components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     joined = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = materialize(
-        joined.where("copies > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    grouped = joined.where("copies > 1 OR component IS NOT NULL")
+    members = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = Lookup(members.groupBy("component").agg(F.min("first").alias("leader")), "component")
     return Lookup(leaders.attach(members).select("fingerprint", "leader"), "fingerprint")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -54,9 +55,11 @@ class PiiModel:
 
         observed = write_scratch_table(docs.select(F.inline(_for_candidates(kinds, F.col("text"), observe))), "pii")
         patterns = observed.groupBy("kind", "votes").count().collect()
-        views = {"features": F.col("votes"), "without_votes": F.array_repeat(F.lit(0), len(LABELLERS))}
-        examples = bounded_sample(observed, spans_per_kind, per="kind")
-        sample = examples.withColumns({name: _features(cast, F.col("traits")) for name, cast in views.items()}).collect()
+        views = {
+            "features": _features(F.col("votes"), F.col("traits")),
+            "without_votes": _features(F.array_repeat(F.lit(0), len(LABELLERS)), F.col("traits")),
+        }
+        sample = bounded_sample(observed, spans_per_kind, per="kind").withColumns(views).collect()
 
         label_models = [_estimate([row for row in patterns if row.kind == number]) for number in range(len(kinds))]
         weights = [
@@ -153,7 +156,8 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
         )
 
     classified = _for_candidates(model.kinds, text, classify)
-    return let(F.filter(classified, lambda span: span["by_definition"] | (span["probability"] >= threshold)), _outermost)
+    accepted = F.filter(classified, lambda span: span["by_definition"] | (span["probability"] >= threshold))
+    return let(accepted, _outermost)
 
 
 def _sweep(spans: Column, result: Callable[[Column, Column], Column]) -> Column:
@@ -195,4 +199,4 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(swept, up_to_span), between(F.element_at(reach, -1), F.size(characters)))
 
     # Slices of an array cost their own length, while every substring of a text walks it from the start.
-    return let(F.split(text, ""), lambda characters: _sweep(spans, lambda swept, reach: rebuild(characters, swept, reach)))
+    return let(F.split(text, ""), lambda characters: _sweep(spans, partial(rebuild, characters)))

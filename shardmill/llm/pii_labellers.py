@@ -12,7 +12,8 @@ from shardmill.llm.pii_kinds import Kind, any_of
 CONTEXT_CHARS = 32
 
 # Words that announce an identifier or quantity that is not personal, and words that follow one.
-IMPERSONAL_CUES = "version build release order invoice isbn ean sku serial tracking part commit hash sha sha1 sha256 md5 checksum uuid timestamp".split()
+IMPERSONAL_CUES = """version build release order invoice isbn ean sku serial tracking part
+    commit hash sha md5 checksum uuid timestamp""".split()
 IMPERSONAL_SEQUELS = "ms ns seconds bytes kb mb gb km kg usd eur inc ltd gmbh university airport hospital".split()
 # Values that documentation and forms use in place of real ones.
 PLACEHOLDER = r"(?i)example|dummy|sample|xxxx|\bdoe\b|mustermann|^\W*(\d)(?:\W*\1){7}|^\W*0?1\W?2\W?3\W*4\W?5\W?6\W?7"

@@ -144,7 +144,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pii", lambda span: span["kind"] == kind)).cast("long")

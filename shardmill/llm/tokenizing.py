@@ -46,7 +46,9 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks.value, special_tokens={})
+            encoding = tiktoken.Encoding(
+                "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks.value, special_tokens={}
+            )
             for texts in batches:
                 yield pa.array((self._pack(encoding, each.as_py()) for each in texts), pa.binary())
 

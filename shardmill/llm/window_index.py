@@ -32,8 +32,8 @@ def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) ->
     starts = F.sequence(F.lit(0), F.size("_hashes") - 1, F.lit(stride))
     hashes = {f"_word_{at}": F.coalesce(F.get("_hashes", F.col("start") + at), F.lit(0)) for at in range(max(widths))}
     counter = _BitCounter(hashed.withColumn("start", F.explode(starts)).withColumns(hashes))
-    majorities = [counter.count(tuple(hashes)[:width])[-1] for width in widths]
-    windows = counter.rows.select(*texts.columns, "start", F.posexplode(F.array(*majorities)).alias("width", "fingerprint"))
+    majorities = F.array(*[counter.count(tuple(hashes)[:width])[-1] for width in widths])
+    windows = counter.rows.select(*texts.columns, "start", F.posexplode(majorities).alias("width", "fingerprint"))
     return windows.withColumn("width", F.lit(list(widths))[F.col("width")])
 
 

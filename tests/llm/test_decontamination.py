@@ -38,7 +38,9 @@ def test_blocks_reach_every_fingerprint_within_the_radius(spark, radius):
     draw, schema = random.Random(radius), "id int, width int, fingerprint bigint"
     indexed = [draw.getrandbits(64) for _ in range(500)]
     probing = [bits ^ sum(1 << bit for bit in draw.sample(range(64), radius)) for bits in indexed]
-    index, probes = (table(spark, schema, [(at, 7, signed(bits)) for at, bits in enumerate(side)]) for side in (indexed, probing))
+    index, probes = (
+        table(spark, schema, [(at, 7, signed(bits)) for at, bits in enumerate(side)]) for side in (indexed, probing)
+    )
     met = with_probe_keys(probes).join(with_index_keys(index, radius), ["id", "key"])
     assert met.select("id").distinct().count() == 500
 
@@ -84,12 +86,16 @@ def test_wording_that_many_items_share_weighs_little(spark):
 def test_odd_rows_in_both_tables(spark, either_size):
     item = "Où est l'école? " + prose(7, 20)
     long_text = f"{prose(8, 150_000)} {item}"
-    texts = [item.upper().replace(" ", ",\n"), item, item, prose(9, 99), " ".join(reversed(item.split())), long_text, item]
+    texts = [
+        item.upper().replace(" ", ",\n"), item, item, prose(9, 99), " ".join(reversed(item.split())), long_text, item
+    ]
     docs = documents(spark, [*texts, *ODD_TEXTS], ids=[0, 1, 1, 1, 2, 3, None, *range(4, 4 + len(ODD_TEXTS))])
     items = benchmark(spark, [item, item, None, "", "a b c d"])
     found = rows_of(find_benchmark_passages(docs, items), "doc_id", "item_id")
     assert found == [(doc_id, item_id) for doc_id in (0, 1, 3, None) for item_id in (0, 1)]
-    assert rows_of(drop_contaminated(docs, items), "text") == rows_of(documents(spark, [*texts[3:5], *ODD_TEXTS]), "text")
+    assert rows_of(drop_contaminated(docs, items), "text") == rows_of(
+        documents(spark, [*texts[3:5], *ODD_TEXTS]), "text"
+    )
 
 
 def test_the_sample_corpus_is_flagged_like_a_substring_search(spark, sample):

@@ -34,7 +34,9 @@ def uneven_corpus():
 
 def test_every_source_gets_its_exact_budget(spark, tmp_path, either_size):
     texts, sources = uneven_corpus()
-    plan = rows_of(queries.source_mix(spark, corpus_folder(tmp_path, documents=documents(spark, texts, sources=sources))))
+    plan = rows_of(
+        queries.source_mix(spark, corpus_folder(tmp_path, documents=documents(spark, texts, sources=sources)))
+    )
     sizes, taken, cut = Counter(), Counter(), Counter()
     for (_, size, _, _, words), text, source in zip(plan, texts, sources, strict=True):
         assert size == len(words_of(text)) and 0 <= words <= 2 * size
@@ -49,7 +51,8 @@ def test_every_source_gets_its_exact_budget(spark, tmp_path, either_size):
 
 def test_the_mix_holds_the_planned_words(spark):
     texts, sources = uneven_corpus()
-    docs, recipe = documents(spark, texts, sources=sources), Recipe({"hot": 1, "é": 2, None: 1}, scale=1.2, max_epochs=4)
+    docs = documents(spark, texts, sources=sources)
+    recipe = Recipe({"hot": 1, "é": 2, None: 1}, scale=1.2, max_epochs=4)
     mixed = mix_sources(docs, recipe, epoch_column="epoch", length_column="n_chars").collect()
     words = Counter()
     for row in mixed:
@@ -63,7 +66,9 @@ def test_the_mix_holds_the_planned_words(spark):
 
 def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark):
     texts, sources = uneven_corpus()
-    docs = documents(spark, texts * 2, ids=[number % 200 or None for number in range(2 * len(texts))], sources=sources * 2)
+    docs = documents(
+        spark, texts * 2, ids=[number % 200 or None for number in range(2 * len(texts))], sources=sources * 2
+    )
     first = rows_of(plan_mix(docs, queries.RECIPE))
     with settings(spark, {"spark.sql.shuffle.partitions": 7}):
         assert rows_of(plan_mix(docs.repartition(5), queries.RECIPE)) == first

@@ -51,7 +51,8 @@ def untrained(spark):
 
 def test_defined_spans_equal_brute_force(spark, tmp_path):
     draw = random.Random(0)
-    parts = "a@b.c|x|@|.|_|+|-| |(|)|😀|é|\n|1|0|00|25|255|256|1.2.3|10.0.|+44 20|7946 0000|4111 1111|11111111".split("|")
+    parts = "a@b.c|x|@|.|_|+|-| |(|)|😀|é|\n|1|0|00|25|255|256|1.2.3|10.0.".split("|")
+    parts += ["+44 20", "7946 0000", "4111 1111", "11111111"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111-1111-1111-1111", "0.00.0255.000000000001", "1.2.3.4.5.6.7.8"]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(600)]
     rows = rows_of(queries.personal_data(spark, corpus_folder(tmp_path, documents=documents(spark, texts))))
@@ -64,7 +65,9 @@ def test_defined_spans_equal_brute_force(spark, tmp_path):
 
 
 def test_long_runs_take_neither_quadratic_time_nor_the_stack(spark, untrained):
-    texts = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "a@b" + ".c" * 100_000, "é 1.2.3.4 " * 5000]
+    texts = [
+        "a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "a@b" + ".c" * 100_000, "é 1.2.3.4 " * 5000
+    ]
     assert [len(spans) for spans in found_in(documents(spark, texts), untrained)] == [0, 0, 0, 0, 1, 5000]
 
 
@@ -99,11 +102,15 @@ def test_expectation_maximization_recovers_the_labellers_accuracies():
 
 def test_the_classifier_learns_context_that_no_labeller_knows(spark):
     draw = random.Random(1)
-    texts = [f"{prose(seed, 3)} account wallet {draw.randrange(10**15, 10**16)} {prose(seed, 1)}" for seed in range(150)]
+    texts = [
+        f"{prose(seed, 3)} account wallet {draw.randrange(10**15, 10**16)} {prose(seed, 1)}" for seed in range(150)
+    ]
     texts += [f"{prose(seed, 3)} tracking parcel {draw.randrange(10**13, 10**14)}/x{seed}" for seed in range(150)]
     model = PiiModel.fit(documents(spark, texts), kinds=LEARNED_KINDS[:1])
     unseen = documents(spark, ["wallet 73029485716203 here", "parcel 73029485716203 here"])
-    wallet, parcel = (row.pii[0].probability for row in find_pii(unseen, model, threshold=0).orderBy("doc_id").collect())
+    wallet, parcel = (
+        row.pii[0].probability for row in find_pii(unseen, model, threshold=0).orderBy("doc_id").collect()
+    )
     assert wallet > parcel
 
 

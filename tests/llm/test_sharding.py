@@ -45,7 +45,9 @@ def test_shards_are_even_and_slots_gapless(spark, tmp_path, count):
 
 
 def test_places_depend_on_the_seed_and_not_on_the_partitioning(spark, either_size):
-    docs = documents(spark, [prose(seed % 90, 5) for seed in range(300)], ids=[seed % 60 or None for seed in range(300)])
+    docs = documents(
+        spark, [prose(seed % 90, 5) for seed in range(300)], ids=[seed % 60 or None for seed in range(300)]
+    )
     first = rows_of(assign_shards(docs, 7))
     assert len({row[-2:] for row in first}) == 300
     with settings(spark, {"spark.sql.shuffle.partitions": 5}):

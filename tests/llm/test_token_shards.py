@@ -11,7 +11,12 @@ from shardmill.llm.tokenizing import SPLIT_PATTERN, Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import dataset_rows, sample_dataset, settings
 
-TEXTS = [*ODD_TEXTS, "<|endoftext|> stays text", *[prose(seed % 30, 40) for seed in range(40)], prose(1, 9000).replace("a ", "a  \n")]
+TEXTS = [
+    *ODD_TEXTS,
+    "<|endoftext|> stays text",
+    *[prose(seed % 30, 40) for seed in range(40)],
+    prose(1, 9000).replace("a ", "a  \n"),
+]
 SMALL = {"sequence_length": 64, "sequences_per_shard": 50}
 
 
