@@ -61,5 +61,5 @@ def plain_decimal(number: Column) -> Column:
     digits = F.replace(F.substring_index(text, "E", 1), F.lit("."))
     whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
-    large = F.concat(F.rpad(digits, whole_digits, F.lit("0")), F.lit("."), F.substr(digits, whole_digits + 1), F.lit("0"))
+    large = F.format_string("%s.%s0", F.rpad(digits, whole_digits, F.lit("0")), F.substr(digits, whole_digits + 1))
     return F.when(~text.contains("E"), text).when(whole_digits <= 0, small).otherwise(large)

@@ -7,7 +7,7 @@ another job loads the same shards meanwhile, its rows stay or ``ConcurrentLoadEr
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.functions.parsing import has_text
@@ -93,7 +93,8 @@ def correct_labels(store: Store, corrections: DataFrame) -> DataFrame:
     affected = Lookup(misspelt.groupBy(SHARD).agg(F.sum("count").alias("orders_corrected")), SHARD)
     if not affected.is_empty:
         corrected = {name: F.coalesce(f"new_{name}", name) for name in LABEL_COLUMNS}
-        _rewrite(store, current, affected, with_suggestions(current.of_shards("orders", affected)).withColumns(corrected))
+        orders = with_suggestions(current.of_shards("orders", affected)).withColumns(corrected)
+        _rewrite(store, current, affected, orders)
     return affected.table
 
 
@@ -118,21 +119,20 @@ def repair_doubled_shards(store: Store) -> DataFrame:
     findings = audit_reconciliation(current.orders, current.audit).where(is_doubled())
     doubled = Lookup(findings.select(SHARD, surplus), SHARD)
     stored = current.of_shards("orders", doubled)
-    with scratch_table(first_row(stored, [SHARD, "order_id"], _latest_first(*survivor_order("loaded_by"))), "repair") as orders:
+    newest = first_row(stored, [SHARD, "order_id"], [F.desc("load_ts"), *survivor_order("loaded_by")])
+    with scratch_table(newest, "repair") as orders:
         audit = materialize(_reconciled_audit(orders, current.of_shards("load_audit", doubled)))
         if not doubled.is_empty:
             _rewrite(store, current, doubled, orders, load_audit=audit)
         return materialize(doubled.table.join(audit_reconciliation(orders, audit).select(SHARD, "status"), SHARD))
 
 
-def _latest_first(*ties: Column | str) -> list[Column | str]:
-    return [F.desc("load_ts"), *ties]
-
-
 def _reconciled_audit(orders: DataFrame, audit: DataFrame) -> DataFrame:
     """Each shard's latest audit row, or a new one, extended to cover the orders that other loads brought."""
-    latest = first_row(audit, [SHARD], _latest_first(F.desc("rows_loaded"), *AUDIT_COUNTS, "loaded_by"))
-    facts = orders.groupBy(SHARD).agg(F.count("*").alias("orders"), F.max(F.struct("load_ts", "loaded_by")).alias("last"))
+    latest = first_row(audit, [SHARD], [F.desc("load_ts"), F.desc("rows_loaded"), *AUDIT_COUNTS, "loaded_by"])
+    facts = orders.groupBy(SHARD).agg(
+        F.count("*").alias("orders"), F.max(F.struct("load_ts", "loaded_by")).alias("last")
+    )
     unaudited = F.greatest(F.col("orders") - F.col("rows_loaded"), F.lit(0))
     return latest.join(facts, SHARD, "full").fillna(0).withColumns(
         {

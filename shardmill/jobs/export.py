@@ -14,7 +14,8 @@ def export_shards(orders: DataFrame, folder: str) -> int:
     Loading the files with ``scan_any_dialect`` gives back the same orders, except that empty text becomes
     null and an id that is stored twice in a shard survives once.
     """
-    texts = {name: F.col(name).cast("string") for name in ORDER_FIELDS} | {"unit_price": plain_decimal(F.col("unit_price"))}
-    lines = orders.select(F.col(SHARD).alias("file_name"), F.concat_ws(",", *map(as_field, texts.values())).alias("line_text"))
+    texts = {name: F.col(name).cast("string") for name in ORDER_FIELDS}
+    texts["unit_price"] = plain_decimal(F.col("unit_price"))
+    lines = orders.select(SHARD, F.concat_ws(",", *map(as_field, texts.values()))).toDF("file_name", "line_text")
     by_file = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name")
     return write_text_files(by_file, folder, header=",".join(ORDER_FIELDS))

@@ -32,7 +32,9 @@ Scanner = Callable[[DataFrame], CsvScan]
 Selector = Callable[[DataFrame], DataFrame]
 
 
-def write_load(store: Store, load: PreparedLoad, shards: DataFrame, fresh: bool = False, **others: DataFrame) -> Snapshot:
+def write_load(
+    store: Store, load: PreparedLoad, shards: DataFrame, fresh: bool = False, **others: DataFrame
+) -> Snapshot:
     """Put a prepared load in the place of ``shards``, or with ``fresh`` of everything, along with ``others`` tables.
 
     At the same moment, the summaries that the store keeps are brought up to date, and the shards lose

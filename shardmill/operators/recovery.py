@@ -47,5 +47,6 @@ def recovered_orders(records: DataFrame) -> DataFrame:
     contest = stack(validate_rows(type_records(rivals)), recovered).withColumn("recovered", F.isnotnull("failed_rules"))
     firsts = aggregate_first(contest, key, [*ORDER_VALUES, "recovered", "row_no"], is_new=F.bool_and("recovered"))
     judged = Lookup(firsts.select(*key, F.col("row_no").alias("winner"), "is_new"), *key).attach(recovered)
-    effect = F.when(F.col("row_no") != F.col("winner"), "duplicate").when(F.col("is_new"), "new").otherwise("displacing")
+    loses = F.col("row_no") != F.col("winner")
+    effect = F.when(loses, "duplicate").when(F.col("is_new"), "new").otherwise("displacing")
     return finish_orders(judged.withColumn("effect", effect), [SHARD, "row_no", "failed_rules", "effect"])

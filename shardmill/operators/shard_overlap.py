@@ -74,15 +74,12 @@ def _candidate_heads(heads: DataFrame) -> DataFrame:
     holders = F.bit_xor(F.xxhash64("head_id", "if_smaller")).alias("holders")
     keys = prefixes.groupBy("hash").agg(holders, F.ceil(F.count_if("if_smaller") / _TILE_SHARDS).alias("tiles"))
     keys = keys.where("tiles > 0").groupBy("holders", "tiles").agg(F.min("hash").alias("hash")).drop("holders")
-    keyed = Lookup(keys, "hash").attach(prefixes)
+    keyed = Lookup(keys, "hash").attach(prefixes).withColumn("rank", F.struct("size", "head_id"))
 
-    smaller = keyed.where("if_smaller").select(
-        "hash", F.pmod("head_id", "tiles").alias("tile"), F.col("head_id").alias("other_id"), F.col("size").alias("least")
-    )
+    smaller = keyed.where("if_smaller").selectExpr("hash", "pmod(head_id, tiles) AS tile", "rank AS other")
     larger = keyed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pairs = spread(larger, "hash", "tile").join(smaller.hint("merge"), ["hash", "tile"])
-    is_larger = (F.col("size") > F.col("least")) | (F.col("size") == F.col("least")) & (F.col("head_id") > F.col("other_id"))
-    return pairs.where(is_larger).select("head_id", "other_id").distinct()
+    return pairs.where("rank > other").selectExpr("head_id", "other.head_id AS other_id").distinct()
 
 
 def _comparisons(heads: DataFrame) -> DataFrame:

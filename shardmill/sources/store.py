@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import shards_in, stack
+from shardmill.operators.tables import shards_in
 from shardmill.schemas import SHARD, STORE_TABLES
 from shardmill.session import run_together
 from shardmill.sources.filesystem import list_names, read_partitions, remove_own_folder, write_own_folder
@@ -107,7 +107,9 @@ class Snapshot:
             return {}
         held = self._fates.select("load_id", "superseded_in", F.explode("held_in").alias("name"))
         is_lost = F.array_contains("superseded_in", F.col("name"))
-        states = held.groupBy("name", "load_id").agg(F.bool_or(is_lost).alias("lost"), F.bool_or(~is_lost).alias("left"))
+        states = held.groupBy("name", "load_id").agg(
+            F.bool_or(is_lost).alias("lost"), F.bool_or(~is_lost).alias("left")
+        )
         loads = {}
         for state in states.where("lost").collect():
             loads.setdefault(state.name, {})[state.load_id] = state.left

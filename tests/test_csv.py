@@ -199,9 +199,12 @@ def test_the_text_between_two_stray_quotes_is_dropped_before_it_is_gathered(spar
 
 
 def test_a_large_file_is_restored_by_several_tasks(spark, tmp_path):
-    lines = spark.range(5000).select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), F.hex("id").alias("line_text"))
+    lines = spark.range(5000).select(
+        F.lit("a").alias("file_name"), F.col("id").alias("line_no"), F.hex("id").alias("line_text")
+    )
     many_tasks = {"spark.sql.shuffle.partitions": 4, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, many_tasks), patch.object(line_archive, "write_text_files", wraps=line_archive.write_text_files) as write:
+    watching = patch.object(line_archive, "write_text_files", wraps=line_archive.write_text_files)
+    with settings(spark, many_tasks), watching as write:
         restore_files(lines, str(tmp_path))
         assert write.call_args.args[0].select(F.spark_partition_id()).distinct().count() == 4
     assert [path.name for path in tmp_path.iterdir()] == ["a"]

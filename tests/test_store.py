@@ -13,7 +13,18 @@ from shardmill.schemas import STORE_TABLES
 from shardmill.session import run_together
 from shardmill.sources import filesystem
 from shardmill.sources.markers import Markers
-from tests.support import assert_same_rows, fact, facts, record, records, rows_of, rows_scanned, settings, stamped, table
+from tests.support import (
+    assert_same_rows,
+    fact,
+    facts,
+    record,
+    records,
+    rows_of,
+    rows_scanned,
+    settings,
+    stamped,
+    table,
+)
 
 
 def _put(store, **orders_by_shard: str) -> None:

@@ -160,7 +160,8 @@ def test_no_bad_file_stops_a_watched_folder(spark, store, tmp_path):
 
 def test_one_late_record_does_not_read_the_batches_in_between(spark, tmp_path):
     feed, job = Feed(spark, tmp_path / "feed", RAW_RECORDS_DDL), MonthlyRevenue(spark, str(tmp_path / "job"))
-    for rows in ([record("old")], [record(str(number)) for number in range(500)], [record("old", order_date="2024-01-01")]):
+    between = [record(str(number)) for number in range(500)]
+    for rows in ([record("old")], between, [record("old", order_date="2024-01-01")]):
         feed.add(arrow_table(RAW_RECORDS_DDL, rows))
         job.catch_up(feed.stream)
     assert rows_scanned(job._displaced_by(job.survivors.last_batch(), batch_id=2)) == 1

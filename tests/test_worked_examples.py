@@ -11,19 +11,24 @@ JANUARY, FEBRUARY, APRIL = (date(2025, month, 1) for month in (1, 2, 4))
 
 def _orders(spark, *rows):
     """Facts from a day, a revenue and optionally other values."""
-    return facts(spark, [fact(order_date=date.fromisoformat(day), unit_price=float(price), **dict(*rest)) for day, price, *rest in rows])
+    values = [{"order_date": date.fromisoformat(day), "unit_price": price, **dict(*rest)} for day, price, *rest in rows]
+    return facts(spark, [fact(**each) for each in values])
 
 
 def test_a_subtotal_differs_from_a_null_region(spark):
     orders = _orders(spark, ("2025-01-05", 1, {"region": None, "customer": ""}), ("2025-01-06", 2), ("2025-02-01", 4))
     cube = trends.revenue_cube(orders)
     assert cube.count() == 2 * (1 + 2 + 2 + 3)
-    by_region = cube.where("all_categories AND all_months").select("region", "all_regions", "orders", "revenue", "customers")
+    by_region = cube.where("all_categories AND all_months").select(
+        "region", "all_regions", "orders", "revenue", "customers"
+    )
     assert_same_rows(by_region, [("NORTH", False, 2, 6.0, 1), (None, False, 1, 1.0, 0), (None, True, 3, 7.0, 1)])
 
 
 def test_no_earlier_month_stands_in_for_a_missing_one(spark):
-    orders = _orders(spark, ("2024-02-29", 5), ("2024-12-31", 8), ("2025-01-01", 4), ("2025-02-10", 10), ("2025-04-01", 1))
+    orders = _orders(
+        spark, ("2024-02-29", 5), ("2024-12-31", 8), ("2025-01-01", 4), ("2025-02-10", 10), ("2025-04-01", 1)
+    )
     assert [row[1:] for row in rows_of(trends.monthly_growth(orders))][2:] == [
         (JANUARY, 4.0, 0.5, None, 4.0),
         (FEBRUARY, 10.0, 2.5, 2.0, 14.0),
@@ -54,13 +59,17 @@ def test_a_customers_orders_of_one_day_go_by_id(spark):
 
 def test_equal_spends_are_placed_by_name(spark):
     spends = [("b", 3), ("a", 1), ("a", 2), ("c", 4), (None, 90)]
-    ranked = customers.spend_concentration(_orders(spark, *[("2025-01-01", price, {"customer": name}) for name, price in spends]))
+    ranked = customers.spend_concentration(
+        _orders(spark, *[("2025-01-01", price, {"customer": name}) for name, price in spends])
+    )
     assert_same_rows(ranked, [("c", 1, 4.0, 1, 0.4), ("a", 2, 3.0, 2, 0.7), ("b", 1, 3.0, 3, 1.0)])
 
 
 def test_a_dummy_date_does_not_start_a_cohort(spark):
     other = {"customer": "C2"}
-    orders = _orders(spark, ("1970-01-01", 64), ("2025-01-31", 1), ("2025-03-01", 2), ("2025-03-09", 4), ("2025-01-01", 8, other))
+    orders = _orders(
+        spark, ("1970-01-01", 64), ("2025-01-31", 1), ("2025-03-01", 2), ("2025-03-09", 4), ("2025-01-01", 8, other)
+    )
     assert rows_of(customers.cohort_retention(orders)) == [(JANUARY, 0, 2, 2, 1.0, 9.0), (JANUARY, 2, 1, 2, 0.5, 6.0)]
 
 
@@ -72,7 +81,9 @@ def test_percentiles_are_stored_values_at_positions_rounded_up(spark):
 
 def test_an_order_that_drops_out_comes_back_as_a_new_version(spark):
     sent = {number: datetime(2026, 1, number) for number in range(1, 6)}
-    copies = table(spark, DATASET_TABLES["shard_resends"], [(number, "a", moment, RUN_TIME) for number, moment in sent.items()])
+    copies = table(
+        spark, DATASET_TABLES["shard_resends"], [(number, "a", moment, RUN_TIME) for number, moment in sent.items()]
+    )
     quantities = {1: "1", 2: " 1 pcs", 4: "1", 5: "2"}
     rows = [{"resend_id": number, "row_no": 1, **record(quantity=text)} for number, text in quantities.items()]
     history = resends.order_versions(copies, table(spark, DATASET_TABLES["resent_orders"], rows))
@@ -83,7 +94,9 @@ def test_an_order_that_drops_out_comes_back_as_a_new_version(spark):
 def test_an_outlier_is_over_five_deviations_above_the_median(spark):
     rows = [("w1", shard, 16, 16 - rejected, rejected, 0, RUN_TIME) for shard, rejected in zip("abcd", (1, 2, 3, 8))]
     judged = integrity.shard_quality_outliers(table(spark, AUDIT_DDL, [*rows, ("w1", "empty", 0, 0, 0, 0, RUN_TIME)]))
-    expected = [(shard, "rejected", count / 16, 2.5 / 16, 1 / 16, shard == "d") for shard, count in zip("abcd", (1, 2, 3, 8))]
+    expected = [
+        (shard, "rejected", count / 16, 2.5 / 16, 1 / 16, shard == "d") for shard, count in zip("abcd", (1, 2, 3, 8))
+    ]
     assert rows_of(judged.where("measure = 'rejected'")) == expected
 
 
