@@ -142,8 +142,8 @@ def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
     start, margin = F.col("start") - F.col("offset"), F.shiftright("length", 2)
     first = F.greatest(start - margin, F.lit(0))
     passage = F.slice("words", first + 1, start + F.col("length") + margin - first)
-    aligned = near.groupBy(*_IDENTITY, "item", passage.alias("passage"))
-    return aligned.agg(F.min(F.greatest(start, F.lit(0))).alias("start_word"), F.min(distance).alias("distance"))
+    aligned = near.withColumns({"passage": passage, "start_word": F.greatest(start, F.lit(0))})
+    return aligned.groupBy(*_IDENTITY, "item", "start_word", "passage").agg(F.min(distance).alias("distance"))
 
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:
