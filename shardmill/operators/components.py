@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shardmill.operators.connectivity import connected_components, unite
 from shardmill.operators.skew import Lookup
 from shardmill.operators.tables import spread
-from shardmill.sources.scratch import materialize
+from shardmill.sources.scratch import materialize, write_scratch_table
 
 BLOCK_ROWS = 200_000
 
@@ -65,7 +65,7 @@ def _search_in_passes(memberships: DataFrame, block_rows: int) -> DataFrame:
     labelled = memberships.withColumns({"best": _own_label(), "offer": _own_label()})
     offer = _label(F.min("best")["root"], F.min("best")["hops"] + 1)
     while True:
-        nodes = Lookup(_settle_blocks(labelled, blocks), "node")
+        nodes = Lookup(write_scratch_table(_settle_blocks(labelled, blocks), "labels"), "node")
         labelled = nodes.attach(memberships)
         links = labelled.groupBy("link").agg(offer.alias("offer"), F.max("best").alias("worst"))
         unsettled = Lookup(links.where(F.col("offer") < F.col("worst")).drop("worst"), "link")

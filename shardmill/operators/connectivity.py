@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.skew import Lookup
-from shardmill.sources.scratch import materialize
+from shardmill.sources.scratch import materialize, write_scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every join of a pass.
+        edges = write_scratch_table(_small_star(_large_star(edges)).distinct(), "links")
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.unionByName(centres).toDF("node", "component")
 
