@@ -50,7 +50,8 @@ FROM {CSV_FILES}
 EXPORT_STORE_AS_SHARDS = f"""
 SELECT DISTINCT ON (source_shard, order_id) source_shard, {CLEAN}
 FROM (
-    SELECT * REPLACE (nullif(region, '') AS region, nullif(category, '') AS category, nullif(customer, '') AS customer)
+    SELECT * REPLACE (trim(order_id, ' ') AS order_id, nullif(region, '') AS region,
+                      nullif(category, '') AS category, nullif(customer, '') AS customer)
     FROM stored_orders
 ) ORDER BY {VALUES}
 """

@@ -36,6 +36,7 @@ _CHUNK_BYTES = 1 << 20
 _CODECS = {"gzip": rb"\x1f\x8b", "bz2": rb"BZh[1-9]1AY&SY", "zstd": rb"\x28\xb5\x2f\xfd"}
 # By default a stream passes over files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,7 @@ def watch_files(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that arrive in a folder, as a stream. None is opened, and one of zero bytes only starts a batch."""
-    reader = spark.readStream.schema("length bigint").options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True)
+    reader = spark.readStream.schema(_BINARY_FILE_DDL).options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     arrivals = reader.load(literal_path(folder), "binaryFile", pathGlobFilter=pattern or "*")
