@@ -54,8 +54,10 @@ class Search:
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word`` and ``similarity`` of the best copy of each item in each document.
 
-    ``benchmark`` has ``item_id`` and ``text``. Of equally good copies the first is returned; words count
-    from 0. A null text, and an item or document shorter than a shingle, matches nothing. Repeated rows of
+    ``benchmark`` has ``item_id`` and ``text``. A copy starts with its first shingle of the item, counting
+    words from 0, and of equally good copies the first is returned.
+
+    A null text, and an item or document shorter than a shingle, matches nothing. Repeated rows of
     either table count once, and items with equal words are all named. An empty table gives no rows.
     """
     return _passages(docs, benchmark, search).drop("text_hash")
@@ -101,8 +103,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     candidates = Lookup(_weighted_shingles(items, search), "item").attach(_candidates(texts, items, search))
     scored = candidates.withColumn("similarity", computed_once(_similarity(search)))
     copies = scored.where(F.col("similarity") >= search.min_similarity - _TOLERANCE)
-    best = copies.groupBy(*_IDENTITY, "item").agg(
-        F.min_by("start_word", F.struct(-F.col("similarity"), "distance", "start_word")).alias("start_word"),
+    best = copies.withColumn("start_word", _first_shared_shingle(search)).groupBy(*_IDENTITY, "item").agg(
+        F.min_by("start_word", F.struct(-F.col("similarity"), "start_word")).alias("start_word"),
         F.max("similarity").alias("similarity"),
     )
     found = Lookup(named.select("item", "item_id").distinct(), "item").attach(best)
@@ -142,8 +144,7 @@ def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
     start, margin = F.col("start") - F.col("offset"), F.shiftright("length", 2)
     first = F.greatest(start - margin, F.lit(0))
     passage = F.slice("words", first + 1, start + F.col("length") + margin - first)
-    aligned = near.withColumns({"passage": passage, "start_word": F.greatest(start, F.lit(0))})
-    return aligned.groupBy(*_IDENTITY, "item", "start_word", "passage").agg(F.min(distance).alias("distance"))
+    return near.select(*_IDENTITY, "item", first.alias("first_word"), passage.alias("passage")).distinct()
 
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:
@@ -165,3 +166,11 @@ def _similarity(search: Search) -> Column:
         return F.aggregate("classes", F.lit([0.0, 0.0]), add, lambda sums: sums[0] / sums[1])
 
     return let(shingles(F.col("passage"), search.shingle_words), weigh)
+
+
+def _first_shared_shingle(search: Search) -> Column:
+    def locate(present: Column) -> Column:
+        shared = F.array_intersect(present, F.flatten(F.col("classes")["shingles"]))
+        return F.col("first_word") + F.array_position(present, F.get(shared, 0)) - 1
+
+    return let(shingles(F.col("passage"), search.shingle_words), locate)
