@@ -67,11 +67,11 @@ TAG_FEATURES = {
 PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 # The wording of notices, and of the headings that follow an article, in lower case.
 NOTICE_WORDING = re.compile(
-    "©|all rights reserved|cookies|privacy policy|terms of|subscribe|newsletter|sign in|advertisement|sponsored"
+    "©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|newsletter|advertisement|sponsored"
 )
 CLOSING_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|responses?|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"(?:reader |user )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|\d+ (?:comments?|responses?|replies)|leave a (?:comment|reply)|related (?:articles|posts|stories)"
 )
 
 _LANDMARKS = BIT["in_article"] | BIT["in_main"]
@@ -119,7 +119,8 @@ def _with_position(blocks: list[Block], features: list[int]) -> list[int]:
     headlines = [at for at in free if features[at] & (BIT["headline"] | BIT["repeats_title"])]
     start = next((at for at in headlines if features[at] & BIT["repeats_title"]), headlines[0] if headlines else 0)
     opening = next((at for at in free if at >= start and features[at] & (BIT["long"] | BIT["under_30_words"])), start)
-    closings = (at for at in free if at > opening and CLOSING_HEADING.fullmatch(blocks[at].text[:40].lower()))
+    later = (at for at in free if at > opening and blocks[at].element.tag not in ("td", "th", "li", "dt", "dd"))
+    closings = (at for at in later if CLOSING_HEADING.fullmatch(blocks[at].text[:40].lower()))
     end, landmark = next(closings, len(blocks)), _landmark(features)
     return [
         bits

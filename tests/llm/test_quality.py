@@ -1,13 +1,16 @@
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shardmill.llm import queries
 from shardmill.llm.quality import Rule, judge_quality, keep_good_documents
+from shardmill.llm.quality_sql import QUALITY_VERDICTS
 from tests.llm.corpus import ODD_TEXTS, corpus_folder, documents, plan_of, prose, words_of
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def brute_force_counts(text):
@@ -72,6 +75,12 @@ def test_judging_is_one_pass_without_python(spark, sample):
     assert plan.count("Generate") == 1
 
 
+def test_verdicts_are_those_that_their_sql_states(spark, sample):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        assert_same_rows(queries.quality_verdicts(spark, sample), pa.table(connection.sql(QUALITY_VERDICTS)))
+
+
 def test_verdicts_agree_with_the_labels(spark, sample):
     judged = queries.quality_verdicts(spark, sample).join(queries.read_table(spark, sample, "labels"), "doc_id")
     share_kept = F.avg(F.col("kept").cast("int"))
