@@ -130,6 +130,14 @@ def scan_any_dialect(files: DataFrame) -> CsvScan:
     return CsvScan(_bind(texts, delimiter, names[delimiter].alias("delimiter")), layouts)
 
 
+def count_skipped_lines(files: DataFrame) -> DataFrame:
+    """Per file that has a line, how many after the first are ``records`` of ``scan_csv`` and how many ``skipped``."""
+    lines = read_blocks(blocks_of(_layouts(files, ",").withColumn("usable", is_usable())), "usable", "width")
+    fields = split_fields(F.coalesce("line_text", fail_on_cut_file()), F.lit(","))
+    records = F.count_if((F.size(fields) == F.col("width")) & F.col("usable") & ~is_first_line())
+    return lines.groupBy(SHARD).agg(records.alias("records"), (F.count("*") - 1 - records).alias("skipped"))
+
+
 def number_records(files: DataFrame) -> DataFrame:
     """The records of ``scan_csv``, each with its ``row_no`` from 1 in its file, for checks that point at records."""
     records = materialize(scan_csv(files, keep=_FILE_ORDER).records)

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators import accounting, cleaning, dedup, validation
-from shardmill.operators.csv_records import scan_csv
+from shardmill.operators.csv_records import count_skipped_lines
 from shardmill.operators.skew import Lookup
 from shardmill.plans.loads import landing_shards
 from shardmill.schemas import PROVENANCE_COLUMNS, SHARD
 from shardmill.sources.dataset import Dataset
-from shardmill.sources.text_files import whole_lines
 
 
 def _value_map(data: Dataset, column: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -30,10 +29,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, how many lines after the first are read as records and how many are skipped."""
-    files = Dataset(spark, data_dir).csv_files()
-    read = scan_csv(files).records.groupBy(SHARD).agg(F.count("*").alias("records"))
-    counts = whole_lines(files).groupBy(SHARD).count().join(read, SHARD, "left").fillna(0)
-    return counts.select(SHARD, "records", (F.col("count") - 1 - F.col("records")).alias("skipped"))
+    return count_skipped_lines(Dataset(spark, data_dir).csv_files())
 
 
 def trim_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:

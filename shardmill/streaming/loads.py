@@ -37,8 +37,9 @@ class FolderLoader(StreamJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Spark starts a batch for a file of zero bytes, but gives it no row.
         empty = select_shards(list_folder(self.spark, self.inbox)).where("size = 0").select(*rows.columns)
-        files = empty.join(self.outcomes.read(), SHARD, "left_anti").unionByName(rows).distinct()
-        self.outcomes.write(load_listed(self.store, self.loader, files, scanner=self.scanner), batch_id)
+        if not empty.isEmpty():
+            rows = empty.join(self.outcomes.read(), SHARD, "left_anti").unionByName(rows).distinct()
+        self.outcomes.write(load_listed(self.store, self.loader, rows, scanner=self.scanner), batch_id)
 
 
 class ResendLoader(StreamJob):
