@@ -47,8 +47,8 @@ class Search:
     index_rows: int = 2_000_000
 
     def __post_init__(self):
-        if self.shingle_words < WIDTHS[0] or self.radius < 0 or self.index_rows < 1:
-            raise ValueError(f"Shingles need {WIDTHS[0]} words, the radius 0 bits and the index 1 row at least.")
+        if self.shingle_words <= WIDTHS[0] or self.radius < 0 or self.index_rows < 1:
+            raise ValueError(f"Shingles need {WIDTHS[0] + 1} words, the radius 0 bits and the index 1 row at least.")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -114,7 +114,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
 def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """Every distinct ``passage`` of a document that has a window within the radius of one of an ``item``."""
     shortest = items.agg(F.min(F.size("words"))).first()[0] or WIDTHS[-1]
-    stride = min(_STRIDE, shortest - WIDTHS[0] + 1)
+    stride = min(_STRIDE, shortest - WIDTHS[0])
     indexed = materialize(_item_windows(items, stride))
     counts = dict(indexed.groupBy("width").count().collect())
     blocks = max(1, math.ceil(sum(counts.values()) * index_keys_per_window(search.radius) / search.index_rows))
@@ -126,11 +126,14 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
 
 
 def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """All windows of each item, of the greatest width that leaves it at least ``stride`` of them."""
+    """All windows of each item, of the greatest width that leaves it at least ``stride`` of them.
+
+    No window reaches the item's last word, whose hash can depend on what follows it in a document.
+    """
     length = F.size("words")
-    own_width = F.greatest(*[F.when(length >= width + stride - 1, width) for width in WIDTHS])
+    own_width = F.greatest(*[F.when(length >= width + stride, width) for width in WIDTHS])
     windows = window_fingerprints(items, WIDTHS, stride=1)
-    fitting = windows.where((F.col("width") == own_width) & (F.col("start") + F.col("width") <= length))
+    fitting = windows.where((F.col("width") == own_width) & (F.col("start") + F.col("width") < length))
     return fitting.select("item", length.alias("length"), F.col("start").alias("offset"), "width", "fingerprint")
 
 

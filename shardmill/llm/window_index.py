@@ -1,8 +1,11 @@
 """SimHash fingerprints of word windows, and the blocks that index them, in built-in expressions only.
 
-A fingerprint bit is the majority of that bit among the hashes of a window's words. Windows are one word
-short of a power of two, so a vote has no ties and its outcome is the top bit of the count. A tree of
-bitwise adders counts all 64 bits at once, and the tree of the widest window contains the narrower ones.
+A fingerprint bit is the majority of that bit among the hashes of a window's words. A short word is hashed
+together with the next, or else "the" and "of" would outvote the rest and make unrelated windows alike.
+
+Windows are one word short of a power of two, so a vote has no ties and its outcome is the top bit of the
+count. A tree of bitwise adders counts all 64 bits at once, and the tree of the widest window contains the
+narrower ones.
 
 For the search, a fingerprint is cut into four blocks. Two fingerprints within radius ``r`` have a block
 that differs in at most ``r // 4`` bits, so indexing those variants of every block finds them all
@@ -21,6 +24,7 @@ WIDTHS = (3, 7, 15, 31)
 BLOCKS = 4
 
 _BLOCK_BITS = 64 // BLOCKS
+_SHORT_WORD_BYTES = 3
 
 
 def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
@@ -28,7 +32,11 @@ def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) ->
 
     ``texts`` has the non-empty array ``words``. A window that runs past the end is filled with zeros.
     """
-    hashed = texts.withColumn("_hashes", F.transform("words", lambda word: F.xxhash64(word)))
+
+    def feature(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", at + 1)))
+
+    hashed = texts.withColumn("_hashes", F.transform("words", feature))
     starts = F.sequence(F.lit(0), F.size("_hashes") - 1, F.lit(stride))
     hashes = {f"_word_{at}": F.coalesce(F.get("_hashes", F.col("start") + at), F.lit(0)) for at in range(max(widths))}
     counter = _BitCounter(hashed.withColumn("start", F.explode(starts)).withColumns(hashes))

@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -23,6 +24,9 @@ def signed(bits):
 def test_window_fingerprints_are_bitwise_majorities(spark):
     words = prose(0, 40).split()
     hashes = [xxhash.xxh64(word, seed=42).intdigest() for word in words]
+    for at, (word, following) in enumerate(pairwise(words)):
+        if len(word) <= 3:
+            hashes[at] = xxhash.xxh64(following, seed=hashes[at]).intdigest()
 
     def majority(start, width):
         votes = [sum(each >> bit & 1 for each in hashes[start : start + width]) for bit in range(64)]
