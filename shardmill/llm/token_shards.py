@@ -9,6 +9,7 @@ at any step by arithmetic alone.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,7 @@ from shardmill.llm.feistel import FeistelPermutation
 from shardmill.llm.prefix_sums import PrefixSums, random_key, sum_within_ranges
 from shardmill.llm.tokenizing import Tokenizer
 from shardmill.sources.filesystem import list_names, literal_path, open_folder, qualified_path
-from shardmill.sources.scratch import write_scratch_table
+from shardmill.sources.scratch import releasing_shuffles, write_scratch_table
 
 LAYOUT_FILE = "layout.json"
 INDEX_FOLDER = "index"
@@ -99,6 +100,7 @@ def write_token_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
     seed: int = 0,
+    passes: int = 2,
 ) -> DataFrame:
     """Write the shards into a new or empty ``folder``, and return their index, which is stored with them.
 
@@ -108,26 +110,31 @@ def write_token_shards(
     The bytes depend on the rows and the seed alone, and a file appears only when it is whole, so a task can
     be run again at any time. A null or empty text adds nothing, a long one spans many sequences, and
     repeated rows are each written. An empty table gives a layout without files.
+
+    The shards are written in as many ``passes`` over the tokens, so that the shuffle needs room for that share
+    of them only.
     """
     spark = docs.sparkSession
-    if sequence_length < 1 or sequences_per_shard < 1:
-        raise ValueError("Sequences and shards cannot be empty.")
+    if min(sequence_length, sequences_per_shard, passes) < 1:
+        raise ValueError("Sequences and shards cannot be empty, and writing takes at least one pass.")
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     folder = qualified_path(spark, folder)
 
     stream, n_tokens = _token_stream(docs, tokenizer, seed)
-    layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_of_text, seed)
-    pieces = stream.mapInArrow(lambda batches: (_cut(batch, layout) for batch in batches), from_arrow_schema(_PIECES))
-    shard = F.expr(f"slot div {sequences_per_shard:d}").cast("int")
-    ranged = pieces.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions("slot", "at")
-    index = ranged.mapInArrow(lambda batches: _write_files(batches, folder, layout), from_arrow_schema(_INDEX))
-    index.write.parquet(f"{folder}/{INDEX_FOLDER}")
+    layout = ShardLayout(
+        n_tokens, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_of_text, seed
+    )
+    per_pass = max(1, math.ceil(layout.n_shards / passes))
+    with releasing_shuffles(spark):
+        for first in range(0, max(1, layout.n_shards), per_pass):
+            written = _write_shards(stream, folder, layout, range(first, first + per_pass))
+            written.write.parquet(f"{folder}/{INDEX_FOLDER}", mode="append")
 
     files, root = open_folder(folder)
     with files.open_output_stream(f"{root}/{LAYOUT_FILE}") as output:
         output.write(json.dumps(asdict(layout), indent=2).encode())
-    return spark.read.schema(index.schema).parquet(literal_path(f"{folder}/{INDEX_FOLDER}"))
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(literal_path(f"{folder}/{INDEX_FOLDER}"))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -157,18 +164,35 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, seed: int) -> tuple[Dat
     return sums.add_earlier_ranges(staged.where("size > 0")).select("doc_id", "offset", "size", "tokens"), sums.total()
 
 
-def _cut(docs: pa.RecordBatch, layout: ShardLayout) -> pa.RecordBatch:
-    """Cut documents at the ends of sequences into pieces, each compressed for the shuffle and placed ``at`` its slot."""
+def _write_shards(stream: DataFrame, folder: str, layout: ShardLayout, shards: range) -> DataFrame:
+    """The index rows of some shards. Computing them writes the files, each in a task of its own."""
+    pieces = stream.mapInArrow(
+        lambda batches: (_cut(batch, layout, shards) for batch in batches), from_arrow_schema(_PIECES)
+    )
+    shard = F.expr(f"slot div {layout.sequences_per_shard:d}").cast("int")
+    ranged = pieces.repartitionById(len(shards), shard - shards.start).sortWithinPartitions("slot", "at")
+    return ranged.mapInArrow(lambda batches: _write_files(batches, folder, layout), from_arrow_schema(_INDEX))
+
+
+def _cut(docs: pa.RecordBatch, layout: ShardLayout, shards: range) -> pa.RecordBatch:
+    """Cut documents at the ends of sequences, and give the pieces bound for ``shards`` their ``slot`` and place in it.
+
+    Each piece is compressed, because the shuffle's own compression gains little on token ids.
+    """
     length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
-    compress = zstandard.ZstdCompressor(level=1).compress
-    pieces = {name: [] for name in _PIECES.names}
-    for doc_id, offset, size, tokens in _rows([docs]):
-        for sequence in range(offset // length, (offset + size - 1) // length + 1):
-            start = sequence * length - offset
-            piece = compress(tokens[max(start, 0) * width : (start + length) * width])
-            for column, value in zip(pieces.values(), (sequence, max(-start, 0), doc_id, piece)):
-                column.append(value)
-    return pa.record_batch(pieces | {"slot": layout.order.forward(pieces["slot"])}, schema=_PIECES)
+    offsets, sizes = docs["offset"].to_numpy(), docs["size"].to_numpy()
+    last = (offsets + sizes - 1) // length
+    counts = last - offsets // length + 1
+    doc = np.repeat(np.arange(len(docs)), counts)
+    sequence = (last + 1 - np.cumsum(counts))[doc] + np.arange(len(doc))
+    slot = layout.order.forward(sequence)
+    shard = slot // layout.sequences_per_shard
+    due = (shard >= shards.start) & (shard < shards.stop)
+
+    doc, starts = doc[due], (sequence * length - offsets[doc])[due]
+    compress, tokens = zstandard.ZstdCompressor(level=1).compress, docs["tokens"].to_pylist()
+    pieces = [compress(tokens[at][max(start, 0) * width : (start + length) * width]) for at, start in zip(doc, starts)]
+    return pa.record_batch([slot[due], np.maximum(-starts, 0), docs["doc_id"].take(doc), pieces], schema=_PIECES)
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str, layout: ShardLayout) -> Iterator[pa.RecordBatch]:
