@@ -94,7 +94,7 @@ class Dataset:
         table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
         files = self.spark.read.schema(table.schema).parquet(folder).select("_metadata.file_name").distinct().count()
         reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+        return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(folder)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
