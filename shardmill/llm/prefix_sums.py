@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardmill.operators.skew import Lookup
+from shardmill.operators.skew import Lookup, OrderedGroups, Running
 
 _RANGES_PER_PARTITION = 8
 
@@ -21,9 +21,12 @@ def random_key(identifier: Column, seed: int, purpose: str) -> Column:
 
 
 def sum_within_ranges(rows: DataFrame, ties: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``offset``, the ``size`` of the earlier rows in the same range. ``ties`` orders rows of equal ``key``."""
-    within = _sum_before("size", [*groups, "_range"], ["key", *ties])
-    return _with_range(rows).withColumn("offset", within)
+    """Add ``offset``, the ``size`` of the earlier rows in the same range. ``ties`` orders rows of equal ``key``.
+
+    A range that is crowded, as when many rows share a key, is summed in consecutive pieces by several tasks.
+    """
+    ranges = OrderedGroups.of(_with_range(rows), [*groups, "_range"], ["key", *ties])
+    return ranges.look_back(offset=Running.sum("size")).rows
 
 
 class PrefixSums:
@@ -35,7 +38,8 @@ class PrefixSums:
     def __init__(self, sizes: DataFrame, groups: Sequence[str] = ()):
         self._groups = tuple(groups)
         ranges = _with_range(sizes).groupBy(*groups, "_range").agg(F.sum("size").alias("_range_size"))
-        before = _sum_before("_range_size", groups, ["_range"])
+        earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.zeroifnull(F.sum("_range_size").over(earlier))
         self._ranges = Lookup(ranges.withColumn("_range_offset", before), *groups, "_range")
 
     @property
@@ -60,8 +64,3 @@ class PrefixSums:
 def _with_range(rows: DataFrame) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn("_range", F.shiftright("key", 64 - (_RANGES_PER_PARTITION * partitions).bit_length()))
-
-
-def _sum_before(value: str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
-    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(so_far) - F.col(value)

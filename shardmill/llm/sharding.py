@@ -19,8 +19,8 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0, in_order: bool
     to be written; a shard can span many of them. That takes a second shuffle.
 
     Every row gets a place of its own, whatever its text and even if it is repeated. Rows that share
-    a ``doc_id``, null included, are numbered by their content and in one task, so ids should be
-    mostly distinct. An empty table stays empty.
+    a ``doc_id``, null included, are numbered by their content, and by several tasks if they are
+    many. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -159,7 +159,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, seed: int) -> tuple[Dat
         random_key(F.col("doc_id"), seed, "packing").alias("key"),
         tokenizer.encode(F.col("text")).alias("tokens"),
     ).withColumn("size", F.expr(f"length(tokens) div {tokenizer.dtype.itemsize}"))
-    staged = write_scratch_table(sum_within_ranges(encoded, ties=["doc_id", "tokens"]), "tokens")
+    staged = write_scratch_table(sum_within_ranges(encoded, ties=["doc_id", F.xxhash64("tokens")]), "tokens")
     sums = PrefixSums(staged)
     return sums.add_earlier_ranges(staged.where("size > 0")).select("doc_id", "offset", "size", "tokens"), sums.total()
 

@@ -9,7 +9,7 @@ from shardmill.llm import queries
 from shardmill.llm.token_shards import ShardLayout, read_sequences, write_token_shards
 from shardmill.llm.tokenizing import SPLIT_PATTERN, Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import dataset_rows, sample_dataset, settings
+from tests.support import AS_IF_LARGE, dataset_rows, sample_dataset, settings
 
 TEXTS = [
     *ODD_TEXTS,
@@ -74,6 +74,14 @@ def test_bytes_depend_on_the_seed_and_not_on_the_partitioning(spark, tmp_path, t
     assert shard_bytes(tmp_path / "again") == shard_bytes(tmp_path / "first") != shard_bytes(tmp_path / "reseeded")
 
 
+def test_splitting_the_rows_of_one_id_changes_no_byte(spark, tmp_path, tokenizer):
+    docs = documents(spark, TEXTS * 2, ids=[*range(len(TEXTS)), *[None] * len(TEXTS)])
+    write_token_shards(docs, str(tmp_path / "whole"), tokenizer, **SMALL)
+    with settings(spark, AS_IF_LARGE):
+        write_token_shards(docs, str(tmp_path / "split"), tokenizer, **SMALL)
+    assert shard_bytes(tmp_path / "split") == shard_bytes(tmp_path / "whole")
+
+
 def test_endless_runs_decode_to_the_same_text(spark, tmp_path, tokenizer, encoding):
     text = "a" * 50_000 + " " * 50_000 + "end"
     write_token_shards(documents(spark, [text]), str(tmp_path), tokenizer)
