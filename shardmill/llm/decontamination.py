@@ -16,13 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.llm.columns import Carried, computed_once, let, matches, shingles
-from shardmill.llm.window_index import (
-    WIDTHS,
-    index_keys_per_window,
-    window_fingerprints,
-    with_index_keys,
-    with_probe_keys,
-)
+from shardmill.llm.window_index import WIDTHS, index_bytes_per_window, near_windows, window_fingerprints
 from shardmill.operators.skew import Lookup
 from shardmill.sources.scratch import materialize
 
@@ -38,17 +32,18 @@ class Search:
     Words are runs of letters and digits, in lower case. A passage's similarity is the weighted share of the
     item's distinct shingles of ``shingle_words`` that it holds; a shingle weighs the less, the more items
     have it. ``radius`` is the greatest Hamming distance at which a window is verified. The index is
-    broadcast in blocks of about ``index_rows`` rows of 48 bytes, and each block takes a pass over the documents.
+    broadcast in blocks of about ``index_bytes``, besides at most a million keys, and each block takes a pass over
+    the documents.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    index_rows: int = 2_000_000
+    index_bytes: int = 96_000_000
 
     def __post_init__(self):
-        if self.shingle_words <= WIDTHS[0] or self.radius < 0 or self.index_rows < 1:
-            raise ValueError(f"Shingles need {WIDTHS[0] + 1} words, the radius 0 bits and the index 1 row at least.")
+        if self.shingle_words <= WIDTHS[0] or self.radius < 0 or self.index_bytes < 1:
+            raise ValueError(f"Shingles need {WIDTHS[0] + 1} words, the radius 0 bits and the index 1 byte at least.")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -117,8 +112,8 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     stride = min(_STRIDE, shortest - WIDTHS[0])
     indexed = materialize(_item_windows(items, stride))
     counts = dict(indexed.groupBy("width").count().collect())
-    blocks = max(1, math.ceil(sum(counts.values()) * index_keys_per_window(search.radius) / search.index_rows))
-    probes = with_probe_keys(window_fingerprints(texts, sorted(counts) or WIDTHS[:1], stride))
+    blocks = max(1, math.ceil(sum(counts.values()) * index_bytes_per_window(search.radius) / search.index_bytes))
+    probes = window_fingerprints(texts, sorted(counts) or WIDTHS[:1], stride)
 
     block_of_window = F.pmod(F.xxhash64("item", "offset"), F.lit(blocks))
     found = [materialize(_probe(probes, indexed.where(block_of_window == block), search)) for block in range(blocks)]
@@ -138,16 +133,17 @@ def _item_windows(items: DataFrame, stride: int) -> DataFrame:
 
 
 def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
-    """Join within the scan, so that only the passages around near windows are ever shuffled."""
-    index = with_index_keys(indexed, search.radius).withColumnRenamed("fingerprint", "item_fingerprint").drop("width")
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(F.broadcast(index), "key").where(distance <= search.radius)
+    """Join within the scan, so that only the passages around near windows are ever shuffled.
+
+    A document that repeats itself has the same passage at many places, and the first stands for them all.
+    """
+    near = near_windows(probes, indexed, search.radius)
 
     # The margin leaves room for words that were inserted into the copy.
     start, margin = F.col("start") - F.col("offset"), F.shiftright("length", 2)
     first = F.greatest(start - margin, F.lit(0))
     passage = F.slice("words", first + 1, start + F.col("length") + margin - first)
-    return near.select(*_IDENTITY, "item", first.alias("first_word"), passage.alias("passage")).distinct()
+    return near.groupBy(*_IDENTITY, "item", passage.alias("passage")).agg(F.min(first).alias("first_word"))
 
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:

@@ -25,6 +25,7 @@ BLOCKS = 4
 
 _BLOCK_BITS = 64 // BLOCKS
 _SHORT_WORD_BYTES = 3
+_FINGERPRINT_BYTES, _WINDOW_BYTES = 8, 96
 
 
 def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
@@ -45,6 +46,21 @@ def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) ->
     return windows.withColumn("width", F.lit(list(widths))[F.col("width")])
 
 
+def near_windows(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """Join each probe to the ``indexed`` windows of its ``width`` whose ``fingerprint`` is within ``radius`` bits.
+
+    A pair comes once for every block in which it meets. ``indexed`` is broadcast, so the caller bounds it by
+    ``index_bytes_per_window``. A key holds a packed list of distinct fingerprints, and a window's other columns
+    are looked up only once it has proved near.
+    """
+    keyed = with_index_keys(indexed.select("width", "fingerprint").distinct(), radius)
+    postings = keyed.groupBy("key").agg(F.collect_list("fingerprint").alias("_postings"))
+    met = with_probe_keys(probes).join(F.broadcast(postings), "key").withColumn("_indexed", F.explode("_postings"))
+    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_indexed"))) <= radius)
+    windows = indexed.withColumnRenamed("fingerprint", "_indexed")
+    return near.join(F.broadcast(windows), ["width", "_indexed"]).drop("key", "_postings", "_indexed")
+
+
 def with_probe_keys(windows: DataFrame) -> DataFrame:
     """Repeat each window for its blocks, each a ``key`` made of the width, the block's number and its bits."""
 
@@ -61,9 +77,9 @@ def with_index_keys(windows: DataFrame, radius: int) -> DataFrame:
     return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("_flip"))).drop("_flip")
 
 
-def index_keys_per_window(radius: int) -> int:
-    """How many rows ``with_index_keys`` makes of one."""
-    return BLOCKS * len(_flips(radius))
+def index_bytes_per_window(radius: int) -> int:
+    """What one indexed window adds to the broadcasts of ``near_windows``: its own row, and a posting per key."""
+    return _WINDOW_BYTES + BLOCKS * len(_flips(radius)) * _FINGERPRINT_BYTES
 
 
 def _flips(radius: int) -> list[int]:

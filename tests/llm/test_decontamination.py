@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shardmill.llm import queries
 from shardmill.llm.decontamination import Search, drop_contaminated, find_benchmark_passages
-from shardmill.llm.window_index import WIDTHS, window_fingerprints, with_index_keys, with_probe_keys
+from shardmill.llm.window_index import WIDTHS, near_windows, window_fingerprints, with_index_keys, with_probe_keys
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import dataset_rows, rows_of, table
 
@@ -49,12 +49,35 @@ def test_blocks_reach_every_fingerprint_within_the_radius(spark, radius):
     assert met.select("id").distinct().count() == 500
 
 
-@pytest.mark.parametrize(("shortest", "index_rows"), [(5, 2_000_000), (6, 30_000)])
-def test_verbatim_copies_are_found_at_every_length_and_place(spark, shortest, index_rows):
+def test_near_windows_are_exactly_those_of_brute_force(spark):
+    draw = random.Random(5)
+    centres = [draw.getrandbits(64) for _ in range(10)]
+
+    def window():
+        noise = sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7)))
+        return draw.choice(WIDTHS[:2]), draw.choice(centres) ^ noise
+
+    probing, indexed = ([window() for _ in range(200)] for _ in range(2))
+    probes, index = (
+        table(spark, f"{name} int, width int, fingerprint bigint", [(at, w, signed(bits)) for at, (w, bits) in side])
+        for name, side in (("probe", enumerate(probing)), ("window", enumerate(indexed)))
+    )
+    expected = {
+        (probe, number)
+        for probe, (width, bits) in enumerate(probing)
+        for number, (other_width, other) in enumerate(indexed)
+        if width == other_width and (bits ^ other).bit_count() <= 7
+    }
+    assert len(set(indexed)) < len(indexed) < len(expected)
+    assert set(rows_of(near_windows(probes, index, 7), "probe", "window")) == expected
+
+
+@pytest.mark.parametrize(("shortest", "index_bytes"), [(5, 96_000_000), (6, 250_000)])
+def test_verbatim_copies_are_found_at_every_length_and_place(spark, shortest, index_bytes):
     items = [prose(1000 + length, length) for length in [*range(shortest, 40), 300]]
     places = [(item, start) for item in range(len(items)) for start in range(5)]
     texts = [f"{prose(at, start)} {items[item]} {prose(-at, at % 3)}" for at, (item, start) in enumerate(places)]
-    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, items), Search(index_rows=index_rows))
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, items), Search(index_bytes=index_bytes))
     assert rows_of(found) == [(at, item, start, 1.0) for at, (item, start) in enumerate(places)]
 
 
@@ -87,6 +110,13 @@ def test_wording_that_many_items_share_weighs_little(spark):
     assert lenient.where("doc_id = 0").agg(F.max("similarity")).first()[0] == pytest.approx(common / (common + rare))
 
 
+def test_a_passage_that_repeats_is_found_at_its_first_place(spark):
+    item = prose(1, 24)
+    texts = [f"{prose(2, 9)} {'zero ' * 20_000}", f"{prose(3, 50)} {f'{item} ' * 200}"]
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, ["zero " * 60, item]))
+    assert rows_of(found) == [(0, 0, 9, 1.0), (1, 1, 50, 1.0)]
+
+
 def test_odd_rows_in_both_tables(spark, either_size):
     item = "Où est l'école? " + prose(7, 20)
     long_text = f"{prose(8, 150_000)} {item}"
