@@ -198,16 +198,17 @@ def _cut(docs: pa.RecordBatch, layout: ShardLayout, shards: range) -> pa.RecordB
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str, layout: ShardLayout) -> Iterator[pa.RecordBatch]:
     files, root = open_folder(folder)
     for name, pieces in groupby(_rows(batches), lambda piece: layout.locate(piece[0])[0]):
-        index = _write_file(pieces, files, f"{root}/{name}", layout)
+        index = _write_file(pieces, files, root, name, layout)
         sequences = layout.order.backward([entry["slot"] for entry in index])
         rows = [entry | {"file": name, "sequence": sequence} for entry, sequence in zip(index, sequences)]
         yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
 
-def _write_file(pieces: Iterable[tuple], files: FileSystem, path: str, layout: ShardLayout) -> list[dict]:
+def _write_file(pieces: Iterable[tuple], files: FileSystem, root: str, name: str, layout: ShardLayout) -> list[dict]:
+    """Write under a hidden name first, so that what a lost executor leaves behind is never taken for a shard."""
     decompress = zstandard.ZstdDecompressor().decompress
     padding = np.full(layout.sequence_length, layout.end_of_text, layout.dtype)
-    attempt, index = f"{path}.{uuid.uuid4().hex}.partial", []
+    attempt, index = f"{root}/.{uuid.uuid4().hex}.partial", []
     with files.open_output_stream(attempt, buffer_size=1 << 20) as output:
         for slot, parts in groupby(pieces, itemgetter(0)):
             _, _, doc_ids, compressed = zip(*parts)
@@ -217,7 +218,7 @@ def _write_file(pieces: Iterable[tuple], files: FileSystem, path: str, layout: S
             digest = {"n_tokens": n_tokens, "crc32": zlib.crc32(sequence), "doc_ids": doc_ids}
             index.append({"slot": slot, "byte_offset": output.tell(), **digest})
             output.write(sequence)
-    files.move(attempt, path)
+    files.move(attempt, f"{root}/{name}")
     return index
 
 

@@ -1,11 +1,12 @@
 import os
 import zlib
+from contextlib import suppress
 
 import numpy as np
 import pytest
 import tiktoken
 
-from shardmill.llm import queries
+from shardmill.llm import queries, token_shards
 from shardmill.llm.token_shards import ShardLayout, read_sequences, write_token_shards
 from shardmill.llm.tokenizing import SPLIT_PATTERN, Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -82,6 +83,24 @@ def test_splitting_the_rows_of_one_id_changes_no_byte(spark, tmp_path, tokenizer
     assert shard_bytes(tmp_path / "split") == shard_bytes(tmp_path / "whole")
 
 
+def test_attempts_that_break_off_or_repeat_leave_the_same_shards(spark, tmp_path, tokenizer, monkeypatch):
+    write_file = token_shards._write_file
+
+    def in_three_attempts(pieces, *target):
+        pieces = list(pieces)
+        # The first attempt is broken on purpose, by a last piece that cannot be read.
+        with suppress(TypeError):
+            write_file([*pieces, None], *target)
+        write_file(pieces, *target)
+        return write_file(pieces, *target)
+
+    write_token_shards(documents(spark, TEXTS), str(tmp_path / "calm"), tokenizer, **SMALL)
+    monkeypatch.setattr(token_shards, "_write_file", in_three_attempts)
+    write_token_shards(documents(spark, TEXTS), str(tmp_path / "retried"), tokenizer, **SMALL)
+    assert list((tmp_path / "retried").glob("*.partial"))
+    assert shard_bytes(tmp_path / "retried") == shard_bytes(tmp_path / "calm")
+
+
 def test_endless_runs_decode_to_the_same_text(spark, tmp_path, tokenizer, encoding):
     text = "a" * 50_000 + " " * 50_000 + "end"
     write_token_shards(documents(spark, [text]), str(tmp_path), tokenizer)
