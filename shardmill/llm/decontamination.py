@@ -21,6 +21,8 @@ from shardmill.operators.skew import Lookup
 from shardmill.sources.scratch import materialize
 
 _STRIDE = 4
+# A multiple of every stride, and of the length of every phrase of up to six words.
+_PERIOD = 60
 _TOLERANCE = 1e-9
 _IDENTITY = ("doc_id", "text_hash")
 
@@ -115,21 +117,26 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     blocks = max(1, math.ceil(sum(counts.values()) * index_bytes_per_window(search.radius) / search.index_bytes))
     probes = window_fingerprints(texts, sorted(counts) or WIDTHS[:1], stride)
 
-    block_of_window = F.pmod(F.xxhash64("item", "offset"), F.lit(blocks))
+    block_of_window = F.pmod(F.xxhash64("item", "fingerprint"), F.lit(blocks))
     found = [materialize(_probe(probes, indexed.where(block_of_window == block), search)) for block in range(blocks)]
     return reduce(DataFrame.unionByName, found)
 
 
 def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """All windows of each item, of the greatest width that leaves it at least ``stride`` of them.
+    """The distinct windows of each item, of the greatest width that leaves it at least ``stride`` offsets.
 
-    No window reaches the item's last word, whose hash can depend on what follows it in a document.
+    A copy lies within ``before`` and ``after`` words of its window's start, at whichever of the window's offsets,
+    with a margin for inserted words. No window reaches the item's last word, whose hash can depend on what
+    follows it in a document.
     """
     length = F.size("words")
     own_width = F.greatest(*[F.when(length >= width + stride, width) for width in WIDTHS])
     windows = window_fingerprints(items, WIDTHS, stride=1)
     fitting = windows.where((F.col("width") == own_width) & (F.col("start") + F.col("width") < length))
-    return fitting.select("item", length.alias("length"), F.col("start").alias("offset"), "width", "fingerprint")
+    margin = F.shiftright(length, 2)
+    return fitting.groupBy("item", "width", "fingerprint").agg(
+        F.max(F.col("start") + margin).alias("before"), F.max(length - F.col("start") + margin).alias("after")
+    )
 
 
 def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
@@ -137,13 +144,27 @@ def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
 
     A document that repeats itself has the same passage at many places, and the first stands for them all.
     """
-    near = near_windows(probes, indexed, search.radius)
+    shared = indexed.groupBy("width", "fingerprint").agg(
+        F.max(F.greatest("before", "after")).alias("reach"),
+        F.collect_list(F.struct("item", "before", "after")).alias("holders"),
+    )
+    near = near_windows(probes, shared, search.radius).where(~_repeats_earlier_probe())
+    placed = near.select(*_IDENTITY, "words", "start", F.inline("holders"))
+
+    first = F.greatest(F.col("start") - F.col("before"), F.lit(0))
+    passage = F.slice("words", first + 1, F.col("start") + F.col("after") - first)
+    return placed.groupBy(*_IDENTITY, "item", passage.alias("passage")).agg(F.min(first).alias("first_word"))
 
-    # The margin leaves room for words that were inserted into the copy.
-    start, margin = F.col("start") - F.col("offset"), F.shiftright("length", 2)
-    first = F.greatest(start - margin, F.lit(0))
-    passage = F.slice("words", first + 1, start + F.col("length") + margin - first)
-    return near.groupBy(*_IDENTITY, "item", passage.alias("passage")).agg(F.min(first).alias("first_word"))
+
+def _repeats_earlier_probe() -> Column:
+    """Whether all words within ``reach`` of a probe also surround the probe one period before it.
+
+    That one yields the same passages, so a run of one word or short phrase meets the items only at its two ends.
+    """
+    first, length = F.col("start") - F.col("reach"), 2 * F.col("reach")
+    here, earlier = (F.slice("words", first + 1 - back, length) for back in (0, _PERIOD))
+    is_possible = (first >= _PERIOD) & (F.get("words", first) == F.get("words", first - _PERIOD))
+    return F.when(is_possible, here == earlier).otherwise(False)
 
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:

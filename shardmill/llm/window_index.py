@@ -25,7 +25,7 @@ BLOCKS = 4
 
 _BLOCK_BITS = 64 // BLOCKS
 _SHORT_WORD_BYTES = 3
-_FINGERPRINT_BYTES, _WINDOW_BYTES = 8, 96
+_FINGERPRINT_BYTES, _WINDOW_BYTES = 8, 152
 
 
 def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
@@ -49,14 +49,17 @@ def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) ->
 def near_windows(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Join each probe to the ``indexed`` windows of its ``width`` whose ``fingerprint`` is within ``radius`` bits.
 
-    A pair comes once for every block in which it meets. ``indexed`` is broadcast, so the caller bounds it by
+    A pair comes once, from the first block in which it meets. ``indexed`` is broadcast, so the caller bounds it by
     ``index_bytes_per_window``. A key holds a packed list of distinct fingerprints, and a window's other columns
     are looked up only once it has proved near.
     """
     keyed = with_index_keys(indexed.select("width", "fingerprint").distinct(), radius)
     postings = keyed.groupBy("key").agg(F.collect_list("fingerprint").alias("_postings"))
     met = with_probe_keys(probes).join(F.broadcast(postings), "key").withColumn("_indexed", F.explode("_postings"))
-    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_indexed"))) <= radius)
+    differing = F.col("fingerprint").bitwiseXOR(F.col("_indexed"))
+    meetings = [F.when(F.bit_count(_bits(differing, block)) <= radius // BLOCKS, block) for block in range(BLOCKS)]
+    is_first_meeting = F.shiftright("key", _BLOCK_BITS) % BLOCKS == F.coalesce(*meetings)
+    near = met.where((F.bit_count(differing) <= radius) & is_first_meeting)
     windows = indexed.withColumnRenamed("fingerprint", "_indexed")
     return near.join(F.broadcast(windows), ["width", "_indexed"]).drop("key", "_postings", "_indexed")
 
@@ -65,8 +68,7 @@ def with_probe_keys(windows: DataFrame) -> DataFrame:
     """Repeat each window for its blocks, each a ``key`` made of the width, the block's number and its bits."""
 
     def key(block: int) -> Column:
-        bits = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        return F.shiftleft(F.col("width") * BLOCKS + block, _BLOCK_BITS) + bits
+        return F.shiftleft(F.col("width") * BLOCKS + block, _BLOCK_BITS) + _bits(F.col("fingerprint"), block)
 
     return windows.withColumn("key", F.explode(F.array(*[key(block) for block in range(BLOCKS)])))
 
@@ -82,6 +84,10 @@ def index_bytes_per_window(radius: int) -> int:
     return _WINDOW_BYTES + BLOCKS * len(_flips(radius)) * _FINGERPRINT_BYTES
 
 
+def _bits(fingerprint: Column, block: int) -> Column:
+    return F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
+
+
 def _flips(radius: int) -> list[int]:
     counts = range(radius // BLOCKS + 1)
     return [sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(_BLOCK_BITS), count)]

@@ -69,7 +69,7 @@ def test_near_windows_are_exactly_those_of_brute_force(spark):
         if width == other_width and (bits ^ other).bit_count() <= 7
     }
     assert len(set(indexed)) < len(indexed) < len(expected)
-    assert set(rows_of(near_windows(probes, index, 7), "probe", "window")) == expected
+    assert rows_of(near_windows(probes, index, 7), "probe", "window") == sorted(expected)
 
 
 @pytest.mark.parametrize(("shortest", "index_bytes"), [(5, 96_000_000), (6, 250_000)])
@@ -117,6 +117,16 @@ def test_a_passage_that_repeats_is_found_at_its_first_place(spark):
     assert rows_of(found) == [(0, 0, 9, 1.0), (1, 1, 50, 1.0)]
 
 
+def test_items_that_share_a_run_are_told_apart_by_what_breaks_it(spark):
+    phrases = ["zero ", "null nil none ", "one two three four five six seven "]
+    items = [f"{phrase * 40}mark{number} {phrase * 2}" for phrase in phrases for number in range(4)]
+    leads = [(phrase, 300 + number) for phrase in phrases for number in range(4)]
+    texts = [f"{phrase * count}{item}{phrase * 300}" for item, (phrase, count) in zip(items, leads)]
+    docs = documents(spark, [*texts, *(phrase * 700 for phrase in phrases)])
+    found = find_benchmark_passages(docs, benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [(at, at, 1.0) for at in range(len(items))]
+
+
 def test_odd_rows_in_both_tables(spark, either_size):
     item = "Où est l'école? " + prose(7, 20)
     long_text = f"{prose(8, 150_000)} {item}"
