@@ -128,6 +128,24 @@ def rows_scanned(rows: DataFrame) -> int:
     return total
 
 
+def assert_survives_lost_shuffle_files(rows: DataFrame) -> None:
+    """Compute ``rows``, lose every other map output as with an executor, and expect the same rows from the rest."""
+    before = sorted(rows.collect(), key=repr)
+    environment = rows.sparkSession._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    statuses, shuffles = tracker.shuffleStatuses().valuesIterator(), []
+    while statuses.hasNext():
+        shuffles.append(statuses.next())
+    for shuffle in shuffles:
+        for output in range(0, len(shuffle.mapStatuses()), 2):
+            shuffle.removeMapOutput(output, executor)
+    tracker.incrementEpoch()
+
+    left = sum(shuffle.numAvailableMapOutputs() for shuffle in shuffles)
+    assert sorted(rows.collect(), key=repr) == before
+    assert sum(shuffle.numAvailableMapOutputs() for shuffle in shuffles) > left, "Nothing had to be computed again."
+
+
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
     """Run SQL over the tables of a dataset folder, outside Spark."""
     with duckdb.connect() as connection:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.quantiles import medians
 from shardmill.operators.skew import Lookup, OrderedGroups, Running, number_rows
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, assert_survives_lost_shuffle_files, rows_of, settings, table
 
 ROWS = 900
 
@@ -67,6 +67,14 @@ def test_wholly_equal_rows_get_distinct_numbers(spark):
     assert rows_of(number_rows(equal, ["key"], ["value"], "number"), "number") == [(n,) for n in range(1, 201)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salts_and_pieces_are_the_same_when_tasks_run_again(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 4, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = number_rows(skewed, ["key"], ["value", "id"], "number")
+        labelled = Lookup(table(spark, "key string, label string", [("hot", "a")]), "key").attach(numbered, "left")
+        assert_survives_lost_shuffle_files(labelled.repartition("id"))
+
+
 @pytest.mark.usefixtures("either_size")
 def test_medians_match_the_built_in(skewed):
     expected = skewed.groupBy("key").agg(F.median("id").alias("middle"))
