@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -81,7 +81,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self._page = Page("", [], [Element("")])
         self._stack = [_Open("", self._page.elements[0], 0, False, False)]
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
         self._link_chars = 0
 
@@ -107,16 +107,14 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self._stack[-1].element.tag in HEADINGS:
             tag = self._stack[-1].element.tag
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             if tag in ("p", "br"):
                 self.handle_data(" ")
             return
+        depth = self._depths[tag][-1]
         # The end of an inline element never ends a block, however the two are nested.
-        floor = self._stack[-1].element_depth if tag in INLINE else 0
-        for depth in range(len(self._stack) - 1, floor, -1):
-            if self._stack[depth].tag == tag:
-                self._close_from(depth)
-                break
+        if tag not in INLINE or depth > self._stack[-1].element_depth:
+            self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         top = self._stack[-1]
@@ -141,8 +139,8 @@ class _BlockParser(HTMLParser):
             names = " ".join(attributes[name] for name in naming if name in attributes)
             element, depth = Element(tag, names, top.element), len(self._stack)
             self._page.elements.append(element)
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, depth, top.is_link or (tag == "a" and "href" in attributes), is_silent))
-        self._open_tags[tag] += 1
 
     def _is_ended_by(self, tag: str) -> bool:
         top = self._stack[-1]
@@ -154,7 +152,7 @@ class _BlockParser(HTMLParser):
         if depth <= self._stack[-1].element_depth:
             self._end_block()
         for closed in self._stack[depth:]:
-            self._open_tags[closed.tag] -= 1
+            self._depths[closed.tag].pop()
         del self._stack[depth:]
 
     def _end_block(self) -> None:
