@@ -83,7 +83,8 @@ class Carried:
     @property
     def content_hash(self) -> Column:
         """A hash of the whole row, to order rows that tie on their keys."""
-        return F.xxhash64(*[F.col(neutral).cast("string") for neutral in self._names])
+        # Spark's hash skips nulls, so it has to be told which columns they are.
+        return F.xxhash64(*map(F.isnull, self._names), *[F.col(neutral).cast("string") for neutral in self._names])
 
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns under their own names, with ``results`` replacing or following them."""
