@@ -66,7 +66,10 @@ def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 def watch_files(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive in a folder, as a stream. None is opened, and one of zero bytes only starts a batch."""
+    """The files that arrive in a folder, as a stream. None is opened, and one of zero bytes only starts a batch.
+
+    A batch can name a file several times: Spark lists all its files again for each name that looks like a pattern.
+    """
     reader = spark.readStream.schema(_BINARY_FILE_DDL).options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

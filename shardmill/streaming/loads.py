@@ -38,8 +38,8 @@ class FolderLoader(StreamJob):
         # Spark starts a batch for a file of zero bytes, but gives it no row.
         empty = select_shards(list_folder(self.spark, self.inbox)).where("size = 0").select(*rows.columns)
         if not empty.isEmpty():
-            rows = empty.join(self.outcomes.read(), SHARD, "left_anti").unionByName(rows).distinct()
-        self.outcomes.write(load_listed(self.store, self.loader, rows, scanner=self.scanner), batch_id)
+            rows = empty.join(self.outcomes.read(), SHARD, "left_anti").unionByName(rows)
+        self.outcomes.write(load_listed(self.store, self.loader, rows.distinct(), scanner=self.scanner), batch_id)
 
 
 class ResendLoader(StreamJob):

@@ -190,3 +190,14 @@ def test_a_keyed_table_reads_only_the_batches_since_it_was_consolidated(spark, t
     assert rows_of(keyed.read()) == [("a", 0), ("b", 2), (None, 3)]
     assert keyed.versions().select("batch").distinct().count() == 2
     assert rows_of(keyed.newest(keyed.versions(before=2))) == [("a", 0), (None, 1)]
+
+
+def test_a_name_that_looks_like_a_pattern_doubles_no_shard_of_its_batch(store, tmp_path):
+    names = ["orders_shard_1.csv", "orders_shard_[2].csv", "orders_shard_{3}.csv"]
+    for name in names:
+        write_csv(tmp_path / "inbox", name, "A,2025-01-02,north,toys,C1,1,10,USD")
+    job = FolderLoader(store, str(tmp_path / "progress"), str(tmp_path / "inbox"))
+    job.catch_up(job.arrivals())
+    final = store.snapshot()
+    for written in (final.orders, final.audit, job.outcomes.read()):
+        assert rows_of(written, "source_shard") == [(name,) for name in names]
