@@ -1,18 +1,20 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-Every item is given the widest SimHash window that fits it, and is indexed at all offsets. Documents are
-fingerprinted in windows of the same widths, every few words, so that a copy of an item always holds one
-of its windows whole. A window within a Hamming radius of an item's tells where that item would stand, and
-the passage there is verified by its exact weighted shingles.
-
-A verbatim copy is always found. An edited copy is found if any of its windows stays within the radius.
+The key shingles of an item are its heaviest, so many that the others cannot reach the least similarity, and
+every copy therefore holds one. They are indexed by their SimHash windows. Documents are fingerprinted in
+windows so narrow and so close together that one lies whole within every shingle. A window within a Hamming
+radius of an item's tells where that item would stand. If the key shingle is there, the passage is verified by
+its exact weighted shingles.
+
+A copy that is similar enough is always found, wherever it was edited. Its passage reaches the item's length
+beyond both ends of that place, so it has room for as many inserted words as the item has words.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.llm.columns import Carried, computed_once, let, matches, shingles
@@ -20,7 +22,7 @@ from shardmill.llm.window_index import WIDTHS, index_bytes_per_window, near_wind
 from shardmill.operators.skew import Lookup
 from shardmill.sources.scratch import materialize
 
-_STRIDE = 4
+_MAX_STRIDE = 4
 # A multiple of every stride, and of the length of every phrase of up to six words.
 _PERIOD = 60
 _TOLERANCE = 1e-9
@@ -47,6 +49,16 @@ class Search:
         if self.shingle_words <= WIDTHS[0] or self.radius < 0 or self.index_bytes < 1:
             raise ValueError(f"Shingles need {WIDTHS[0] + 1} words, the radius 0 bits and the index 1 byte at least.")
 
+    @property
+    def width(self) -> int:
+        """The widest window that fits in a shingle together with the next word, on which its last hash can depend."""
+        return max(width for width in WIDTHS if width < self.shingle_words)
+
+    @property
+    def stride(self) -> int:
+        """The step between a document's windows, short enough that every shingle holds one and the word after it."""
+        return min(_MAX_STRIDE, self.shingle_words - self.width)
+
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word`` and ``similarity`` of the best copy of each item in each document.
@@ -97,7 +109,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     items = named.select("item", "words").distinct()
     texts = _in_words(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), search, *_IDENTITY)
 
-    candidates = Lookup(_weighted_shingles(items, search), "item").attach(_candidates(texts, items, search))
+    weighted = materialize(_weighted_shingles(items, search))
+    candidates = Lookup(_weight_classes(weighted), "item").attach(_candidates(texts, weighted, search))
     scored = candidates.withColumn("similarity", computed_once(_similarity(search)))
     copies = scored.where(F.col("similarity") >= search.min_similarity - _TOLERANCE)
     best = copies.withColumn("start_word", _first_shared_shingle(search)).groupBy(*_IDENTITY, "item").agg(
@@ -108,51 +121,50 @@ def _passages(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     return found.select(*_IDENTITY, "item_id", "start_word", "similarity")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """Every distinct ``passage`` of a document that has a window within the radius of one of an ``item``."""
-    shortest = items.agg(F.min(F.size("words"))).first()[0] or WIDTHS[-1]
-    stride = min(_STRIDE, shortest - WIDTHS[0])
-    indexed = materialize(_item_windows(items, stride))
-    counts = dict(indexed.groupBy("width").count().collect())
-    blocks = max(1, math.ceil(sum(counts.values()) * index_bytes_per_window(search.radius) / search.index_bytes))
-    probes = window_fingerprints(texts, sorted(counts) or WIDTHS[:1], stride)
+def _candidates(texts: DataFrame, weighted: DataFrame, search: Search) -> DataFrame:
+    """Every distinct ``passage`` of a document that lies around a key shingle of an ``item``."""
+    indexed = materialize(_item_windows(_key_shingles(weighted, search), search))
+    blocks = max(1, math.ceil(indexed.count() * index_bytes_per_window(search.radius) / search.index_bytes))
+    probes = window_fingerprints(texts, [search.width], search.stride)
 
     block_of_window = F.pmod(F.xxhash64("item", "fingerprint"), F.lit(blocks))
     found = [materialize(_probe(probes, indexed.where(block_of_window == block), search)) for block in range(blocks)]
     return reduce(DataFrame.unionByName, found)
 
 
-def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """The distinct windows of each item, of the greatest width that leaves it at least ``stride`` offsets.
+def _key_shingles(weighted: DataFrame, search: Search) -> DataFrame:
+    """Each item's heaviest shingles, up to where all the remaining ones together are too light to make a copy."""
+    of_item = Window.partitionBy("item")
+    lightest_first = of_item.orderBy("weight", F.desc("before")).rowsBetween(Window.unboundedPreceding, 0)
+    shares = weighted.withColumn("share", F.sum("weight").over(lightest_first) / F.sum("weight").over(of_item))
+    # Twice the tolerance, because a passage's weights are summed in another order.
+    return shares.where(F.col("share") >= search.min_similarity - 2 * _TOLERANCE)
 
-    A copy lies within ``before`` and ``after`` words of its window's start, at whichever of the window's offsets,
-    with a margin for inserted words. No window reaches the item's last word, whose hash can depend on what
-    follows it in a document.
-    """
-    length = F.size("words")
-    own_width = F.greatest(*[F.when(length >= width + stride, width) for width in WIDTHS])
-    windows = window_fingerprints(items, WIDTHS, stride=1)
-    fitting = windows.where((F.col("width") == own_width) & (F.col("start") + F.col("width") < length))
-    margin = F.shiftright(length, 2)
-    return fitting.groupBy("item", "width", "fingerprint").agg(
-        F.max(F.col("start") + margin).alias("before"), F.max(length - F.col("start") + margin).alias("after")
-    )
+
+def _item_windows(keys: DataFrame, search: Search) -> DataFrame:
+    """The windows of each key shingle at every ``offset`` below the stride, so that a document probes one of them."""
+    in_words = keys.select("item", "before", "after", F.split("shingle", " ").alias("words"))
+    windows = window_fingerprints(in_words, [search.width], stride=1).withColumnRenamed("start", "offset")
+    return windows.where(F.col("offset") < search.stride).withColumn("shingle_hash", F.xxhash64("words")).drop("words")
 
 
 def _probe(probes: DataFrame, indexed: DataFrame, search: Search) -> DataFrame:
     """Join within the scan, so that only the passages around near windows are ever shuffled.
 
+    Narrow windows often meet by chance, so a place counts only if it has the window's whole shingle.
     A document that repeats itself has the same passage at many places, and the first stands for them all.
     """
     shared = indexed.groupBy("width", "fingerprint").agg(
-        F.max(F.greatest("before", "after")).alias("reach"),
-        F.collect_list(F.struct("item", "before", "after")).alias("holders"),
+        F.max(F.greatest("before", "after") + F.col("offset")).alias("reach"),
+        F.collect_list(F.struct("item", "offset", "shingle_hash", "before", "after")).alias("holders"),
     )
     near = near_windows(probes, shared, search.radius).where(~_repeats_earlier_probe())
-    placed = near.select(*_IDENTITY, "words", "start", F.inline("holders"))
+    at = F.col("start") - F.col("offset")
+    hash_there = F.when(at >= 0, F.xxhash64(F.slice("words", at + 1, search.shingle_words)))
+    placed = near.select(*_IDENTITY, "words", "start", F.inline("holders")).where(hash_there == F.col("shingle_hash"))
 
-    first = F.greatest(F.col("start") - F.col("before"), F.lit(0))
-    passage = F.slice("words", first + 1, F.col("start") + F.col("after") - first)
+    first = F.greatest(at - F.col("before"), F.lit(0))
+    passage = F.slice("words", first + 1, at + F.col("after") - first)
     return placed.groupBy(*_IDENTITY, "item", passage.alias("passage")).agg(F.min(first).alias("first_word"))
 
 
@@ -168,12 +180,23 @@ def _repeats_earlier_probe() -> Column:
 
 
 def _weighted_shingles(items: DataFrame, search: Search) -> DataFrame:
-    """Each item's distinct shingles, in ``classes`` of equal inverse document frequency among the items."""
-    distinct = F.array_distinct(shingles(F.col("words"), search.shingle_words))
-    own = items.select("item", F.explode(distinct).alias("shingle"))
+    """Each item's distinct shingles, with their inverse document frequency among the items as ``weight``.
+
+    A copy lies within ``before`` and ``after`` words of the shingle's start, with a margin for inserted words.
+    """
+    each = F.posexplode(shingles(F.col("words"), search.shingle_words)).alias("offset", "shingle")
+    placed = items.select("item", F.size("words").alias("length"), each)
+    offset, length, margin = F.col("offset"), F.col("length"), F.col("length")
+    own = placed.groupBy("item", "shingle").agg(
+        F.max(offset + margin).alias("before"), F.max(length - offset + margin).alias("after")
+    )
     weights = own.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    classes = Lookup(weights, "shingle").attach(own).groupBy("item", "weight")
-    listed = classes.agg(F.collect_list("shingle").alias("shingles"))
+    return Lookup(weights, "shingle").attach(own)
+
+
+def _weight_classes(weighted: DataFrame) -> DataFrame:
+    """Each item's shingles, in ``classes`` of equal weight."""
+    listed = weighted.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
     return listed.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("classes"))
 
 

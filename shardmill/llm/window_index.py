@@ -25,7 +25,7 @@ BLOCKS = 4
 
 _BLOCK_BITS = 64 // BLOCKS
 _SHORT_WORD_BYTES = 3
-_FINGERPRINT_BYTES, _WINDOW_BYTES = 8, 152
+_FINGERPRINT_BYTES, _WINDOW_BYTES = 8, 168
 
 
 def window_fingerprints(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:

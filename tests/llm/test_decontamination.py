@@ -1,6 +1,7 @@
 import math
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import chain, pairwise, product
 
 import pytest
 import xxhash
@@ -21,6 +22,30 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
+def similarities(items, copies, size=5):
+    """The weighted share of each item's shingles in each copy, by the numbers of the copy and the item."""
+    owned, held = (
+        [{tuple(words[at : at + size]) for at in range(len(words) - size + 1)} for words in side]
+        for side in (items, copies)
+    )
+    weight = {shingle: math.log1p(len(items) / count) for shingle, count in Counter(chain(*owned)).items()}
+    return {
+        (copy, item): sum(map(weight.get, own & present)) / sum(map(weight.get, own))
+        for (copy, present), (item, own) in product(enumerate(held), enumerate(owned))
+    }
+
+
+def assert_found_like_brute_force(spark, items, copies, search=Search()):
+    shares = similarities(items, copies, search.shingle_words)
+    expected = {pair: share for pair, share in shares.items() if share >= search.min_similarity - 1e-9}
+    texts = [f"{prose(at, 70 + at % 4)} begin {' '.join(copy)} end {prose(-at, 70)}" for at, copy in enumerate(copies)]
+    passages = find_benchmark_passages(documents(spark, texts), benchmark(spark, map(" ".join, items)), search)
+    found = {(row.doc_id, row.item_id): row.similarity for row in passages.collect()}
+    missed = Counter(len(items[item]) for _, item in expected.keys() - found.keys())
+    assert expected and not missed, f"{missed.total()} of {len(expected)} copies are missed; by item length: {missed}"
+    assert found == pytest.approx(expected)
+
+
 def test_window_fingerprints_are_bitwise_majorities(spark):
     words = prose(0, 40).split()
     hashes = [xxhash.xxh64(word, seed=42).intdigest() for word in words]
@@ -96,7 +121,27 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
     found = find_benchmark_passages(documents(spark, copies), benchmark(spark, map(" ".join, items))).collect()
     assert all(row.doc_id == row.item_id and row.similarity == pytest.approx(expected[row.doc_id]) for row in found)
     assert min(row.similarity for row in found) >= 0.8 - 1e-9
-    assert len(found) >= 0.97 * sum(share >= 0.8 for share in expected.values())
+    assert len(found) == sum(share >= 0.8 for share in expected.values())
+
+
+@pytest.mark.parametrize("search", [Search(), Search(shingle_words=9, min_similarity=0.6)], ids=["default", "wide"])
+def test_no_edited_copy_is_missed_at_any_item_length(spark, search):
+    # The items and their edits are made up for the test.
+    items, copies = [prose(9000 + length, length).split() for length in range(15, 60)], []
+    for item in items:
+        length = len(item)
+        edits = [(1, 0), (1, 1), (2, 3), (0, 1), (0, 5), (0, 12), (0, length)]
+        for at, (removed, added) in product([1, length // 4, length // 2, length - 6, length - 2], edits):
+            copies.append([*item[:at], *(f"added{number}" for number in range(added)), *item[at + removed :]])
+        copies.append([*item[length // 2 :], *item[: length // 2]])
+        copies.append([*item[: length // 3], "one", *item[length // 3 : -length // 3], "two", *item[-length // 3 :]])
+    assert_found_like_brute_force(spark, items, copies, search)
+
+
+def test_a_single_shingle_is_found_if_it_weighs_enough(spark):
+    # Made-up items, each of one shingle that all share and one of its own.
+    items = [f"which of the following is answer{number}".split() for number in range(40)]
+    assert_found_like_brute_force(spark, items, [*(item[1:] for item in items), items[0][:-1]])
 
 
 def test_wording_that_many_items_share_weighs_little(spark):
