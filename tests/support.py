@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -128,6 +129,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return total
 
 
+@contextmanager
+def stages_run(spark):
+    """Yield a list that, after the block, holds Spark's metrics of every stage that the block completed."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, sorted(numbers)))
+    stages += [history.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+
+
 def assert_survives_lost_shuffle_files(rows: DataFrame) -> None:
     """Compute ``rows``, lose every other map output as with an executor, and expect the same rows from the rest."""
     before = sorted(rows.collect(), key=repr)
