@@ -1,13 +1,16 @@
 """Look at raw records before they are cleaned, to see what the cleaning rules will make of them."""
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.functions.parsing import DATE_LAYOUTS, parse_date
-from shardmill.operators.skew import Lookup
+from shardmill.operators.skew import Lookup, in_bounded_tasks, split_crowded
 from shardmill.operators.tables import first_rows
 from shardmill.operators.validation import is_valid, type_keeping_text, validate_rows
 from shardmill.schemas import ORDER_FIELDS, SHARD
@@ -20,9 +23,68 @@ LOSSY_REPAIRS = {
     "price_thousands": ("unit_price", r",\d{3}(?!\d)"),
 }
 
+_PROFILE_DDL = (
+    "source_shard string, column_name string, records bigint, null_values bigint, blank_values bigint, "
+    "padded_values bigint, distinct_values bigint, max_length int, top_value string, top_count bigint"
+)
+
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Per shard and raw column: missing, blank, padded and distinct values, the longest and the commonest."""
+    """Per shard and raw column: missing, blank, padded and distinct values, the longest and the commonest.
+
+    An ordinary shard is brought into one task and counted there by column, so its values are never shuffled
+    or sorted one by one. A crowded shard is counted in parts, which are then merged. Either way a task counts
+    few enough values to keep them in memory. Reads ``records`` more than once.
+    """
+    ordinary, crowded = split_crowded(records.select(SHARD, *ORDER_FIELDS), SHARD)
+    # A task holds its records, and the counts of one column at a time.
+    whole = in_bounded_tasks(ordinary, 2 * ordinary.count(), SHARD)
+    # The input partition parts even equal records.
+    crowded = crowded.withColumn("part", F.xxhash64(F.spark_partition_id(), *ORDER_FIELDS))
+    parts = in_bounded_tasks(crowded, len(ORDER_FIELDS) * crowded.count(), "part")
+    return _profile_whole_shards(whole).unionByName(_profile_in_parts(parts))
+
+
+def _profile_whole_shards(records: DataFrame) -> DataFrame:
+    """The profile of ``records`` whose shards each lie in a single partition."""
+
+    def per_shard(shard: pa.ChunkedArray, how: str, values: pa.ChunkedArray) -> pa.ChunkedArray:
+        groups = pa.table({"shard": shard, "value": values}).group_by("shard", use_threads=False)
+        return groups.aggregate([("value", how)]).sort_by("shard")[f"value_{how}"]
+
+    def figures(shards: pa.Array, values: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
+        pairs = pa.table({"shard": shards, "value": values})
+        counts = pairs.group_by(["shard", "value"], use_threads=False).aggregate([([], "count_all")])
+        shard, value, count = counts["shard"], counts["value"], counts["count_all"]
+        trimmed = pc.ascii_trim(value, " ")
+        blank = pc.equal(trimmed, "")
+        kinds = {"null": value.is_null(), "blank": blank, "padded": pc.and_not(pc.not_equal(trimmed, value), blank)}
+        of_kind = {kind: pc.if_else(test.fill_null(False), count, 0) for kind, test in kinds.items()}
+        frequency = pc.if_else(value.is_null(), 0, count)
+        top_count = per_shard(shard, "max", frequency)
+        commonest = counts.filter(pc.equal(frequency, top_count.take(shard)))
+        return {
+            "records": per_shard(shard, "sum", count),
+            **{f"{kind}_values": per_shard(shard, "sum", counted) for kind, counted in of_kind.items()},
+            "distinct_values": per_shard(shard, "count", value),
+            "max_length": per_shard(shard, "max", pc.utf8_length(value)).cast(pa.int32()),
+            "top_value": per_shard(commonest["shard"], "min", commonest["value"]),
+            "top_count": top_count,
+        }
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            shards = rows[SHARD].combine_chunks().dictionary_encode(null_encoding="encode")
+            for name in ORDER_FIELDS:
+                keys = {SHARD: shards.dictionary, "column_name": pa.repeat(name, len(shards.dictionary))}
+                yield from pa.table({**keys, **figures(shards.indices, rows[name])}).to_batches()
+
+    return records.mapInArrow(profile, _PROFILE_DDL)
+
+
+def _profile_in_parts(records: DataFrame) -> DataFrame:
+    """The profile of ``records`` that lie anywhere, for shards of any size."""
     counts = (
         records.unpivot(SHARD, list(ORDER_FIELDS), "column_name", "value")
         .groupBy(SHARD, "column_name", "value")

@@ -1,7 +1,8 @@
 """What grows with the input: the number of tasks may, their size and the number of shuffled copies may not."""
 
-from shardmill.operators import trends
-from tests.support import assert_same_rows, fact, facts, settings, stages_run
+from shardmill.operators import profiling, trends
+from shardmill.operators.skew import PIECE_ROWS_SETTING
+from tests.support import assert_same_rows, fact, facts, record, records, rows_of, settings, stages_run
 
 SMALL_TASKS = {"spark.shardmill.taskRows": 400}
 
@@ -11,6 +12,15 @@ def _most_tasks(stages) -> int:
     return max(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
 
 
+def _rows_shuffled(stages) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def _distinct_records(spark, count: int, shards: int):
+    rows = [record(str(at), customer=f"C{at}", source_shard=f"s{at % shards}") for at in range(count)]
+    return records(spark, rows)
+
+
 def test_a_cube_of_more_orders_takes_more_tasks_and_not_larger_ones(spark):
     def tasks(count: int) -> int:
         orders = facts(spark, [fact(customer=f"C{at // 3}", region=f"R{at % 2}") for at in range(count)])
@@ -21,3 +31,22 @@ def test_a_cube_of_more_orders_takes_more_tasks_and_not_larger_ones(spark):
         return _most_tasks(stages)
 
     assert (tasks(300), tasks(900)) == (6, 18)
+
+
+def test_a_profile_counts_in_small_tasks_and_shuffles_records_and_not_their_values(spark):
+    raw = _distinct_records(spark, 1000, shards=20)
+    with settings(spark, SMALL_TASKS), stages_run(spark) as stages:
+        assert len(profiling.column_profile(raw).collect()) == 160
+    assert _most_tasks(stages) >= 5 and _rows_shuffled(stages) < 1200
+
+
+def test_a_crowded_shard_is_profiled_in_parts_with_the_same_result(spark):
+    names = ["b", "a", " a", " ", None, "a", "b", "é😀x"]
+    raw = records(spark, [record(customer=name, source_shard="large") for name in names * 30] + [record(region=None)])
+    with settings(spark, {**SMALL_TASKS, PIECE_ROWS_SETTING: 20}):
+        profile = profiling.column_profile(raw)
+    assert rows_of(profile.where("column_name = 'customer'")) == [
+        ("large", "customer", 240, 30, 30, 30, 5, 3, "a", 60),
+        ("orders_shard_1.csv", "customer", 1, 0, 0, 0, 1, 2, "C1", 1),
+    ]
+    assert_same_rows(profile, profiling.column_profile(raw))
