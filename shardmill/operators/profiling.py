@@ -6,12 +6,12 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.functions.parsing import DATE_LAYOUTS, parse_date
 from shardmill.operators.skew import Lookup, in_bounded_tasks, split_crowded
-from shardmill.operators.tables import first_rows
+from shardmill.operators.tables import first_rows, keep_computed
 from shardmill.operators.validation import is_valid, type_keeping_text, validate_rows
 from shardmill.schemas import ORDER_FIELDS, SHARD
 
@@ -165,8 +165,35 @@ def sample_records(records: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     """Draw ``size`` valid and ``size`` rejected raw records from every shard, or all there are.
 
     Records are drawn in the order of a seeded hash of their identity, so each has the same chance
-    and a seed always draws the same ones.
+    and a seed always draws the same ones. ``records`` are read twice: counting their lots shows how far
+    each draw can reach, so that only the records within that reach have to be sorted.
     """
-    judged = type_keeping_text(records).select(SHARD, "row_no", is_valid().alias("is_valid"), "raw.*")
-    lots = judged.withColumn("lot", F.xxhash64(F.lit(seed), SHARD, "row_no"))
-    return first_rows(lots, [SHARD, "is_valid"], ["lot", "row_no"], size).drop("lot", "place")
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return type_keeping_text(rows).withColumn("is_valid", is_valid())
+
+    lots = records.withColumn("lot", F.xxhash64(F.lit(seed), SHARD, "row_no"))
+    reach = Lookup(_reach_of_draws(judged(lots), size), SHARD)
+    worth_parsing = reach.attach(lots).where(F.col("lot") <= F.greatest("last_valid", "last_rejected"))
+    last = F.when(F.col("is_valid"), F.col("last_valid")).otherwise(F.col("last_rejected"))
+    candidates = keep_computed(judged(worth_parsing), F.col("lot") <= last)
+    drawn = first_rows(candidates, [SHARD, "is_valid"], ["lot", "row_no"], size)
+    return drawn.select(SHARD, "row_no", "is_valid", "raw.*")
+
+
+def _reach_of_draws(lots: DataFrame, size: int) -> DataFrame:
+    """Per shard, a lot that the ``size`` lowest valid ones do not exceed, and likewise one for the rejected.
+
+    Lots are counted in at most 64 bands, each twice as wide as the one below, so about ``size`` to
+    twice ``size`` records are within reach, however many the shard has.
+    """
+    above_lowest = F.col("lot").bitwiseXOR(F.lit(-(1 << 63)))
+    bands = lots.groupBy(SHARD, "is_valid", F.length(F.bin(above_lowest))).agg(
+        F.count("*").alias("records"), F.max("lot").alias("last")
+    )
+    so_far = F.sum("records").over(Window.partitionBy(SHARD, "is_valid").orderBy("last"))
+    needed = bands.withColumn("below", so_far - F.col("records")).where(F.col("below") < size)
+    return needed.groupBy(SHARD).agg(
+        F.max(F.when(F.col("is_valid"), F.col("last"))).alias("last_valid"),
+        F.max(F.when(~F.col("is_valid"), F.col("last"))).alias("last_rejected"),
+    )

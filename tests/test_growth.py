@@ -1,7 +1,11 @@
 """What grows with the input: the number of tasks may, their size and the number of shuffled copies may not."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from shardmill.operators import profiling, trends
 from shardmill.operators.skew import PIECE_ROWS_SETTING
+from shardmill.operators.tables import first_rows
 from tests.support import assert_same_rows, fact, facts, record, records, rows_of, settings, stages_run
 
 SMALL_TASKS = {"spark.shardmill.taskRows": 400}
@@ -50,3 +54,27 @@ def test_a_crowded_shard_is_profiled_in_parts_with_the_same_result(spark):
         ("orders_shard_1.csv", "customer", 1, 0, 0, 0, 1, 2, "C1", 1),
     ]
     assert_same_rows(profile, profiling.column_profile(raw))
+
+
+def test_a_sample_of_more_records_takes_no_more_memory(spark):
+    def memory(count: int) -> int:
+        fields = [F.lit(value).alias(name) for name, value in record().items()]
+        raw = spark.range(0, count, 1, 1).select(F.col("id").alias("row_no"), *fields)
+        wide = raw.withColumn("customer", F.rpad(F.col("row_no").cast("string"), 4000, "x"))
+        with stages_run(spark) as stages:
+            assert len(profiling.sample_records(wide).collect()) == 20
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert memory(60_000) < 1.2 * memory(600)
+
+
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("size", [0, 3, 20])
+def test_a_sample_holds_exactly_the_lowest_lots_of_large_and_small_groups(spark, size):
+    rows = [record(source_shard=f"s{at.bit_length()}", quantity=str(at % 50)) for at in range(1000)]
+    raw = records(spark, [*rows, record(source_shard=None)])
+    twice = raw.union(raw.where("row_no % 3 = 0"))
+    lot = F.xxhash64(F.lit(7), "source_shard", "row_no")
+    lots = twice.withColumn("is_valid", F.col("quantity") != "0")
+    sample = profiling.sample_records(twice, size, seed=7)
+    assert_same_rows(sample, first_rows(lots, ["source_shard", "is_valid"], [lot], size).select(*sample.columns))
