@@ -41,7 +41,9 @@ def write_load(
     the record of any resent copy that was in force.
     """
     tables = {"orders": load.orders, "load_audit": load.audit, **summaries_of(store, load.orders), **others}
-    return store.reset(shards, **tables) if fresh else store.replace(shards, **{"copies_in_force": None, **tables})
+    if fresh:
+        return store.reset(shards, clustered=load.is_clustered, **tables)
+    return store.replace(shards, clustered=load.is_clustered, **{"copies_in_force": None, **tables})
 
 
 def prepare_records(records: DataFrame, shards: DataFrame) -> AbstractContextManager[PreparedLoad]:
@@ -73,7 +75,7 @@ def load_scan(store: Store, scan: CsvScan, fresh: bool = False) -> DataFrame:
         "error": F.when(failed, F.coalesce("error", F.lit(CUT_SHORT))),
         "only_in": F.when(failed, F.lit(["load_outcomes"])),
     }
-    with prepare_load(scan.rows, scan.usable_files) as load:
+    with prepare_load(scan.rows, scan.usable_files, read_once=True) as load:
         outcomes = scan.files.join(load.audit.select(SHARD, *AUDIT_COUNTS), SHARD, "left").withColumns(verdict)
         if fresh or not load.is_empty or not scan.files.isEmpty():
             write_load(store, load, outcomes, fresh, load_outcomes=outcomes)

@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.cleaning import finish_orders, type_records
-from shardmill.operators.skew import Lookup
-from shardmill.operators.tables import aggregate_first
+from shardmill.operators.skew import Lookup, in_bounded_tasks, split_crowded
+from shardmill.operators.tables import aggregate_first, cluster_by_shard
 from shardmill.operators.validation import is_valid
 from shardmill.schemas import AUDIT_COLUMNS, AUDIT_COUNTS, FACT_COLUMNS, ORDER_VALUES, PROVENANCE_COLUMNS, SHARD
 from shardmill.sources.scratch import scratch_table
 
 
 class PreparedLoad(NamedTuple):
-    """New fact rows, and one audit row for every shard of the load."""
+    """New fact rows, and one audit row for every shard of the load. ``is_clustered`` facts lie together by shard."""
 
     orders: DataFrame
     audit: DataFrame
     is_empty: bool
+    is_clustered: bool = False
 
 
 def _with_valid_id(records: DataFrame) -> DataFrame:
@@ -67,27 +68,42 @@ def add_provenance(clean: DataFrame, shards: Lookup) -> DataFrame:
     return shards.attach(clean).select(*FACT_COLUMNS)
 
 
+def _survivors(typed: DataFrame) -> DataFrame:
+    cut_short = F.col("cut_short") if "cut_short" in typed.columns else F.lit(False)
+    return aggregate_first(
+        typed, [SHARD, "order_id"], ORDER_VALUES, records=F.count("*"), cut_short=F.bool_or(cut_short)
+    )
+
+
+def _clustered_survivors(records: DataFrame) -> DataFrame:
+    """De-duplicate an ordinary shard within one task. A crowded one is spread by id, and gathered afterwards."""
+    ordinary, crowded = split_crowded(records, SHARD)
+    together = in_bounded_tasks(_with_valid_id(ordinary), ordinary.count(), SHARD)
+    return _survivors(together).unionByName(cluster_by_shard(_survivors(_with_valid_id(crowded))))
+
+
 @contextmanager
-def prepare_load(records: DataFrame, shards: DataFrame) -> Iterator[PreparedLoad]:
+def prepare_load(records: DataFrame, shards: DataFrame, read_once: bool = False) -> Iterator[PreparedLoad]:
     """Clean, validate, de-duplicate and count the raw records of ``shards``; others are ignored.
 
     ``shards`` gives each shard its ``loaded_by`` and ``load_ts``. A shard is left out if one of its
     rows has the optional column ``cut_short`` set. The orders can be read until the block ends.
 
     One aggregate finds every survivor along with the number of records behind it, so the input is
-    parsed once and shuffled once for both tables, and repeats of a stand-in id collapse before the
-    shuffle. Its result is staged, because a file is only known to be whole once all of it is read.
+    parsed once and shuffled once for both tables. Its result is staged, because a file is only known
+    to be whole once all of it is read.
+
+    The shards' sizes are counted beforehand, so that this shuffle can also cluster the orders for the store.
+    ``read_once`` forgoes that, for input that is costly to read or may change. Then, as in any crowded shard,
+    repeats of a stand-in id collapse before the shuffle.
     """
-    cut_short = F.col("cut_short") if "cut_short" in records.columns else F.lit(False)
-    groups = aggregate_first(
-        _with_valid_id(records), [SHARD, "order_id"], ORDER_VALUES, records=F.count("*"), cut_short=F.bool_or(cut_short)
-    )
+    groups = _survivors(_with_valid_id(records)) if read_once else _clustered_survivors(records)
     with scratch_table(groups, "load") as staged:
         counts = _count_outcomes(staged, F.bool_or("cut_short").alias("cut_short"))
         counted = _with_counts(shards.select(*PROVENANCE_COLUMNS), counts)
         audit = Lookup(counted.where("cut_short IS NOT TRUE").select(*AUDIT_COLUMNS), SHARD)
         orders = add_provenance(finish_orders(staged.dropna(subset="order_id")), audit)
-        yield PreparedLoad(orders, audit.table, audit.is_empty)
+        yield PreparedLoad(orders, audit.table, audit.is_empty, is_clustered=not read_once)
 
 
 def loader_totals(outcomes: DataFrame) -> DataFrame:

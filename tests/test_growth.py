@@ -1,12 +1,16 @@
 """What grows with the input: the number of tasks may, their size and the number of shuffled copies may not."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shardmill import Store, load_records
 from shardmill.operators import profiling, trends
 from shardmill.operators.skew import PIECE_ROWS_SETTING
 from shardmill.operators.tables import first_rows
-from tests.support import assert_same_rows, fact, facts, record, records, rows_of, settings, stages_run
+from tests.support import assert_same_rows, fact, facts, record, records, rows_of, settings, stages_run, stamped
 
 SMALL_TASKS = {"spark.shardmill.taskRows": 400}
 
@@ -78,3 +82,30 @@ def test_a_sample_holds_exactly_the_lowest_lots_of_large_and_small_groups(spark,
     lots = twice.withColumn("is_valid", F.col("quantity") != "0")
     sample = profiling.sample_records(twice, size, seed=7)
     assert_same_rows(sample, first_rows(lots, ["source_shard", "is_valid"], [lot], size).select(*sample.columns))
+
+
+def test_a_load_shuffles_once_and_a_purge_never_and_each_shard_stays_in_one_file(spark, store):
+    def shards_of_files() -> list[str]:
+        files = map(pq.read_table, Path(store.root, "orders").rglob("*.parquet"))
+        return sorted(shard for rows in files for shard in rows["source_shard"].unique().to_pylist())
+
+    shards = [f"s{number}" for number in range(10)]
+    with settings(spark, SMALL_TASKS), stages_run(spark) as loading:
+        load_records(store, _distinct_records(spark, 3000, len(shards)), stamped(spark, *shards))
+    assert shards_of_files() == shards
+    store.delete(stamped(spark, "s0"))
+    with stages_run(spark) as purging:
+        store.purge()
+    assert shards_of_files() == shards[1:] and store.snapshot().orders.count() == 2700
+    assert _rows_shuffled(loading) < 3300 and _rows_shuffled(purging) < 300
+
+
+def test_a_crowded_shard_is_loaded_in_parts_with_the_same_result(spark, store, tmp_path):
+    rows = [record(str(at % 3), source_shard="large", quantity=str(at % 7)) for at in range(2000)]
+    raw, shards = records(spark, [*rows, record(source_shard="small")]), stamped(spark, "large", "small")
+    whole = Store(spark, str(tmp_path / "whole"))
+    audit = load_records(whole, raw, shards)
+    with settings(spark, {PIECE_ROWS_SETTING: 20}), stages_run(spark) as stages:
+        assert_same_rows(load_records(store, raw, shards), audit)
+    assert_same_rows(store.snapshot().orders, whole.snapshot().orders)
+    assert _rows_shuffled(stages) < 200
