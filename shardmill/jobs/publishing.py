@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardmill.functions.measures import order_month
 from shardmill.operators.dedup import dedup_across_shards
 from shardmill.operators.resends import order_versions
-from shardmill.sources.filesystem import literal_path
+from shardmill.sources.filesystem import literal_path, parquet_codec
 from shardmill.sources.markers import Markers
 
 
@@ -38,7 +38,7 @@ def publish(rows: DataFrame, folder: str, table: str, *partition_by: str) -> Dat
     versions = _versions(rows.sparkSession, folder, table)
     version = versions.next_id()
     path = f"{folder}/{table}/{version}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=parquet_codec(rows.sparkSession))
     versions.add(version)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shardmill.jobs.publishing import publish, read_published
 from shardmill.operators.skew import Lookup, number_rows
+from shardmill.operators.tables import stack
 from shardmill.schemas import FACT_COLUMNS, FACTS_DDL, SHARD
 from shardmill.sources.scratch import materialize
 
@@ -50,14 +51,22 @@ class StarSchema:
             orders, carried_over = changed.matching(orders), changed.not_matching(self.facts())
         keyed = orders
         for name in DIMENSIONS:
-            keyed = Lookup(self._extend(name, orders).toDF(name, f"{name}_key"), name).attach(keyed)
+            keys = Lookup(self._extend(name, orders).toDF(name, f"{name}_key", "uses"), name)
+            keyed = keys.attach_by_use(keyed, "uses")
         columns = [f"{name}_key" if name in DIMENSIONS else name for name in FACT_COLUMNS]
         publish(carried_over.unionByName(keyed.select(*columns)), self.folder, _FACTS)
 
     def _extend(self, name: str, orders: DataFrame) -> DataFrame:
-        """Publish a dimension with the members of ``orders`` that it lacks, numbered on from its highest key."""
+        """Publish a dimension with the members of ``orders`` that it lacks, numbered on from its highest key.
+
+        Returns the members of ``orders``, each with its ``member_key`` and the number of its orders as ``uses``.
+        """
         known = self.dimension(name)
-        new = materialize(orders.select(F.col(name).alias("member")).distinct().exceptAll(known.select("member")))
+        mentions = stack(known, orders.select(F.col(name).alias("member"), F.lit(1).alias("uses")))
+        members = mentions.groupBy("member").agg(F.max("member_key").alias("member_key"), F.sum("uses").alias("uses"))
+        used = materialize(members.dropna(subset="uses"))
         highest = known.agg(F.max("member_key")).first()[0] or 0
-        added = number_rows(new, [], ["member"], "number").select("member", F.col("number") + highest)
-        return publish(known.union(added), self.folder, f"dim_{name}")
+        numbered = number_rows(used.where(F.isnull("member_key")), [], ["member"], "member_key")
+        added = materialize(numbered.withColumn("member_key", F.col("member_key") + highest))
+        publish(known.unionByName(added.drop("uses")), self.folder, f"dim_{name}")
+        return used.dropna(subset="member_key").unionByName(added)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardmill import Store, load_records
+from shardmill.jobs.star_schema import StarSchema
 from shardmill.operators import profiling, trends
-from shardmill.operators.skew import PIECE_ROWS_SETTING
+from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
 from shardmill.operators.tables import first_rows
 from tests.support import assert_same_rows, fact, facts, record, records, rows_of, settings, stages_run, stamped
 
@@ -109,3 +110,17 @@ def test_a_crowded_shard_is_loaded_in_parts_with_the_same_result(spark, store, t
         assert_same_rows(load_records(store, raw, shards), audit)
     assert_same_rows(store.snapshot().orders, whole.snapshot().orders)
     assert _rows_shuffled(stages) < 200
+
+
+@pytest.mark.parametrize("without_customer", [1, 500])
+def test_a_dimension_too_large_to_broadcast_shuffles_only_the_facts_of_rare_members(spark, tmp_path, without_customer):
+    names = [*["often", ""] * 2000, *[f"rare{number}" for number in range(100)], *[None] * without_customer]
+    orders = facts(spark, [fact(str(at), customer=name) for at, name in enumerate(names)])
+    star = StarSchema(spark, str(tmp_path))
+    little_room = {BROADCAST_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, little_room), stages_run(spark) as stages:
+        star.publish(orders)
+    members = dict(rows_of(star.dimension("customer"), "member_key", "member"))
+    published = [(order, members[key]) for order, key in rows_of(star.facts(), "order_id", "customer_key")]
+    assert published == rows_of(orders, "order_id", "customer")
+    assert _rows_shuffled(stages) < 1500
