purge_superseded_rows: reuse what the run has already worked out

Symptom: The fresh stage parsed and shuffled the same landing records as the first stage, and each purge worked out the superseded shards several times.
Evidence: At 3.0 million records, raw_orders was scanned 8 times, the 146 MB de-duplication shuffle ran twice, and the lists of shards were scanned 13 times.
Fix: load_records accepts a prepared load, so both stages write from one cleaning. Compaction finds the superseded shards once, and again only if another load landed meanwhile.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2880 -> 1648 s, shuffle 4.15 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.94 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9545 -> 7062 s, shuffle 24.83 -> 16.04 GB, spill 3.07 -> 4.33 GB, read 25.85 -> 18.52 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2247 -> 1695 s, shuffle 4.09 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.92 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ shard's latest outcome is also in the store's table ``load_outcomes``.
 import posixpath
 from collections import Counter
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -55,13 +55,18 @@ def prepare_records(records: DataFrame, shards: DataFrame) -> AbstractContextMan
     return prepare_load(chosen.matching(records) if chosen.is_broadcast else records, chosen.table)
 
 
-def load_records(store: Store, records: DataFrame, shards: DataFrame, fresh: bool = False) -> DataFrame:
+def load_records(
+    store: Store, records: DataFrame, shards: DataFrame, fresh: bool = False, prepared: PreparedLoad | None = None
+) -> DataFrame:
     """Load the raw records of ``shards`` and return their new audit rows.
 
     ``shards`` has one row per shard with its ``loaded_by`` and ``load_ts``. Each loses all its
     stored rows, even if it has no records now. With ``fresh``, so does every other shard.
+
+    To load the same records several times and clean them only once, pass what
+    ``prepare_records(records, shards)`` yields as ``prepared``.
     """
-    with prepare_records(records, shards) as load:
+    with nullcontext(prepared) if prepared else prepare_records(records, shards) as load:
         if fresh or not load.is_empty:
             write_load(store, load, load.audit, fresh)
     return load.audit

@@ -226,23 +226,24 @@ def purge_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     store, shards = data.working_store(), materialize(landing_shards(data))
-    stages = {
-        "load": lambda: loading.load_records(store, data.records, shards),
-        "reload": lambda: corrections.reload_copies(store, data.copies, data.resent),
-        "recall": lambda: store.delete(data.table("shard_recalls")),
-        "fresh": lambda: loading.load_records(store, data.records, shards, fresh=True),
-    }
 
     def all_files(table: str) -> DataFrame:
         reader = spark.read.schema(STORE_TABLES[table])
         return reader.parquet(literal_path(f"{store.root}/{table}"), recursiveFileLookup=True)
 
     found = []
-    for stage, apply in stages.items():
-        apply()
-        store.purge()
-        totals = shard_totals(all_files("orders"), all_files("load_audit")).withColumn("stage", F.lit(stage))
-        found.append(materialize(totals.withColumnRenamed("last_fact_ts", "last_load_ts")))
+    with loading.prepare_records(data.records, shards) as landing:
+        stages = {
+            "load": lambda: loading.load_records(store, data.records, shards, prepared=landing),
+            "reload": lambda: corrections.reload_copies(store, data.copies, data.resent),
+            "recall": lambda: store.delete(data.table("shard_recalls")),
+            "fresh": lambda: loading.load_records(store, data.records, shards, fresh=True, prepared=landing),
+        }
+        for stage, apply in stages.items():
+            apply()
+            store.purge()
+            totals = shard_totals(all_files("orders"), all_files("load_audit")).withColumn("stage", F.lit(stage))
+            found.append(materialize(totals.withColumnRenamed("last_fact_ts", "last_load_ts")))
     return stack(*found).select("stage", SHARD, "orders", "revenue", "audit_rows", "rows_loaded", "last_load_ts")
 
 

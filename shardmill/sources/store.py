@@ -204,15 +204,22 @@ class Store:
         current = self.snapshot()
         states = current.superseded_loads
         partly = sorted({load for of_table in states.values() for load, left in of_table.items() if left})
-        run_together(self.spark, *[partial(self._revise, current, load) for load in partly], at_once=_LOADS_AT_ONCE)
-        return self.obsolete_folders()
+        # The superseded shards are worked out here, or else every thread would do that for itself.
+        revisions = [partial(self._revise, current, current.superseded_shards, load) for load in partly]
+        run_together(self.spark, *revisions, at_once=_LOADS_AT_ONCE)
+        return self.obsolete_folders(current)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of published loads that no new snapshot reads. They can go once older readers are done."""
+    def obsolete_folders(self, earlier: Snapshot | None = None) -> list[str]:
+        """The folders of published loads that no new snapshot reads. They can go once older readers are done.
+
+        What an ``earlier`` snapshot found to be superseded is used again if only revisions were published since.
+        """
         published = set(self._published.complete())
         current, folders = self.snapshot(), []
+        is_unchanged = earlier and set(map(_original, earlier.loads)) == set(map(_original, current.loads))
+        states = (earlier if is_unchanged else current).superseded_loads
         for name in (*self.written_tables(), _LOAD_SHARDS):
-            has_survivors = current.superseded_loads.get(name, {})
+            has_survivors = states.get(name, {})
             unused = published - {load for load in current.loads if has_survivors.get(load, True)}
             parts = list_names(self.spark, f"{self.root}/{name}")
             folders += [f"{self.root}/{name}/{part}" for part in parts if part.removeprefix("load_id=") in unused]
@@ -277,7 +284,7 @@ class Store:
         _refuse_shared_shards(written, [other for other in unseen() if _DERIVED in max(load, other)])
         return written
 
-    def _revise(self, current: Snapshot, load: str) -> None:
+    def _revise(self, current: Snapshot, superseded: Lookup, load: str) -> None:
         original, _, revision = load.partition(_REVISED)
         revised = f"{original}{_REVISED}{write_id(write_number(revision or '0') + 1)}"
         has_survivors = {name: loads.get(load, True) for name, loads in current.superseded_loads.items()}
@@ -286,7 +293,7 @@ class Store:
             for name in self.written_tables()
             if has_survivors.get(name, True) and list_names(self.spark, self._folder(name, load))
         }
-        listed = current.superseded_shards.attach(current.scan(_LOAD_SHARDS, [load]), "left")
+        listed = superseded.attach(current.scan(_LOAD_SHARDS, [load]), "left")
         held_in = F.array_except(F.coalesce("held_in", _names(STORE_TABLES)), F.coalesce("superseded_in", _names([])))
         self._write(revised, {**tables, _LOAD_SHARDS: listed.withColumn("held_in", held_in)}, clustered=True)
         self._published.add(revised)

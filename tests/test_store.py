@@ -3,6 +3,7 @@
 import threading
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shardmill.schemas import STORE_TABLES
 from shardmill.session import run_together
 from shardmill.sources import filesystem
 from shardmill.sources.markers import Markers
+from shardmill.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
     fact,
@@ -148,6 +150,25 @@ def test_a_load_during_compaction_is_kept(spark, store):
     assert _held(store.snapshot()) == ["a4", "b5", "c3"]
 
 
+def test_a_purge_of_several_loads_works_out_their_superseded_shards_once(spark, store, monkeypatch):
+    for number in "123":
+        _put(store, **{f"kept{number}": "0", f"gone{number}": "0"})
+    store.delete(stamped(spark, "gone1", "gone2", "gone3"))
+    fates, lookups = Mock(wraps=materialize), Mock(wraps=Lookup)
+    monkeypatch.setattr("shardmill.sources.store.materialize", fates)
+    monkeypatch.setattr("shardmill.sources.store.Lookup", lookups)
+    assert store.purge() == []
+    assert (fates.call_count, lookups.call_count) == (1, 1)
+    assert _in_files(store) == ["kept10", "kept20", "kept30"]
+
+
+def test_a_purge_also_removes_what_a_load_beside_it_has_wholly_replaced(spark, store):
+    _put(store, a="1", b="2")
+    _put(store, a="3")
+    Store(spark, store.root, on_written=lambda table: _put(store, a="4")).purge()
+    assert _in_files(store) == _held(store.snapshot()) == ["a4", "b2"]
+
+
 def test_a_slow_load_that_a_rewrite_has_overtaken_raises(spark, store):
     def overtake(table):
         _put(store, b="2")
