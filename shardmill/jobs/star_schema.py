publish_star_schema: drop the repeated passes over the facts

Symptom: Each dimension took its own pass over the orders and over the published facts, and the update also read older loads only to discard their rows.
Evidence: At 3.0 million records, the stored orders were scanned 12 times (25.0 million rows) and the published facts 4 times (13.3 million rows).
Fix: One pass finds the members of all dimensions, and one adds up their totals. The update reads only the loads since the first publication. A dimension too large to broadcast no longer rereads the facts for hot keys that its counts rule out (not measured at size). Keys are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3131 -> 2360 s, shuffle 4.03 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.87 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13241 -> 9461 s, shuffle 30.38 -> 30.35 GB, spill 0.00 -> 0.00 GB, read 26.41 -> 17.83 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 679 -> 713 MB; with hot keys, at 1 GB of input CPU 2693 -> 2486 s, shuffle 3.68 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.81 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -21,6 +21,10 @@ _FACTS = "fact_orders"
 _DIMENSION_DDL = "member string, member_key bigint"
 
 
+def _of_dimension(members: DataFrame, name: str) -> DataFrame:
+    return members.where(F.col("dimension_no") == DIMENSIONS.index(name)).drop("dimension_no")
+
+
 class StarSchema:
     """The tables ``fact_orders``, ``dim_customer``, ``dim_region`` and ``dim_category`` in a folder."""
 
@@ -32,6 +36,11 @@ class StarSchema:
         """The published ``member`` and ``member_key`` of a dimension; empty before the first publication."""
         return read_published(self.spark, self.folder, f"dim_{name}", _DIMENSION_DDL)
 
+    def members(self) -> DataFrame:
+        """All published dimensions as one table, each with its position in ``DIMENSIONS`` as ``dimension_no``."""
+        tables = enumerate(map(self.dimension, DIMENSIONS))
+        return stack(*[table.withColumn("dimension_no", F.lit(number)) for number, table in tables])
+
     def facts(self) -> DataFrame:
         """The published orders, with ``region_key`` and so on in the place of the dimensions' columns."""
         schema = FACTS_DDL
@@ -49,24 +58,28 @@ class StarSchema:
         if shards is not None:
             changed = Lookup(shards.select(SHARD), SHARD)
             orders, carried_over = changed.matching(orders), changed.not_matching(self.facts())
-        keyed = orders
+        keyed, used = orders, self._extend(orders)
         for name in DIMENSIONS:
-            keys = Lookup(self._extend(name, orders).toDF(name, f"{name}_key", "uses"), name)
+            keys = Lookup(_of_dimension(used, name).toDF(name, f"{name}_key", "uses"), name)
             keyed = keys.attach_by_use(keyed, "uses")
         columns = [f"{name}_key" if name in DIMENSIONS else name for name in FACT_COLUMNS]
         publish(carried_over.unionByName(keyed.select(*columns)), self.folder, _FACTS)
 
-    def _extend(self, name: str, orders: DataFrame) -> DataFrame:
-        """Publish a dimension with the members of ``orders`` that it lacks, numbered on from its highest key.
+    def _extend(self, orders: DataFrame) -> DataFrame:
+        """Publish each dimension with the members of ``orders`` that it lacks, numbered on from its highest key.
 
-        Returns the members of ``orders``, each with its ``member_key`` and the number of its orders as ``uses``.
+        One pass over ``orders`` serves all dimensions. Returns their members, each with its ``dimension_no``,
+        its ``member_key`` and the number of its orders as ``uses``.
         """
-        known = self.dimension(name)
-        mentions = stack(known, orders.select(F.col(name).alias("member"), F.lit(1).alias("uses")))
-        members = mentions.groupBy("member").agg(F.max("member_key").alias("member_key"), F.sum("uses").alias("uses"))
+        known = self.members()
+        named = orders.select(F.posexplode(F.array(*DIMENSIONS)).alias("dimension_no", "member"))
+        mentions = stack(known, named.withColumn("uses", F.lit(1))).groupBy("member", "dimension_no")
+        members = mentions.agg(F.max("member_key").alias("member_key"), F.sum("uses").alias("uses"))
         used = materialize(members.dropna(subset="uses"))
-        highest = known.agg(F.max("member_key")).first()[0] or 0
-        numbered = number_rows(used.where(F.isnull("member_key")), [], ["member"], "member_key")
-        added = materialize(numbered.withColumn("member_key", F.col("member_key") + highest))
-        publish(known.unionByName(added.drop("uses")), self.folder, f"dim_{name}")
+        highest = dict(known.groupBy("dimension_no").max("member_key").collect())
+        offsets = F.lit([highest.get(number, 0) for number in range(len(DIMENSIONS))])
+        numbered = number_rows(used.where(F.isnull("member_key")), ["dimension_no"], ["member"], "member_key")
+        added = materialize(numbered.withColumn("member_key", F.col("member_key") + offsets[F.col("dimension_no")]))
+        for name in DIMENSIONS:
+            publish(_of_dimension(known.unionByName(added.drop("uses")), name), self.folder, f"dim_{name}")
         return used.dropna(subset="member_key").unionByName(added)

@@ -134,7 +134,12 @@ class Lookup:
         if least is None:
             return self.attach(rows).drop(uses)
         tried = _join(rows, F.broadcast(self.table.where(F.col(uses) >= least)), self._keys, "left")
-        others = self.attach(tried.where(F.isnull(uses)).select(*rows.columns))
+        missed = tried.where(F.isnull(uses)).select(*rows.columns)
+        if least > _setting(rows, PIECE_ROWS_SETTING):
+            others = self.attach(missed)
+        else:
+            # The other keys have fewer uses still, so no pass over the rows has to look for crowded ones.
+            others = _join(missed, self.table.where(F.col(uses) < least).hint("merge"), self._keys, "inner")
         return tried.where(F.isnotnull(uses)).unionByName(others).drop(uses)
 
     def _least_uses_to_broadcast(self, uses: str) -> int | None:

@@ -260,16 +260,18 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish facts and dimensions, load the landing folder and publish again: every member's keys and totals."""
     data = Dataset(spark, data_dir)
     store, star = data.working_store(), StarSchema(spark, scratch_folder(spark, "star"))
-    star.publish(store.snapshot().orders)
-    first = {name: star.dimension(name).toDF("first_member", "first_key") for name in DIMENSIONS}
+    before = store.snapshot()
+    star.publish(before.orders)
+    first = star.members().toDF("first_member", "first_key", "first_no")
     loaded = loading.load_records(store, data.records, landing_shards(data))
-    star.publish(store.snapshot().orders, loaded)
-
-    def members(name: str) -> DataFrame:
-        totals = star.facts().groupBy(F.col(f"{name}_key").alias("member_key")).agg(*orders_and_revenue())
-        keys = star.dimension(name).join(first[name], F.col("member").eqNullSafe(F.col("first_member")), "left")
-        described = keys.withColumns({"dimension": F.lit(name), "added": F.isnull("first_key")})
-        return described.join(totals, "member_key", "left").fillna(0, ["orders", "revenue"])
-
-    columns = ("dimension", "member", "member_key", "first_key", "added", "orders", "revenue")
-    return stack(*map(members, DIMENSIONS)).select(*columns)
+    star.publish(store.snapshot().since(before).orders, loaded)
+
+    fact_keys = F.posexplode(F.array(*[f"{name}_key" for name in DIMENSIONS])).alias("dimension_no", "member_key")
+    key = ["member_key", "dimension_no"]
+    totals = star.facts().select(fact_keys, "revenue").groupBy(*key).agg(*orders_and_revenue())
+    same_member = [F.col("member").eqNullSafe(F.col("first_member")), F.col("dimension_no") == F.col("first_no")]
+    members = star.members().join(first, same_member, "left").join(totals, key, "left")
+    described = members.fillna(0, ["orders", "revenue"]).withColumns(
+        {"dimension": F.lit(list(DIMENSIONS))[F.col("dimension_no")], "added": F.isnull("first_key")}
+    )
+    return described.select("dimension", "member", "member_key", "first_key", "added", "orders", "revenue")

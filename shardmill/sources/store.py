@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ class Snapshot:
         """Any table of ``schemas.STORE_TABLES``. One that was never written is empty but typed."""
         return self.rows_in_force(name, self.loads)
 
+    def since(self, earlier: Snapshot) -> Snapshot:
+        """The loads from the first one that ``earlier`` lacks. They hold all rows of the shards replaced since."""
+        seen = set(map(_original, earlier.loads))
+        return Snapshot(self.spark, self.root, list(dropwhile(lambda load: _original(load) in seen, self.loads)))
+
     def of_shards(self, name: str, shards: Lookup) -> DataFrame:
         """A table's rows of some shards. Up to 1,000 names reach the scan, which then skips the other files."""
         names = [row[SHARD] for row in shards.table.select(SHARD).take(_NAMES_IN_FILTER + 1)]

@@ -4,10 +4,12 @@ import pytest
 
 from shardmill import load_records
 from shardmill.jobs.loading import prepare_records
+from shardmill.jobs.star_schema import DIMENSIONS, StarSchema
+from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING, Lookup
 from shardmill.plans import loads
 from shardmill.schemas import AUDIT_COUNTS
 from tests.odd_dataset import write_dataset
-from tests.support import RUN_TIME, fact, facts, record, records, rows_of, stages_run, stamped
+from tests.support import RUN_TIME, fact, facts, record, records, rows_of, rows_scanned, settings, stages_run, stamped
 
 RECORDS = 6000
 SHARDS = [f"orders_shard_{number}.csv" for number in range(6)]
@@ -29,6 +31,10 @@ def landing(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("landing"), tables)
 
 
+def _rows_read(stages) -> int:
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def test_starting_afresh_after_a_load_does_not_clean_its_records_again(spark, landing):
     with stages_run(spark) as stages:
         found = rows_of(loads.purge_superseded_rows(spark, landing), "stage", "orders")
@@ -48,3 +54,54 @@ def test_prepared_odd_records_load_alike_each_time(spark, store):
             state = store.snapshot()
             assert rows_of(state.orders, "order_id", "customer") == [("A", "C1"), ("B", None), *others]
             assert rows_of(state.audit, "source_shard", *AUDIT_COUNTS) == audit
+
+
+def test_a_star_reads_the_orders_once_for_all_members_and_once_for_the_facts(spark, store, tmp_path):
+    orders = store.append(orders=facts(spark, [fact(str(at)) for at in range(RECORDS)])).orders
+    with stages_run(spark) as stages:
+        StarSchema(spark, str(tmp_path / "star")).publish(orders)
+    assert _rows_read(stages) // RECORDS == 2
+
+
+def test_the_totals_of_all_dimensions_take_one_pass_over_the_facts(spark, landing):
+    members = loads.publish_star_schema(spark, landing)
+    assert rows_scanned(members) // RECORDS == 1
+    assert rows_of(members, "dimension", "orders") == [(name, RECORDS) for name in sorted(DIMENSIONS)]
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_SETTING: 0, PIECE_ROWS_SETTING: 2}])
+def test_null_empty_and_shared_members_are_numbered_within_their_own_dimension(spark, tmp_path, limits):
+    star = StarSchema(spark, str(tmp_path))
+    first = [fact(customer=name, region=name, category=None, source_shard=None) for name in ("x", "x", "", None)]
+    later = [fact(customer="a", region="x", category="x", source_shard="new")]
+    with settings(spark, limits):
+        star.publish(facts(spark, first))
+        star.publish(facts(spark, later), stamped(spark, "new"))
+    assert dict(rows_of(star.dimension("customer"))) == {None: 1, "": 2, "x": 3, "a": 4}
+    assert dict(rows_of(star.dimension("region"))) == {None: 1, "": 2, "x": 3}
+    assert dict(rows_of(star.dimension("category"))) == {None: 1, "x": 2}
+    keys = rows_of(star.facts(), "customer_key", "region_key", "category_key")
+    assert keys == [(1, 1, 1), (2, 2, 1), (3, 3, 1), (3, 3, 1), (4, 3, 2)]
+
+
+@pytest.mark.parametrize(("piece_rows", "passes"), [(50_000, 2), (20, 3)])
+def test_rare_keys_are_searched_for_crowded_ones_only_if_their_uses_allow_any(spark, store, piece_rows, passes):
+    names = [*["often"] * RECORDS, *[f"rare{number}" for number in range(100)], None]
+    orders = store.append(orders=facts(spark, [fact(customer=name) for name in names])).orders
+    used = orders.groupBy("customer").count()
+    lookup = Lookup(used.withColumn("found", used.customer), "customer")
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1000, PIECE_ROWS_SETTING: piece_rows}), stages_run(spark) as stages:
+        found = rows_of(lookup.attach_by_use(orders, "count"), "customer", "found")
+    assert found == [(name, name) for (name,) in rows_of(orders, "customer")]
+    assert _rows_read(stages) // len(names) == passes
+
+
+def test_the_shards_replaced_since_a_snapshot_are_read_without_its_loads(spark, store):
+    store.append(orders=facts(spark, [fact("old", source_shard=shard) for shard in "abc"]))
+    before = store.snapshot()
+    assert store.snapshot().since(before).orders.isEmpty()
+    for order in ("newer", "newest"):
+        store.replace(stamped(spark, "a", "b"), orders=facts(spark, [fact(order, source_shard="a")]))
+    store.compact()
+    changed = store.snapshot().since(before).orders
+    assert rows_of(changed, "source_shard", "order_id") == [("a", "newest")] and rows_scanned(changed) == 1
