concurrent_shard_loads: count the shards' records once for all loaders

Symptom: Each loader read all raw records twice just to size its tasks, and a crowded shard cost one more full scan.
Evidence: 3.0 million raw records were scanned 10 times (30.3 million rows): six counts, three loads, and a scan whose filter on a hash could skip no file.
Fix: One count per shard, shared by the loaders, gives both the task sizes and the crowded shards. split_crowded now also returns the number of ordinary rows, and filters by name so that the scan skips other files. Each loader still cleans and publishes on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2363 -> 1458 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.95 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6991 -> 5712 s, shuffle 15.06 -> 15.06 GB, spill 0.15 -> 0.42 GB, read 18.87 -> 11.88 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1559 -> 1231 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.90 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,7 +20,7 @@ from shardmill.jobs.side_tables import summaries_of
 from shardmill.operators.accounting import PreparedLoad, prepare_load
 from shardmill.operators.csv_records import CsvScan, scan_csv
 from shardmill.operators.manifest import DEFAULT_LOADERS, loader_labels, shard_manifest, stamp
-from shardmill.operators.skew import Lookup
+from shardmill.operators.skew import Lookup, group_sizes
 from shardmill.operators.tables import stack
 from shardmill.schemas import AUDIT_COUNTS, OUTCOME_COLUMNS, PROVENANCE_COLUMNS, SHARD
 from shardmill.session import run_together
@@ -46,17 +46,27 @@ def write_load(
     return store.replace(shards, clustered=load.is_clustered, **{"copies_in_force": None, **tables})
 
 
-def prepare_records(records: DataFrame, shards: DataFrame) -> AbstractContextManager[PreparedLoad]:
+def prepare_records(
+    records: DataFrame, shards: DataFrame, sizes: DataFrame | None = None
+) -> AbstractContextManager[PreparedLoad]:
     """``prepare_load`` for records that may be of other shards too, which are left out before they are parsed.
 
     A manifest too large to broadcast is only joined after de-duplication, which spares a shuffle of raw text.
     """
     chosen = Lookup(shards.select(*PROVENANCE_COLUMNS), SHARD)
-    return prepare_load(chosen.matching(records) if chosen.is_broadcast else records, chosen.table)
+    if chosen.is_broadcast:
+        records = chosen.matching(records)
+        sizes = None if sizes is None else chosen.matching(sizes)
+    return prepare_load(records, chosen.table, sizes=sizes)
 
 
 def load_records(
-    store: Store, records: DataFrame, shards: DataFrame, fresh: bool = False, prepared: PreparedLoad | None = None
+    store: Store,
+    records: DataFrame,
+    shards: DataFrame,
+    fresh: bool = False,
+    prepared: PreparedLoad | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Load the raw records of ``shards`` and return their new audit rows.
 
@@ -64,9 +74,10 @@ def load_records(
     stored rows, even if it has no records now. With ``fresh``, so does every other shard.
 
     To load the same records several times and clean them only once, pass what
-    ``prepare_records(records, shards)`` yields as ``prepared``.
+    ``prepare_records(records, shards)`` yields as ``prepared``. Loads of different shards can
+    share one count of the records: pass their ``group_sizes`` by shard as ``sizes``.
     """
-    with nullcontext(prepared) if prepared else prepare_records(records, shards) as load:
+    with nullcontext(prepared) if prepared else prepare_records(records, shards, sizes) as load:
         if fresh or not load.is_empty:
             write_load(store, load, load.audit, fresh)
     return load.audit
@@ -151,11 +162,12 @@ def load_concurrently(
     """Deal the shards among ``files`` to independent loads that run at once; return all their audit rows.
 
     Each load is published as soon as it is done. If one fails the others still finish, and its
-    error is raised afterwards.
+    error is raised afterwards. The loads share only the count of each shard's records.
     """
     shards = materialize(stamp(shard_manifest(files, loaders), load_ts))
+    sizes = materialize(group_sizes(records, SHARD))
     loads = [
-        partial(load_records, store, records, shards.where(F.col("loaded_by") == label))
+        partial(load_records, store, records, shards.where(F.col("loaded_by") == label), sizes=sizes)
         for label in loader_labels(loaders)
     ]
     return stack(*run_together(store.spark, *loads))

@@ -75,15 +75,17 @@ def _survivors(typed: DataFrame) -> DataFrame:
     )
 
 
-def _clustered_survivors(records: DataFrame) -> DataFrame:
+def _clustered_survivors(records: DataFrame, sizes: DataFrame | None) -> DataFrame:
     """De-duplicate an ordinary shard within one task. A crowded one is spread by id, and gathered afterwards."""
-    ordinary, crowded = split_crowded(records, SHARD)
-    together = in_bounded_tasks(_with_valid_id(ordinary), ordinary.count(), SHARD)
+    ordinary, crowded, ordinary_rows = split_crowded(records, SHARD, sizes=sizes)
+    together = in_bounded_tasks(_with_valid_id(ordinary), ordinary_rows, SHARD)
     return _survivors(together).unionByName(cluster_by_shard(_survivors(_with_valid_id(crowded))))
 
 
 @contextmanager
-def prepare_load(records: DataFrame, shards: DataFrame, read_once: bool = False) -> Iterator[PreparedLoad]:
+def prepare_load(
+    records: DataFrame, shards: DataFrame, read_once: bool = False, sizes: DataFrame | None = None
+) -> Iterator[PreparedLoad]:
     """Clean, validate, de-duplicate and count the raw records of ``shards``; others are ignored.
 
     ``shards`` gives each shard its ``loaded_by`` and ``load_ts``. A shard is left out if one of its
@@ -95,9 +97,9 @@ def prepare_load(records: DataFrame, shards: DataFrame, read_once: bool = False)
 
     The shards' sizes are counted beforehand, so that this shuffle can also cluster the orders for the store.
     ``read_once`` forgoes that, for input that is costly to read or may change. Then, as in any crowded shard,
-    repeats of a stand-in id collapse before the shuffle.
+    repeats of a stand-in id collapse before the shuffle. Pass the shards' ``group_sizes`` as ``sizes`` if known.
     """
-    groups = _survivors(_with_valid_id(records)) if read_once else _clustered_survivors(records)
+    groups = _survivors(_with_valid_id(records)) if read_once else _clustered_survivors(records, sizes)
     with scratch_table(groups, "load") as staged:
         counts = _count_outcomes(staged, F.bool_or("cut_short").alias("cut_short"))
         counted = _with_counts(shards.select(*PROVENANCE_COLUMNS), counts)

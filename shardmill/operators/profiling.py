@@ -36,9 +36,9 @@ def column_profile(records: DataFrame) -> DataFrame:
     or sorted one by one. A crowded shard is counted in parts, which are then merged. Either way a task counts
     few enough values to keep them in memory. Reads ``records`` more than once.
     """
-    ordinary, crowded = split_crowded(records.select(SHARD, *ORDER_FIELDS), SHARD)
+    ordinary, crowded, ordinary_rows = split_crowded(records.select(SHARD, *ORDER_FIELDS), SHARD)
     # A task holds its records, and the counts of one column at a time.
-    whole = in_bounded_tasks(ordinary, 2 * ordinary.count(), SHARD)
+    whole = in_bounded_tasks(ordinary, 2 * ordinary_rows, SHARD)
     # The input partition parts even equal records.
     crowded = crowded.withColumn("part", F.xxhash64(F.spark_partition_id(), *ORDER_FIELDS))
     parts = in_bounded_tasks(crowded, len(ORDER_FIELDS) * crowded.count(), "part")

@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,10 +51,36 @@ def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: math.ceil(size / piece_rows) for bucket, size in sizes.items() if size > piece_rows}
 
 
-def split_crowded(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the groups that a task can hold whole, and those of the others. Reads the keys once to tell."""
-    is_crowded = _bucket(keys).isin(list(_crowded_buckets(rows, keys)))
-    return rows.where(~is_crowded), rows.where(is_crowded)
+def _is_among(key: str, values: Sequence) -> Column:
+    """Whether a column has one of ``values``, which may include null. Never null itself."""
+    is_listed = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
+    return is_listed | F.col(key).isNull() if None in values else is_listed
+
+
+def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each group's number of rows, as ``count``."""
+    return rows.groupBy(*keys).count()
+
+
+def split_crowded(rows: DataFrame, *keys: str, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of the groups that a task can hold whole, those of the others, and how many the former are at most.
+
+    Reads the keys once to tell, unless their ``group_sizes`` are given. Whatever those say, every group is whole
+    in one of the parts. The crowded keys reach the scan, which then skips the files without them.
+    """
+    least = _setting(rows, PIECE_ROWS_SETTING)
+    sizes = group_sizes(rows, *keys) if sizes is None else sizes
+    is_total = (F.grouping_id() > 0).alias("is_total")
+    with_total = sizes.groupingSets([keys, []], *keys).agg(F.sum("count").alias("size"), is_total)
+    large = with_total.where(F.col("is_total") | (F.col("size") > least))
+    # No more groups than this can exceed ``piece_rows``, however large the input.
+    most = _BUCKETS // _CROWDING
+    largest = large.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most)
+    total = largest[0].size if largest else 0
+    piece_rows = max(least, total / most)
+    crowded = [group for group in largest[1:] if group.size > piece_rows]
+    is_crowded = reduce(and_, [_is_among(key, [group[key] for group in crowded]) for key in keys])
+    return rows.where(~is_crowded), rows.where(is_crowded), total - sum(group.size for group in crowded)
 
 
 def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """How often the jobs go over their input, and that saving a pass changes no row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardmill import load_records
-from shardmill.jobs.loading import prepare_records
+from shardmill.jobs.loading import load_concurrently, prepare_records
 from shardmill.jobs.star_schema import DIMENSIONS, StarSchema
-from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING, Lookup
+from shardmill.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING, Lookup, split_crowded
 from shardmill.plans import loads
 from shardmill.schemas import AUDIT_COUNTS
+from shardmill.sources.dataset import Dataset
 from tests.odd_dataset import write_dataset
 from tests.support import RUN_TIME, fact, facts, record, records, rows_of, rows_scanned, settings, stages_run, stamped
 
@@ -105,3 +107,52 @@ def test_the_shards_replaced_since_a_snapshot_are_read_without_its_loads(spark,
     store.compact()
     changed = store.snapshot().since(before).orders
     assert rows_of(changed, "source_shard", "order_id") == [("a", "newest")] and rows_scanned(changed) == 1
+
+
+@pytest.mark.parametrize("loaders", [1, 3])
+def test_loaders_share_one_count_and_then_read_the_records_once_each(spark, store, landing, loaders):
+    data = Dataset(spark, landing)
+    # With one id per shard, next to nothing is staged, so the rows read are those of the input.
+    raw = data.records.withColumn("order_id", F.lit("A"))
+    with stages_run(spark) as stages:
+        audit = load_concurrently(store, raw, data.listing, loaders)
+    assert rows_of(audit, "rows_in", "rows_loaded") == [(RECORDS // len(SHARDS), 1)] * len(SHARDS)
+    assert _rows_read(stages) // RECORDS == 1 + loaders
+
+
+def test_the_scan_for_a_crowded_shard_skips_the_files_of_others(spark, tmp_path):
+    folder = str(tmp_path / "raw")
+    for shard, count in (("large", 50), ("small", 5), (None, 3)):
+        records(spark, [record(source_shard=shard)] * count).write.parquet(folder, mode="append")
+    with settings(spark, {PIECE_ROWS_SETTING: 20}):
+        ordinary, crowded = split_crowded(spark.read.parquet(folder), "source_shard")[:2]
+    assert (rows_scanned(ordinary), rows_scanned(crowded)) == (8, 50)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"a": 30}, {None: 30, "": 2}, {"": 30, "a": 21, "b": 20, None: 2}])
+def test_a_split_keeps_every_row_whether_null_keys_are_crowded_or_not(spark, sizes):
+    raw = records(spark, [record(source_shard=shard) for shard, count in sizes.items() for _ in range(count)])
+    with settings(spark, {PIECE_ROWS_SETTING: 20}):
+        *parts, ordinary_rows = split_crowded(raw, "source_shard")
+    ordinary, crowded = (dict(part.groupBy("source_shard").count().collect()) for part in parts)
+    assert ordinary == {shard: count for shard, count in sizes.items() if count <= 20}
+    assert crowded == {shard: count for shard, count in sizes.items() if count > 20}
+    assert ordinary_rows == sum(ordinary.values())
+
+
+@pytest.mark.parametrize("limits", [{PIECE_ROWS_SETTING: 3}, {BROADCAST_BYTES_SETTING: 0}])
+def test_concurrent_loaders_account_for_odd_records_and_empty_shards(spark, store, limits):
+    with settings(spark, limits):
+        load_concurrently(store, records(spark, ODD_RECORDS), stamped(spark, *SHARDS[:3]).select("source_shard"))
+    state = store.snapshot()
+    assert rows_of(state.orders, "order_id", "customer", "region") == [("A", "C1", "NORTH"), ("B", None, "")]
+    audit = rows_of(state.audit, "loaded_by", *AUDIT_COUNTS)
+    assert audit == [("w1", 4, 2, 1, 1), ("w2", 1, 0, 1, 0), ("w3", 0, 0, 0, 0)]
+
+
+def test_a_loader_that_cannot_read_its_records_does_not_stop_the_others(spark, store, landing):
+    data = Dataset(spark, landing)
+    region = F.when(F.col("source_shard") == SHARDS[0], F.raise_error("unreadable")).otherwise(F.col("region"))
+    with pytest.raises(Exception, match="unreadable"):
+        load_concurrently(store, data.records.withColumn("region", region), data.listing)
+    assert rows_of(store.snapshot().audit, "loaded_by") == [("w2",), ("w2",), ("w3",), ("w3",)]
